@@ -1,0 +1,33 @@
+"""SQL aggregates that gather a group's values in a list, for groups known to be small.
+
+Spark builds each distinct ``collect_list`` once per group, however many expressions use it, and
+a few lists cost much less than dozens of counters or a hash map per median. Use these only on
+the ordinary part of ``operators.skew.split_hot_keys``.
+"""
+
+
+def known(column: str) -> str:
+    """The number of non-null values."""
+    return f"size(collect_list({column}))"
+
+
+def occurrences(column: str, value: int) -> str:
+    """How often ``value`` occurs."""
+    return f"({known(column)} - size(array_remove(collect_list({column}), {value})))"
+
+
+def median(column: str) -> str:
+    """The exact median; an even count averages the middle two. Null without values."""
+    ordered, size = f"sort_array(collect_list({column}))", known(column)
+    return f"get({ordered}, ({size} - 1) >> 1) * 0.5D + get({ordered}, {size} >> 1) * 0.5D"
+
+
+def top_share(column: str) -> str:
+    """The share of the most frequent value, the longest run once sorted. Null without values."""
+    run = "if(item = state.item, state.run + 1, 1)"
+    longest_run = f"""aggregate(
+        sort_array(collect_list({column})),
+        struct(get(collect_list({column}), 0) AS item, 0 AS run, 0 AS longest),
+        (state, item) -> struct(item AS item, {run} AS run, greatest(state.longest, {run}) AS longest),
+        state -> state.longest)"""
+    return f"{longest_run} / nullif({known(column)}, 0)"
