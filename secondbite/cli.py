@@ -12,6 +12,7 @@ from secondbite.functions.months import Month
 from secondbite.ml.boosting import QUICK_RUN, Boosting
 from secondbite.operators.labels import ROLLING_ANCHORS
 from secondbite.operators.matrix import labelled_matrix
+from secondbite.operators.messages import distinct_messages, with_messages
 from secondbite.operators.splits import sample_customers
 from secondbite.operators.windows import HISTORY_START
 from secondbite.plans import evaluation, ingest, model_search, rescore, rolling, train
@@ -24,7 +25,7 @@ from secondbite.sources.inputs import read_delivery, read_labels, read_orders
 from secondbite.sources.model_store import load_latest_model, load_models
 from secondbite.sources.versions import current_folder, read_report, write_report
 from secondbite.streaming import jobs
-from secondbite.streaming.feed import distinct_messages, read_feed
+from secondbite.streaming.feed import read_feed
 
 
 def _train(spark: SparkSession, args: Namespace) -> None:
@@ -131,7 +132,7 @@ def _backtest(spark: SparkSession, args: Namespace) -> None:
 def _rescore(spark: SparkSession, args: Namespace) -> None:
     """Score one anchor month over history and feed, and merge it into the stored predictions."""
     messages = distinct_messages(spark.read.schema(ORDER_FEED).parquet(args.feed))
-    orders = rescore.with_messages(read_orders(spark, args.orders), messages)
+    orders = with_messages(read_orders(spark, args.orders), messages)
     rescore.rescore_month(orders, load_latest_model(spark, args.model), args.anchor, args.output)
 
 

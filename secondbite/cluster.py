@@ -46,6 +46,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that the session asks of a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Spread an input of few splits before costly per-row work; a large one is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def collect_small(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a table that must be small; fails rather than return a part of a large one."""
     rows = df.take(max_rows + 1)

@@ -4,7 +4,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 
 from secondbite.cluster import collect_small, small_table
-from secondbite.ml.boosting import as_vectors
+from secondbite.ml.vectors import as_vectors
 from secondbite.operators.feature_stats import feature_ranges, rescaled
 from secondbite.operators.matrix import Matrix
 from secondbite.operators.splits import class_sizes

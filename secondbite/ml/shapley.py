@@ -51,5 +51,6 @@ def _coalition_weights(players: int) -> np.ndarray:
     for player, coalition in np.ndindex(weights.shape):
         is_member = coalition >> player & 1
         others = coalition.bit_count() - is_member
-        weights[player, coalition] = (1 if is_member else -1) / (players * comb(players - 1, others))
+        chance = 1 / (players * comb(players - 1, others))
+        weights[player, coalition] = chance if is_member else -chance
     return weights

@@ -38,7 +38,8 @@ def channel_shares(orders: DataFrame) -> DataFrame:
     shares = F.concat(*[f"{channel}_shares" for channel in CHANNELS])
     families = F.lit([family for family, _ in vocabulary.entries()]).cast("array<string>")
     codes = F.lit([code for _, code in vocabulary.entries()]).cast("array<string>")
-    return table.select("customer_id", F.posexplode(shares).alias("position", "order_share")).select(
+    per_code = table.select("customer_id", F.posexplode(shares).alias("position", "order_share"))
+    return per_code.select(
         "customer_id",
         F.get(families, "position").alias("family"),
         F.get(codes, "position").alias("code"),
@@ -84,7 +85,7 @@ def latest_per_outcome(orders: DataFrame) -> DataFrame:
 
 def with_derived_rank(orders: DataFrame) -> DataFrame:
     """Add ``derived_rank``: a customer's successful orders numbered from 1 in time order."""
-    in_time = [F.asc_nulls_last(name) for name in ("order_date", "order_hour", "customer_order_rank")]
+    in_time = list(map(F.asc_nulls_last, ["order_date", "order_hour", "customer_order_rank"]))
     succeeded = 1 - F.col("is_failed")
     so_far = Window.partitionBy("customer_id").orderBy(*in_time)
 

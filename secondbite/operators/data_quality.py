@@ -8,6 +8,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from secondbite.cluster import checkpoint
+from secondbite.operators.skew import lookup_join
 from secondbite.operators.windows import HISTORY_START, day_literal
 from secondbite.schema import AMOUNT_COLUMNS, ORDER_COLUMNS
 
@@ -41,21 +43,21 @@ def dictionary_checks(orders: DataFrame, start: date = HISTORY_START) -> DataFra
 
 
 def _with_earlier_top(ranked: DataFrame) -> DataFrame:
-    """Row counts by customer, day and rank, for days with a rank below an earlier day's highest."""
-    counts = ranked.groupBy("customer_id", "order_date", _RANK).count()
+    """The orders of the few days on which a customer has a rank below an earlier day's highest."""
     # One row per day, so the calendar bounds this window for any customer.
     earlier_days = (
         Window.partitionBy("customer_id")
         .orderBy("order_date")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    suspect_days = (
-        counts.groupBy("customer_id", "order_date")
+    suspect_days = checkpoint(
+        ranked.groupBy("customer_id", "order_date")
         .agg(F.min(_RANK).alias("lowest"), F.max(_RANK).alias("highest"))
         .withColumn("earlier_top", F.max("highest").over(earlier_days))
         .where(F.col("lowest") < F.col("earlier_top"))
     )
-    return counts.join(suspect_days, ["customer_id", "order_date"])
+    suspects = lookup_join(ranked, suspect_days, ["customer_id", "order_date"])
+    return suspects.withColumn("count", F.lit(1))
 
 
 def _violations(counted: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

@@ -8,12 +8,12 @@ Every other line gets the first ``status`` of ``STATUSES`` that applies to it.
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from secondbite.cluster import checkpoint
+from secondbite.cluster import checkpoint, on_all_cores
 from secondbite.functions import csv_fields
 from secondbite.operators.skew import lookup_join
 from secondbite.schema import AMOUNT_COLUMNS, LABEL, ORDER_COLUMNS
@@ -54,15 +54,22 @@ LABEL_FILES = FileFormat(
 def check_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     """The data lines with their typed values and their ``status``."""
     columns, readers = file_format.columns, file_format.readers
-    data = lookup_join(lines.where("line_no != 1"), _layouts(lines, columns), "file_name", "left")
-    raw = data.withColumn("fields", csv_fields.split_record(F.col("line_text"))).selectExpr(
-        *lines.columns,
-        "width",
-        "fields IS NOT NULL AND size(fields) = width AS well_shaped",
-        *[f"get(fields, {name}_at) AS {name}" for name in columns],
+    data_lines = on_all_cores(lines.where("line_no != 1"))
+    wanted_fields = F.transform("places", lambda place: csv_fields.unquote(F.get("fields", place)))
+    texts = (
+        lookup_join(data_lines, _layouts(lines, columns), "file_name", "left")
+        .withColumn("fields", csv_fields.split_record(F.col("line_text")))
+        .withColumn("texts", wanted_fields)
+        .selectExpr(
+            *lines.columns,
+            "width",
+            "fields IS NOT NULL AND size(fields) = width AS well_shaped",
+            *[f"get(texts, {index}) AS {name}" for index, name in enumerate(columns)],
+        )
+    )
+    typed = texts.withColumns(
+        {f"typed_{name}": read(F.col(name)) for name, read in readers.items()}
     )
-    texts = raw.withColumns({name: csv_fields.unquote(F.col(name)) for name in columns})
-    typed = texts.withColumns({f"typed_{name}": read(F.col(name)) for name, read in readers.items()})
 
     missing = [F.isnull(name) for name in file_format.required]
     unreadable = [F.isnotnull(name) & F.isnull(f"typed_{name}") for name in readers]
@@ -81,16 +88,16 @@ def check_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
 def _layouts(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per file whose header names each column once: its width and where each column lies."""
     names = F.transform(csv_fields.split_record(F.col("line_text")), csv_fields.unquote)
-    named_once = [F.expr(f"size(array_remove(names, '{name}')) = size(names) - 1") for name in columns]
     return (
         lines.where("line_no = 1")
         .groupBy("file_name")
         .agg(F.any_value(names).alias("names"))
-        .where(reduce(and_, named_once))
+        .withColumn("wanted", F.lit(list(columns)))
+        .where("forall(wanted, name -> size(array_remove(names, name)) = size(names) - 1)")
         .selectExpr(
             "file_name",
             "size(names) AS width",
-            *[f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in columns],
+            "transform(wanted, name -> int(array_position(names, name)) - 1) AS places",
         )
     )
 

@@ -33,7 +33,7 @@ def feature_ranges(matrix: Matrix) -> DataFrame:
 
 
 def min_max_scale(matrix: Matrix, ranges: DataFrame) -> DataFrame:
-    """Add ``scaled``: the features mapped from their fitted ``ranges`` to 0..1, without clipping."""
+    """Add ``scaled``: the features mapped from their fitted ``ranges`` to 0..1, unclipped."""
     fitted = {row.feature: row for row in collect_small(ranges, len(matrix.names), "ranges")}
     lows = [fitted[name].min_value or 0.0 for name in matrix.names]
     spans = [(fitted[name].max_value or 0.0) - low for name, low in zip(matrix.names, lows)]
@@ -80,8 +80,9 @@ def feature_drift(orders: DataFrame, months_apart: int = 12) -> DataFrame:
         F.avg("value").alias("mean"), F.stddev_pop("value").alias("std")
     )
     medians = exact_quantiles(values, keys, "value", {"median": 0.5})
+    anchor = F.col("anchor_month")
     side_by_side = [
-        F.max(F.when(F.col("anchor_month") == str(month), F.col(measure))).alias(f"{measure}_{name}")
+        F.max(F.when(anchor == str(month), F.col(measure))).alias(f"{measure}_{name}")
         for measure in ("mean", "median", "std")
         for name, month in periods.items()
     ]
@@ -95,5 +96,6 @@ def _long_form(rows: DataFrame, *keep: str) -> DataFrame:
 
 def _named(by_position: DataFrame, names: Sequence[str]) -> DataFrame:
     """Replace ``position`` by ``feature``; a feature without any rows keeps null statistics."""
-    features = small_table(by_position.sparkSession, enumerate(names), "position int, feature string")
+    spark = by_position.sparkSession
+    features = small_table(spark, enumerate(names), "position int, feature string")
     return features.join(by_position, "position", "left").drop("position")

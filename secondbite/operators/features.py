@@ -8,12 +8,12 @@ size. Medians and the favourite restaurant need all of a customer's values. When
 for, ordinary customers are gathered in one task each and hot ones are ranked across the cluster.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secondbite.functions import dates, list_aggregates
+from secondbite.functions import arrays, dates
 from secondbite.functions.months import Month
 from secondbite.operators import windows
 from secondbite.operators.ranking import exact_quantiles
@@ -37,8 +37,18 @@ BLOCKS = {
 }
 ALL_BLOCKS = tuple(BLOCKS)
 
+# These blocks put each order in a numbered slot, such as its hour, and count orders per slot.
+_SLOT_BLOCKS = ("monthly_frequency", "hour", "weekday", *CHANNELS)
 _KEYS = ["customer_id", "anchor"]
 _NO_CODES = Vocabulary.of_features([])
+_TOTALS = {
+    "last_order_in_days_failed": f"coalesce(min(if(is_failed = 1, age, NULL)), {NEVER_DAYS})",
+    "last_order_in_days_succeeded": f"coalesce(min(if(is_failed = 0, age, NULL)), {NEVER_DAYS})",
+    **{f"{amount}_sum": f"coalesce(sum({amount}), 0D)" for amount in AMOUNT_COLUMNS},
+    "customer_order_rank": "max(customer_order_rank)",
+    "is_failed_sum": "sum(is_failed)",
+    "is_succeeded_sum": "sum(1 - is_failed)",
+}
 
 
 def customer_features(
@@ -66,21 +76,20 @@ def feature_snapshots(
     blocks: Sequence[str] = ALL_BLOCKS,
 ) -> DataFrame:
     """The feature table as it stood at each anchor, keyed by ``anchor_month`` and customer."""
-    columns = [column for block in blocks for column in BLOCKS[block]]
     coded = _coded_orders(orders, anchors, vocabulary)
     if "spend" in blocks or "top_restaurant" in blocks:
         ordinary, hot = split_hot_keys(coded, "customer_id")
         # Most customers have a row or two, so partial results would outweigh the orders. Shuffling
         # the orders instead also means that their copies for each anchor are never shuffled.
-        by_customer = _per_anchor(ordinary.repartition("customer_id"), anchors)
-        table = _from_lists(by_customer, vocabulary, columns)
+        gathered = _per_anchor(ordinary.repartition("customer_id"), anchors)
+        table = _from_lists(gathered, vocabulary, blocks)
         if hot is not None:
-            table = table.unionByName(_from_counters(_per_anchor(hot, anchors), vocabulary, columns))
+            spread = _from_counters(_per_anchor(hot, anchors), vocabulary, blocks)
+            table = table.selectExpr(*spread.columns).union(spread)
     else:
-        table = _from_counters(_per_anchor(coded, anchors), vocabulary, columns)
-    anchor_month = dates.month_name(F.col("anchor"))
-    return table.withColumn("anchor_month", anchor_month).selectExpr(
-        "anchor_month", "customer_id", *columns
+        table = _from_counters(_per_anchor(coded, anchors), vocabulary, blocks)
+    return table.withColumn("anchor_month", dates.month_name(F.col("anchor"))).selectExpr(
+        "anchor_month", "customer_id", *[column for block in blocks for column in BLOCKS[block]]
     )
 
 
@@ -90,83 +99,89 @@ def _coded_orders(orders: DataFrame, anchors: Sequence[Month], vocabulary: Vocab
     if anchors:
         span = windows.in_months(windows.window_start(min(anchors)), max(anchors))
     return orders.where(span).withColumns(
-        {channel: vocabulary.position(channel) for channel in CHANNELS}
+        {f"{channel}_slot": vocabulary.position(channel) for channel in CHANNELS}
     )
 
 
 def _per_anchor(orders: DataFrame, anchors: Sequence[Month]) -> DataFrame:
-    """Each order once per window that holds it, with its place in that window."""
+    """Each order once per window that holds it, with its age and slots in that window."""
     ends = ", ".join(f"({anchor.index}, DATE '{(anchor + 1).first_day}')" for anchor in anchors)
-    day = F.col("order_date")
     return (
-        orders.withColumns({"month": dates.month_index(day), "weekday": F.weekday(day)})
+        orders.withColumn("month", dates.month_index(F.col("order_date")))
         .selectExpr("*", f"inline(CAST(array({ends}) AS array<struct<anchor: int, as_of: date>>))")
         .where(f"anchor - month BETWEEN 0 AND {windows.WINDOW_MONTHS - 1}")
         .selectExpr(
             "*",
-            "if(is_failed = 0, anchor - month + 1, NULL) AS success_lag",
             "datediff(as_of, order_date) AS age",
+            "if(is_failed = 0, anchor - month, NULL) AS monthly_frequency_slot",
+            "order_hour AS hour_slot",
+            "weekday(order_date) AS weekday_slot",
         )
     )
 
 
-def _mergeable_features(
-    vocabulary: Vocabulary, occurrences: Callable[[str, int], str], known: Callable[[str], str]
-) -> dict[str, str]:
-    """SQL for every feature but the medians and the favourite restaurant, given a way to count."""
-
-    def share(column: str, value: int) -> str:
-        return f"{occurrences(column, value)} / greatest({known(column)}, 1)"
-
-    sql = {
-        "last_order_in_days_failed": f"coalesce(min(if(is_failed = 1, age, NULL)), {NEVER_DAYS})",
-        "last_order_in_days_succeeded": f"coalesce(min(if(is_failed = 0, age, NULL)), {NEVER_DAYS})",
-        "customer_order_rank": "max(customer_order_rank)",
-        "is_failed_sum": "sum(is_failed)",
-        "is_succeeded_sum": f"bigint({known('success_lag')})",
-    }
-    for lag, name in enumerate(BLOCKS["monthly_frequency"], start=1):
-        sql[name] = f"bigint({occurrences('success_lag', lag)})"
-    for amount in AMOUNT_COLUMNS:
-        sql[f"{amount}_sum"] = f"coalesce(sum({amount}), 0D)"
-    for hour, name in enumerate(BLOCKS["hour"]):
-        sql[name] = share("order_hour", hour)
-    for weekday, name in enumerate(BLOCKS["weekday"]):
-        sql[name] = share("weekday", weekday)
-    for channel, codes in vocabulary.codes.items():
-        shares = ", ".join(share(channel, position) for position in range(1, len(codes) + 1))
-        sql[f"{channel}_shares"] = f"array({shares})" if codes else "CAST(array() AS array<double>)"
-    return sql
-
-
-def _aggregate(orders: DataFrame, sql: dict[str, str], columns: Sequence[str]) -> DataFrame:
-    wanted = [F.expr(f"{sql[name]} AS {name}") for name in columns if name in sql]
-    return orders.groupBy(*_KEYS).agg(*wanted) if wanted else orders.select(*_KEYS).distinct()
-
-
-def _from_lists(orders: DataFrame, vocabulary: Vocabulary, columns: Sequence[str]) -> DataFrame:
+def _from_lists(orders: DataFrame, vocabulary: Vocabulary, blocks: Sequence[str]) -> DataFrame:
     """Features of ordinary customers, whose values fit in short lists."""
-    sql = _mergeable_features(vocabulary, list_aggregates.occurrences, list_aggregates.known)
-    sql |= {f"{amount}_median": list_aggregates.median(amount) for amount in AMOUNT_COLUMNS}
-    sql["top_restaurant_perc"] = list_aggregates.top_share("restaurant_id")
-    return _aggregate(orders, sql, columns)
+    lists = {f"{block}_slot": f"collect_list({block}_slot)" for block in _SLOT_BLOCKS}
+    for column in (*AMOUNT_COLUMNS, "restaurant_id"):
+        lists[column] = f"sort_array(collect_list({column}))"
+    features = {
+        **_slot_features(vocabulary, blocks, arrays.occurrences, arrays.length),
+        **{f"{amount}_median": arrays.median(amount) for amount in AMOUNT_COLUMNS},
+        "top_restaurant_perc": arrays.top_share("restaurant_id"),
+    }
+    return _with_totals(orders, lists).selectExpr(*_KEYS, *_TOTALS, *_named(features))
 
 
-def _from_counters(orders: DataFrame, vocabulary: Vocabulary, columns: Sequence[str]) -> DataFrame:
+def _from_counters(orders: DataFrame, vocabulary: Vocabulary, blocks: Sequence[str]) -> DataFrame:
     """Features of customers of any size: every step combines rows before it shuffles them."""
-    sql = _mergeable_features(
+    counters = _slot_features(
         vocabulary,
-        occurrences=lambda column, value: f"count(if({column} = {value}, 1, NULL))",
+        blocks,
+        occurrences=lambda column, slot: f"count(if({column} = {slot}, 1, NULL))",
         known=lambda column: f"count({column})",
     )
-    table = _aggregate(orders, sql, columns)
-    if "amount_paid_median" in columns:
+    table = _with_totals(orders, counters)
+    if "spend" in blocks:
         table = table.join(_ranked_medians(orders), _KEYS, "left")
-    if "top_restaurant_perc" in columns:
+    if "top_restaurant" in blocks:
         table = table.join(_counted_top_restaurant(orders), _KEYS, "left")
     return table
 
 
+def _slot_features(
+    vocabulary: Vocabulary,
+    blocks: Sequence[str],
+    occurrences: Callable[[str, int], str],
+    known: Callable[[str], str],
+) -> dict[str, str]:
+    """SQL for the counts and shares, given SQL for a slot's orders and for those in any slot."""
+
+    def shares(block: str, slots: int) -> list[str]:
+        total = f"greatest({known(f'{block}_slot')}, 1)"
+        return [f"{occurrences(f'{block}_slot', slot)} / {total}" for slot in range(slots)]
+
+    features = {}
+    for block in blocks:
+        names = BLOCKS[block]
+        if block == "monthly_frequency":
+            features |= {name: occurrences(f"{block}_slot", lag) for lag, name in enumerate(names)}
+        elif block in CHANNELS:
+            by_code = ", ".join(shares(block, len(vocabulary.codes[block])))
+            features[names[0]] = f"CAST(array({by_code}) AS array<double>)"
+        elif block in _SLOT_BLOCKS:
+            features |= zip(names, shares(block, len(names)))
+    return features
+
+
+def _with_totals(orders: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
+    return orders.groupBy(*_KEYS).agg(*map(F.expr, _named(_TOTALS | aggregates)))
+
+
+def _named(columns: Mapping[str, str]) -> list[str]:
+    return [f"{sql} AS {name}" for name, sql in columns.items()]
+
+
 def _ranked_medians(orders: DataFrame) -> DataFrame:
     amounts = orders.unpivot(_KEYS, list(AMOUNT_COLUMNS), "amount", "value")
     medians = exact_quantiles(amounts, [*_KEYS, "amount"], "value", {"median": 0.5})

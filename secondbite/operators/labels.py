@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from secondbite.functions.months import Month
@@ -39,17 +39,22 @@ def matured_anchors(anchors: Sequence[Month], latest: date) -> list[Month]:
     return [anchor for anchor in anchors if (anchor + HORIZON_MONTHS).last_day <= latest]
 
 
+def anchor_names(anchors: Sequence[Month]) -> Column:
+    """The anchors as an array of ``yyyy-MM``."""
+    return F.lit([str(anchor) for anchor in anchors]).cast("array<string>")
+
+
 def labels_by_anchor(orders: DataFrame, anchors: Sequence[Month]) -> DataFrame:
-    """Per customer, ``labels`` maps each anchor month to 1 or 0, or to null if then inactive."""
-    if not anchors:
-        return orders.limit(0).selectExpr("customer_id", "CAST(NULL AS map<string, int>) AS labels")
-    entries = []
+    """Per customer, ``labels`` holds 1 or 0 for each anchor, or null if they were then inactive."""
+    labels, span = [], F.lit(False)
     for anchor in anchors:
-        active = F.bool_or(windows.in_window(anchor))
-        returned = F.bool_or(windows.in_months(anchor + 1, anchor + HORIZON_MONTHS))
-        entries += [F.lit(str(anchor)), F.when(active, returned.cast("int"))]
-    span = windows.in_months(windows.window_start(min(anchors)), max(anchors) + HORIZON_MONTHS)
-    return orders.where(span).groupBy("customer_id").agg(F.create_map(*entries).alias("labels"))
+        in_window = windows.in_window(anchor)
+        in_horizon = windows.in_months(anchor + 1, anchor + HORIZON_MONTHS)
+        labels.append(F.when(F.bool_or(in_window), F.bool_or(in_horizon)))
+    if anchors:
+        span = windows.in_months(windows.window_start(min(anchors)), max(anchors) + HORIZON_MONTHS)
+    per_customer = orders.where(span).groupBy("customer_id")
+    return per_customer.agg(F.array(*labels).cast("array<int>").alias("labels"))
 
 
 def forward_labels(orders: DataFrame, anchors: Sequence[Month] = ROLLING_ANCHORS) -> DataFrame:
@@ -57,9 +62,9 @@ def forward_labels(orders: DataFrame, anchors: Sequence[Month] = ROLLING_ANCHORS
     anchors = matured_anchors(anchors, windows.latest_order_date(orders))
     return (
         labels_by_anchor(orders, anchors)
-        .select("customer_id", F.explode("labels").alias("anchor_month", LABEL))
+        .select("customer_id", F.posexplode("labels").alias("place", LABEL))
         .where(F.col(LABEL).isNotNull())
-        .select("anchor_month", "customer_id", LABEL)
+        .select(F.get(anchor_names(anchors), "place").alias("anchor_month"), "customer_id", LABEL)
     )
 
 

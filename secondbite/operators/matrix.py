@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from secondbite.cluster import checkpoint
 from secondbite.functions.months import Month
 from secondbite.operators.features import BLOCKS, customer_features, feature_snapshots
-from secondbite.operators.labels import attach_labels, labels_by_anchor, matured_anchors
+from secondbite.operators.labels import (
+    anchor_names,
+    attach_labels,
+    labels_by_anchor,
+    matured_anchors,
+)
 from secondbite.operators.vocabulary import Vocabulary, outline_history
 from secondbite.schema import CHANNELS, LABEL
 
@@ -44,8 +49,8 @@ def feature_array(names: Sequence[str], vocabulary: Vocabulary) -> Column:
     A feature that is null, or that the table does not have, is 0.
     """
     sources = _feature_sources(vocabulary)
-    values = [f"coalesce(double({sources.get(name, 'NULL')}), 0D)" for name in names]
-    return F.expr(f"array({', '.join(values)})").cast("array<double>").alias("features")
+    values = ", ".join(f"coalesce(double({sources.get(name, 'NULL')}), 0D)" for name in names)
+    return F.expr(f"CAST(array({values}) AS array<double>) AS features")
 
 
 def feature_name_at(names: Sequence[str], position: Column) -> Column:
@@ -89,12 +94,13 @@ def rolling_matrix(orders: DataFrame, anchors: Sequence[Month]) -> Matrix:
     """
     latest, vocabulary = outline_history(orders)
     names, anchors = feature_names(vocabulary), matured_anchors(anchors, latest)
+    place = F.array_position(anchor_names(anchors), F.col("anchor_month")).cast("int")
     # Joining by customer alone leaves the wide rows in the partitions where they were built.
     rows = (
         feature_snapshots(orders, anchors, vocabulary)
         .select("anchor_month", "customer_id", feature_array(names, vocabulary))
         .join(labels_by_anchor(orders, anchors), "customer_id")
-        .withColumn(LABEL, F.col("labels")[F.col("anchor_month")])
+        .withColumn(LABEL, F.element_at("labels", place))
         .select("anchor_month", "customer_id", LABEL, "features")
     )
     return Matrix(rows, names, max(anchors, default=Month.of(latest)))
@@ -106,7 +112,7 @@ def _feature_sources(vocabulary: Vocabulary) -> dict[str, str]:
     for block, columns in BLOCKS.items():
         if block in CHANNELS:
             for position, code in enumerate(vocabulary.codes[block]):
-                sources[f"{block}_{code}"] = f"{block}_shares[{position}]"
+                sources[f"{block}_{code}"] = f"get({block}_shares, {position})"
         else:
             sources |= {column.replace("_M_", "_M-"): column for column in columns}
     return sources

@@ -4,14 +4,14 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from secondbite.cluster import checkpoint, small_table
-from secondbite.functions import dates, list_aggregates
+from secondbite.functions import arrays, dates
 from secondbite.functions.statistics import correlation, varies
 from secondbite.operators import windows
-from secondbite.operators.ranking import exact_quantiles, running_totals
+from secondbite.operators.ranking import exact_quantiles
 from secondbite.operators.skew import lookup_join, split_hot_keys
 from secondbite.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 
@@ -30,15 +30,9 @@ def ranked_value_counts(df: DataFrame, column: str, count_name: str = "n_orders"
     Only the distinct counts are ranked. Of those, n rows can produce at most sqrt(2n).
     """
     counts = checkpoint(value_counts(df, column, count_name))
-    tiers = running_totals(
-        counts.groupBy(count_name).count(),
-        groups=[],
-        order=[F.desc(count_name)],
-        weights={"seen": F.col("count")},
-        slices=-F.floor(F.sqrt(count_name)),
-    )
-    places = tiers.select(count_name, (F.col("seen") - F.col("count") + 1).alias("place"))
-    return lookup_join(counts, checkpoint(places), count_name).select(column, count_name, "place")
+    place = F.sum("count").over(Window.orderBy(F.desc(count_name))) - F.col("count") + 1
+    places = checkpoint(counts.groupBy(count_name).count().withColumn("place", place))
+    return lookup_join(counts, places, count_name).select(column, count_name, "place")
 
 
 def column_types(df: DataFrame) -> DataFrame:
@@ -116,7 +110,9 @@ def histograms(df: DataFrame, bins: dict[str, int]) -> DataFrame:
     keys = ["column_name", "bin_no"]
     counts = df.unpivot([], bin_numbers, *keys).groupBy(*keys).agg(F.count("*").alias("n_orders"))
     all_bins = small_table(
-        df.sparkSession, edges, "column_name string, bin_no int, lower_edge double, upper_edge double"
+        df.sparkSession,
+        edges,
+        "column_name string, bin_no int, lower_edge double, upper_edge double",
     )
     return all_bins.join(counts, keys, "left").fillna(0, ["n_orders"])
 
@@ -129,7 +125,9 @@ def pairwise_correlation(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS
         df.selectExpr(f"stack({len(pairs)}, {stacked}) AS (pair, a, b)")
         .where("a IS NOT NULL AND b IS NOT NULL")
         .groupBy("pair")
-        .agg(F.count("*").alias("n_pairs"), correlation(F.col("a"), F.col("b")).alias("correlation"))
+        .agg(
+            F.count("*").alias("n_pairs"), correlation(F.col("a"), F.col("b")).alias("correlation")
+        )
     )
     names = small_table(df.sparkSession, pairs, "pair int, column_a string, column_b string")
     return names.join(statistics, "pair", "left").drop("pair").fillna(0, ["n_pairs"])
@@ -140,8 +138,12 @@ def restaurant_profile(orders: DataFrame) -> DataFrame:
     priced = orders.where(F.col("restaurant_id").isNotNull()).select("restaurant_id", "amount_paid")
     ordinary, hot = split_hot_keys(priced, "restaurant_id")
     count = F.count("amount_paid").alias("amount_paid_count")
-    profile = ordinary.groupBy("restaurant_id").agg(
-        F.expr(list_aggregates.median("amount_paid")).alias("amount_paid_median"), count
+    profile = (
+        ordinary.groupBy("restaurant_id")
+        .agg(F.sort_array(F.collect_list("amount_paid")).alias("paid"), count)
+        .selectExpr(
+            "restaurant_id", f"{arrays.median('paid')} AS amount_paid_median", "amount_paid_count"
+        )
     )
     if hot is None:
         return profile
@@ -199,11 +201,12 @@ def calendar_counts(orders: DataFrame, start: date = windows.HISTORY_START) -> D
     """The latest window's orders by month, week and weekday, and all since ``start`` by outcome."""
     day = F.col("order_date")
     in_window = windows.in_window(windows.latest_month(orders))
-    categories: list[Column] = [
+    usable = day >= windows.day_literal(start)
+    categories = [
         F.when(in_window, dates.year_month(day)).alias("year_month"),
         F.when(in_window, dates.week_in_month(day)).alias("week_in_month"),
         F.when(in_window, dates.weekday_name(day)).alias("weekday"),
-        F.when(day >= windows.day_literal(start), F.col("is_failed").cast("string")).alias("is_failed"),
+        F.when(usable, F.col("is_failed").cast("string")).alias("is_failed"),
     ]
     return (
         orders.groupBy("order_date", "is_failed")

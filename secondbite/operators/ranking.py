@@ -1,20 +1,14 @@
 """Running totals and exact quantiles over groups too large for one task."""
 
-import math
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from secondbite.cluster import checkpoint
-
-_SLICES_PER_PARTITION = 4
-
-
-def slice_count(df: DataFrame) -> int:
-    """A power of two of slices, enough for hashing to spread them evenly over a shuffle."""
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return 2 ** math.ceil(math.log2(partitions * _SLICES_PER_PARTITION))
+from secondbite.cluster import checkpoint, shuffle_partitions
+from secondbite.operators.skew import fits_broadcast
 
 
 def running_totals(
@@ -23,67 +17,92 @@ def running_totals(
     order: Sequence[Column | str],
     weights: Mapping[str, Column],
     slices: Column | None = None,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Add, per weight, its sum over the group's rows so far (``name``) and all (``name_total``).
 
     A plain window would sort each group in one task. Here the order is cut into slices, each
     slice is summed on its own, and only the slices' totals meet to give the offsets.
 
-    ``slices`` is an expression that never falls along ``order``; ``df`` is then read twice.
+    ``slices`` is a whole number that never falls along ``order``; ``df`` is then read twice.
     Without it the slices are range partitions, which suit any distribution, and ``df`` is
-    checkpointed. Group columns must not be null.
+    checkpointed. ``wanted`` picks the slices to return, by their running totals ``name_start``
+    and ``name_end``. Group columns must not be null.
     """
+    tasks = shuffle_partitions(df)
     sliced = _range_slices(df, groups, order) if slices is None else df.withColumn("_slice", slices)
     keys = [*groups, "_slice"]
 
-    group = Window.partitionBy(*groups)
-    earlier_slices = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        sliced.groupBy(*keys)
-        .agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
-        .select(
-            *keys,
-            *[F.sum(name).over(earlier_slices).alias(f"_before_{name}") for name in weights],
-            *[F.sum(name).over(group).alias(f"{name}_total") for name in weights],
-        )
+    offsets = _slice_offsets(sliced, groups, weights)
+    offsets = checkpoint(offsets if wanted is None else offsets.where(wanted))
+    # Slices are dealt to tasks in turn. Hashing would pile some up, and adaptive execution would
+    # merge those whose rows compress well.
+    placed = (
+        sliced.join(F.broadcast(offsets) if fits_broadcast(offsets) else offsets, keys)
+        .withColumn("_task", F.pmod("_slice", tasks).cast("int"))
+        .repartitionById(tasks, "_task")
     )
 
-    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_slice = Window.partitionBy(*keys, "_task").orderBy(*order)
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, 0)
     totals = {
-        name: F.zeroifnull(f"_before_{name}") + F.sum(weight).over(so_far)
+        name: F.col(f"{name}_start") + F.sum(weight).over(so_far)
         for name, weight in weights.items()
     }
-    helpers = ["_slice", *[f"_before_{name}" for name in weights]]
-    return sliced.join(offsets, keys).withColumns(totals).drop(*helpers)
+    bounds = [f"{name}_{end}" for name in weights for end in ("start", "end")]
+    return placed.withColumns(totals).drop("_slice", "_task", *bounds)
 
 
 def _range_slices(df: DataFrame, groups: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Number the range partitions of ``df``, fixed by a checkpoint since their bounds are drawn."""
     # The input partition is the last sort key, so even a run of equal rows is cut up.
     ranged = df.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
-        *groups, *order, "_slice"
+        shuffle_partitions(df), *groups, *order, "_slice"
     )
     return checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
 
 
+def _slice_offsets(
+    sliced: DataFrame, groups: Sequence[str], weights: Mapping[str, Column]
+) -> DataFrame:
+    group = Window.partitionBy(*groups)
+    bounds = {}
+    for name in weights:
+        end = F.sum(name).over(group.orderBy("_slice"))
+        bounds[f"{name}_start"] = end - F.col(name)
+        bounds[f"{name}_end"] = end
+        bounds[f"{name}_total"] = F.sum(name).over(group)
+    sums = [F.sum(weight).alias(name) for name, weight in weights.items()]
+    return sliced.groupBy(*groups, "_slice").agg(*sums).withColumns(bounds).drop(*weights)
+
+
 def exact_quantiles(
     df: DataFrame, groups: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
     """One row per group that has a non-null ``value``, with a column per named quantile.
 
     With the n values sorted and numbered from 0, quantile q lies at q * (n - 1), interpolated
-    linearly. Equal values are counted before anything is shuffled, and no task holds a group.
+    linearly. Equal values are counted before anything is shuffled, no task holds a whole group,
+    and only the slices in which a quantile falls are sorted.
     """
+    positions = {name: (F.col("seen_total") - 1) * q for name, q in quantiles.items()}
+    holds_one = [
+        (F.col("seen_start") <= F.ceil(position)) & (F.col("seen_end") > F.floor(position))
+        for position in positions.values()
+    ]
     counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).count()
-    ranked = running_totals(counts, groups, [value], {"seen": F.col("count")})
+    ranked = running_totals(
+        counts, groups, [value], {"seen": F.col("count")}, wanted=reduce(or_, holds_one)
+    )
 
     def value_at(position: Column) -> Column:
         return F.min(F.when(F.col("seen") > position, F.col(value)))
 
-    def quantile(q: float) -> Column:
-        position = (F.col("seen_total") - 1) * q
+    def interpolated(position: Column) -> Column:
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         weight = F.max(position - F.floor(position))
         return F.when(below == above, below).otherwise(below * (1 - weight) + above * weight)
 
-    return ranked.groupBy(*groups).agg(*[quantile(q).alias(name) for name, q in quantiles.items()])
+    return ranked.groupBy(*groups).agg(
+        *[interpolated(position).alias(name) for name, position in positions.items()]
+    )

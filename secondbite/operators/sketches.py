@@ -38,17 +38,16 @@ def categorical_profile(df: DataFrame, columns: Sequence[str] = CATEGORICAL_COLU
     """Per column: exact count, estimated distinct count, and the dominant value if there is one."""
 
     def measures(column: str) -> list[str]:
-        distinct = f"hll_sketch_estimate(hll_sketch_agg({column}, {_DISTINCT_SKETCH_BITS}))"
-        frequent = f"approx_top_k({column}, 1, {_TRACKED_VALUES})"
-        top = f"get({frequent} FILTER (WHERE {column} IS NOT NULL), 0)"
+        filled = f"FILTER (WHERE {column} IS NOT NULL)"
+        distinct = f"hll_sketch_agg(xxhash64({column}), {_DISTINCT_SKETCH_BITS}) {filled}"
+        top = f"get(approx_top_k({column}, 1, {_TRACKED_VALUES}) {filled}, 0)"
         return [
-            f"{distinct} AS approx_distinct",
-            f"{top}.item AS top_value",
+            f"hll_sketch_estimate({distinct}) AS approx_distinct",
+            f"string({top}.item) AS top_value",
             f"{top}.count AS top_count",
         ]
 
-    as_text = df.select(*[F.col(name).cast("string") for name in columns])
-    return _row_per_column(as_text, columns, measures)
+    return _row_per_column(df, columns, measures)
 
 
 def _row_per_column(

@@ -1,9 +1,11 @@
 """Tools for keys that hold a large part of a table, such as a shared guest account."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secondbite.cluster import checkpoint
+from secondbite.cluster import checkpoint, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.secondbite.hotKeyRows"
 BROADCAST_ROWS_SETTING = "spark.secondbite.broadcastRows"
@@ -32,26 +34,31 @@ def split_hot_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None
     return lookup_join(df, hot_keys, key, "left_anti"), lookup_join(df, hot_keys, key, "left_semi")
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join skewed ``rows`` to a table with one row per key, without a task per hot key.
 
     ``lookup`` is broadcast if it is counted to be small, so it should be cheap to read twice.
-    Otherwise the hottest keys are salted: their rows spread over all shuffle partitions and
-    their lookup row is copied to each.
+    Otherwise the hottest values of the first key column are salted: their rows spread over all
+    shuffle partitions and their lookup rows are copied to each.
     """
-    conf = rows.sparkSession.conf
-    max_rows = int(conf.get(BROADCAST_ROWS_SETTING, "200000"))
-    if lookup.count() <= max_rows:
-        return rows.join(F.broadcast(lookup), key, how)
-    hottest = _hottest(_hot_key_sizes(rows, key), key)
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    hottest = _hottest(_hot_key_sizes(rows, keys[0]), keys[0])
     if not hottest:
-        return rows.join(lookup, key, how)
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isin(hottest), partitions).otherwise(1)
+        return rows.join(lookup, keys, how)
+    salts = F.when(F.col(keys[0]).isin(hottest), shuffle_partitions(rows)).otherwise(1)
     # The input partition also parts identical rows, and is the same when a lost task runs again.
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a narrow table has at most ``spark.secondbite.broadcastRows`` rows; counts it."""
+    return df.count() <= int(df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "200000"))
 
 
 def _hot_key_sizes(df: DataFrame, key: str) -> DataFrame:

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from secondbite.cluster import collect_small, small_table
-from secondbite.operators.ranking import running_totals, slice_count
+from secondbite.cluster import checkpoint, collect_small, shuffle_partitions, small_table
+from secondbite.operators.ranking import running_totals
 from secondbite.schema import LABEL
 
 SEED = 12
@@ -29,9 +29,9 @@ _MAX_STRATA = 10_000
 def shuffle_positions(df: DataFrame, within: Sequence[str] = (), seed: int = SEED) -> DataFrame:
     """Add ``shuffle_position``, numbering each ``within`` group's customers from 1 at random."""
     draw = F.xxhash64(F.lit(seed), "customer_id")
-    leading_bits = F.shiftright(draw, 64 - int(math.log2(slice_count(df))))
+    equal_ranges = F.floor(draw * (shuffle_partitions(df) / 2**64))
     numbered = running_totals(
-        df, within, [draw, "customer_id"], {"shuffle_position": F.lit(1)}, slices=leading_bits
+        df, within, [draw, "customer_id"], {"shuffle_position": F.lit(1)}, slices=equal_ranges
     )
     return numbered.select(*df.columns, "shuffle_position")
 
@@ -83,8 +83,8 @@ def hold_out(df: DataFrame, share: Fraction, by: Sequence[str] = (), seed: int =
 
 
 def hold_out_customers(df: DataFrame, share: Fraction, seed: int = SEED) -> DataFrame:
-    """Add ``held_out``, true on all rows of ``share`` of the customers, so none is on both sides."""
-    customers = df.select("customer_id").distinct()
+    """Add ``held_out``, true on all rows of ``share`` of the customers and on no others."""
+    customers = checkpoint(df.select("customer_id").distinct())
     size = math.ceil(share * customers.count())
     drawn = shuffle_positions(customers, seed=seed).select(
         "customer_id", (F.col("shuffle_position") <= size).alias("held_out")

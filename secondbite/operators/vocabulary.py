@@ -36,9 +36,9 @@ class Vocabulary:
         return [(channel, code) for channel in CHANNELS for code in self.codes[channel]]
 
     def position(self, channel: str) -> Column:
-        """An order's code as its position from 1; 0 if it is unknown and null if it is missing."""
+        """An order's code as its position from 0; -1 if it is unknown and null if missing."""
         known = F.lit(list(self.codes[channel])).cast("array<string>")
-        return F.array_position(known, F.col(f"{channel}_id")).cast("int")
+        return F.array_position(known, F.col(f"{channel}_id")).cast("int") - 1
 
 
 def channel_codes(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -49,10 +49,12 @@ def channel_codes(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def outline_history(orders: DataFrame) -> tuple[date, Vocabulary]:
     """The latest order date and all codes of a history, from one narrow scan."""
+    code_columns = [f"{channel}_id" for channel in CHANNELS]
+    combinations = orders.groupBy(code_columns).agg(F.max("order_date").alias("day"))
     last_used = (
-        channel_codes(orders, keep=["order_date"])
+        channel_codes(combinations, keep=["day"])
         .groupBy("family", "code")
-        .agg(F.max("order_date").alias("day"))
+        .agg(F.max("day").alias("day"))
     )
     rows = collect_small(last_used, MAX_CODES, "payment, platform and transmission codes")
     features = [f"{row.family}_{row.code}" for row in rows if row.code is not None]

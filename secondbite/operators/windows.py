@@ -33,7 +33,8 @@ def orders_since(orders: DataFrame, start: date = HISTORY_START) -> DataFrame:
 
 def in_months(first: Month, last: Month) -> Column:
     """Whether an order falls in the months ``first`` to ``last``."""
-    return F.col("order_date").between(day_literal(first.first_day), day_literal(last.last_day))
+    start, end = first.first_day, last.last_day
+    return F.expr(f"order_date >= DATE '{start}' AND order_date <= DATE '{end}'")
 
 
 def in_window(anchor: Month) -> Column:

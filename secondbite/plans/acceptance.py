@@ -1,5 +1,6 @@
 """The release gate: does a saved model, and the code around it, work on delivered test files?"""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -18,6 +19,8 @@ from secondbite.plans.ingest import ingest_orders
 from secondbite.schema import LABEL
 from secondbite.sources.stored import read_ingested_orders
 
+log = logging.getLogger(__name__)
+
 MAX_LOG_LOSS = 0.5
 MIN_ACCURACY = 0.7
 
@@ -55,10 +58,8 @@ def check_acceptance(order_lines: DataFrame, label_lines: DataFrame, model: Mode
     )
     return Acceptance(
         summary=summary.withColumn("passed", F.coalesce(passed, F.lit(False))),
-        features_align=features.columns == ["customer_id", "features"]
-        and _all_inputs_are_built(customers, model),
-        training_works=len(class_sizes(labelled.rows)) == 2
-        and len(fit_boosted(labelled, _TRIAL_RUN).trees) > 0,
+        features_align=_features_align(customers.drop(LABEL), model),
+        training_works=_training_works(labelled),
     )
 
 
@@ -73,8 +74,20 @@ def _delivered_labels(lines: DataFrame) -> DataFrame:
     return labels.select("customer_id", LABEL)
 
 
-def _all_inputs_are_built(customers: DataFrame, model: Model) -> bool:
-    """Whether each name in the model's list is a feature, and each array has one value per name."""
-    buildable = feature_names(Vocabulary.of_features(model.features))
-    misfits = customers.where(F.size("features") != len(model.features))
-    return set(model.features) <= set(buildable) and misfits.isEmpty()
+def _features_align(aligned: DataFrame, model: Model) -> bool:
+    """Whether the rows are the customer plus one real feature for each name in the model's list."""
+    unknown = set(model.features) - set(feature_names(Vocabulary.of_features(model.features)))
+    if unknown:
+        log.warning("the model lists inputs that are never built: %s", sorted(unknown))
+        return False
+    misfits = aligned.where(F.size("features") != len(model.features))
+    return aligned.columns == ["customer_id", "features"] and misfits.isEmpty()
+
+
+def _training_works(labelled: Matrix) -> bool:
+    """Whether training on the files yields a classifier over the same features."""
+    if len(class_sizes(labelled.rows)) < 2:
+        log.warning("the test files lack a class, so no classifier can be trained on them")
+        return False
+    trial = fit_boosted(labelled, _TRIAL_RUN)
+    return bool(trial.trees) and trial.features == list(labelled.names)

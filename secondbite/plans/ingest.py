@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secondbite.cluster import checkpoint
+from secondbite.cluster import checkpoint, on_all_cores
 from secondbite.functions import dates
 from secondbite.operators import deliveries, windows
 from secondbite.operators.skew import lookup_join
@@ -59,7 +59,7 @@ def publish_history(orders: DataFrame, path: str, start: date = windows.HISTORY_
 
     The months present in ``orders`` replace their earlier publication, and other months stay.
     """
-    cleaned = windows.ids_as_text(windows.orders_since(orders, start)).withColumn(
+    cleaned = windows.ids_as_text(on_all_cores(windows.orders_since(orders, start))).withColumn(
         "year_month", dates.year_month(F.col("order_date"))
     )
     with new_version(orders.sparkSession, path, stored.MONTHLY_HISTORY) as version:
@@ -70,5 +70,5 @@ def publish_history(orders: DataFrame, path: str, start: date = windows.HISTORY_
 def export_history(orders: DataFrame, path: str) -> str:
     """Write orders as gzip CSV files that ``read_orders`` reads back; returns the folder."""
     with new_version(orders.sparkSession, path) as version:
-        write_csv(orders, version.folder, compression="gzip")
+        write_csv(on_all_cores(orders), version.folder, compression="gzip")
     return version.folder

@@ -7,7 +7,6 @@ from secondbite.functions.months import Month
 from secondbite.ml.model import Model
 from secondbite.ml.scoring import prediction_columns, score_orders
 from secondbite.schema import LABEL, PREDICTED_PROBABILITY
-from secondbite.sources.csv_files import conform
 from secondbite.sources.keyed_table import KeyedTable
 
 
@@ -17,7 +16,8 @@ def prediction_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(
         spark,
         path,
-        schema=f"customer_id string, anchor_month string, {LABEL} int, {PREDICTED_PROBABILITY} double",
+        schema="customer_id string, anchor_month string, "
+        f"{LABEL} int, {PREDICTED_PROBABILITY} double",
         key="customer_id",
         merge={
             name: F.max_by(name, recency) for name in ("anchor_month", LABEL, PREDICTED_PROBABILITY)
@@ -25,11 +25,6 @@ def prediction_table(spark: SparkSession, path: str) -> KeyedTable:
     )
 
 
-def with_messages(history: DataFrame, messages: DataFrame) -> DataFrame:
-    """The history extended by the orders that distinct feed messages carry."""
-    return history.unionByName(conform(messages, history.schema))
-
-
 def rescore_month(orders: DataFrame, model: Model, anchor: Month, path: str) -> None:
     """Score the window that ends with ``anchor`` and upsert the scores by customer.
 

@@ -66,7 +66,8 @@ SHAP_VALUE_SUMMARY = f"""
     SELECT feature, value_bin, count(*) AS n_customers, avg(feature_value) AS mean_value,
            avg(contribution) AS mean_contribution, min(contribution) AS min_contribution,
            max(contribution) AS max_contribution
-    FROM (SELECT *, rank() OVER (PARTITION BY feature ORDER BY round(feature_value, 9)) - 1 AS below,
+    FROM (SELECT *,
+                 rank() OVER (PARTITION BY feature ORDER BY round(feature_value, 9)) - 1 AS below,
                  (1 + 5 * below // count(*) OVER (PARTITION BY feature))::INTEGER AS value_bin
           FROM ({SHAP_CONTRIBUTIONS}))
     GROUP BY feature, value_bin"""

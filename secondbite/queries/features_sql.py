@@ -23,10 +23,10 @@ def windowed(orders: str, anchors: str | None = None) -> str:
 def code_uses(orders: str) -> str:
     """The orders once per channel whose code they name, as ``family`` and ``code``."""
     uses = [
-        f"SELECT *, '{channel}' AS family, {channel}_id AS code FROM {orders} WHERE code IS NOT NULL"
+        f"SELECT *, '{channel}' AS family, {channel}_id AS code FROM {orders}"
         for channel in CHANNELS
     ]
-    return f"({' UNION ALL '.join(uses)})"
+    return f"(SELECT * FROM ({' UNION ALL '.join(uses)}) WHERE code IS NOT NULL)"
 
 
 def _share(condition: str, column: str) -> str:

@@ -25,7 +25,8 @@ def order_dictionary_checks(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The five earliest orders."""
-    return profiling.preview(food_orders(spark, folder), ["order_date", "order_hour", "customer_id"])
+    in_time = ["order_date", "order_hour", "customer_id"]
+    return profiling.preview(food_orders(spark, folder), in_time)
 
 
 def label_preview(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,9 @@ ORDER_EXPLORATION_REPORT = f"""
                AS n_returning
     FROM food_orders"""
 
-_ANY_NULL = " OR ".join(f"{name} IS NULL" for name in ORDER_COLUMNS if name != "customer_order_rank")
+_ANY_NULL = " OR ".join(
+    f"{name} IS NULL" for name in ORDER_COLUMNS if name != "customer_order_rank"
+)
 
 ORDER_DICTIONARY_CHECKS = f"""
     WITH flags AS (

@@ -13,6 +13,7 @@ from secondbite.ml.model import Model
 from secondbite.operators import metrics
 from secondbite.operators.labels import attach_labels
 from secondbite.operators.matrix import aligned_features
+from secondbite.operators.messages import distinct_messages, with_messages
 from secondbite.operators.vocabulary import compare_with_feature_list
 from secondbite.operators.windows import month_window
 from secondbite.plans import predict, rescore, rolling
@@ -25,7 +26,6 @@ from secondbite.sources.tables import (
     scoring_orders,
     table_path,
 )
-from secondbite.streaming.feed import distinct_messages
 
 # The month that closes the history, and the two that the feed adds.
 RESCORED_MONTHS = Month.parse("2017-02").through(Month.parse("2017-04"))
@@ -73,7 +73,7 @@ def blend_recent_and_seasonal(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_rescore_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Run three monthly scorings over history and feed, and return the stored predictions."""
     messages = checkpoint(distinct_messages(read_table(spark, folder, "order_feed")))
-    orders = rescore.with_messages(food_orders(spark, folder), messages)
+    orders = with_messages(food_orders(spark, folder), messages)
     model, path = load_latest_model(spark, folder), scratch_folder(spark, "predictions")
     for anchor in RESCORED_MONTHS:
         rescore.rescore_month(orders, model, anchor, path)

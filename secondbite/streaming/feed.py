@@ -32,7 +32,7 @@ def replay_feed(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
     A stream advances file by file, so an archive with too few files is first cut into more.
     """
     archive = spark.read.schema(ORDER_FEED).parquet(path)
-    if len(archive.inputFiles()) < batches or archive.inputFiles()[0].endswith(path):
+    if len(archive.inputFiles()) < max(batches, 2):
         path = scratch_folder(spark, "feed-replay")
         rows_per_file = math.ceil(archive.count() / batches)
         archive.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
@@ -40,16 +40,9 @@ def replay_feed(spark: SparkSession, path: str, batches: int = 3) -> DataFrame:
     return read_feed(spark, path, max(1, math.ceil(len(files) / batches)))
 
 
-def distinct_messages(feed: DataFrame) -> DataFrame:
-    """Each message once, from a stream or a table.
-
-    There is no watermark on purpose: a copy can come weeks after its original, and an order can
-    be sent months late, so any horizon would count some orders twice or lose them.
-    """
-    return feed.dropDuplicates(["message_id"])
-
-
-def start(writer: DataStreamWriter, spark: SparkSession, folder: str, every: str | None) -> StreamingQuery:
+def start(
+    writer: DataStreamWriter, spark: SparkSession, folder: str, every: str | None
+) -> StreamingQuery:
     """Start a job whose progress is kept in ``folder``, so that it resumes where it stopped.
 
     It looks for new files ``every`` so often, such as "5 minutes". With None it works through

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from secondbite.cluster import checkpoint
 from secondbite.functions import dates
 from secondbite.functions.months import Month
 from secondbite.ml.model import Model
@@ -15,11 +16,11 @@ from secondbite.ml.scoring import prediction_columns, score_orders
 from secondbite.operators import windows
 from secondbite.operators.labels import HORIZON_MONTHS
 from secondbite.operators.matrix import order_count
+from secondbite.operators.messages import distinct_messages, with_messages
 from secondbite.operators.skew import lookup_join
-from secondbite.plans.rescore import with_messages
 from secondbite.schema import LABEL, ORDER_COLUMNS, ORDERS, PREDICTED_PROBABILITY
 from secondbite.sources.keyed_table import KeyedTable
-from secondbite.streaming.feed import distinct_messages, start, upsert_batches
+from secondbite.streaming.feed import start, upsert_batches
 
 _FROM_HISTORY = "history"
 
@@ -181,8 +182,8 @@ def track_scores(
     def fresh_scores(batch: DataFrame) -> DataFrame:
         stored = messages.upsert(distinct_messages(batch), label="batch")
         customers = stored.select("customer_id").distinct()
-        orders = with_messages(history, messages.read())
-        own_orders = lookup_join(orders, customers, "customer_id", "left_semi")
+        orders = windows.month_window(with_messages(history, messages.read()), anchor)
+        own_orders = checkpoint(lookup_join(orders, customers, "customer_id", "left_semi"))
         scored = score_orders(own_orders, model, anchor, keep=[order_count()])
         return scored.select("customer_id", "n_orders", *prediction_columns())
 

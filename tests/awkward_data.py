@@ -22,6 +22,9 @@ CUSTOMERS = [
     *("back\\slash", "it's", "é", "é", "みぞ", "\U0001f355", "～", "x" * 300),
     *(f"customer-{number}" for number in range(70)),
 ]
+RESTAURANTS = [1, 1, 1, 2, -3, 2**60, 2**60 + 1]
+# Many features fall exactly on these borders.
+BORDERS = [0.0, 0.25, 0.5, 1.0, 20.0037]
 CODES = {
     "payment": ["310", "0310", "cash", "Cash"],
     "platform": ["web.de", "app_M_1", "o'brien `x`", "～", "\U0001f355"],
@@ -63,7 +66,7 @@ def _orders(draw, count, first, last):
             voucher_amount=maybe(draw.choice([0.0, -0.0, 1.5, 3.1])),
             delivery_fee=maybe(0.49),
             amount_paid=maybe(round(draw.uniform(-3, 60), 2)),
-            restaurant_id=maybe(draw.choice([1, 1, 1, 2, -3, 2**60, 2**60 + 1, draw.randint(4, 30)])),
+            restaurant_id=maybe(draw.choice([*RESTAURANTS, draw.randint(4, 30)])),
             city_id=maybe(draw.randint(1, 3)),
             **{f"{channel}_id": maybe(draw.choice(codes)) for channel, codes in CODES.items()},
         )
@@ -95,8 +98,13 @@ def _labels(draw):
 def _feed(draw):
     sent = datetime(2017, 3, 1, tzinfo=timezone.utc)
     orders = _orders(draw, 150, date(2017, 2, 1), date(2017, 4, 30))
-    orders += [order("new", "2017-03-05"), order("a", "2016-04-30"), order("leap day", "2017-03-01")]
-    orders += [order("nothing known", "2017-09-01"), order("A", "2017-08-31")]
+    orders += [
+        order("new", "2017-03-05"),
+        order("a", "2016-04-30"),
+        order("leap day", "2017-03-01"),
+        order("nothing known", "2017-09-01"),
+        order("A", "2017-08-31"),
+    ]
     messages = [
         {"message_id": number, "sent_at": sent + timedelta(hours=draw.randint(0, 5000))} | row
         for number, row in enumerate(orders)
@@ -119,8 +127,9 @@ def _order_lines(draw):
     rows = _orders(draw, 180, date(2015, 12, 1), date(2017, 2, 10))
     draw.shuffle(rows)
     sound = order("a", "2017-01-05")
+    days = ("2017-02-30", "2017-1-5", "2017-01-05 ", "05/01/2017", "")
     damage = [
-        *({"order_date": day} for day in ("2017-02-30", "2017-1-5", "2017-01-05 ", "05/01/2017", "")),
+        *({"order_date": day} for day in days),
         *({"order_hour": hour} for hour in ("24", "-1", "7.0", "7.5", "007", " 7", "٧", "7.00")),
         *({"customer_order_rank": rank} for rank in ("0", "3.0", "2147483647", "2147483648")),
         *({"is_failed": flag} for flag in ("2", "1.0", "true", "")),
@@ -150,7 +159,9 @@ def _label_lines(draw):
     contradiction = rows[1] | {LABEL: 1 - rows[1][LABEL]}
     files = {
         "plain.csv": _csv_file(rows + rows[:1] * 50, ["customer_id", LABEL]),
-        "quoted.csv": _csv_file([*rows[:9], contradiction], [LABEL, "x", "customer_id"], csv.QUOTE_ALL),
+        "quoted.csv": _csv_file(
+            [*rows[:9], contradiction], [LABEL, "x", "customer_id"], csv.QUOTE_ALL
+        ),
         "damaged.csv": [f"customer_id,{LABEL}", "p,1.0", "q, 1", ",1", "r,", "s,1,", '"t,1', None],
         "misspelt.csv": ["customer,label", "u,1"],
     }
@@ -164,11 +175,12 @@ def _models(draw):
         features = [*feature_names(Vocabulary(codes)), "not a feature"]
         draw.shuffle(features)
         models.append({"model_month": month, "bias": draw.uniform(-1, 1), "features": features})
-        tested = [*features[:25], *["top_restaurant_perc", "amount_paid_median"] * 4, "not a feature"]
+        favoured = ["top_restaurant_perc", "amount_paid_median"] * 4
+        tested = [*features[:25], *favoured, "not a feature"]
         for round_no in range(1, 25):
             depth = round_no % 6
             splits = [
-                {"feature": draw.choice(tested), "border": draw.choice([0.0, 0.25, 0.5, 1.0, 20.0037])}
+                {"feature": draw.choice(tested), "border": draw.choice(BORDERS)}
                 for _ in range(depth)
             ]
             trees.append(

@@ -87,7 +87,9 @@ def assert_same_rows(actual, expected):
         if pa.types.is_floating(ours.type):
             assert ours.is_null() == theirs.is_null(), name
             values = [column.fill_null(0).to_numpy() for column in (ours, theirs)]
-            np.testing.assert_allclose(*values, rtol=1e-9, atol=1e-10, equal_nan=False, err_msg=name)
+            np.testing.assert_allclose(
+                *values, rtol=1e-9, atol=1e-10, equal_nan=False, err_msg=name
+            )
         else:
             assert ours.to_pylist() == theirs.to_pylist(), name
 

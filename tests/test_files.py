@@ -65,7 +65,11 @@ def test_each_line_gets_the_first_status_that_applies(spark):
             '"a,""b"""' + AFTER_CUSTOMER,
         ],
         "blank": [None, ""],
-        "bad_shape": [" ", line() + ",", '"' + line(), 'a"b' + AFTER_CUSTOMER, '"a" ' + AFTER_CUSTOMER],
+        "bad_shape": [
+            " ",
+            line() + ",",
+            *(customer + AFTER_CUSTOMER for customer in ('"a', 'a"b', '"a" ')),
+        ],
         "missing": [AFTER_CUSTOMER, '""' + AFTER_CUSTOMER, line(is_failed="", order_hour="99")],
         "bad_value": [
             HEADER,
@@ -156,7 +160,9 @@ def test_publishing_again_replaces_its_months_and_keeps_the_others(spark, tmp_pa
     assert set(by_key(stored.read_history(spark, path, [Month.parse("2017-02")]))) == {"c"}
 
 
-def test_the_holdout_files_hold_exactly_the_drawn_customers(spark, awkward_folder, large_data_plans):
+def test_the_holdout_files_hold_exactly_the_drawn_customers(
+    spark, awkward_folder, large_data_plans
+):
     export = queries.holdout_split_export(spark, awkward_folder).toArrow()
     rows = export.to_pandas()
     drawn, classes = Counter(rows[rows.held_out][LABEL]), Counter(rows[LABEL])

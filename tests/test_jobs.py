@@ -37,17 +37,18 @@ def test_train_predict_and_accept_on_csv_files(spark, larger_folder, tmp_path, c
 
     assert run("train", "--quick", orders=orders, labels=labels, model=model, output=holdout) == 0
     test_files = Path(current_folder(spark, str(holdout)))
-    assert run("predict", orders=test_files / "orders", model=model, output=tmp_path / "result") == 0
+    test_orders, test_labels = test_files / "orders", test_files / "labels"
+    assert run("predict", orders=test_orders, model=model, output=tmp_path / "result") == 0
 
     def records(folder):
         files = Path(folder).glob("*.csv")
         return [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
 
     result = records(capsys.readouterr().out.splitlines()[-1])
-    held_out = sorted(row["customer_id"] for row in records(test_files / "labels"))
+    held_out = sorted(row["customer_id"] for row in records(test_labels))
     assert list(result[0]) == PREDICTIONS.names
     assert sorted(row["customer_id"] for row in result) == held_out
-    assert run("accept", orders=test_files / "orders", labels=test_files / "labels", model=model) == 0
+    assert run("accept", orders=test_orders, labels=test_labels, model=model) == 0
 
 
 def test_an_empty_model_path_saves_no_model(spark, awkward_folder, tmp_path):
@@ -74,7 +75,8 @@ def test_a_second_prediction_replaces_the_first(spark, awkward_folder, tmp_path)
 def test_a_failed_gate_is_reported_and_not_raised(spark, awkward_folder):
     model = load_latest_model(spark, awkward_folder)
     no_labels = lines_of(spark, {"labels.csv": [f"customer_id,{LABEL}"]})
-    result = check_acceptance(read_table(spark, awkward_folder, "order_csv_lines"), no_labels, model)
+    order_lines = read_table(spark, awkward_folder, "order_csv_lines")
+    result = check_acceptance(order_lines, no_labels, model)
 
     assert result.summary.first()[3:] == (0, None, None, False)
     assert "not a feature" in model.features and not result.features_align
@@ -92,6 +94,7 @@ def test_test_customers_do_not_influence_the_model(spark, folder, tmp_path):
 
     assert evaluation.train_and_evaluate(changed, labels, *paths, BRIEF)[0] == model
     assert read_report(spark, paths[1], "validation_curve").count() == BRIEF.rounds
+    assert read_report(spark, paths[1], "stopping_round").first().round_no == BRIEF.rounds
     assert read_report(spark, paths[1], "test_quality").first().n_customers == len(tested)
     cells = read_report(spark, paths[1], "confusion_matrix").collect()
     assert sum(cell.n_customers for cell in cells) == len(tested)
@@ -115,7 +118,8 @@ def test_an_anchor_with_one_class_gets_no_model(spark, tmp_path):
 
 def test_a_linear_model_of_one_class_has_no_weights(spark, awkward_folder):
     returning = return_labels(spark, awkward_folder).where(F.col(LABEL) == 1)
-    terms = fit_linear(labelled_matrix(food_orders(spark, awkward_folder), returning).checkpointed())
+    matrix = labelled_matrix(food_orders(spark, awkward_folder), returning)
+    terms = fit_linear(matrix.checkpointed())
 
     assert {row.weight for row in terms.collect()} == {None}
 

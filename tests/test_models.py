@@ -12,7 +12,9 @@ from secondbite.cluster import small_table
 from secondbite.functions.months import Month
 from secondbite.ml import boosting, explain, scoring, selection
 from secondbite.ml.boosting import Boosting
+from secondbite.ml.conversion import symmetric_trees
 from secondbite.ml.model import Model, Split, Tree
+from secondbite.ml.vectors import as_vectors
 from secondbite.operators import metrics
 from secondbite.operators.matrix import Matrix
 from secondbite.schema import LABEL, PREDICTED_PROBABILITY
@@ -23,7 +25,8 @@ NAMES = ["w", "x", "y", "constant"]
 
 
 def rows_of(spark, features, labels):
-    rows = zip(map(str, itertools.count()), np.asarray(labels).tolist(), np.asarray(features).tolist())
+    customers = map(str, itertools.count())
+    rows = zip(customers, np.asarray(labels).tolist(), np.asarray(features).tolist())
     return small_table(spark, rows, f"customer_id string, {LABEL} int, features array<double>")
 
 
@@ -55,11 +58,11 @@ def test_a_value_on_the_border_goes_left_and_even_odds_are_class_zero(spark):
 
 def test_converted_spark_trees_keep_their_scores_and_shapley_values(spark, tmp_path):
     rows = noisy_rows(spark, 300, seed=1).withColumn("weight", F.col(LABEL) + 1.0)
-    vectors = boosting.as_vectors(rows)
+    vectors = as_vectors(rows)
     fitted = GBTClassifier(
         labelCol=LABEL, weightCol="weight", maxIter=3, maxDepth=4, minInstancesPerNode=15
     ).fit(vectors)
-    model = Model(MONTH, 0.0, NAMES, boosting.symmetric_trees(spark, fitted, NAMES))
+    model = Model(MONTH, 0.0, NAMES, symmetric_trees(spark, fitted, NAMES))
     fitted.save(str(tmp_path / "fitted"))
     saved = spark.read.parquet(str(tmp_path / "fitted" / "data")).collect()
     nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved}
@@ -94,15 +97,20 @@ def test_training_on_one_class_gives_a_constant_model(spark):
     model = boosting.fit_boosted(Matrix(rows, NAMES, MONTH), Boosting(rounds=2, rate=0.5))
     explained = explain.explain(rows, model).collect()
 
-    assert all(row.predicted == 1 and row.log_odds == pytest.approx(row.base_value) for row in explained)
+    assert {row.predicted for row in explained} == {1}
+    assert all(row.log_odds == pytest.approx(row.base_value) for row in explained)
 
 
 def test_tied_reasons_go_by_feature_name(spark):
-    trees = [Tree(1, [Split("y", 0.0)], [1.0, -1.0], [1.0] * 2), Tree(2, [Split("x", 0.0)], [-1.0, 1.0], [1.0] * 2)]
+    trees = [
+        Tree(1, [Split("y", 0.0)], [1.0, -1.0], [1.0] * 2),
+        Tree(2, [Split("x", 0.0)], [-1.0, 1.0], [1.0] * 2),
+    ]
     explained = explain.explain(rows_of(spark, [[1.0] * 4], [1]), Model(MONTH, 0.0, NAMES, trees))
     reasons = sorted(explain.top_reasons(explained, NAMES).collect())
 
-    assert [(row.feature, row.contribution) for row in reasons] == [("x", 1), ("y", -1), ("constant", 0)]
+    assert [row.feature for row in reasons] == ["x", "y", "constant"]
+    assert [row.contribution for row in reasons] == [1, -1, 0]
 
 
 def test_the_loss_curve_keeps_the_earliest_best_round_and_stops_once(spark):
@@ -129,11 +137,13 @@ def test_patience_ends_training_and_the_last_model_is_kept(spark):
 
 
 def test_without_a_seasonal_model_the_blend_is_the_recent_score(spark):
-    model = Model(MONTH, 1.0, ["hour_12"], [Tree(1, [Split("hour_12", 0.5)], [0.0, 1.0], [1.0] * 2)])
+    tree = Tree(1, [Split("hour_12", 0.5)], [0.0, 1.0], [1.0] * 2)
+    model = Model(MONTH, 1.0, ["hour_12"], [tree])
     row = scoring.blend_scores(orders_of(spark, [order("a", "2017-02-01")]), model, None).first()
 
     assert row.seasonal_probability is None and row[LABEL] == 1
-    assert row[PREDICTED_PROBABILITY] == row.recent_probability == pytest.approx(1 / (1 + math.exp(-2)))
+    assert row[PREDICTED_PROBABILITY] == row.recent_probability
+    assert row.recent_probability == pytest.approx(1 / (1 + math.exp(-2)))
 
 
 @pytest.mark.parametrize("settings", [{"rounds": 0}, {"rate": 2}, {"patience": 0}, {"depth": 30}])

@@ -23,10 +23,9 @@ def history(request):
 @pytest.fixture
 def degenerate(spark):
     """Hour and fee are constant, while rank and city are never known."""
-    unknown = {"customer_order_rank": None, "city_id": None}
+    same = {"delivery_fee": 0.49, "customer_order_rank": None, "city_id": None}
     rows = [
-        order("a", "2017-01-01", delivery_fee=0.49, amount_paid=float(n), is_failed=n % 2, **unknown)
-        for n in range(49)
+        order("a", "2017-01-01", amount_paid=float(n), is_failed=n % 2, **same) for n in range(49)
     ]
     return orders_of(spark, rows)
 
@@ -51,7 +50,8 @@ def test_constant_columns_have_no_correlation_and_no_fitted_line(degenerate):
     line = profiling.price_volume_fit(profiling.restaurant_profile(degenerate)).first()
 
     assert len(pairs) == 15
-    assert [row[:2] for row in pairs if row.correlation is not None] == [("is_failed", "amount_paid")]
+    correlated = [row[:2] for row in pairs if row.correlation is not None]
+    assert correlated == [("is_failed", "amount_paid")]
     assert tuple(line) == (1, None, None)
 
 
@@ -62,7 +62,8 @@ def test_approximate_quartiles_are_within_a_thousandth_in_rank(spark, history):
     assert set(found) == set(NUMERIC_COLUMNS)
     for name, row in found.items():
         values = orders[name].dropna()
-        assert (row.n_values, row.min_value, row.max_value) == (len(values), *values.agg(["min", "max"]))
+        assert row.n_values == len(values)
+        assert (row.min_value, row.max_value) == (values.min(), values.max())
         for column, q in profiling.QUARTILES.items():
             assert (values < row[column]).sum() <= (q + 0.001) * len(values) + 1
             assert (values <= row[column]).sum() >= (q - 0.001) * len(values) - 1

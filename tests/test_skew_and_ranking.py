@@ -57,11 +57,11 @@ def test_a_salted_join_spreads_even_identical_rows(spark, skewed, large_data_pla
     assert largest_partition_share(joined) < 0.25
 
 
-def test_running_totals_spread_even_identical_rows(skewed, large_data_plans):
+def test_running_totals_spread_even_identical_rows(skewed):
     numbered = running_totals(skewed.where("key = 0"), [], ["key"], {"n": F.lit(1)}).checkpoint()
 
     assert sorted(row.n for row in numbered.collect()) == list(range(1, 10_001))
-    assert largest_partition_share(numbered) <= 0.5
+    assert largest_partition_share(numbered) <= 0.26
 
 
 @pytest.mark.parametrize("sliced_by_hand", [False, True])
@@ -70,7 +70,8 @@ def test_running_totals_equal_a_sequential_sum(spark, large_data_plans, sliced_b
     rows = [(draw.choice("aaab"), step, draw.randint(0, 9)) for step in range(500)]
     table = small_table(spark, rows, "team string, step int, weight int")
     slices = F.floor(F.col("step") / 37) if sliced_by_hand else None
-    summed = by_key(running_totals(table, ["team"], ["step"], {"n": F.col("weight")}, slices), "step")
+    totals = running_totals(table, ["team"], ["step"], {"n": F.col("weight")}, slices)
+    summed = by_key(totals, "step")
 
     for team in "ab":
         steps, weights = zip(*[row[1:] for row in rows if row[0] == team])
@@ -94,4 +95,5 @@ def test_quantiles_equal_those_of_the_sorted_values(spark, large_data_plans):
 
     assert set(found) == set(groups)
     for name, values in groups.items():
-        assert found[name][1:] == pytest.approx(np.quantile(values, [*quantiles.values()]), rel=1e-14)
+        expected = np.quantile(values, list(quantiles.values()))
+        assert found[name][1:] == pytest.approx(expected, rel=1e-14)

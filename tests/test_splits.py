@@ -72,12 +72,14 @@ def test_the_shuffle_favours_neither_ids_nor_labels(spark, larger_folder):
     assert abs(np.corrcoef(rows.shuffle_position, rows[LABEL])[0, 1]) < noise
 
 
-def test_all_draws_cover_the_same_labelled_customers(spark, awkward_folder):
-    draws = (queries.sample_customers, queries.train_validation_test_split, queries.stratified_folds)
-    expected = run_sql(awkward_folder, f"SELECT customer_id, {LABEL} FROM ({LABELLED_TRAINING_MATRIX})")
-
-    for draw in draws:
-        assert_same_rows(draw(spark, awkward_folder).select("customer_id", LABEL), expected)
+@pytest.mark.parametrize(
+    "draw",
+    [queries.sample_customers, queries.train_validation_test_split, queries.stratified_folds],
+)
+def test_a_draw_covers_the_labelled_customers_of_the_window(spark, awkward_folder, draw):
+    expected = run_sql(awkward_folder, LABELLED_TRAINING_MATRIX).drop_columns("features")
+
+    assert_same_rows(draw(spark, awkward_folder).select("customer_id", LABEL), expected)
 
 
 def test_balanced_weights_even_out_the_classes(spark):

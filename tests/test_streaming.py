@@ -31,7 +31,9 @@ JOBS = {
         streams_sql.STREAM_CUSTOMER_ACTIVITY,
     ),
     "returns": (
-        lambda history, feed, model, folder: jobs.track_returns(history, feed, LABEL_ANCHOR, folder),
+        lambda history, feed, model, folder: jobs.track_returns(
+            history, feed, LABEL_ANCHOR, folder
+        ),
         jobs.returns,
         streams_sql.STREAM_RETURN_LABELS,
     ),
@@ -83,7 +85,8 @@ def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(
     spark, awkward_folder, tmp_path
 ):
     settings = spark.conf.getAll
-    query = jobs.land_orders(replay_feed(spark, table_path(awkward_folder, "order_feed")), str(tmp_path))
+    feed = replay_feed(spark, table_path(awkward_folder, "order_feed"))
+    query = jobs.land_orders(feed, str(tmp_path))
     query.awaitTermination()
 
     assert len([batch for batch in query.recentProgress if batch.numInputRows]) == 3
