@@ -8,6 +8,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from secondbite.cluster import is_local
 from secondbite.functions.months import Month
 from secondbite.ml.boosting import QUICK_RUN, Boosting
 from secondbite.operators.labels import ROLLING_ANCHORS
@@ -239,5 +240,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         for option in options.split():
             command.add_argument(f"--{option}", **_OPTIONS[option])
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"secondbite {args.command}").getOrCreate()
-    return args.run(spark, args) or 0
+    return args.run(_session(args.command), args) or 0
+
+
+def _session(command: str) -> SparkSession:
+    spark = SparkSession.builder.appName(f"secondbite {command}").getOrCreate()
+    # On one machine, Spark's default of 200 shuffle partitions is mostly overhead.
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark

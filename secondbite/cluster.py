@@ -19,6 +19,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs its tasks in its own process rather than on a cluster."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -27,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors share")
         folder = tempfile.mkdtemp(prefix="secondbite-")
     if context.getCheckpointDir() is None:
@@ -74,16 +79,16 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def job_pool(spark: SparkSession) -> ThreadPoolExecutor:
-    """Threads for submitting independent Spark jobs side by side."""
-    return ThreadPoolExecutor(int(spark.conf.get(CONCURRENT_JOBS_SETTING, "8")))
+def concurrent_jobs(spark: SparkSession) -> int:
+    """How many independent Spark jobs are submitted side by side."""
+    return int(spark.conf.get(CONCURRENT_JOBS_SETTING, "8"))
 
 
 def map_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run one Spark job per item, several at a time, and return their results in order."""
-    with job_pool(spark) as pool:
+    with ThreadPoolExecutor(concurrent_jobs(spark)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in futures]
 

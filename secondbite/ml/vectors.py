@@ -5,18 +5,22 @@ import math
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
+from secondbite.cluster import concurrent_jobs
+
 # Training makes many quick passes over the rows, so tiny tasks would be mostly overhead.
 _SMALLEST_TASK_ROWS = 10_000
 _LARGEST_TASK_ROWS = 500_000
 
 
-def as_vectors(rows: DataFrame) -> DataFrame:
+def as_vectors(rows: DataFrame, concurrent: bool = False) -> DataFrame:
     """Rows ready for Spark ML: ``features`` as a vector, in evenly sized partitions.
 
-    They are sorted because Spark ML picks its split candidates from rows chosen by position.
+    A fit that is ``concurrent`` with others needs fewer tasks to keep the cluster busy. The rows
+    are sorted because Spark ML picks its split candidates from rows chosen by position.
     """
     size = max(rows.count(), 1)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism // (concurrent_jobs(spark) if concurrent else 1)
     partitions = max(
         min(math.ceil(size / _SMALLEST_TASK_ROWS), cores), math.ceil(size / _LARGEST_TASK_ROWS)
     )

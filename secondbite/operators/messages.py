@@ -1,5 +1,9 @@
 """Feed messages. Each carries one order, and may be delivered more than once."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from secondbite.schema import conform
@@ -11,6 +15,15 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     There is no watermark on purpose: a copy can come weeks after its original, and an order can
     be sent months late, so any horizon would count some orders twice or lose them.
     """
+
+    def without_nearby_copies(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            _, firsts = np.unique(chunk["message_id"].to_numpy(), return_index=True)
+            yield chunk.take(firsts)
+
+    # On a stream Spark shuffles every copy, so a flood of one message would fill a single task.
+    if feed.isStreaming:
+        feed = feed.mapInArrow(without_nearby_copies, feed.schema)
     return feed.dropDuplicates(["message_id"])
 
 

@@ -59,11 +59,13 @@ def publish_history(orders: DataFrame, path: str, start: date = windows.HISTORY_
 
     The months present in ``orders`` replace their earlier publication, and other months stay.
     """
-    cleaned = windows.ids_as_text(on_all_cores(windows.orders_since(orders, start))).withColumn(
+    cleaned = windows.ids_as_text(windows.orders_since(orders, start)).withColumn(
         "year_month", dates.year_month(F.col("order_date"))
     )
+    # Rebalancing gives files of even size: it splits a large month and gathers a scattered one.
+    by_month = cleaned.hint("rebalance", "year_month")
     with new_version(orders.sparkSession, path, stored.MONTHLY_HISTORY) as version:
-        cleaned.write.partitionBy("year_month").parquet(version.folder)
+        by_month.write.partitionBy("year_month").parquet(version.folder)
     return version.folder
 
 

@@ -52,7 +52,8 @@ def track_daily_trend(feed: DataFrame, folder: str, every: str | None = None) ->
         )
 
     table = _trend_table(feed.sparkSession, folder)
-    return start(upsert_batches(distinct_messages(feed), table, counts), table.spark, folder, every)
+    messages = distinct_messages(feed.select("message_id", "order_date", "is_failed"))
+    return start(upsert_batches(messages, table, counts), table.spark, folder, every)
 
 
 def daily_trend(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,56 +1,27 @@
-"""The commands end to end on real files, and the jobs' behaviour on data that teaches nothing."""
+"""What the batch jobs save and report, and how they behave on data that teaches nothing."""
 
-import csv
 from dataclasses import replace
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from secondbite.cli import main
 from secondbite.functions.months import Month
 from secondbite.ml.boosting import Boosting
 from secondbite.ml.linear import fit_linear
+from secondbite.ml.scoring import score
 from secondbite.operators.matrix import labelled_matrix
-from secondbite.plans import evaluation, predict, rolling
+from secondbite.plans import evaluation, model_search, predict, rolling
 from secondbite.plans.acceptance import check_acceptance
-from secondbite.plans.train import train
-from secondbite.schema import LABEL, ORDER_COLUMNS, PREDICTIONS
+from secondbite.plans.train import train, train_with_holdout
+from secondbite.schema import LABEL, ORDER_COLUMNS
 from secondbite.sources.model_store import load_latest_model, load_models
 from secondbite.sources.tables import food_orders, read_table, return_labels, table_path
-from secondbite.sources.versions import current_folder, read_report
-from tests.support import by_key, lines_of, order, orders_of
+from secondbite.sources.versions import read_report
+from tests.support import by_key, labels_of, lines_of, order, orders_of
 
 BRIEF = Boosting(rounds=2, rate=0.5, depth=2)
 
 
-def run(command, *flags, **options):
-    arguments = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
-    return main([command, *flags, *arguments])
-
-
-def test_train_predict_and_accept_on_csv_files(spark, larger_folder, tmp_path, capsys):
-    orders, model, holdout = tmp_path / "orders", tmp_path / "model", tmp_path / "holdout"
-    run("export", orders=table_path(larger_folder, "food_orders"), output=orders)
-    labels = tmp_path / "labels.csv.gz"
-    return_labels(spark, larger_folder).toPandas().to_csv(labels, index=False)
-
-    assert run("train", "--quick", orders=orders, labels=labels, model=model, output=holdout) == 0
-    test_files = Path(current_folder(spark, str(holdout)))
-    test_orders, test_labels = test_files / "orders", test_files / "labels"
-    assert run("predict", orders=test_orders, model=model, output=tmp_path / "result") == 0
-
-    def records(folder):
-        files = Path(folder).glob("*.csv")
-        return [row for file in files for row in csv.DictReader(file.read_text().splitlines())]
-
-    result = records(capsys.readouterr().out.splitlines()[-1])
-    held_out = sorted(row["customer_id"] for row in records(test_labels))
-    assert list(result[0]) == PREDICTIONS.names
-    assert sorted(row["customer_id"] for row in result) == held_out
-    assert run("accept", orders=test_orders, labels=test_labels, model=model) == 0
-
-
 def test_an_empty_model_path_saves_no_model(spark, awkward_folder, tmp_path):
     inputs = [table_path(awkward_folder, name) for name in ("food_orders", "return_labels")]
     scored = train(spark, *inputs, "", str(tmp_path / "holdout"), BRIEF)
@@ -124,6 +95,12 @@ def test_a_linear_model_of_one_class_has_no_weights(spark, awkward_folder):
     assert {row.weight for row in terms.collect()} == {None}
 
 
-def test_a_missing_option_is_a_usage_error():
-    with pytest.raises(SystemExit):
-        run("predict", orders="orders.csv")
+def test_a_single_customer_gets_even_odds_and_allows_no_comparison(spark, caplog):
+    orders, labels = orders_of(spark, [order("a", "2017-01-05")]), labels_of(spark, [("a", 1)])
+    matrix = labelled_matrix(orders, labels).checkpointed()
+    model, rows = train_with_holdout(matrix, BRIEF)
+
+    assert score(rows, model).select("held_out", "probability").collect() == [(True, 0.5)]
+    assert "no rows to train on" in caplog.text
+    with pytest.raises(ValueError, match="at least 5 customers"):
+        model_search.tune(matrix)

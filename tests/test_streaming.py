@@ -81,6 +81,18 @@ def test_a_job_that_is_stopped_and_crashes_ends_with_the_batch_result(
     assert_same_rows(read(spark, work), run_sql(awkward_folder, sql))
 
 
+def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, awkward_folder, tmp_path):
+    inbox, work = tmp_path / "inbox", str(tmp_path / "job")
+    inbox.mkdir()
+    messages = pq.read_table(table_path(awkward_folder, "order_feed"))
+    pq.write_table(messages.take([0] * 50_000), inbox / "flood.parquet")
+    query = jobs.land_orders(read_feed(spark, str(inbox)), work)
+    query.awaitTermination()
+
+    assert jobs.landed_orders(spark, work).count() == 1
+    assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 50
+
+
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(
     spark, awkward_folder, tmp_path
 ):
