@@ -1,5 +1,6 @@
 """The command line. Each command reads its inputs from paths and runs one job."""
 
+import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 from dataclasses import fields, replace
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from secondbite.cluster import is_local
 from secondbite.functions.months import Month
 from secondbite.ml.boosting import QUICK_RUN, Boosting
+from secondbite.ml.selection import FULL_SEARCH, QUICK_SEARCH
 from secondbite.operators.labels import ROLLING_ANCHORS
-from secondbite.operators.matrix import labelled_matrix
+from secondbite.operators.matrix import aligned_features, labelled_matrix
 from secondbite.operators.messages import distinct_messages, with_messages
 from secondbite.operators.splits import sample_customers
 from secondbite.operators.windows import HISTORY_START
@@ -20,10 +22,11 @@ from secondbite.plans import evaluation, ingest, model_search, rescore, rolling,
 from secondbite.plans.acceptance import check_acceptance
 from secondbite.plans.exploration import explore
 from secondbite.plans.feature_checkpoint import save_feature_blocks
-from secondbite.plans.predict import predict
+from secondbite.plans.predict import predict, read_rejected_lines
 from secondbite.schema import ORDER_FEED
 from secondbite.sources.inputs import read_delivery, read_labels, read_orders
 from secondbite.sources.model_store import load_latest_model, load_models
+from secondbite.sources.stored import read_quarantined_labels, read_quarantined_orders
 from secondbite.sources.versions import current_folder, read_report, write_report
 from secondbite.streaming import jobs
 from secondbite.streaming.feed import read_feed
@@ -39,6 +42,7 @@ def _train(spark: SparkSession, args: Namespace) -> None:
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Score the customers of delivered order files, and write the result as CSV."""
     print(predict(spark, args.orders, args.model, args.output))
+    _report_set_aside(read_rejected_lines(spark, args.output))
 
 
 def _accept(spark: SparkSession, args: Namespace) -> int:
@@ -61,11 +65,13 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
 def _ingest_orders(spark: SparkSession, args: Namespace) -> None:
     """Add new order files to a typed table, and quarantine their bad lines."""
     print(ingest.ingest_orders(read_delivery(spark, args.orders), args.output))
+    _report_set_aside(read_quarantined_orders(spark, args.output))
 
 
 def _ingest_labels(spark: SparkSession, args: Namespace) -> None:
     """Turn label files into one label per customer, and quarantine the rest."""
     print(ingest.ingest_labels(read_delivery(spark, args.labels), args.output))
+    _report_set_aside(read_quarantined_labels(spark, args.output))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -96,8 +102,8 @@ def _search(spark: SparkSession, args: Namespace) -> None:
 def _tune(spark: SparkSession, args: Namespace) -> None:
     """Find the ten best classifier settings within a time budget."""
     matrix = labelled_matrix(*_orders_and_labels(spark, args))
-    best = model_search.tune(matrix, budget_seconds=args.budget)
-    write_report(spark, args.output, {"best_settings": best.coalesce(1)})
+    best = model_search.tune(matrix, QUICK_SEARCH if args.quick else FULL_SEARCH, args.budget)
+    write_report(spark, args.output, {"best_settings": best})
     best.show(truncate=False)
 
 
@@ -114,6 +120,14 @@ def _evaluate(spark: SparkSession, args: Namespace) -> None:
     read_report(spark, f"{args.output}/quality", "test_quality").show()
 
 
+def _explain(spark: SparkSession, args: Namespace) -> None:
+    """Report why the latest model scores the customers of some orders as it does."""
+    model = load_latest_model(spark, args.model)
+    features = aligned_features(read_orders(spark, args.orders), model.features)
+    evaluation.explain_customers(features, model, args.output)
+    read_report(spark, args.output, "feature_importance").orderBy("importance_rank").show()
+
+
 def _roll(spark: SparkSession, args: Namespace) -> None:
     """Train on past snapshots of the history: a model per anchor month, or one pooled model."""
     job = rolling.train_pooled_model if args.pooled else rolling.train_monthly_models
@@ -166,6 +180,11 @@ def _stream_scores(spark: SparkSession, args: Namespace) -> None:
     jobs.track_scores(*inputs, model, args.anchor, args.output, args.every).awaitTermination()
 
 
+def _report_set_aside(lines: DataFrame) -> None:
+    for reason, count in sorted(lines.groupBy("reason").count().collect()):
+        print(f"lines set aside as {reason}: {count}", file=sys.stderr)
+
+
 def _orders_and_labels(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
     return read_orders(spark, args.orders), read_labels(spark, args.labels)
 
@@ -191,7 +210,7 @@ _OPTIONS = {
     "first-anchor": {"type": Month.parse, "default": ROLLING_ANCHORS[0], "help": "yyyy-MM"},
     "last-anchor": {"type": Month.parse, "default": ROLLING_ANCHORS[-1], "help": "yyyy-MM"},
     "start": {"type": date.fromisoformat, "default": HISTORY_START, "help": "first usable day"},
-    "quick": {"action": "store_true", "help": "boost for a few large steps only"},
+    "quick": {"action": "store_true", "help": "train small models only"},
     "rounds": {"type": int, "help": "most boosting rounds"},
     "rate": {"type": float, "help": "learning rate"},
     "patience": {"type": int, "help": "rounds without a new best loss before stopping"},
@@ -217,8 +236,9 @@ _COMMANDS = {
     "export": (_export, "orders output"),
     "features": (_features, "orders output"),
     "search": (_search, "orders labels output sample"),
-    "tune": (_tune, "orders labels output budget"),
+    "tune": (_tune, "orders labels output budget quick"),
     "evaluate": (_evaluate, f"orders labels model output balanced {_BOOSTING}"),
+    "explain": (_explain, "orders model output"),
     "roll": (_roll, f"orders model output pooled first-anchor last-anchor {_BOOSTING}"),
     "backtest": (_backtest, "features labels model output"),
     "rescore": (_rescore, "orders feed model anchor output"),

@@ -76,7 +76,8 @@ def small_table(
     """A DataFrame of a few Python rows, passed through Arrow so that no Python task reads it."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
 def concurrent_jobs(spark: SparkSession) -> int:

@@ -12,9 +12,8 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from secondbite.cluster import checkpoint, collect_small, shuffle_partitions, small_table
+from secondbite.cluster import checkpoint, collect_small, shuffle_partitions
 from secondbite.operators.ranking import running_totals
 from secondbite.schema import LABEL
 
@@ -23,15 +22,15 @@ TEST_SHARE = Fraction(1, 5)
 VALIDATION_SHARE = Fraction(1, 10)
 FOLDS = 5
 
-_MAX_STRATA = 10_000
+_MAX_STRATA = 500
 
 
 def shuffle_positions(df: DataFrame, within: Sequence[str] = (), seed: int = SEED) -> DataFrame:
     """Add ``shuffle_position``, numbering each ``within`` group's customers from 1 at random."""
-    draw = F.xxhash64(F.lit(seed), "customer_id")
-    equal_ranges = F.floor(draw * (shuffle_partitions(df) / 2**64))
+    lot = _lot(F.col("customer_id"), seed)
+    equal_ranges = F.floor(lot * (shuffle_partitions(df) / 2**64))
     numbered = running_totals(
-        df, within, [draw, "customer_id"], {"shuffle_position": F.lit(1)}, slices=equal_ranges
+        df, within, [lot, "customer_id"], {"shuffle_position": F.lit(1)}, slices=equal_ranges
     )
     return numbered.select(*df.columns, "shuffle_position")
 
@@ -52,23 +51,12 @@ def stratified_split(
     Each draw in turn takes its share of the rows still left, rounded up, and keeps the class
     proportions as closely as whole rows allow. Every ``by`` group is split on its own.
     """
-    strata = [*by, LABEL]
-    limits = small_table(
-        df.sparkSession,
-        [
-            (*group, label, ends)
-            for group, sizes in _class_sizes(df, by).items()
-            for label, ends in _draw_ends(sizes, list(draws.values())).items()
-        ],
-        StructType([*df.select(strata).schema, StructField("ends", ArrayType(LongType()))]),
-    )
-    position = F.col("shuffle_position")
-    drawn = [F.when(position <= F.col("ends")[index], name) for index, name in enumerate(draws)]
-    return (
-        shuffle_positions(df, strata, seed)
-        .join(F.broadcast(limits), strata)
-        .select(*df.columns, F.coalesce(*drawn, F.lit("train")).alias("subset"))
-    )
+    ends = {
+        (*group, label): own_ends
+        for group, sizes in _class_sizes(df, by).items()
+        for label, own_ends in _draw_ends(sizes, draws).items()
+    }
+    return df.withColumn("subset", _subset(df, [*by, LABEL], ends, seed))
 
 
 def train_validation_test_split(df: DataFrame, seed: int = SEED) -> DataFrame:
@@ -85,11 +73,8 @@ def hold_out(df: DataFrame, share: Fraction, by: Sequence[str] = (), seed: int =
 def hold_out_customers(df: DataFrame, share: Fraction, seed: int = SEED) -> DataFrame:
     """Add ``held_out``, true on all rows of ``share`` of the customers and on no others."""
     customers = checkpoint(df.select("customer_id").distinct())
-    size = math.ceil(share * customers.count())
-    drawn = shuffle_positions(customers, seed=seed).select(
-        "customer_id", (F.col("shuffle_position") <= size).alias("held_out")
-    )
-    return df.join(drawn, "customer_id").select(*df.columns, "held_out")
+    ends = {(): {"test": math.ceil(share * customers.count())}}
+    return df.withColumn("held_out", _subset(customers, [], ends, seed) == "test")
 
 
 def stratified_folds(df: DataFrame, folds: int = FOLDS, seed: int = SEED) -> DataFrame:
@@ -117,6 +102,46 @@ def balanced_weight(training: DataFrame) -> Column:
     return _per_class(weights).cast("double")
 
 
+def _lot(customer: Column, seed: int) -> Column:
+    return F.xxhash64(F.lit(seed), customer)
+
+
+def _shuffle_key(customer: Column, seed: int) -> Column:
+    """What customers are shuffled by: their lot, then their id. Null for no customer."""
+    key = F.struct(_lot(customer, seed).alias("lot"), customer.alias("customer_id"))
+    return F.when(customer.isNotNull(), key)
+
+
+def _subset(
+    df: DataFrame, strata: Sequence[str], ends: Mapping[tuple, Mapping[str, int]], seed: int
+) -> Column:
+    """The draw that takes a row, given the shuffle position at which each ends in each stratum.
+
+    Only ids are ranked, to find each draw's last customer. A row then compares itself with that
+    customer, so the rows themselves, however wide, are never shuffled.
+    """
+    positions = sorted({end for own_ends in ends.values() for end in own_ends.values()})
+    stratum_name = F.concat_ws("/", *strata)
+    at_ends = (
+        shuffle_positions(df.select(*strata, "customer_id"), strata, seed)
+        .where(F.col("shuffle_position").isin(positions))
+        .withColumn("stratum_name", stratum_name)
+    )
+    last_customers = {draw: [] for own_ends in ends.values() for draw in own_ends}
+    for *stratum, customer, position, name in at_ends.collect():
+        for draw, end in ends[tuple(stratum)].items():
+            if end == position:
+                last_customers[draw] += [F.lit(name), F.lit(customer)]
+
+    own_key = _shuffle_key(F.col("customer_id"), seed)
+    cases = [
+        F.when(own_key <= _shuffle_key(F.create_map(*entries)[stratum_name], seed), draw)
+        for draw, entries in last_customers.items()
+        if entries
+    ]
+    return F.coalesce(*cases, F.lit("train"))
+
+
 def _per_class(values: Mapping[int, float]) -> Column:
     cases = [F.when(F.col(LABEL) == label, value) for label, value in values.items()]
     return F.coalesce(*cases, F.lit(None))
@@ -129,14 +154,16 @@ def _class_sizes(df: DataFrame, by: Sequence[str]) -> dict[tuple, dict[int, int]
     return sizes
 
 
-def _draw_ends(sizes: Mapping[int, int], shares: Sequence[Fraction]) -> dict[int, list[int]]:
+def _draw_ends(
+    sizes: Mapping[int, int], draws: Mapping[str, Fraction]
+) -> dict[int, dict[str, int]]:
     """Per class, the last shuffle position of each draw."""
     left = dict(sizes)
-    ends = {label: [] for label in sizes}
-    for share in shares:
+    ends = {label: {} for label in sizes}
+    for name, share in draws.items():
         for label, quota in _quotas(left, share).items():
             left[label] -= quota
-            ends[label].append(sizes[label] - left[label])
+            ends[label][name] = sizes[label] - left[label]
     return ends
 
 

@@ -34,7 +34,7 @@ def explore(
         "daily_trend": profiling.daily_trend(orders),
         "restaurant_profile": restaurants,
         "price_volume_fit": profiling.price_volume_fit(restaurants),
-        "column_types": profiling.column_types(orders).coalesce(1),
+        "column_types": profiling.column_types(orders),
     }
     return write_report(spark, path, tables)
 

@@ -116,17 +116,14 @@ def feature_response(spark: SparkSession, folder: str) -> DataFrame:
 def early_stopping_curve(spark: SparkSession, folder: str) -> DataFrame:
     """The latest model's loss round by round, and where the usual patience would stop it."""
     model = load_latest_model(spark, folder)
-    return scoring.loss_curve(_labelled(spark, folder, model), model, Boosting.patience)
-
-
-def _labelled(
-    spark: SparkSession, folder: str, model: Model, keep: Sequence[Column | str] = ()
-) -> DataFrame:
-    features = aligned_features(food_orders(spark, folder), model.features, keep=keep)
-    return attach_labels(features, return_labels(spark, folder))
+    features = aligned_features(food_orders(spark, folder), model.features)
+    labelled = attach_labels(features, return_labels(spark, folder))
+    return scoring.loss_curve(labelled, model, Boosting.patience)
 
 
 def _scored(
     spark: SparkSession, folder: str, model: Model, keep: Sequence[Column | str] = ()
 ) -> DataFrame:
-    return scoring.score(_labelled(spark, folder, model, keep), model)
+    """The labelled customers' scores. Scoring comes first, so the join moves narrow rows."""
+    scored = scoring.score_orders(food_orders(spark, folder), model, keep=keep)
+    return attach_labels(scored, return_labels(spark, folder))

@@ -15,7 +15,7 @@ from secondbite.functions.months import Month
 from secondbite.ml.model import Model, Split, Tree
 from secondbite.schema import MODEL_TREES, SAVED_MODELS
 from secondbite.sources.tables import read_table
-from secondbite.sources.versions import current_folder, write_report
+from secondbite.sources.versions import current_folder, has_version, write_report
 
 # Models are sent to every executor, so their size is checked when they are loaded.
 MAX_MODELS = 1_000
@@ -23,12 +23,14 @@ MAX_TREES = 500_000
 
 
 def save_models(spark: SparkSession, path: str, models: Sequence[Model]) -> str:
-    """Publish the models, keyed by their month, and return the folder that holds them."""
+    """Add models to ``path``, replacing those of the same months; returns the new folder."""
+    earlier = load_models(spark, path) if has_version(spark, path) else []
+    models = list({model.month: model for model in [*earlier, *models]}.values())
     headers = [(str(model.month), model.bias, list(model.features)) for model in models]
     trees = [(str(model.month), *tree) for model in models for tree in model.trees]
     tables = {
-        "saved_models.parquet": small_table(spark, headers, SAVED_MODELS).coalesce(1),
-        "model_trees.parquet": small_table(spark, trees, MODEL_TREES).coalesce(1),
+        "saved_models.parquet": small_table(spark, headers, SAVED_MODELS),
+        "model_trees.parquet": small_table(spark, trees, MODEL_TREES),
     }
     return write_report(spark, path, tables)
 

@@ -45,7 +45,7 @@ def folder(data_root, pytestconfig):
 
 @pytest.fixture(scope="session")
 def larger_folder(data_root):
-    """Enough customers for model quality and randomness to be judged."""
+    """Enough customers for model quality and randomness to be measured."""
     return f"{data_root}/sf0.01"
 
 

@@ -49,6 +49,7 @@ def test_ingest_publish_and_evaluate(spark, awkward_folder, tmp_path):
     run("ingest-labels", labels=table_path(awkward_folder, "label_csv_lines"), output=labels)
     run("publish", orders=raw, output=history)
     run("evaluate", orders=history, labels=labels, model=tmp_path / "m", output=report, rounds=1)
+    run("explain", orders=history, model=tmp_path / "m", output=tmp_path / "why")
     run("explore", orders=history, labels=labels, output=tmp_path / "profile")
 
     summary = read_report(spark, str(tmp_path / "profile"), "summary").first()
@@ -57,6 +58,7 @@ def test_ingest_publish_and_evaluate(spark, awkward_folder, tmp_path):
     tested = read_report(spark, f"{report}/quality", "test_quality").first().n_customers
     assert read_report(spark, f"{report}/explanation", "top_reasons").count() == 3 * tested
     assert read_report(spark, f"{report}/explanation", "feature_importance").count() > 55
+    assert read_report(spark, str(tmp_path / "why"), "top_reasons").count() > 3 * tested
 
 
 def test_roll_and_backtest(spark, awkward_folder, tmp_path):

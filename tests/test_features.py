@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from secondbite.functions.months import Month, months_before
 from secondbite.operators import vocabulary, windows
+from secondbite.operators.feature_stats import feature_ranges, min_max_scale
 from secondbite.operators.features import BLOCKS, customer_features, feature_snapshots
 from secondbite.operators.labels import forward_labels, label_coverage, matured_anchors
-from secondbite.operators.matrix import aligned_features, feature_names, labelled_matrix
+from secondbite.operators.matrix import Matrix, aligned_features, feature_names, labelled_matrix
 from secondbite.operators.skew import HOT_KEY_ROWS_SETTING
 from secondbite.queries import features as queries
 from secondbite.schema import LABEL, ORDER_COLUMNS
@@ -163,6 +164,15 @@ def test_the_training_matrix_carries_its_feature_names(spark, folder):
     assert (names[0], names[-1]) == ("numOfOrders_M-1", "top_restaurant_perc")
 
 
+def test_new_customers_are_scaled_by_the_fitted_ranges_without_clipping(spark, orders):
+    names, month = ["amount_paid_sum", "hour_5"], Month.parse("2017-02")
+    ranges = feature_ranges(Matrix(aligned_features(orders, names), names, month))
+    newcomer = orders_of(spark, [order("z", "2017-03-01", order_hour=5, amount_paid=232.0)])
+    batch = Matrix(aligned_features(newcomer, names[::-1]), names[::-1], month + 1)
+
+    assert min_max_scale(batch, ranges).first().scaled == [0, (232 - 8) / (120 - 8)]
+
+
 @pytest.mark.parametrize("query", [queries.customer_features, queries.rolling_feature_snapshots])
 def test_features_take_one_pruned_scan_and_one_shuffle_inside_the_jvm(
     spark, folder, configure, query

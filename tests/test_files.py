@@ -143,7 +143,7 @@ def test_any_text_and_amount_survives_the_csv_round_trip(spark, tmp_path):
 
 
 def test_csv_columns_bind_by_name_and_missing_ones_are_reported(spark, tmp_path):
-    (tmp_path / "labels.csv").write_text(f"note,{LABEL},customer_id\nx,1.0,007\n")
+    (tmp_path / "the labels.csv").write_text(f"note,{LABEL},customer_id\nx,1.0,007\n")
 
     assert read_csv(spark, str(tmp_path), LABELS).collect() == [("007", 1)]
     with pytest.raises(ValueError, match="order_date"):

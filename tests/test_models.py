@@ -2,15 +2,18 @@
 
 import itertools
 import math
+import subprocess
+import sys
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from secondbite.cluster import small_table
 from secondbite.functions.months import Month
-from secondbite.ml import boosting, explain, scoring, selection
+from secondbite.ml import boosting, explain, kernels, scoring, selection
 from secondbite.ml.boosting import Boosting
 from secondbite.ml.conversion import symmetric_trees
 from secondbite.ml.model import Model, Split, Tree
@@ -146,6 +149,15 @@ def test_without_a_seasonal_model_the_blend_is_the_recent_score(spark):
     assert row.recent_probability == pytest.approx(1 / (1 + math.exp(-2)))
 
 
+def test_task_code_loads_where_the_package_is_not_installed(tmp_path):
+    task = cloudpickle.dumps(lambda: kernels.sigmoid(np.zeros(1)))
+    program = (
+        "import pickle, sys; sys.modules['secondbite'] = None; pickle.load(sys.stdin.buffer)()"
+    )
+
+    subprocess.run([sys.executable, "-c", program], input=task, cwd=tmp_path, check=True)
+
+
 @pytest.mark.parametrize("settings", [{"rounds": 0}, {"rate": 2}, {"patience": 0}, {"depth": 30}])
 def test_unusable_boosting_settings_are_refused(settings):
     with pytest.raises(ValueError):

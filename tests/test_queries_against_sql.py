@@ -1,5 +1,6 @@
 """Every query with a fixed result equals its statement in DuckDB SQL."""
 
+import re
 from inspect import getmodule
 
 import pytest
@@ -20,7 +21,7 @@ from secondbite.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 STATEMENTS = {
     profiles: profiles_sql,
@@ -45,7 +46,10 @@ every_query = pytest.mark.parametrize(
 
 @every_query
 def test_on_sample_data(spark, folder, query, sql):
-    assert_same_rows(query(spark, folder), run_sql(folder, sql))
+    result = query(spark, folder)
+
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_same_rows(result, run_sql(folder, sql))
 
 
 @every_query

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from secondbite.cluster import small_table
+from secondbite.cluster import checkpoint, small_table
 from secondbite.operators.ranking import exact_quantiles, running_totals
 from secondbite.operators.skew import HOT_KEY_ROWS_SETTING, lookup_join, split_hot_keys
 from tests.support import assert_same_rows, by_key, physical_plan
@@ -58,7 +58,7 @@ def test_a_salted_join_spreads_even_identical_rows(spark, skewed, large_data_pla
 
 
 def test_running_totals_spread_even_identical_rows(skewed):
-    numbered = running_totals(skewed.where("key = 0"), [], ["key"], {"n": F.lit(1)}).checkpoint()
+    numbered = checkpoint(running_totals(skewed.where("key = 0"), [], ["key"], {"n": F.lit(1)}))
 
     assert sorted(row.n for row in numbered.collect()) == list(range(1, 10_001))
     assert largest_partition_share(numbered) <= 0.26

@@ -7,11 +7,12 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from secondbite.cluster import checkpoint
 from secondbite.operators import splits
 from secondbite.queries import labels as queries
 from secondbite.queries.features_sql import LABELLED_TRAINING_MATRIX
 from secondbite.schema import LABEL
-from tests.support import assert_same_rows, labels_of, run_sql
+from tests.support import assert_same_rows, labels_of, physical_plan, run_sql
 
 CLASS_SIZES = [(0, 0), (1, 0), (1, 1), (3, 7), (0, 30), (25, 25), (203, 98)]
 
@@ -63,6 +64,13 @@ def test_draws_depend_on_the_seed_and_not_on_the_layout(spark, configure):
         assert_same_rows(splits.train_validation_test_split(table, seed=13), first)
 
 
+def test_a_split_does_not_shuffle_the_rows_it_marks(spark):
+    table = checkpoint(customers(spark, 203, 98).repartition(4))
+    plan = physical_plan(splits.train_validation_test_split(table))
+
+    assert "Exchange" not in plan and "Join" not in plan
+
+
 def test_the_shuffle_favours_neither_ids_nor_labels(spark, larger_folder):
     rows = queries.sample_customers(spark, larger_folder).orderBy("customer_id").toPandas()
     noise = 4 / math.sqrt(len(rows))
