@@ -132,7 +132,8 @@ def _roll(spark: SparkSession, args: Namespace) -> None:
     """Train on past snapshots of the history: a model per anchor month, or one pooled model."""
     job = rolling.train_pooled_model if args.pooled else rolling.train_monthly_models
     anchors = args.first_anchor.through(args.last_anchor)
-    job(read_orders(spark, args.orders), args.model, args.output, _boosting(args), anchors)
+    labels = read_labels(spark, args.fixed_labels) if args.fixed_labels else None
+    job(read_orders(spark, args.orders), args.model, args.output, _boosting(args), anchors, labels)
     read_report(spark, args.output, "holdout_quality").show()
 
 
@@ -209,6 +210,7 @@ _OPTIONS = {
     "anchor": {"required": True, "type": Month.parse, "help": "last month of the window, yyyy-MM"},
     "first-anchor": {"type": Month.parse, "default": ROLLING_ANCHORS[0], "help": "yyyy-MM"},
     "last-anchor": {"type": Month.parse, "default": ROLLING_ANCHORS[-1], "help": "yyyy-MM"},
+    "fixed-labels": {"help": "path of labels to use at every anchor, instead of derived ones"},
     "start": {"type": date.fromisoformat, "default": HISTORY_START, "help": "first usable day"},
     "quick": {"action": "store_true", "help": "train small models only"},
     "rounds": {"type": int, "help": "most boosting rounds"},
@@ -223,6 +225,7 @@ _OPTIONS = {
     "files-per-batch": {"type": int, "default": 1000, "help": "most feed files in one batch"},
 }
 _BOOSTING = "quick rounds rate patience depth"
+_SNAPSHOTS = "first-anchor last-anchor fixed-labels"
 _STREAM = "feed output every files-per-batch"
 
 _COMMANDS = {
@@ -239,7 +242,7 @@ _COMMANDS = {
     "tune": (_tune, "orders labels output budget quick"),
     "evaluate": (_evaluate, f"orders labels model output balanced {_BOOSTING}"),
     "explain": (_explain, "orders model output"),
-    "roll": (_roll, f"orders model output pooled first-anchor last-anchor {_BOOSTING}"),
+    "roll": (_roll, f"orders model output pooled {_SNAPSHOTS} {_BOOSTING}"),
     "backtest": (_backtest, "features labels model output"),
     "rescore": (_rescore, "orders feed model anchor output"),
     "stream-orders": (_stream_orders, _STREAM),
@@ -264,7 +267,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _session(command: str) -> SparkSession:
-    spark = SparkSession.builder.appName(f"secondbite {command}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"secondbite {command}")
+        # Lets Spark drop its own checkpoints once they are unused, which a long stream needs.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .getOrCreate()
+    )
     # On one machine, Spark's default of 200 shuffle partitions is mostly overhead.
     if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)

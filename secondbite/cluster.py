@@ -48,7 +48,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives any executor."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Renaming gives the columns new identities, without which Spark can fail to resolve a join
+    # between the checkpoint and the table it came from.
+    return df.toDF(*df.columns).checkpoint()
 
 
 def shuffle_partitions(df: DataFrame) -> int:

@@ -1,8 +1,8 @@
 """NumPy routines that tasks run on Arrow batches of feature arrays.
 
-A model has thousands of splits, far more than fit in generated JVM code, while NumPy evaluates a
-split for a whole batch at once. The module travels inside the task, so executors need NumPy and
-PyArrow but not this package.
+A model has thousands of splits. As a column expression they are slow to plan, compile and run,
+while NumPy evaluates a split for a whole batch at once. The module travels inside the task, so
+executors need NumPy and PyArrow but not this package.
 """
 
 import sys

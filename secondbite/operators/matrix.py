@@ -87,23 +87,28 @@ def labelled_matrix(orders: DataFrame, labels: DataFrame) -> Matrix:
     return Matrix(rows.select("customer_id", LABEL, "features"), names, month)
 
 
-def rolling_matrix(orders: DataFrame, anchors: Sequence[Month]) -> Matrix:
+def rolling_matrix(
+    orders: DataFrame, anchors: Sequence[Month], labels: DataFrame | None = None
+) -> Matrix:
     """One row per anchor month and active customer, labelled by what the history shows next.
 
-    Anchors whose six following months the history does not cover are left out.
+    Anchors whose six following months the history does not cover are left out. Given ``labels``,
+    every anchor takes those instead, which shows how early a later return can be foreseen.
     """
     latest, vocabulary = outline_history(orders)
     names, anchors = feature_names(vocabulary), matured_anchors(anchors, latest)
-    place = F.array_position(anchor_names(anchors), F.col("anchor_month")).cast("int")
-    # Joining by customer alone leaves the wide rows in the partitions where they were built.
-    rows = (
-        feature_snapshots(orders, anchors, vocabulary)
-        .select("anchor_month", "customer_id", feature_array(names, vocabulary))
-        .join(labels_by_anchor(orders, anchors), "customer_id")
-        .withColumn(LABEL, F.element_at("labels", place))
-        .select("anchor_month", "customer_id", LABEL, "features")
+    rows = feature_snapshots(orders, anchors, vocabulary).select(
+        "anchor_month", "customer_id", feature_array(names, vocabulary)
     )
-    return Matrix(rows, names, max(anchors, default=Month.of(latest)))
+    if labels is None:
+        place = F.array_position(anchor_names(anchors), F.col("anchor_month")).cast("int")
+        # Joining by customer alone leaves the wide rows in the partitions where they were built.
+        joined = rows.join(labels_by_anchor(orders, anchors), "customer_id")
+        rows = joined.withColumn(LABEL, F.element_at("labels", place))
+    else:
+        rows = attach_labels(rows, labels)
+    month = max(anchors, default=Month.of(latest))
+    return Matrix(rows.select("anchor_month", "customer_id", LABEL, "features"), names, month)
 
 
 def _feature_sources(vocabulary: Vocabulary) -> dict[str, str]:

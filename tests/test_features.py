@@ -11,7 +11,13 @@ from secondbite.operators import vocabulary, windows
 from secondbite.operators.feature_stats import feature_ranges, min_max_scale
 from secondbite.operators.features import BLOCKS, customer_features, feature_snapshots
 from secondbite.operators.labels import forward_labels, label_coverage, matured_anchors
-from secondbite.operators.matrix import Matrix, aligned_features, feature_names, labelled_matrix
+from secondbite.operators.matrix import (
+    Matrix,
+    aligned_features,
+    feature_names,
+    labelled_matrix,
+    rolling_matrix,
+)
 from secondbite.operators.skew import HOT_KEY_ROWS_SETTING
 from secondbite.queries import features as queries
 from secondbite.schema import LABEL, ORDER_COLUMNS
@@ -143,6 +149,13 @@ def test_forward_labels_cover_active_customers_of_matured_anchors(orders):
     assert forward_labels(orders, anchors[1:]).count() == 0
 
 
+def test_snapshots_can_take_fixed_labels_instead_of_derived_ones(spark, orders):
+    anchors, fixed = [Month.parse("2016-08")], labels_of(spark, [("a", 0), ("b", 1), ("c", 1)])
+    rows = rolling_matrix(orders, anchors, fixed).rows
+
+    assert sorted(rows.select("customer_id", LABEL).collect()) == [("a", 0), ("c", 1)]
+
+
 def test_a_snapshot_does_not_see_later_orders(spark, folder):
     orders, anchor = food_orders(spark, folder), Month.parse("2016-05")
     _, codes = vocabulary.outline_history(orders)

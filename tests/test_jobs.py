@@ -22,7 +22,11 @@ from tests.support import by_key, labels_of, lines_of, order, orders_of
 BRIEF = Boosting(rounds=2, rate=0.5, depth=2)
 
 
-def test_an_empty_model_path_saves_no_model(spark, awkward_folder, tmp_path):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_an_empty_model_path_saves_only_the_holdout(
+    spark, awkward_folder, tmp_path, configure, adaptive
+):
+    configure("spark.sql.adaptive.enabled", adaptive)
     inputs = [table_path(awkward_folder, name) for name in ("food_orders", "return_labels")]
     scored = train(spark, *inputs, "", str(tmp_path / "holdout"), BRIEF)
 
