@@ -1,12 +1,13 @@
 """Fixtures shared by all tests."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from secondbite.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from tests import awkward_data
+from tests.support import LARGE_DATA_PLANS, session_settings
 
 
 def pytest_addoption(parser):
@@ -57,24 +58,11 @@ def awkward_folder(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(key, value):
-        before.setdefault(key, spark.conf.get(key, None))
-        spark.conf.set(key, str(value))
-
-    yield change
-    for key, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(session_settings(spark, {key: value}))
 
 
 @pytest.fixture
-def large_data_plans(configure):
-    """Make small data take the plans for hot keys and for tables too large to broadcast."""
-    configure(HOT_KEY_ROWS_SETTING, 10)
-    configure(BROADCAST_ROWS_SETTING, 0)
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def large_data_plans(spark):
+    with session_settings(spark, LARGE_DATA_PLANS):
+        yield

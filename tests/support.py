@@ -1,5 +1,6 @@
-"""Builders of small inputs, and comparisons of results."""
+"""Builders of small inputs, session settings, and comparisons of results."""
 
+from contextlib import contextmanager
 from datetime import date
 
 import duckdb
@@ -9,9 +10,33 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from secondbite.cluster import small_table
+from secondbite.operators.skew import BROADCAST_ROWS_SETTING, HOT_KEY_ROWS_SETTING
 from secondbite.schema import CSV_LINES, LABELS, ORDERS
 from secondbite.sources.tables import TABLE_SCHEMAS, table_path
 
+# These make small data take the plans for hot keys and for tables too large to broadcast.
+LARGE_DATA_PLANS = {
+    HOT_KEY_ROWS_SETTING: 10,
+    BROADCAST_ROWS_SETTING: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@contextmanager
+def session_settings(spark, settings):
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def order(customer, day, **changes):
     """An ordinary successful order, as a dict in column order."""

@@ -1,6 +1,7 @@
 """Every query with a fixed result equals its statement in DuckDB SQL."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from inspect import getmodule
 
 import pytest
@@ -21,7 +22,13 @@ from secondbite.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import (
+    LARGE_DATA_PLANS,
+    assert_same_rows,
+    physical_plan,
+    run_sql,
+    session_settings,
+)
 
 STATEMENTS = {
     profiles: profiles_sql,
@@ -33,28 +40,42 @@ STATEMENTS = {
     streams: streams_sql,
 }
 
-every_query = pytest.mark.parametrize(
-    ("query", "sql"),
-    [
-        pytest.param(query, getattr(statements, name.upper()), id=name)
-        for module, statements in STATEMENTS.items()
-        for name, query in vars(module).items()
-        if getmodule(query) is module and hasattr(statements, name.upper())
-    ],
-)
+QUERIES = {
+    name: (query, getattr(statements, name.upper()))
+    for module, statements in STATEMENTS.items()
+    for name, query in vars(module).items()
+    if getmodule(query) is module and hasattr(statements, name.upper())
+}
+
+SETUPS = {
+    "sample_data": ("folder", {}),
+    "awkward_data_with_large_data_plans": (
+        "awkward_folder",
+        LARGE_DATA_PLANS | {"spark.sql.session.timeZone": "Pacific/Kiritimati"},
+    ),
+}
+
+
+@pytest.fixture(scope="module", params=SETUPS)
+def runs(request, spark):
+    """The selected queries, started side by side, since on small data each uses only one core."""
+    fixture, settings = SETUPS[request.param]
+    folder = request.getfixturevalue(fixture)
+    selected = [item for item in request.session.items if item.module is request.module]
 
+    def run(name):
+        query, sql = QUERIES[name]
+        result = query(spark, folder)
+        return physical_plan(result), result.toArrow(), run_sql(folder, sql)
 
-@every_query
-def test_on_sample_data(spark, folder, query, sql):
-    result = query(spark, folder)
+    with session_settings(spark, settings), ThreadPoolExecutor(4) as pool:
+        names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+        yield {name: pool.submit(run, name) for name in names}
 
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert_same_rows(result, run_sql(folder, sql))
 
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_equals_its_sql(runs, name):
+    plan, actual, expected = runs[name].result()
 
-@every_query
-def test_on_awkward_data_with_large_data_plans(
-    spark, awkward_folder, large_data_plans, configure, query, sql
-):
-    configure("spark.sql.session.timeZone", "Pacific/Kiritimati")
-    assert_same_rows(query(spark, awkward_folder), run_sql(awkward_folder, sql))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+    assert_same_rows(actual, expected)
