@@ -23,7 +23,7 @@ def ingest_orders(lines: DataFrame, path: str) -> str:
     """
     spark = lines.sparkSession
     if has_version(spark, path):
-        known = checkpoint(stored.read_checked_lines(spark, path).select("file_name").distinct())
+        known = checkpoint(stored.ingested_file_names(spark, path))
         lines = lookup_join(lines, known, "file_name", "left_anti")
 
     status = F.col("status")

@@ -8,6 +8,8 @@ from collections import Counter
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from secondbite.cluster import small_table
@@ -150,6 +152,14 @@ def test_csv_columns_bind_by_name_and_missing_ones_are_reported(spark, tmp_path)
         read_orders(spark, str(tmp_path))
 
 
+@pytest.mark.parametrize("row", ["a,0.5", "a,yes"])
+def test_a_malformed_value_fails_the_read_instead_of_being_repaired(spark, tmp_path, row):
+    (tmp_path / "labels.csv").write_text(f"customer_id,{LABEL}\n{row}\n")
+
+    with pytest.raises((PySparkException, Py4JJavaError), match="whole number|MALFORMED"):
+        read_labels(spark, str(tmp_path)).collect()
+
+
 def test_publishing_again_replaces_its_months_and_keeps_the_others(spark, tmp_path):
     path = str(tmp_path)
     first = [order("stray", "2014-01-01"), order("a", "2017-01-05"), order("b", "2017-02-05")]
