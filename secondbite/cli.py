@@ -9,7 +9,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from secondbite.cluster import is_local
+from secondbite.cluster import SESSION_SETTINGS, is_local
 from secondbite.functions.months import Month
 from secondbite.ml.boosting import QUICK_RUN, Boosting
 from secondbite.ml.selection import FULL_SEARCH, QUICK_SEARCH
@@ -267,12 +267,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _session(command: str) -> SparkSession:
-    spark = (
-        SparkSession.builder.appName(f"secondbite {command}")
-        # Lets Spark drop its own checkpoints once they are unused, which a long stream needs.
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        .getOrCreate()
-    )
+    builder = SparkSession.builder.appName(f"secondbite {command}").config(map=SESSION_SETTINGS)
+    spark = SparkSession.getActiveSession() or builder.getOrCreate()
     # On one machine, Spark's default of 200 shuffle partitions is mostly overhead.
     if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)

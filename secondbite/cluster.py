@@ -15,6 +15,16 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS_SETTING = "spark.secondbite.concurrentJobs"
 
+# What the commands start their session with. No result depends on these.
+SESSION_SETTINGS = {
+    # Spark drops its own checkpoints once they are unused, which a long stream needs.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The code generated for the features stays compiled from one month or batch to the next.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each column expression was written slows the building of wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
