@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondbite.cluster import checkpoint, shuffle_partitions
@@ -20,39 +20,43 @@ def split_hot_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None
     """Divide ``df`` into the rows of ordinary keys and those of hot keys (None without any).
 
     An ordinary key has at most about ``spark.secondbite.hotKeyRows`` rows, so one task can hold
-    it; a hot key needs a plan that spreads it. Every row is in exactly one of the two parts.
-    ``key`` must not be null.
+    it; a hot key needs a plan that spreads it. Every row is in exactly one of the two parts, and
+    null is a key like any other.
     """
-    sizes = _hot_key_sizes(df, key)
-    hottest = _hottest(sizes, key)
-    if not hottest:
+    hot_keys = _hot_keys(df, key)
+    if hot_keys is None:
         return df, None
-    if len(hottest) < _LISTED_KEYS:
-        is_hot = F.col(key).isin(hottest)
-        return df.where(~is_hot), df.where(is_hot)
-    hot_keys = checkpoint(sizes.select(key))
-    return lookup_join(df, hot_keys, key, "left_anti"), lookup_join(df, hot_keys, key, "left_semi")
+    marked = _mark_hot(df, key, hot_keys)
+    return marked.where(~F.col("_hot")).drop("_hot"), marked.where("_hot").drop("_hot")
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join skewed ``rows`` to a table with one row per key, without a task per hot key.
+    """Join skewed ``rows`` to a narrow table with one row per key, without a task per hot key.
 
     ``lookup`` is broadcast if it is counted to be small, so it should be cheap to read twice.
-    Otherwise the hottest values of the first key column are salted: their rows spread over all
-    shuffle partitions and their lookup rows are copied to each.
+    Otherwise the join is salted.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    hottest = _hottest(_hot_key_sizes(rows, keys[0]), keys[0])
-    if not hottest:
-        return rows.join(lookup, keys, how)
-    salts = F.when(F.col(keys[0]).isin(hottest), shuffle_partitions(rows)).otherwise(1)
-    # The input partition also parts identical rows, and is the same when a lost task runs again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_join(rows, lookup, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join by a shuffle in which every hot value of the first key column is salted.
+
+    Its rows spread over all shuffle partitions, and its lookup rows are copied to each.
+    """
+    hot_keys = _hot_keys(rows, keys[0])
+    if hot_keys is None:
+        return rows.join(lookup, list(keys), how)
+    salts = F.when(F.col("_hot"), shuffle_partitions(rows)).otherwise(1)
+    salted = _salted(_mark_hot(rows, keys[0], hot_keys), salts).drop("_hot")
+    copied = _copied(_mark_hot(lookup, keys[0], hot_keys), salts).drop("_hot")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -61,17 +65,49 @@ def fits_broadcast(df: DataFrame) -> bool:
     return df.count() <= int(df.sparkSession.conf.get(BROADCAST_ROWS_SETTING, "200000"))
 
 
-def _hot_key_sizes(df: DataFrame, key: str) -> DataFrame:
-    """The keys above the limit, found from a thin probe so that not all keys are shuffled.
+def hot_key_probe(spark: SparkSession) -> tuple[float, float]:
+    """The share of rows to probe for hot keys, and the hits above which a key is hot.
 
-    The probe only chooses the plan for a key. Either plan reads all of the key's rows and gives
-    the same result.
+    A probe only chooses the plan for a key. Either plan reads all of the key's rows and gives the
+    same result.
     """
-    limit = int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, "50000"))
+    limit = int(spark.conf.get(HOT_KEY_ROWS_SETTING, "50000"))
     fraction = min(1.0, _PROBE_HITS / limit)
+    return fraction, limit * fraction
+
+
+def _hot_keys(df: DataFrame, key: str) -> list[int] | DataFrame | None:
+    """The hashes of the hot keys: a list if they are few, else a table, and None without any."""
+    fraction, hits = hot_key_probe(df.sparkSession)
     probe = df.select(key).sample(fraction, seed=0)
-    return probe.groupBy(key).count().where(F.col("count") > limit * fraction)
+    hashes = probe.groupBy(_key_hash(key).alias("_hash")).count().where(F.col("count") > hits)
+    listed = [row["_hash"] for row in hashes.orderBy("_hash").take(_LISTED_KEYS)]
+    if len(listed) < _LISTED_KEYS:
+        return listed or None
+    return checkpoint(hashes.select("_hash", F.lit(True).alias("_hot")))
+
+
+def _mark_hot(df: DataFrame, key: str, hot_keys: list[int] | DataFrame) -> DataFrame:
+    if isinstance(hot_keys, list):
+        return df.withColumn("_hot", _key_hash(key).isin(hot_keys))
+    hashed = df.withColumn("_hash", _key_hash(key))
+    if fits_broadcast(hot_keys):
+        marked = hashed.join(F.broadcast(hot_keys), "_hash", "left")
+    else:
+        salts = F.lit(shuffle_partitions(df))
+        marked = _salted(hashed, salts).join(_copied(hot_keys, salts), ["_hash", "_salt"], "left")
+    return marked.drop("_hash", "_salt").withColumn("_hot", F.col("_hot").isNotNull())
+
+
+def _key_hash(key: str) -> Column:
+    """Never null, and equal for equal numbers of different widths."""
+    return F.xxhash64(F.col(key).cast("string"))
+
+
+def _salted(df: DataFrame, salts: Column) -> DataFrame:
+    # The input partition also parts identical rows, and is the same when a lost task runs again.
+    return df.withColumn("_salt", F.spark_partition_id() % salts)
 
 
-def _hottest(sizes: DataFrame, key: str) -> list:
-    return [row[key] for row in sizes.orderBy(F.desc("count")).take(_LISTED_KEYS)]
+def _copied(df: DataFrame, salts: Column) -> DataFrame:
+    return df.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
