@@ -77,6 +77,12 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [name.removeprefix(prefix) for name in _list(spark, folder) if name.startswith(prefix)]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute location, with the scheme of the file system that Spark would use."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def _all_versions(spark: SparkSession, path: str) -> list[Version]:
     matches = filter(None, map(_FOLDER_NAME.fullmatch, _list(spark, path)))
     return [Version(int(match[1]), match[2] or "", f"{path}/{match[0]}") for match in matches]
