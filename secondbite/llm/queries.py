@@ -5,27 +5,76 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 query reports their sizes and digests.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secondbite.llm.rows import WHITE_SPACE
+from secondbite.cluster import scratch_folder
+from secondbite.llm import chunked_bpe, neighbours
+from secondbite.llm.embedding_dedup import embedding_components
+from secondbite.llm.mixing import mixing_decisions
+from secondbite.llm.pii import pseudonymized
+from secondbite.llm.rows import WHITE_SPACE, stored
 from secondbite.llm.simhash import simhash_components
 from secondbite.llm.suffix_array_dedup import remove_repeated_bytes
 from secondbite.llm.suffix_tree_dedup import remove_repeated_words
+from secondbite.llm.token_store import write_token_store
+from secondbite.llm.toxicity import fit_toxicity, score_toxicity
 from secondbite.sources.tables import table_path
 
+PSEUDONYM_SECRET_SETTING = "spark.secondbite.pseudonymSecret"
+
+_log = logging.getLogger(__name__)
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus: one row per document."""
     return spark.read.parquet(table_path(folder, "documents"))
 
 
+def labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a document is toxic, for some of the documents."""
+    return spark.read.parquet(table_path(folder, "labels"))
+
+
+def embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors with a class label."""
+    return spark.read.parquet(table_path(folder, "embeddings"))
+
+
+def pseudonym_secret(spark: SparkSession) -> str:
+    """The session's secret for pseudonyms, or else a public one that is only fit for trials."""
+    secret = spark.conf.get(PSEUDONYM_SECRET_SETTING, None)
+    if not secret:
+        _log.warning("%s is not set, so anyone can undo the pseudonyms", PSEUDONYM_SECRET_SETTING)
+    return secret or "public trial secret"
+
+
 def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash of 3-word shingles, and its component at up to 3 differing bits."""
     components = simhash_components(documents(spark, folder), shingle_words=3, max_distance=3)
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document encoded with byte-level BPE, and decoded again."""
+    decoded = chunked_bpe.decode(chunked_bpe.encode(documents(spark, folder)))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def token_store_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the corpus as binary token shards, and fetch every document back through the index."""
+    store = write_token_store(documents(spark, folder), scratch_folder(spark, "tokens"), end_id=2)
+    fetched = store.fetch(store.keys(spark), packed=True)
+    return fetched.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-byte strings of earlier documents."""
     return remove_repeated_bytes(documents(spark, folder), min_bytes=50).select(
@@ -37,6 +86,36 @@ def repeated_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products found among all vectors, for each id divisible by 20."""
+    vectors = embeddings(spark, folder)
+    index = stored(neighbours.build_index(vectors), "vector-index")
+    return neighbours.search(index, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance and fate in a draw of half the tokens, with flattened shares."""
+    return mixing_decisions(documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, with the labels of a quarter of them held out for testing.
+
+    ``predicted`` holds the score against 0.3, and ``rejected`` against its language's threshold.
+    """
+    docs = documents(spark, folder)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    model = fit_toxicity(docs, labels(spark, folder).where(~held_out))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
 def repeated_word_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 20-word sequences that occurred before."""
     kept_words = F.trim(F.regexp_replace("kept", WHITE_SPACE, " "))
@@ -48,6 +127,18 @@ def repeated_word_removal(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's links and component within its label, at a cosine of 0.93 or more."""
+    return embedding_components(embeddings(spark, folder), min_cosine=0.93)
+
+
+def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text with pseudonyms, and the kinds and number of the values replaced."""
+    result = pseudonymized(F.col("text"), pseudonym_secret(spark))
+    replaced = documents(spark, folder).select("doc_id", F.inline(F.array(result)))
+    return replaced.withColumn("n_replaced", F.size("kinds"))
+
+
 def _removed_units() -> Column:
     zero = F.lit(0).cast("long")
     return F.aggregate("removed", zero, lambda total, span: total + span["end"] - span["start"])

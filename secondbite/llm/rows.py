@@ -1,8 +1,10 @@
 """Identifying document rows, and bringing results back to them without shuffling every text."""
 
+import pickle
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondbite.cluster import scratch_folder
@@ -12,7 +14,9 @@ ROW_KEY = ["id", "text_hash"]
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
-_LAST_ID = 2**63 - 1
+# A null ``doc_id`` counts as this one, so it sorts after all others.
+NULL_ID = 2**63 - 1
+
 # The bitmap of a sparse join has at most this many rows of 64 bits, however large the input.
 _BITMAP_WORDS = 1 << 20
 
@@ -22,12 +26,14 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def ordered_id() -> Column:
+    """``doc_id`` as an ``id`` that is never null."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("id")
+
+
 def row_key() -> list[Column]:
-    """The columns of ``ROW_KEY``. A null ``doc_id`` sorts after all others."""
-    return [
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
-        F.xxhash64(whole_text()).alias("text_hash"),
-    ]
+    """The columns of ``ROW_KEY``."""
+    return [ordered_id(), F.xxhash64(whole_text()).alias("text_hash")]
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -45,6 +51,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def broadcast_with_code(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of this package together with its class, which executors may lack."""
+
+    class Shipment:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Shipment())
+
+
 def sparse_join(
     rows: DataFrame,
     notes: DataFrame,
