@@ -39,9 +39,9 @@ def margin(weights, place):
 
 def test_expected_tokens_meet_all_three_marginals(spark):
     cells = uneven_cells()
-    chances = raked(spark, cells, Mix(TARGETS, keep_share=0.6))
+    chances = raked(spark, cells, Mix(TARGETS, keep_share=0.5))
     drawn = [(cell, tokens * chances[cell]) for cell, tokens in cells.items()]
-    budget = 0.6 * sum(cells.values())
+    budget = 0.5 * sum(cells.values())
     assert all(0 < chance <= 1 for chance in chances.values())
     for place, weights in enumerate(TARGETS.values()):
         goals = {value: budget * weights[value] / sum(weights.values()) for value in weights}
