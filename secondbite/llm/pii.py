@@ -253,7 +253,8 @@ KINDS = {
     ),
     "card": Kind(
         _ALONE.format(
-            "[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})"
+            "[0-9]{4}(?:[0-9]{12}|(?:[ -][0-9]{4}){3})"
+            "|[3-6][0-9]{3}(?:[0-9]{9,15}|[ -][0-9]{6}[ -][0-9]{4,5})"
         ),
         *_partly("(.)(.*)(.)", finish=_with_luhn_digit),
         lambda card: _luhn_remainder(card) == 0,
