@@ -7,20 +7,24 @@ in memory, and each group is the subtree below that prefix.
 Subtrees are cut at the depth of one window, so a suffix travels with that many words only. An
 internal node that deep is a repeated window. A longer repeat shows as such nodes at consecutive
 positions, which join into the maximal repeat.
+
+To keep suffixes small, edges are labelled with one hashed byte per word. Each path ends in a 64-bit
+hash of its whole window, so different words that share a label still branch above the deep nodes.
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from secondbite.cluster import checkpoint, shuffle_partitions
 from secondbite.llm import buffers
-from secondbite.llm.passages import SPAN_COLUMNS, Windows, candidate_passages, cut_spans
-from secondbite.llm.rows import ROW_KEY, WHITE_SPACE, keyed_texts
+from secondbite.llm.passages import SPAN_COLUMNS, SPANS, Windows, candidate_passages, cut_spans
+from secondbite.llm.rows import ROW_KEY, keyed_texts
 from secondbite.operators.skew import lookup_join
 
 _LEAVES_AT_ONCE = 20_000
@@ -45,8 +49,9 @@ def remove_repeated_words(
     texts = keyed_texts(docs)
     passages, copies = candidate_passages(texts, windows)
     tasks = shuffle_partitions(docs)
-    passages = checkpoint(passages.drop("group").repartition(tasks, *ROW_KEY, "start"))
-    suffixes, below_hot_nodes = _by_prefix(_suffixes(passages, min_words), min_words, subtree_leaves)
+    spread = passages.drop("group").repartition(tasks, *ROW_KEY, "start")
+    hashed = checkpoint(spread.mapInArrow(_hashed_words, f"{SPANS}, hashes binary, labels binary"))
+    suffixes, below_hot_nodes = _by_prefix(hashed, min_words, subtree_leaves)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for subtrees in buffers.whole_groups(batches, "prefix", _LEAVES_AT_ONCE):
@@ -61,20 +66,20 @@ def remove_repeated_words(
     return cut.withColumn("kept", F.col("kept").cast("string"))
 
 
-def deep_nodes(words: np.ndarray, subtrees: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def deep_nodes(paths: np.ndarray, subtrees: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Build subtrees from the top down, and give the internal nodes that reach the full depth.
 
-    Row i of ``words`` numbers the words of suffix i, and ``subtrees`` holds the offsets of each
+    Row i of ``paths`` has the labels of suffix i, and ``subtrees`` holds the offsets of each
     subtree's rows. A node's edge runs on while all its leaves agree, and there it branches by the
-    next word. Each level of the trees gives the leaves of its deep nodes and their offsets.
+    next label. Each level of the trees gives the leaves of its deep nodes and their offsets.
     """
-    full_depth = words.shape[1]
-    leaves, sizes = np.arange(len(words)), np.diff(subtrees)
+    full_depth = paths.shape[1]
+    leaves, sizes = np.arange(len(paths)), np.diff(subtrees)
     while (internal := sizes > 1).any():
         leaves, sizes = leaves[np.repeat(internal, sizes)], sizes[internal]
         offsets = buffers.offsets_of(sizes)
         node = buffers.owners(offsets)
-        differs = words[leaves] != words[leaves[offsets[node]]]
+        differs = paths[leaves] != paths[leaves[offsets[node]]]
         shared = np.where(differs.any(axis=1), differs.argmax(axis=1), full_depth)
         depth = np.minimum.reduceat(shared, offsets[:-1])
 
@@ -82,61 +87,74 @@ def deep_nodes(words: np.ndarray, subtrees: np.ndarray) -> Iterator[tuple[np.nda
         yield leaves[is_deep[node]], buffers.offsets_of(sizes[is_deep])
 
         leaves, node = leaves[~is_deep[node]], node[~is_deep[node]]
-        child = node << 32 | words[leaves, depth[node]]
+        child = node << 32 | paths[leaves, depth[node]]
         order = np.argsort(child)
         leaves, sizes = leaves[order], np.diff(buffers.run_offsets(child[order]))
 
 
-def _suffixes(passages: DataFrame, depth: int) -> DataFrame:
-    """Every suffix of the passages that has ``depth`` words, cut to those."""
-    words = passages.withColumn("words", F.split(F.col("passage").cast("string"), WHITE_SPACE))
-    skip = F.explode(F.sequence(F.lit(0), F.col("length") - depth))
-    return words.withColumn("skip", skip).select(
-        *ROW_KEY,
-        (F.col("start") + F.col("skip")).alias("start"),
-        F.concat_ws(" ", F.slice("words", F.col("skip") + 1, depth)).alias("suffix"),
-    )
+def _hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each passage by the 64-bit ``hashes`` of its words, and their one-byte ``labels``."""
+    for batch in batches:
+        for rows in buffers.slices(batch["passage"]):
+            words = chain.from_iterable(map(bytes.split, batch["passage"][rows].to_pylist()))
+            hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
+            offsets = buffers.offsets_of(batch["length"][rows].to_numpy())
+            spans = batch[rows].select(SPAN_COLUMNS)
+            spans = spans.append_column("hashes", buffers.binary_array(hashes, offsets))
+            yield spans.append_column("labels", buffers.binary_array(hashes.astype("u1"), offsets))
+
+
+def _prefix(words: int) -> Column:
+    """The hash of a suffix's first words."""
+    return F.xxhash64(F.substring("hashes", 8 * F.col("skip") + 1, 8 * words))
 
 
-def _by_prefix(suffixes: DataFrame, depth: int, leaves: int) -> tuple[DataFrame, DataFrame | None]:
-    """Give each suffix the hash of a ``prefix`` that at most ``leaves`` suffixes have.
+def _by_prefix(passages: DataFrame, depth: int, leaves: int) -> tuple[DataFrame, DataFrame | None]:
+    """Every suffix of ``depth`` words, with a ``prefix`` that at most ``leaves`` of them have.
 
     A crowded prefix is doubled in length. One that is still crowded at the full depth is itself a
     deep node. Its leaves are never gathered: all but the earliest come back as a second table.
     """
-
-    def prefix(words: int) -> Column:
-        return F.xxhash64(F.substring_index("suffix", " ", words))
-
-    position = F.struct("id", "start")
     length = 1
-    suffixes = suffixes.withColumn("prefix", prefix(length))
-    while length < depth:
-        crowded = checkpoint(suffixes.groupBy("prefix").count().where(F.col("count") > leaves))
-        if crowded.count() == 0:
-            return suffixes, None
-        length = min(2 * length, depth)
-        longer = F.when(F.col("count").isNull(), F.col("prefix")).otherwise(prefix(length))
+    suffixes = passages.withColumn("skip", F.explode(F.sequence(F.lit(0), F.col("length") - depth)))
+    suffixes = suffixes.withColumns({"prefix": _prefix(length), "is_new": F.lit(True)})
+    while True:
+        sizes = suffixes.where("is_new").groupBy("prefix").count()
+        crowded = checkpoint(sizes.where(F.col("count") > leaves))
+        all_fit = crowded.count() == 0
+        if all_fit or length == depth:
+            break
+        length, is_crowded = min(2 * length, depth), F.col("count").isNotNull()
+        longer = F.when(is_crowded, _prefix(length)).otherwise(F.col("prefix"))
         marked = lookup_join(suffixes, crowded, "prefix", "left")
-        suffixes = marked.withColumn("prefix", longer).drop("count")
+        suffixes = marked.withColumns({"prefix": longer, "is_new": is_crowded}).drop("count")
 
-    crowded = checkpoint(suffixes.groupBy("prefix").count().where(F.col("count") > leaves))
-    hot_nodes = lookup_join(suffixes, crowded, "prefix", "left_semi").groupBy("prefix", "suffix")
+    suffixes = suffixes.select(
+        *ROW_KEY,
+        (F.col("start") + F.col("skip")).alias("start"),
+        "prefix",
+        _prefix(depth).alias("window"),
+        F.substring("labels", F.col("skip") + 1, depth).alias("labels"),
+    )
+    if all_fit:
+        return suffixes, None
+    position, node = F.struct("id", "start"), ["prefix", "window", "labels"]
+    hot_nodes = lookup_join(suffixes, crowded, "prefix", "left_semi").groupBy(node)
     earliest = checkpoint(hot_nodes.agg(F.min(position).alias("earliest")))
-    marked = lookup_join(suffixes, earliest, ["prefix", "suffix"], "left")
+    marked = lookup_join(suffixes, earliest, node, "left")
     later = marked.where(position > F.col("earliest")).select(*ROW_KEY, "start")
     return marked.where(F.col("earliest").isNull()).drop("earliest"), later
 
 
 def _later_leaves(subtrees: pa.Table, depth: int) -> pa.Table:
     """The suffixes below a deep node, other than the earliest below each."""
-    split = pc.split_pattern(subtrees["suffix"].combine_chunks(), " ")
-    words = split.flatten().dictionary_encode().indices.to_numpy().reshape(-1, depth)
+    labels = buffers.flat_bytes(subtrees["labels"])[0].reshape(-1, depth)
+    paths = np.hstack([labels, subtrees["window"].to_numpy().view(np.uint8).reshape(-1, 8)])
     ids, starts = subtrees["id"].to_numpy(), subtrees["start"].to_numpy()
     positions = np.unique(ids, return_inverse=True)[1] << 32 | starts
 
-    is_later = np.zeros(len(words), bool)
-    for leaves, nodes in deep_nodes(words, buffers.run_offsets(subtrees["prefix"].to_numpy())):
+    is_later = np.zeros(len(paths), bool)
+    for leaves, nodes in deep_nodes(paths, buffers.run_offsets(subtrees["prefix"].to_numpy())):
         earliest = np.minimum.reduceat(positions[leaves], nodes[:-1])
         is_later[leaves] = positions[leaves] > np.repeat(earliest, np.diff(nodes))
     return subtrees.select([*ROW_KEY, "start"]).filter(is_later)
