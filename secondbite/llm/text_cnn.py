@@ -1,12 +1,14 @@
 """A convolutional text classifier in NumPy, after Kim, "CNNs for Sentence Classification" (2014).
 
-A word's vector is the sum of the hashed embeddings of the word and of two of its prefixes, so
-inflected forms share what is learnt. Filters of several widths slide over the whole text, each
-keeps its largest response, and a logistic layer weighs those.
+A word's vector is the sum of the hashed embeddings of the word and of its prefixes, so inflected
+forms share what is learnt. Filters of several widths slide over the whole text, and a logistic
+layer weighs each one's largest response. It also sees the logarithm of the filter's summed
+response, which tells one stray match from many.
 """
 
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +19,9 @@ from secondbite.llm import buffers
 # Words are runs of ASCII letters and digits and of non-ASCII characters, punctuation apart.
 _IN_WORD = np.array([bytes([byte]).isalnum() or byte >= 0x80 for byte in range(256)])
 _WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
-_PREFIX_BYTES = (4, 6)
-# A bucket's first rating counts as if this many average texts had it too.
-_SMOOTHING_TEXTS = 10
+_PREFIX_BYTES = (4, 5, 6, 7)
+# The log-likelihood ratio at which a bucket's leaning to one class is half believed.
+_EVIDENCE = 8.0
 
 
 @dataclass(frozen=True)
@@ -29,20 +31,28 @@ class Settings:
     buckets: int = 1 << 30
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
-    filters_per_width: int = 8
-    steps: int = 1000
+    filters_per_width: int = 6
+    steps: int = 800
     batch_texts: int = 32
     rate: float = 0.01
-    embedding_rate: float = 0.05
+    embedding_rate: float = 0.02
     seed: int = 0
 
 
+class Words(NamedTuple):
+    """Some texts: the buckets of each distinct word, the words' numbers, and each text's offset."""
+
+    buckets: np.ndarray
+    numbers: np.ndarray
+    offsets: np.ndarray
+
+
 @dataclass
 class TextCnn:
     """A trained network.
 
     ``embeddings`` has a row for each of the sorted ``buckets``, and a last row of zeros for all
-    others and for padding. A row of ``filters`` spans the widest window, with zeros past its width.
+    others. A row of ``filters`` spans the widest window, with zeros past its own width.
     """
 
     settings: Settings
@@ -55,98 +65,112 @@ class TextCnn:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability of class 1 for each whole text; a null is an empty text."""
-        features, words, offsets = hashed_words(texts, self.settings.buckets)
-        vectors = np.vstack([self._vectors(self.rows_of(features)), self.embeddings[-1:]])
-        words, offsets = self._padded(words, offsets)
+        words = hashed_words(texts, self.settings.buckets)
+        vectors = np.vstack([self.vectors(self.rows_of(words.buckets)), self.embeddings[-1:]])
+        numbers, offsets = self._padded(words.numbers, words.offsets)
 
-        # A very long text is taken in stretches, whose maxima are merged.
-        peaks = np.full((len(self.filters), len(texts)), -np.inf, np.float32)
+        # A very long text is taken in stretches, whose results are merged.
+        peaks, sums = np.zeros((2, len(self.filters), len(texts)))
         stretch, overlap = buffers.SLICE_BYTES // 64, max(self.settings.widths) - 1
         for start in range(0, offsets[-1], stretch):
-            windows = self._windows(vectors.take(words[start : start + stretch + overlap], axis=0))
-            first, last = buffers.owner_at(offsets, np.array([start, start + len(windows) - 1]))
-            starts = np.maximum(offsets[first : last + 1] - start, 0)
-            found = np.maximum.reduceat(self.filters @ windows.T, starts, axis=1)
-            peaks[:, first : last + 1] = np.maximum(peaks[:, first : last + 1], found)
-        return self._output(peaks.T)[1]
-
-    def rows_of(self, features: np.ndarray) -> np.ndarray:
+            _, responses = self._respond(vectors, numbers[start : start + stretch + overlap])
+            first, last = buffers.owner_at(offsets, start + np.array([0, responses.shape[1] - 1]))
+            met = slice(first, last + 1)
+            starts = np.maximum(offsets[met] - start, 0)
+            peaks[:, met] = np.maximum(peaks[:, met], np.maximum.reduceat(responses, starts, 1))
+            sums[:, met] += np.add.reduceat(responses, starts, 1, np.float64)
+        return self._output(peaks, sums)[1]
+
+    def rows_of(self, buckets: np.ndarray) -> np.ndarray:
         """The embedding row of each bucket; -1 for those never trained."""
-        rows = np.searchsorted(self.buckets, features).astype(np.int32)
-        return np.where(np.append(self.buckets, -1)[rows] == features, rows, -1)
+        distinct, places = np.unique(buckets, return_inverse=True)
+        rows = np.searchsorted(self.buckets, distinct).astype(np.int32)
+        return np.where(np.append(self.buckets, -1)[rows] == distinct, rows, -1)[places]
+
+    def vectors(self, rows: np.ndarray) -> np.ndarray:
+        """The vector of each word, from its embedding rows."""
+        return sum(self.embeddings.take(column, axis=0) for column in rows.T)
 
-    def gradients(self, rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple:
-        """The mean log loss of texts given as embedding rows per word, and its gradients.
+    def gradients(self, vectors: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple:
+        """The mean log loss of texts given as word vectors, and its gradients.
 
-        Those of filters, filter bias, weights and bias come as a list, and those of the embeddings
-        as row numbers and a vector for each. Only the windows that won the pooling take part.
+        Those of filters, filter bias, weights and bias come as a list, then that of ``vectors``.
         """
-        words, offsets = self._padded(np.arange(len(rows)), offsets)
-        rows = np.vstack([rows, np.full(rows.shape[1], -1)])[words]
-        windows = self._windows(self._vectors(rows))
-        responses = self.filters @ windows.T
-        won = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(offsets)])
-        pooled, scores = self._output(responses[np.arange(len(responses)), won])
+        numbers, offsets = self._padded(np.arange(len(vectors)), offsets)
+        windows, responses = self._respond(np.vstack([vectors, self.embeddings[-1:]]), numbers)
+        filters = np.arange(len(responses))[:, None]
+        won = np.column_stack([a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(offsets)])
+        sums = np.add.reduceat(responses, offsets[:-1], 1)
+        pooled, scores = self._output(responses[filters, won], sums)
         loss = -np.log(np.maximum(np.where(labels, scores, 1 - scores), 1e-300)).mean()
 
         by_logit = (scores - labels) / len(labels)
-        by_peak = by_logit[:, None] * self.weights * (pooled > 0)
-        by_filter = np.einsum("tf,tfw->fw", by_peak, windows[won]) * _filter_mask(self.settings)
-        dense = [by_filter, by_peak.sum(axis=0), by_logit @ pooled, by_logit.sum(keepdims=True)]
-
-        touched = rows[won[:, :, None] + np.arange(max(self.settings.widths))].ravel()
-        by_word = (by_peak[:, :, None] * self.filters).reshape(-1, self.settings.dimensions)
-        by_row = np.repeat(by_word, rows.shape[1], axis=0)
-        return loss, dense, touched[touched >= 0], by_row[touched >= 0]
-
-    def _vectors(self, rows: np.ndarray) -> np.ndarray:
-        return sum(self.embeddings.take(column, axis=0) for column in rows.T)
-
-    def _padded(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        by_peak, by_log_sum = np.split(np.outer(self.weights, by_logit).astype(vectors.dtype), 2)
+        by_response = np.repeat(by_log_sum / (1 + sums), np.diff(offsets), axis=1)
+        by_response[filters, won] += by_peak
+        by_response *= responses > 0
+        by_filter = by_response @ windows * _filter_mask(self.settings)
+        dense = [by_filter, by_response.sum(axis=1), pooled @ by_logit, by_logit.sum(keepdims=True)]
+
+        by_vector = np.zeros((len(numbers), vectors.shape[1]), vectors.dtype)
+        for shift, part in enumerate(np.hsplit(self.filters, max(self.settings.widths))):
+            by_vector[shift : shift + len(windows)] += by_response.T @ part
+        return loss, dense, by_vector[numbers >= 0]
+
+    def _padded(self, numbers: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Put padding (-1) around every text, so that no window sees two and each has a window."""
         gap = max(max(self.settings.widths) - 1, 1)
-        padded = np.insert(words, np.repeat(offsets, gap), -1)
+        padded = np.insert(numbers, np.repeat(offsets, gap), -1)
         offsets = offsets + gap * np.arange(len(offsets))
         return padded[: offsets[-1] + max(self.settings.widths) - 1], offsets
 
-    def _windows(self, vectors: np.ndarray) -> np.ndarray:
-        windows = np.lib.stride_tricks.sliding_window_view(vectors.ravel(), self.filters.shape[1])
-        return windows[:: self.settings.dimensions].copy()
+    def _respond(self, vectors: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The windows over these words, and one row per filter of its rectified responses."""
+        flat = vectors.take(numbers, axis=0).ravel()
+        windows = np.lib.stride_tricks.sliding_window_view(flat, self.filters.shape[1])
+        windows = windows[:: self.settings.dimensions].copy()
+        responses = self.filters @ windows.T
+        responses += self.filter_bias[:, None]
+        return windows, np.maximum(responses, 0, out=responses)
 
-    def _output(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pooled = np.maximum(peaks + self.filter_bias, 0).astype(np.float64)
-        return pooled, np.exp(-np.logaddexp(0, -(pooled @ self.weights + self.bias)))
+    def _output(self, peaks: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pooled = np.vstack([peaks, np.log1p(sums)])
+        return pooled, _sigmoid(self.weights @ pooled + self.bias)
 
 
-def hashed_words(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The buckets of each distinct word, the texts as numbers of those words, and their offsets."""
+def hashed_words(texts: pa.Array, buckets: int) -> Words:
+    """Split lower-cased texts into words, and hash each word and its prefixes to a bucket."""
     lowered = pc.utf8_lower(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " "))
     data, offsets = buffers.flat_bytes(lowered)
     units = buffers.word_units(data, offsets, _IN_WORD)
     encoded = pa.array(units.hashes).dictionary_encode()
-    words = encoded.indices.to_numpy()
+    numbers = encoded.indices.to_numpy()
     example = np.empty(len(encoded.dictionary), np.int64)
-    example[words] = np.arange(len(words))
+    example[numbers] = np.arange(len(numbers))
 
-    starts, lengths = units.starts[example], (units.ends - units.starts)[example]
-    hashes = [units.hashes[example]] + [
-        buffers.mix(buffers.packed_bytes(data, starts, np.minimum(lengths, size)), seed=size)
-        for size in _PREFIX_BYTES
-    ]
-    return (np.column_stack(hashes) % np.uint64(buckets)).astype(np.int32), words, units.offsets
+    heads = buffers.packed_bytes(data, units.starts[example], (units.ends - units.starts)[example])
+    prefixes = [buffers.mix(heads << np.uint64(64 - 8 * size), size) for size in _PREFIX_BYTES]
+    hashes = np.column_stack([units.hashes[example], *prefixes])
+    return Words((hashes % np.uint64(buckets)).astype(np.int32), numbers, units.offsets)
 
 
 def train(texts: pa.Array, labels: np.ndarray, share: float, settings: Settings) -> TextCnn:
     """Fit on batches with equally many texts of both classes, by Adam and plain sparse steps.
 
+    The first coordinate of each embedding starts at how much its bucket leans to class 1. From a
+    random start, the few telling words of a long text would take far more examples to find.
+
     ``share`` is the share of class 1 in the data that the texts were drawn from, to which the
     scores are corrected. If a class is missing, every text gets that share as its score.
     """
     draw = np.random.default_rng(settings.seed)
-    model = _initial_model(texts, labels, settings, draw)
-    classes = [np.flatnonzero(labels == label) for label in (0, 1)]
-    if all(map(len, classes)):
-        _descend(model, *_embedding_rows(model, texts), classes, draw)
+    buckets, counts, ones = _bucket_counts(texts, labels, settings.buckets)
+    model = _untrained(buckets, settings, draw)
+    if 0 < labels.sum() < len(labels):
+        leaning = model.embeddings[:-1, 0] = _leaning(counts, ones, labels.mean())
+        # A training text must not see its own label in the leanings, as no later text will.
+        others = [_leaning(counts - 1, ones - label, labels.mean()) for label in (0, 1)]
+        _descend(model, texts, labels, np.pad(leaning - others, [(0, 0), (0, 1)]), draw)
     else:
         model.weights[:] = model.bias[:] = 0
     share = np.clip(share, 1e-9, 1 - 1e-9)
@@ -154,72 +178,88 @@ def train(texts: pa.Array, labels: np.ndarray, share: float, settings: Settings)
     return model
 
 
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -values))
+
+
 def _filter_mask(settings: Settings) -> np.ndarray:
     spans = np.repeat(settings.widths, settings.filters_per_width) * settings.dimensions
     return np.arange(spans.max()) < spans[:, None]
 
 
-def _initial_model(
-    texts: pa.Array, labels: np.ndarray, settings: Settings, draw: np.random.Generator
-) -> TextCnn:
-    """Start the first coordinate of each embedding at how much its bucket leans to class 1.
-
-    Pooling passes a gradient to one window per filter, so from a random start the few telling
-    words of a long text would hardly ever be reached.
-    """
+def _bucket_counts(texts: pa.Array, labels: np.ndarray, buckets: int) -> tuple:
+    """The buckets that several texts have, how many have each, and how many of those are 1."""
     uses = [np.empty(0, np.uint32)]
     for rows in buffers.slices(texts):
-        features, words, offsets = hashed_words(texts[rows], settings.buckets)
-        in_text = np.sort(buffers.owners(offsets)[:, None] << 32 | features[words], axis=None)
+        words = hashed_words(texts[rows], buckets)
+        in_text = buffers.owners(words.offsets)[:, None] << 32 | words.buckets[words.numbers]
+        in_text = np.sort(in_text, axis=None)
         in_text = in_text[buffers.run_offsets(in_text)[:-1]]
         uses.append((in_text << 1 | labels[rows][in_text >> 32]).astype(np.uint32))
     uses = np.concatenate(uses)
     uses.sort()
     runs = buffers.run_offsets(uses >> 1)
     counts, ones = np.diff(runs), np.add.reduceat(uses & 1, runs[:-1], dtype=np.uint32)
-    leaning = (ones - counts * labels.sum() / max(len(labels), 1)) / (counts + _SMOOTHING_TEXTS)
-    buckets, leaning = (uses[runs[:-1]] >> 1)[counts > 1], leaning[counts > 1]
+    shared = counts > 1
+    return (uses[runs[:-1]] >> 1)[shared].astype(np.int32), counts[shared], ones[shared].astype(int)
 
+
+def _leaning(counts: np.ndarray, ones: np.ndarray, usual: float) -> np.ndarray:
+    """How far a bucket's share of class 1 is from the usual one, faded where that may be chance."""
+    share = np.clip(ones / counts, 1e-9, 1 - 1e-9)
+    surprise = share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))
+    return _sigmoid(counts * surprise - _EVIDENCE) * (share - usual) / (1 - usual)
+
+
+def _untrained(buckets: np.ndarray, settings: Settings, draw: np.random.Generator) -> TextCnn:
+    """Random values, with each filter set to look for a leaning above its own threshold."""
     embeddings = 0.01 * draw.standard_normal((len(buckets) + 1, settings.dimensions), np.float32)
-    embeddings[:-1, 0] = leaning / leaning.max(initial=0.5)
     embeddings[-1] = 0
     mask = _filter_mask(settings)
     filters = 0.1 * draw.standard_normal(mask.shape, np.float32) * mask
     filters[:, 0] += 1
-    filter_bias, weights = np.zeros(len(mask)), np.full(len(mask), 1 / len(mask))
-    buckets = buckets.astype(np.int32)
+    thresholds = np.linspace(0, 1, settings.filters_per_width, dtype=np.float32)
+    filter_bias = -np.tile(thresholds, len(settings.widths))
+    weights = np.full(2 * len(mask), 0.5 / len(mask))
     return TextCnn(settings, buckets, embeddings, filters, filter_bias, weights, -np.ones(1))
 
 
-def _embedding_rows(model: TextCnn, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    rows, lengths = [], []
+def _training_words(model: TextCnn, texts: pa.Array) -> Words:
+    """The texts with embedding rows in place of buckets."""
+    rows, numbers, lengths = [], [], []
     for part in buffers.slices(texts):
-        features, words, offsets = hashed_words(texts[part], model.settings.buckets)
-        rows.append(model.rows_of(features)[words])
-        lengths.append(np.diff(offsets))
-    return np.vstack(rows), buffers.offsets_of(np.concatenate(lengths))
+        words = hashed_words(texts[part], model.settings.buckets)
+        numbers.append(words.numbers + sum(map(len, rows)))
+        rows.append(model.rows_of(words.buckets))
+        lengths.append(np.diff(words.offsets))
+    return Words(np.vstack(rows), np.hstack(numbers), buffers.offsets_of(np.hstack(lengths)))
 
 
 def _descend(
     model: TextCnn,
-    rows: np.ndarray,
-    offsets: np.ndarray,
-    classes: list[np.ndarray],
+    texts: pa.Array,
+    labels: np.ndarray,
+    own_leaning: np.ndarray,
     draw: np.random.Generator,
 ) -> None:
-    settings = model.settings
+    settings, words = model.settings, _training_words(model, texts)
+    classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     parameters = [model.filters, model.filter_bias, model.weights, model.bias]
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
-    labels = np.repeat([0, 1], settings.batch_texts // 2)
     for step in range(1, settings.steps + 1):
-        batch = np.concatenate([draw.choice(texts, len(labels) // 2) for texts in classes])
-        lengths = offsets[batch + 1] - offsets[batch]
-        words = rows[buffers.ranges(offsets[batch], lengths)]
-        _, dense, touched, by_row = model.gradients(words, buffers.offsets_of(lengths), labels)
-
-        np.subtract.at(model.embeddings, touched, (settings.embedding_rate * by_row).astype("f4"))
+        batch = np.hstack([draw.choice(own, settings.batch_texts // 2) for own in classes])
+        lengths = words.offsets[batch + 1] - words.offsets[batch]
+        rows = words.buckets.take(words.numbers[buffers.ranges(words.offsets[batch], lengths)], 0)
+        vectors = model.vectors(rows)
+        vectors[:, 0] -= own_leaning[np.repeat(labels[batch], lengths), rows.T].sum(axis=0)
+        _, dense, by_vector = model.gradients(vectors, buffers.offsets_of(lengths), labels[batch])
+
+        left = 1 - (step - 1) / settings.steps
+        for values, change in zip(model.embeddings.T, left * settings.embedding_rate * by_vector.T):
+            np.subtract.at(values, rows.ravel(), np.repeat(change, rows.shape[1]))
+        model.embeddings[-1] = 0
         for parameter, gradient, (mean, square) in zip(parameters, dense, moments, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             spread = np.sqrt(square / (1 - 0.999**step)) + 1e-8
-            parameter -= settings.rate * mean / (1 - 0.9**step) / spread
+            parameter -= left * settings.rate * mean / (1 - 0.9**step) / spread

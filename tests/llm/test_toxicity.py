@@ -1,9 +1,10 @@
 """The convolutional classifier and its thresholds. All insults here are made up for the tests."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from secondbite.llm import queries, text_cnn
 from secondbite.llm.text_cnn import Settings
@@ -27,16 +28,15 @@ def model(spark):
 def test_gradients_match_finite_differences():
     texts, labels = pa.array([prose(n, 12, 20) for n in range(6)] + [""]), np.arange(7) % 2
     network = text_cnn.train(texts, labels, 0.5, Settings(steps=3))
-    network.embeddings = network.embeddings.astype(float)
     network.filters = network.filters.astype(float)
-    features, words, offsets = text_cnn.hashed_words(texts, network.settings.buckets)
-    batch = network.rows_of(features)[words], offsets, labels
-    loss, dense, touched, by_row = network.gradients(*batch)
-    by_embedding = np.zeros_like(network.embeddings)
-    np.add.at(by_embedding, touched, by_row)
+    network.filter_bias = network.filter_bias.astype(float)
+    offsets = text_cnn.hashed_words(texts, network.settings.buckets).offsets
+    vectors = np.random.default_rng(0).standard_normal((offsets[-1], network.settings.dimensions))
+    batch = vectors, offsets, labels
+    loss, dense, by_vector = network.gradients(*batch)
 
     parameters = [network.filters, network.filter_bias, network.weights, network.bias]
-    for parameter, gradient in zip([*parameters, network.embeddings], [*dense, by_embedding]):
+    for parameter, gradient in zip([*parameters, vectors], [*dense, by_vector]):
         for at in np.argsort(-np.abs(gradient), axis=None)[:5]:
             parameter.flat[at] += 1e-7
             slope = (network.gradients(*batch)[0] - loss) / 1e-7
@@ -109,7 +109,15 @@ def test_nothing_is_rejected_without_labels_and_empty_stays_empty(spark):
 
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    scored = queries.toxicity_scores(spark, folder).where("held_out")
-    outcomes = scored.join(queries.labels(spark, folder), "doc_id").groupBy("toxic")
-    flagged = dict(outcomes.agg(F.avg("predicted")).collect())
-    assert flagged[1] > 0.95 and flagged[0] < 0.01
+    labelled = queries.documents(spark, folder).join(queries.labels(spark, folder), "doc_id")
+    rows = queries.toxicity_scores(spark, folder).join(labelled, "doc_id").toPandas()
+    rows["word"] = [set(re.findall(r"\w+", text.lower())) for text in rows.text]
+    by_word = rows[["word", "toxic"]].explode("word").groupby("word").toxic.agg(["mean", "size"])
+    telling = set(by_word.query("mean > 0.8 and size >= 5").index)
+    tested = rows[rows.held_out]
+
+    assert (tested.predicted == tested.toxic).mean() > 0.99
+    assert tested[tested.toxic == 0].predicted.mean() < 0.01
+    # A few texts are labelled toxic without having any word that toxic texts are known by.
+    recognisable = tested[(tested.toxic == 1) & ~tested.word.map(telling.isdisjoint)]
+    assert len(recognisable) > 0.9 * tested.toxic.sum() and recognisable.predicted.mean() > 0.98
