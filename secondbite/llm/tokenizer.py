@@ -2,7 +2,7 @@
 
 import json
 import os
-from functools import cached_property
+from functools import cached_property, reduce
 from itertools import chain
 from pathlib import Path
 
@@ -30,9 +30,12 @@ _WORD_NORMALIZERS = [
 
 # First bytes of characters that are surely no white space: ASCII letters and digits, U+00C0-07FF.
 _OPENS_WORD = np.array([bytes([byte]).isalnum() or 0xC3 <= byte <= 0xDF for byte in range(256)])
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
-_REMEMBERED_BYTES = 48 << 20
-_WORDS_AT_ONCE = 5_000
+_SLOTS = 1 << 20
+_REMEMBERED_BYTES = 24
+_REMEMBERED_IDS = 11
+_WORDS_AT_ONCE = 500
 
 
 class Encoder:
@@ -49,10 +52,10 @@ class Encoder:
         settings = json.loads(self._definition)
         self.is_lossless = _is_lossless(settings)
         self._splits_words = _splits_words(settings)
-        self._forget()
 
     def __getstate__(self) -> dict:
-        return {name: value for name, value in vars(self).items() if name != "_tokenizer"}
+        built_on_use = ("_tokenizer", "_memory")
+        return {name: value for name, value in vars(self).items() if name not in built_on_use}
 
     @cached_property
     def id_count(self) -> int:
@@ -67,6 +70,8 @@ class Encoder:
         if self._splits_words:
             spaces = np.flatnonzero(data[:-1] == ord(" "))
             is_cut[spaces[_OPENS_WORD[data[spaces + 1]]]] = True
+            lasts = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+            is_cut[lasts[_IS_LETTER[data[lasts]]] + 1] = True
         cuts = np.flatnonzero(is_cut)
 
         words = buffers.binary_array(data, cuts).dictionary_encode()
@@ -112,31 +117,50 @@ class Encoder:
         tokens = map(self._tokenizer.id_to_token, range(self.id_count + 1))
         return pa.array([spelling(token or "") for token in tokens], pa.large_binary())
 
+    @cached_property
+    def _memory(self) -> np.ndarray:
+        """A table of fixed size, in which a word's hash gives it a slot until another takes it."""
+        ids = "ids", id_type(self.id_count), _REMEMBERED_IDS
+        return np.zeros(_SLOTS, [("word", "<u8", _REMEMBERED_BYTES // 8), ids, ("count", "u2")])
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        """The id lists of distinct words; only those not met before go to the tokenizer."""
-        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
-            self._forget()
-        asked = buffers.index_in(self._words, words)
-        places = np.full(len(words), -1)
-        places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        blocks = (new[at : at + _WORDS_AT_ONCE] for at in range(0, len(new), _WORDS_AT_ONCE))
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, blocks)])
-        self._words = pa.concat_arrays([self._words, new])
-        return self._ids.take(places)
-
-    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """The id lists of distinct words; only those not remembered go to the tokenizer."""
+        data, offsets = buffers.flat_bytes(words)
+        lengths, skips = np.diff(offsets), np.arange(0, _REMEMBERED_BYTES, 8)
+        starts = np.minimum(offsets[:-1, None] + skips, len(data))
+        keys = buffers.packed_bytes(data, starts, np.maximum(lengths[:, None] - skips, 0))
+        # A key is the word's bytes with its length in the last, which longer words do not leave.
+        is_short = lengths < _REMEMBERED_BYTES
+        keys[:, -1] |= lengths.astype(np.uint64) << np.uint64(56)
+        hashes = buffers.mix(reduce(lambda mixed, part: buffers.mix(mixed) + part, keys.T))
+        slots = (hashes % _SLOTS).astype(np.intp)
+        entries = self._memory.take(slots)
+        is_known = is_short & (entries["word"] == keys).all(axis=1)
+
+        places = np.arange(_REMEMBERED_IDS)
+        counts = np.where(is_known, entries["count"], 0)
+        known = entries["ids"][places < counts[:, None]].astype(np.int32)
+        lists = [buffers.list_array(known, buffers.offsets_of(counts))]
+        new = np.flatnonzero(~is_known)
+        for at in range(0, len(new), _WORDS_AT_ONCE):
+            block = new[at : at + _WORDS_AT_ONCE]
+            ids, bounds = self._tokenize(words.take(block))
+            lists.append(buffers.list_array(ids, bounds))
+            learnt = np.empty(len(block), self._memory.dtype)
+            learnt["word"], learnt["count"] = keys[block], np.diff(bounds)
+            learnt["ids"] = np.append(ids, 0).take(bounds[:-1, None] + places, mode="clip")
+            fits = is_short[block] & (np.diff(bounds) <= _REMEMBERED_IDS)
+            self._memory.put(slots[block][fits], learnt[fits])
+
+        order = np.arange(len(words))
+        order[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays(lists).take(order)
+
+    def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
-        flat = np.fromiter(chain.from_iterable(ids), np.int32)
-        return buffers.list_array(flat, buffers.offsets_of([*map(len, ids)]))
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        return np.fromiter(chain.from_iterable(ids), np.int32), buffers.offsets_of([*map(len, ids)])
 
 
 def id_type(id_count: int) -> np.dtype:
@@ -149,11 +173,12 @@ def _is_byte_level(step: dict | None) -> bool:
 
 
 def _has_plain_added_tokens(settings: dict) -> bool:
-    """Whether no added token takes in white space, or starts like a word."""
+    """Whether no added token depends on its surroundings, holds a cut or starts like a word."""
     return not any(
         token["lstrip"]
         or token["rstrip"]
-        or " " in token["content"]
+        or token["single_word"]
+        or set(" .,") & set(token["content"])
         or _OPENS_WORD[token["content"].encode()[0]]
         for token in settings["added_tokens"]
     )
@@ -172,7 +197,7 @@ def _is_lossless(settings: dict) -> bool:
 
 
 def _splits_words(settings: dict) -> bool:
-    """Whether cutting a text before a space that opens a word leaves its ids the same."""
+    """Whether a text keeps its ids if cut before a word's leading space, or its stop or comma."""
     split = settings["pre_tokenizer"] or {}
     if _is_lossless(settings):
         return split.get("use_regex", True)

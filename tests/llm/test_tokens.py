@@ -30,7 +30,7 @@ ENCODERS = {name: Encoder(name) for name in LIBRARY}
 
 FRAGMENTS = [
     *[" ", " ", "  ", "\n", "\t", "\xa0", "\N{EM SPACE}", "\x85", "\x1c", "\x00", "'", "s", "'ll"],
-    *["the", "A", "ing", "é", "e", "\N{COMBINING ACUTE ACCENT}", "Σ", "İ", "7", "42", "."],
+    *["the", "A", "ing", "é", "e", "\N{COMBINING ACUTE ACCENT}", "Σ", "İ", "7", "42", ".", ","],
     *["漢", "🙂", "<|endoftext|>", "<|startoftext|>", "<|"],
 ]
 tricky_texts = st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join)
@@ -55,6 +55,15 @@ def test_encoding_word_by_word_changes_no_id(name, texts):
     assert lists.to_pylist() == [ids_of(text, name) for text in texts]
 
 
+def test_words_that_share_a_slot_or_outgrow_it_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr("secondbite.llm.tokenizer._SLOTS", 7)
+    endings = ["", "\x00", "b", "b" * 256, "é" * 40]
+    text = " ".join("a" * length + ending for length in range(1, 30) for ending in endings)
+    encoder = Encoder(BYTE_BPE)
+    for _ in range(3):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 @given(tricky_texts, st.lists(st.integers(0, 80), max_size=6))
 @settings(max_examples=500, deadline=None)
 def test_joins_are_repaired_wherever_the_cuts_fall(text, cuts):
