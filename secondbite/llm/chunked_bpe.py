@@ -28,9 +28,13 @@ BYTE_BPE = "byte_bpe_50k.json"
 _HASHED_BYTES = 16
 
 
-def encode(docs: DataFrame, tokenizer_file: str = BYTE_BPE, chunk_bytes: int = 512) -> DataFrame:
+def encode(
+    docs: DataFrame, tokenizer_file: str = BYTE_BPE, chunk_bytes: int = 512, decoded: bool = False
+) -> DataFrame:
     """Per row, ``doc_id`` and the ``ids`` that the tokenizer gives its whole text.
 
+    With ``decoded``, the same tasks also add the ``text`` that ``decode`` would.
+
     ``chunk_bytes`` is the usual size of a chunk and changes no result. A null or empty text has no
     ids. Repeated rows and rows with a null or shared ``doc_id`` are each encoded. Other columns
     are ignored, and an empty table gives an empty result.
@@ -48,10 +52,12 @@ def encode(docs: DataFrame, tokenizer_file: str = BYTE_BPE, chunk_bytes: int = 5
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in buffers.text_slices(batches):
             ids = buffers.list_array(*_assembled(batch, encoder.value, chunk_bytes))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            encoded = pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
+            yield _with_text(encoded, encoder.value) if decoded else encoded
 
     supplied = sparse_join(texts, reusable, ROW_KEY, "left", uses)
-    return supplied.mapInArrow(assemble, "doc_id long, ids array<int>")
+    schema = "doc_id long, ids array<int>"
+    return supplied.mapInArrow(assemble, f"{schema}, text string" if decoded else schema)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str = BYTE_BPE) -> DataFrame:
@@ -63,14 +69,10 @@ def decode(encoded: DataFrame, tokenizer_file: str = BYTE_BPE) -> DataFrame:
     encoder = _lossless_encoder(encoded.sparkSession, tokenizer_file)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            starts = buffers.flat_lists(whole["ids"])[1][:-1]
+        for batch in batches:
+            starts = buffers.flat_lists(batch["ids"])[1][:-1]
             for first, after in pairwise(buffers.run_offsets(4 * starts // buffers.SLICE_BYTES)):
-                batch = whole[first:after]
-                ids, offsets = buffers.flat_lists(batch["ids"])
-                spelt = encoder.value.spell(ids.fill_null(-1).to_numpy(), offsets).to_pylist()
-                texts = [text.decode(errors="replace") for text in spelt]
-                yield batch.append_column("text", pa.array(texts, pa.string()))
+                yield _with_text(batch[first:after], encoder.value)
 
     encoded = encoded.drop("text")
     schema = StructType([*encoded.schema, StructField("text", StringType())])
@@ -160,6 +162,13 @@ def _lossless_encoder(spark: SparkSession, file: str) -> Broadcast:
     return broadcast_with_code(spark, encoder)
 
 
+def _with_text(batch: pa.RecordBatch, encoder: Encoder) -> pa.RecordBatch:
+    ids, offsets = buffers.flat_lists(batch["ids"])
+    spelt = encoder.spell(ids.fill_null(-1).to_numpy(), offsets).to_pylist()
+    texts = [text.decode(errors="replace") for text in spelt]
+    return batch.append_column("text", pa.array(texts, pa.string()))
+
+
 def _encoded_once(
     texts: DataFrame, uses: DataFrame, encoder: Broadcast, chunk_bytes: int
 ) -> DataFrame:

@@ -59,8 +59,7 @@ def simhash_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document encoded with byte-level BPE, and decoded again."""
-    decoded = chunked_bpe.decode(chunked_bpe.encode(documents(spark, folder)))
-    return decoded.select(
+    return chunked_bpe.encode(documents(spark, folder), decoded=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
