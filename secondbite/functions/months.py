@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import calendar
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 
 @dataclass(frozen=True, order=True)
@@ -28,7 +29,8 @@ class Month:
 
     @property
     def last_day(self) -> date:
-        return (self + 1).first_day - timedelta(days=1)
+        first = self.first_day
+        return first.replace(day=calendar.monthrange(first.year, first.month)[1])
 
     def through(self, last: Month) -> list[Month]:
         """This month and all later ones up to and including ``last``."""

@@ -7,11 +7,9 @@ from secondbite.cluster import checkpoint
 from secondbite.functions import dates
 from secondbite.functions.months import Month
 from secondbite.operators import windows
-from secondbite.operators.features import customer_features
 from secondbite.operators.ranking import running_totals
 from secondbite.operators.skew import lookup_join, split_hot_keys
-from secondbite.operators.vocabulary import outline_history
-from secondbite.schema import CHANNELS
+from secondbite.operators.vocabulary import channel_codes
 
 
 def weekly_frequency(orders: DataFrame, anchor: Month | None = None, months: int = 3) -> DataFrame:
@@ -32,19 +30,24 @@ def weekly_frequency(orders: DataFrame, anchor: Month | None = None, months: int
 
 
 def channel_shares(orders: DataFrame) -> DataFrame:
-    """The channel shares of the latest window in long form, padded to all codes of the history."""
-    latest, vocabulary = outline_history(orders)
-    table = customer_features(orders, Month.of(latest), vocabulary, blocks=CHANNELS)
-    shares = F.concat(*[f"{channel}_shares" for channel in CHANNELS])
-    families = F.lit([family for family, _ in vocabulary.entries()]).cast("array<string>")
-    codes = F.lit([code for _, code in vocabulary.entries()]).cast("array<string>")
-    per_code = table.select("customer_id", F.posexplode(shares).alias("position", "order_share"))
-    return per_code.select(
-        "customer_id",
-        F.get(families, "position").alias("family"),
-        F.get(codes, "position").alias("code"),
-        "order_share",
+    """The channel shares of the latest window in long form, padded to all codes of the history.
+
+    Only the codes that a customer used are counted and shuffled; the others join at the end.
+    """
+    codes = checkpoint(channel_codes(orders).where(F.col("code").isNotNull()).distinct())
+    used = F.when(F.col("code").isNotNull(), F.struct("code", "count"))
+    customers = (
+        channel_codes(windows.month_window(orders), keep=["customer_id"])
+        .groupBy("customer_id", "family", "code")
+        .count()
+        .groupBy("customer_id", "family")
+        .agg(
+            F.map_from_entries(F.collect_list(used)).alias("counts"),
+            F.sum(used["count"]).alias("total"),
+        )
     )
+    share = F.zeroifnull(F.try_element_at("counts", "code") / F.col("total")).alias("order_share")
+    return lookup_join(customers, codes, "family").select("customer_id", "family", "code", share)
 
 
 def category_shares(orders: DataFrame, category: str) -> DataFrame:
@@ -63,9 +66,10 @@ def category_shares(orders: DataFrame, category: str) -> DataFrame:
         "total", total.over(Window.partitionBy("customer_id"))
     )
     if hot is not None:
-        hot_pairs = checkpoint(count_pairs(hot))
-        totals = hot_pairs.groupBy("customer_id").agg(total.alias("total"))
-        pairs = pairs.unionByName(lookup_join(hot_pairs, totals, "customer_id"))
+        # Structs are equal even where their fields are null.
+        hot_pairs = checkpoint(count_pairs(hot).withColumn("customer", F.struct("customer_id")))
+        totals = hot_pairs.groupBy("customer").agg(total.alias("total"))
+        pairs = pairs.unionByName(lookup_join(hot_pairs, totals, "customer").drop("customer"))
     return pairs.withColumn("order_share", F.col("n_orders") / F.col("total")).drop("total")
 
 

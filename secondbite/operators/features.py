@@ -5,14 +5,16 @@ computed by one aggregation, so there are no joins between blocks and orders are
 
 Counts, sums and shares merge from partial results, which makes them safe for a customer of any
 size. Medians and the favourite restaurant need all of a customer's values. When those are asked
-for, ordinary customers are gathered in one task each and hot ones are ranked across the cluster.
+for, ordinary customers are gathered in one task each. The orders of hot ones are read once into
+*value counts*, how often a customer has each value, from which every feature follows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from secondbite.cluster import checkpoint
 from secondbite.functions import arrays, dates
 from secondbite.functions.months import Month
 from secondbite.operators import windows
@@ -50,6 +52,28 @@ _TOTALS = {
     "is_succeeded_sum": "sum(1 - is_failed)",
 }
 
+# What value counts count, as SQL over an order. A ``measure`` is a position in these two together.
+_NUMBERS = {
+    "failed_age": "if(is_failed = 1, age, NULL)",
+    "succeeded_age": "if(is_failed = 0, age, NULL)",
+    **{name: name for name in ("monthly_frequency_slot", "hour_slot", "weekday_slot")},
+    **{name: name for name in ("customer_order_rank", *AMOUNT_COLUMNS)},
+}
+_CODES = {"restaurant": "restaurant_id", **{f"{name}_slot": f"{name}_id" for name in CHANNELS}}
+_MEASURES = {name: position for position, name in enumerate([*_NUMBERS, *_CODES])}
+
+VALUE_COUNT_KEYS = (*_KEYS, "measure", "value", "code")
+VALUE_COUNTS = "customer_id string, anchor int, measure int, value double, code string, n bigint"
+
+
+def column_type(column: str) -> str:
+    """The SQL type of a column of the feature table."""
+    if column.endswith("_shares"):
+        return "array<double>"
+    if column in (*BLOCKS["recency"], "customer_order_rank"):
+        return "int"
+    return "bigint" if column in (*BLOCKS["monthly_frequency"], *BLOCKS["loyalty"]) else "double"
+
 
 def customer_features(
     orders: DataFrame,
@@ -76,43 +100,105 @@ def feature_snapshots(
     blocks: Sequence[str] = ALL_BLOCKS,
 ) -> DataFrame:
     """The feature table as it stood at each anchor, keyed by ``anchor_month`` and customer."""
-    coded = _coded_orders(orders, anchors, vocabulary)
-    if "spend" in blocks or "top_restaurant" in blocks:
-        ordinary, hot = split_hot_keys(coded, "customer_id")
-        # Most customers have a row or two, so partial results would outweigh the orders. Shuffling
-        # the orders instead also means that their copies for each anchor are never shuffled.
-        gathered = _per_anchor(ordinary.repartition("customer_id"), anchors)
-        table = _from_lists(gathered, vocabulary, blocks)
-        if hot is not None:
-            spread = _from_counters(_per_anchor(hot, anchors), vocabulary, blocks)
-            table = table.selectExpr(*spread.columns).union(spread)
-    else:
-        table = _from_counters(_per_anchor(coded, anchors), vocabulary, blocks)
+    orders = orders.where(_in_any_window(anchors))
+    if "spend" not in blocks and "top_restaurant" not in blocks:
+        coded = _per_anchor(_with_code_slots(orders, vocabulary), anchors)
+        return _finished(_from_counters(coded, vocabulary, blocks), blocks)
+
+    ordinary, hot = split_hot_keys(orders, "customer_id")
+    # Most customers have a row or two, so partial results would outweigh the orders. Shuffling the
+    # orders instead also means that their copies for each anchor are never shuffled.
+    gathered = _with_code_slots(ordinary, vocabulary).repartition("customer_id")
+    table = _finished(_from_lists(_per_anchor(gathered, anchors), vocabulary, blocks), blocks)
+    if hot is None:
+        return table
+    counts = checkpoint(value_counts(hot, anchors))
+    return table.union(from_value_counts(counts, vocabulary, blocks))
+
+
+def value_counts(orders: DataFrame, anchors: Sequence[Month]) -> DataFrame:
+    """Per customer and window, the number ``n`` of orders with each value of each measure.
+
+    The counts of different orders add up, and they hold all that any feature needs.
+    """
+    numbers = [f"double({sql}) AS value, string(NULL) AS code" for sql in _NUMBERS.values()]
+    codes = [f"double(NULL) AS value, string({sql}) AS code" for sql in _CODES.values()]
+    entries = [f"struct({at} AS measure, {entry})" for at, entry in enumerate([*numbers, *codes])]
+    return (
+        _per_anchor(orders.where(_in_any_window(anchors)), anchors)
+        .selectExpr(*_KEYS, f"inline(array({', '.join(entries)}))")
+        .where("value IS NOT NULL OR code IS NOT NULL")
+        .groupBy(*VALUE_COUNT_KEYS)
+        .agg(F.count("*").alias("n"))
+    )
+
+
+def from_value_counts(
+    counts: DataFrame, vocabulary: Vocabulary, blocks: Sequence[str] = ALL_BLOCKS
+) -> DataFrame:
+    """The snapshots that ``value_counts`` stand for. They are read twice, and no task gets all."""
+
+    def only(measure: str, sql: str = "value") -> str:
+        return f"if(measure = {_MEASURES[measure]}, {sql}, NULL)"
+
+    def orders(measure: str, slot: int | None = None) -> str:
+        counted = "n" if slot is None else f"if(value = {slot}, n, NULL)"
+        return f"coalesce(sum({only(measure, counted)}), 0)"
+
+    features = {
+        **_slot_features(vocabulary, blocks, occurrences=orders, known=orders),
+        "customer_order_rank": f"int(max({only('customer_order_rank')}))",
+        "top_restaurant_perc": f"max({only('restaurant', 'n')}) / sum({only('restaurant', 'n')})",
+    }
+    for outcome in ("failed", "succeeded"):
+        youngest = f"min({only(f'{outcome}_age')})"
+        features[f"last_order_in_days_{outcome}"] = f"int(coalesce({youngest}, {NEVER_DAYS}))"
+        features[f"is_{outcome}_sum"] = orders(f"{outcome}_age")
+
+    code_slots = [
+        F.when(F.col("measure") == _MEASURES[f"{name}_slot"], vocabulary.position(name, "code"))
+        for name in CHANNELS
+    ]
+    rows = counts.withColumn("value", F.coalesce("value", *code_slots))
+    if "spend" in blocks:
+        amounts = counts.where(F.col("measure").isin([_MEASURES[name] for name in AMOUNT_COLUMNS]))
+        medians = exact_quantiles(amounts, [*_KEYS, "measure"], "value", {"median": 0.5}, "n")
+        rows = rows.unionByName(medians, allowMissingColumns=True)
+        for amount in AMOUNT_COLUMNS:
+            features[f"{amount}_sum"] = f"coalesce(sum({only(amount, 'value * n')}), 0D)"
+            features[f"{amount}_median"] = f"max({only(amount, 'median')})"
+    return _finished(rows.groupBy(*_KEYS).agg(*map(F.expr, _named(features))), blocks)
+
+
+def _finished(table: DataFrame, blocks: Sequence[str]) -> DataFrame:
     return table.withColumn("anchor_month", dates.month_name(F.col("anchor"))).selectExpr(
         "anchor_month", "customer_id", *[column for block in blocks for column in BLOCKS[block]]
     )
 
 
-def _coded_orders(orders: DataFrame, anchors: Sequence[Month], vocabulary: Vocabulary) -> DataFrame:
-    """The orders that can fall in a window, with each channel's code as a small number."""
-    span = F.lit(False)
-    if anchors:
-        span = windows.in_months(windows.window_start(min(anchors)), max(anchors))
-    return orders.where(span).withColumns(
-        {f"{channel}_slot": vocabulary.position(channel) for channel in CHANNELS}
+def _in_any_window(anchors: Sequence[Month]) -> Column:
+    if not anchors:
+        return F.lit(False)
+    return windows.in_months(windows.window_start(min(anchors)), max(anchors))
+
+
+def _with_code_slots(orders: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add each channel's code as a small number."""
+    return orders.withColumns(
+        {f"{channel}_slot": vocabulary.position(channel, f"{channel}_id") for channel in CHANNELS}
     )
 
 
 def _per_anchor(orders: DataFrame, anchors: Sequence[Month]) -> DataFrame:
     """Each order once per window that holds it, with its age and slots in that window."""
-    ends = ", ".join(f"({anchor.index}, DATE '{(anchor + 1).first_day}')" for anchor in anchors)
+    ends = ", ".join(f"({anchor.index}, DATE '{anchor.last_day}')" for anchor in anchors)
     return (
         orders.withColumn("month", dates.month_index(F.col("order_date")))
-        .selectExpr("*", f"inline(CAST(array({ends}) AS array<struct<anchor: int, as_of: date>>))")
+        .selectExpr("*", f"inline(CAST(array({ends}) AS array<struct<anchor: int, ends: date>>))")
         .where(f"anchor - month BETWEEN 0 AND {windows.WINDOW_MONTHS - 1}")
         .selectExpr(
             "*",
-            "datediff(as_of, order_date) AS age",
+            "datediff(ends, order_date) + 1 AS age",
             "if(is_failed = 0, anchor - month, NULL) AS monthly_frequency_slot",
             "order_hour AS hour_slot",
             "weekday(order_date) AS weekday_slot",
@@ -134,19 +220,14 @@ def _from_lists(orders: DataFrame, vocabulary: Vocabulary, blocks: Sequence[str]
 
 
 def _from_counters(orders: DataFrame, vocabulary: Vocabulary, blocks: Sequence[str]) -> DataFrame:
-    """Features of customers of any size: every step combines rows before it shuffles them."""
+    """Counts, sums and shares, for customers of any size, as rows combine before the shuffle."""
     counters = _slot_features(
         vocabulary,
         blocks,
         occurrences=lambda column, slot: f"count(if({column} = {slot}, 1, NULL))",
         known=lambda column: f"count({column})",
     )
-    table = _with_totals(orders, counters)
-    if "spend" in blocks:
-        table = table.join(_ranked_medians(orders), _KEYS, "left")
-    if "top_restaurant" in blocks:
-        table = table.join(_counted_top_restaurant(orders), _KEYS, "left")
-    return table
+    return _with_totals(orders, counters)
 
 
 def _slot_features(
@@ -180,24 +261,3 @@ def _with_totals(orders: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
 
 def _named(columns: Mapping[str, str]) -> list[str]:
     return [f"{sql} AS {name}" for name, sql in columns.items()]
-
-
-def _ranked_medians(orders: DataFrame) -> DataFrame:
-    amounts = orders.unpivot(_KEYS, list(AMOUNT_COLUMNS), "amount", "value")
-    medians = exact_quantiles(amounts, [*_KEYS, "amount"], "value", {"median": 0.5})
-    return medians.groupBy(*_KEYS).agg(
-        *[
-            F.max(F.when(F.col("amount") == amount, F.col("median"))).alias(f"{amount}_median")
-            for amount in AMOUNT_COLUMNS
-        ]
-    )
-
-
-def _counted_top_restaurant(orders: DataFrame) -> DataFrame:
-    return (
-        orders.where(F.col("restaurant_id").isNotNull())
-        .groupBy(*_KEYS, "restaurant_id")
-        .count()
-        .groupBy(*_KEYS)
-        .agg((F.max("count") / F.sum("count")).alias("top_restaurant_perc"))
-    )

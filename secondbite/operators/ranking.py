@@ -27,18 +27,23 @@ def running_totals(
     ``slices`` is a whole number that never falls along ``order``; ``df`` is then read twice.
     Without it the slices are range partitions, which suit any distribution, and ``df`` is
     checkpointed. ``wanted`` picks the slices to return, by their running totals ``name_start``
-    and ``name_end``. Group columns must not be null.
+    and ``name_end``. Null is a group like any other.
     """
     tasks = shuffle_partitions(df)
     sliced = _range_slices(df, groups, order) if slices is None else df.withColumn("_slice", slices)
     keys = [*groups, "_slice"]
+    # Structs are equal even where their fields are null.
+    place = F.struct(*keys)
 
     offsets = _slice_offsets(sliced, groups, weights)
-    offsets = checkpoint(offsets if wanted is None else offsets.where(wanted))
+    offsets = offsets if wanted is None else offsets.where(wanted)
+    offsets = checkpoint(offsets.withColumn("_place", place).drop(*keys))
     # Slices are dealt to tasks in turn. Hashing would pile some up, and adaptive execution would
     # merge those whose rows compress well.
     placed = (
-        sliced.join(F.broadcast(offsets) if fits_broadcast(offsets) else offsets, keys)
+        sliced.withColumn("_place", place)
+        .join(F.broadcast(offsets) if fits_broadcast(offsets) else offsets, "_place")
+        .drop("_place")
         .withColumn("_task", F.pmod("_slice", tasks).cast("int"))
         .repartitionById(tasks, "_task")
     )
@@ -77,20 +82,29 @@ def _slice_offsets(
 
 
 def exact_quantiles(
-    df: DataFrame, groups: Sequence[str], value: str, quantiles: Mapping[str, float]
+    df: DataFrame,
+    groups: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    times: str | None = None,
 ) -> DataFrame:
     """One row per group that has a non-null ``value``, with a column per named quantile.
 
     With the n values sorted and numbered from 0, quantile q lies at q * (n - 1), interpolated
     linearly. Equal values are counted before anything is shuffled, no task holds a whole group,
-    and only the slices in which a quantile falls are sorted.
+    and only the slices in which a quantile falls are sorted. If they are counted already,
+    ``times`` names the column of counts.
     """
     positions = {name: (F.col("seen_total") - 1) * q for name, q in quantiles.items()}
     holds_one = [
         (F.col("seen_start") <= F.ceil(position)) & (F.col("seen_end") > F.floor(position))
         for position in positions.values()
     ]
-    counts = df.where(F.col(value).isNotNull()).groupBy(*groups, value).count()
+    known = df.where(F.col(value).isNotNull())
+    if times:
+        counts = known.select(*groups, value, F.col(times).alias("count"))
+    else:
+        counts = known.groupBy(*groups, value).count()
     ranked = running_totals(
         counts, groups, [value], {"seen": F.col("count")}, wanted=reduce(or_, holds_one)
     )

@@ -33,7 +33,7 @@ def split_hot_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join skewed ``rows`` to a narrow table with one row per key, without a task per hot key.
+    """Join skewed ``rows`` to a narrow table with few rows per key, without a task per hot key.
 
     ``lookup`` is broadcast if it is counted to be small, so it should be cheap to read twice.
     Otherwise the join is salted.

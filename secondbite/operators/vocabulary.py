@@ -14,7 +14,7 @@ from secondbite.operators.windows import NO_ORDERS_DATE
 from secondbite.schema import CHANNELS
 
 # Every code becomes a model input. A category with more values belongs in long form.
-MAX_CODES = 2000
+MAX_CODES_SETTING = "spark.secondbite.maxModelCodes"
 
 
 @dataclass(frozen=True)
@@ -35,10 +35,10 @@ class Vocabulary:
         """All (channel, code) pairs in feature order."""
         return [(channel, code) for channel in CHANNELS for code in self.codes[channel]]
 
-    def position(self, channel: str) -> Column:
-        """An order's code as its position from 0; -1 if it is unknown and null if missing."""
+    def position(self, channel: str, column: str) -> Column:
+        """The code in ``column`` as its position from 0; -1 if it is unknown and null if missing."""
         known = F.lit(list(self.codes[channel])).cast("array<string>")
-        return F.array_position(known, F.col(f"{channel}_id")).cast("int") - 1
+        return F.array_position(known, F.col(column)).cast("int") - 1
 
 
 def channel_codes(orders: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,7 +56,8 @@ def outline_history(orders: DataFrame) -> tuple[date, Vocabulary]:
         .groupBy("family", "code")
         .agg(F.max("day").alias("day"))
     )
-    rows = collect_small(last_used, MAX_CODES, "payment, platform and transmission codes")
+    most = int(orders.sparkSession.conf.get(MAX_CODES_SETTING, "2000"))
+    rows = collect_small(last_used, most, f"codes as model inputs; see {MAX_CODES_SETTING}")
     features = [f"{row.family}_{row.code}" for row in rows if row.code is not None]
     latest = max((row.day for row in rows), default=NO_ORDERS_DATE)
     return latest, Vocabulary.of_features(features)

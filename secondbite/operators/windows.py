@@ -33,7 +33,7 @@ def orders_since(orders: DataFrame, start: date = HISTORY_START) -> DataFrame:
 
 def in_months(first: Month, last: Month) -> Column:
     """Whether an order falls in the months ``first`` to ``last``."""
-    start, end = first.first_day, last.last_day
+    start, end = max(first, Month.of(date.min)).first_day, min(last, Month.of(date.max)).last_day
     return F.expr(f"order_date >= DATE '{start}' AND order_date <= DATE '{end}'")
 
 
@@ -81,7 +81,7 @@ def enrich_orders(orders: DataFrame, anchor: Month | None = None) -> DataFrame:
             "is_succeeded": 1 - F.col("is_failed"),
             "outcome": outcome(),
             "month_lag": F.concat(F.lit("M-"), dates.month_lag(day, F.lit(anchor.index))),
-            "age_in_days": F.datediff(day_literal((anchor + 1).first_day), day),
+            "age_in_days": F.datediff(day_literal(anchor.last_day), day) + 1,
         }
     )
 

@@ -137,3 +137,15 @@ def physical_plan(df):
 def log_loss(labels, probabilities, weights=None):
     of_true_class = np.where(np.asarray(labels) == 1, probabilities, 1 - np.asarray(probabilities))
     return np.average(-np.log(of_true_class), weights=weights)
+
+
+def counted_reads(df):
+    """A stand-in for ``df``, and a function that tells how often all its rows were read."""
+    rows_read, size = df.sparkSession.sparkContext.accumulator(0), df.count()
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return df.mapInArrow(count, df.schema), lambda: rows_read.value / size

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from secondbite.functions.months import Month, months_before
 from secondbite.operators import vocabulary, windows
+from secondbite.operators.customer_orders import category_shares, channel_shares, with_derived_rank
 from secondbite.operators.feature_stats import feature_ranges, min_max_scale
 from secondbite.operators.features import BLOCKS, customer_features, feature_snapshots
 from secondbite.operators.labels import forward_labels, label_coverage, matured_anchors
@@ -22,7 +23,15 @@ from secondbite.operators.skew import HOT_KEY_ROWS_SETTING
 from secondbite.queries import features as queries
 from secondbite.schema import LABEL, ORDER_COLUMNS
 from secondbite.sources.tables import food_orders
-from tests.support import assert_same_rows, by_key, labels_of, order, orders_of, physical_plan
+from tests.support import (
+    assert_same_rows,
+    by_key,
+    counted_reads,
+    labels_of,
+    order,
+    orders_of,
+    physical_plan,
+)
 
 ORDERS = [
     ("a", "2016-02-29", 9, 1, 0, 0.0, 0.0, 99.0, 13, 1, "3", "7", "5"),
@@ -120,11 +129,45 @@ def test_a_channel_without_codes_has_no_shares(spark):
     assert (row.payment_shares, row.platform_shares) == ([], [1.0])
 
 
-def test_too_many_codes_are_refused_rather_than_cut(spark):
-    rows = [order("a", "2017-02-01", payment_id=str(code)) for code in range(vocabulary.MAX_CODES)]
+def test_too_many_model_inputs_are_refused_rather_than_cut(spark, configure):
+    orders = orders_of(spark, [order("a", "2017-02-01", payment_id=str(n)) for n in range(2000)])
+
+    with pytest.raises(ValueError, match=vocabulary.MAX_CODES_SETTING):
+        customer_features(orders)
+    configure(vocabulary.MAX_CODES_SETTING, 3000)
+    assert len(vocabulary.outline_history(orders)[1].codes["payment"]) == 2000
+
+
+def test_long_form_shares_take_any_number_of_codes(spark):
+    rows = [order("ab"[code % 5 == 0], "2017-02-01", payment_id=str(code)) for code in range(5000)]
+    shares = channel_shares(orders_of(spark, rows)).where("family = 'payment'")
+
+    assert sorted(shares.groupBy("customer_id", "order_share").count().collect()) == [
+        ("a", 0, 1000),
+        ("a", 1 / 4000, 4000),
+        ("b", 0, 4000),
+        ("b", 1 / 1000, 1000),
+    ]
+
+
+@pytest.mark.parametrize("hot_key_rows", [1, 3])
+def test_both_plans_keep_orders_without_a_customer(spark, orders, configure, hot_key_rows):
+    unknown = [order(None, f"2017-01-0{day}", amount_paid=float(day)) for day in (1, 2)]
+    orders = orders.union(orders_of(spark, unknown))
+    views = [customer_features, with_derived_rank, lambda df: category_shares(df, "restaurant_id")]
+    expected = [view(orders).toArrow() for view in views]
+    configure(HOT_KEY_ROWS_SETTING, hot_key_rows)
 
-    with pytest.raises(ValueError, match="codes"):
-        customer_features(orders_of(spark, rows))
+    for view, plain in zip(views, expected):
+        assert plain["customer_id"].null_count > 0
+        assert_same_rows(view(orders), plain)
+
+
+def test_the_last_day_of_the_calendar_can_end_a_window(spark):
+    orders = orders_of(spark, [order("a", "9999-12-31")])
+
+    assert customer_features(orders).first().last_order_in_days_succeeded == 1
+    assert windows.enrich_orders(orders).first().age_in_days == 1
 
 
 def test_the_trailing_window_is_exact_to_the_day_and_the_month_window_is_not(orders):
@@ -196,3 +239,12 @@ def test_features_take_one_pruned_scan_and_one_shuffle_inside_the_jvm(
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(order_date", plan)
     assert "city_id" not in plan and "Python" not in plan and "Join" not in plan
+
+
+@pytest.mark.parametrize("hot_key_rows, scans", [(1000, 3), (3, 4)])
+def test_hot_customers_cost_one_more_scan(orders, configure, hot_key_rows, scans):
+    configure(HOT_KEY_ROWS_SETTING, hot_key_rows)
+    watched, reads = counted_reads(orders)
+    customer_features(watched).collect()
+
+    assert reads() == scans

@@ -57,6 +57,17 @@ def test_a_salted_join_spreads_even_identical_rows(spark, skewed, large_data_pla
     assert largest_partition_share(joined) < 0.25
 
 
+def test_every_hot_key_is_salted_however_many_there_are(spark, large_data_plans):
+    rows = spark.range(24_000, numPartitions=8).selectExpr("id % 1500 AS key")
+    joined = lookup_join(rows, spark.range(1500).toDF("key"), "key")
+    tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("key")
+    spread = tasks.agg(F.count("*").alias("rows"), F.count_distinct("task").alias("tasks"))
+
+    assert spread.where("rows = 16").count() == 1500
+    # Now and then all the salts of a key hash to the same task.
+    assert spread.where("tasks = 1").count() <= 5
+
+
 def test_running_totals_spread_even_identical_rows(skewed):
     numbered = checkpoint(running_totals(skewed.where("key = 0"), [], ["key"], {"n": F.lit(1)}))
 
