@@ -57,7 +57,7 @@ def check_lines(lines: DataFrame, file_format: FileFormat) -> DataFrame:
     data_lines = on_all_cores(lines.where("line_no != 1"))
     wanted_fields = F.transform("places", lambda place: csv_fields.unquote(F.get("fields", place)))
     texts = (
-        lookup_join(data_lines, _layouts(lines, columns), "file_name", "left")
+        lookup_join(data_lines, checkpoint(_layouts(lines, columns)), "file_name", "left")
         .withColumn("fields", csv_fields.split_record(F.col("line_text")))
         .withColumn("texts", wanted_fields)
         .selectExpr(

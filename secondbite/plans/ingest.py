@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from secondbite.cluster import checkpoint, on_all_cores
 from secondbite.functions import dates
+from secondbite.functions.statistics import content_digest
 from secondbite.operators import deliveries, windows
 from secondbite.operators.skew import lookup_join
 from secondbite.schema import ORDER_COLUMNS
@@ -15,22 +16,32 @@ from secondbite.sources.csv_files import write_csv
 from secondbite.sources.versions import has_version, new_version, write_report
 
 
-def ingest_orders(lines: DataFrame, path: str) -> str:
+def ingest_orders(lines: DataFrame, path: str, replace: bool = False) -> str:
     """Store a delivery's accepted orders and quarantine its rejected lines; returns the folder.
 
-    A file is ingested once, by name, so a repeated or overlapping delivery adds no duplicates.
+    A file that comes again unchanged adds nothing. One that was corrected or extended takes the
+    place of its earlier delivery. If that would lose orders accepted before, the whole delivery is
+    refused with a ``ValueError``, unless ``replace`` allows it.
+
     Orders and quarantine are two partitions of one write, so each line is parsed once.
     """
     spark = lines.sparkSession
+    # Blank lines are skipped by their text, which saves working out the status twice.
+    lines = lines.where(F.col("line_text") != "")
+    files = lines.groupBy("file_name").agg(content_digest(["line_no", "line_text"]))
     if has_version(spark, path):
-        known = checkpoint(stored.ingested_file_names(spark, path))
-        lines = lookup_join(lines, known, "file_name", "left_anti")
+        known = stored.ingested_files(spark, path).toDF("file_name", "replaces", "before")
+        files = files.join(known, "file_name", "left").where("NOT digest <=> before")
+        files = checkpoint(files.drop("before"))
+        if not replace:
+            _refuse_lost_orders(lines, files.where("replaces IS NOT NULL"), path)
+        lines = lookup_join(lines, files, "file_name", "left_semi")
+    else:
+        files = files.withColumn("replaces", F.lit(None).cast("int"))
 
     status = F.col("status")
     rejected = status != deliveries.ACCEPTED
-    # Blank lines are skipped by their text, which saves working out the status twice.
-    filled = lines.where(F.col("line_text") != "")
-    rows = deliveries.check_lines(filled, deliveries.ORDER_FILES).select(
+    rows = deliveries.check_lines(lines, deliveries.ORDER_FILES).select(
         "file_name",
         "line_no",
         *ORDER_COLUMNS,
@@ -38,11 +49,32 @@ def ingest_orders(lines: DataFrame, path: str) -> str:
         F.when(rejected, status).alias("reason"),
         F.when(rejected, "quarantine").otherwise("accepted").alias("part"),
     )
+    files = files.withColumn("part", F.expr("if(replaces IS NULL, 'new_files', 'changed_files')"))
     with new_version(spark, path, stored.INGESTED_ORDERS) as version:
-        rows.write.partitionBy("part").parquet(version.folder)
+        for table in (rows, files):
+            numbered = table.withColumn("run", F.lit(version.number))
+            numbered.write.mode("append").partitionBy("part").parquet(version.folder)
     return version.folder
 
 
+def _refuse_lost_orders(lines: DataFrame, changed_files: DataFrame, path: str) -> None:
+    if changed_files.isEmpty():
+        return
+
+    def of_changed_files(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, changed_files, "file_name", "left_semi")
+
+    columns = ["file_name", *ORDER_COLUMNS]
+    before = of_changed_files(stored.read_ingested_orders(lines.sparkSession, path))
+    now = deliveries.check_lines(of_changed_files(lines), deliveries.ORDER_FILES)
+    accepted = now.where(F.col("status") == deliveries.ACCEPTED)
+    if lost := before.select(columns).exceptAll(accepted.select(columns)).first():
+        raise ValueError(
+            f"{lost.file_name} no longer holds orders that were accepted from it; "
+            "deliver it under a new name, or allow replacing"
+        )
+
+
 def ingest_labels(lines: DataFrame, path: str) -> str:
     """Store one label per customer and quarantine the other lines; returns the folder.
 

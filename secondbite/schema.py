@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 LABEL = "is_returning_customer"
 PREDICTED_PROBABILITY = "is_returning_customer_probs"
 
+REQUIRED_COLUMNS = ("customer_id", "order_date", "is_failed", LABEL)
 AMOUNT_COLUMNS = ("voucher_amount", "delivery_fee", "amount_paid")
 NUMERIC_COLUMNS = ("order_hour", "customer_order_rank", "is_failed", *AMOUNT_COLUMNS)
 CATEGORICAL_COLUMNS = (

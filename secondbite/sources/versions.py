@@ -33,15 +33,13 @@ def new_version(spark: SparkSession, path: str, label: str = "") -> Iterator[Ver
     suffix = f"-{label}" if label else ""
     version = Version(number, label, f"{path}/v{number:06d}{suffix}")
     yield version
-    file_system, marker = _locate(spark, f"{version.folder}/{_FINISHED_MARKER}")
-    file_system.create(marker, False).close()
+    create_marker(spark, f"{version.folder}/{_FINISHED_MARKER}")
 
 
 def finished_versions(spark: SparkSession, path: str) -> Iterator[Version]:
     """The published versions, newest first."""
     for version in sorted(_all_versions(spark, path), reverse=True):
-        file_system, marker = _locate(spark, f"{version.folder}/{_FINISHED_MARKER}")
-        if file_system.exists(marker):
+        if exists(spark, f"{version.folder}/{_FINISHED_MARKER}"):
             yield version
 
 
@@ -77,6 +75,18 @@ def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]
     return [name.removeprefix(prefix) for name in _list(spark, folder) if name.startswith(prefix)]
 
 
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which must not exist yet."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` as an absolute location, with the scheme of the file system that Spark would use."""
     file_system, location = _locate(spark, path)

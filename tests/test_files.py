@@ -105,6 +105,30 @@ def test_ingest_quarantines_bad_lines_and_takes_each_file_once(spark, tmp_path):
     assert read_orders(spark, path).count() == 3
 
 
+def test_corrected_and_extended_files_replace_their_earlier_delivery(spark, tmp_path):
+    path = str(tmp_path)
+    first = {"a.csv": [HEADER, line()], "b.csv": [HEADER.upper(), line()], "c.csv": [HEADER, "x"]}
+    second = {"a.csv": [HEADER, line(), line(order_hour=3), "short"], "b.csv": [HEADER, line()]}
+    for delivery in (first, second, second):
+        ingest.ingest_orders(lines_of(spark, delivery), path)
+
+    accepted = sorted(row[:2] for row in stored.read_ingested_orders(spark, path).collect())
+    assert accepted == [("a.csv", 2), ("a.csv", 3), ("b.csv", 2)]
+    rejected = sorted(row[:2] for row in stored.read_quarantined_orders(spark, path).collect())
+    assert rejected == [("a.csv", 4), ("c.csv", 2)]
+
+
+def test_a_file_that_loses_accepted_orders_is_refused_unless_allowed(spark, tmp_path):
+    path, other = str(tmp_path), lines_of(spark, {"a.csv": [HEADER, line(order_hour=3)]})
+    ingest.ingest_orders(lines_of(spark, {"a.csv": [HEADER, line()]}), path)
+
+    with pytest.raises(ValueError, match="a.csv no longer holds"):
+        ingest.ingest_orders(other, path)
+    assert [row.order_hour for row in read_orders(spark, path).collect()] == [12]
+    ingest.ingest_orders(other, path, replace=True)
+    assert [row.order_hour for row in read_orders(spark, path).collect()] == [3]
+
+
 def test_contradicting_labels_are_quarantined_across_files(spark, tmp_path):
     path = str(tmp_path)
     files = {
@@ -142,6 +166,16 @@ def test_any_text_and_amount_survives_the_csv_round_trip(spark, tmp_path):
     assert any(tmp_path.glob("*/*.csv.gz"))
     read_back = read_csv(spark, files, TEXT_ID_ORDERS, multiline=True)
     assert sorted(read_back.collect()) == sorted(ids_as_text(orders).collect())
+    assert sorted(read_orders(spark, str(tmp_path)).collect()) == sorted(read_back.collect())
+
+
+def test_the_files_of_a_folder_may_differ_in_their_columns(spark, tmp_path):
+    (tmp_path / "one [50%].csv").write_text(f"customer_id,{LABEL}\na,1\n")
+    (tmp_path / "two.csv.gz").write_bytes(gzip.compress(f"{LABEL},x,customer_id\n0,,b\n".encode()))
+    (tmp_path / "three.csv").write_text(f"customer_id,{LABEL}\r\nc,0\r\n")
+    (tmp_path / "empty.csv").touch()
+
+    assert sorted(read_labels(spark, str(tmp_path)).collect()) == [("a", 1), ("b", 0), ("c", 0)]
 
 
 def test_csv_columns_bind_by_name_and_missing_ones_are_reported(spark, tmp_path):
@@ -152,11 +186,11 @@ def test_csv_columns_bind_by_name_and_missing_ones_are_reported(spark, tmp_path)
         read_orders(spark, str(tmp_path))
 
 
-@pytest.mark.parametrize("row", ["a,0.5", "a,yes"])
+@pytest.mark.parametrize("row", ["a,0.5", "a,yes", ",1", "a,"])
 def test_a_malformed_value_fails_the_read_instead_of_being_repaired(spark, tmp_path, row):
     (tmp_path / "labels.csv").write_text(f"customer_id,{LABEL}\n{row}\n")
 
-    with pytest.raises((PySparkException, Py4JJavaError), match="whole number|MALFORMED"):
+    with pytest.raises((PySparkException, Py4JJavaError), match="whole number|MALFORMED|filled"):
         read_labels(spark, str(tmp_path)).collect()
 
 
