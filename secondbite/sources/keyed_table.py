@@ -1,5 +1,6 @@
 """A stored table with one row per key that takes upserts without being rewritten for each."""
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -7,9 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondbite.cluster import small_table
-from secondbite.sources.versions import Version, finished_versions, new_version
+from secondbite.operators.skew import lookup_join
+from secondbite.sources.versions import Version, finished_versions, has_version, new_version
 
-_COMPACTED = "compacted"
+# Up to this many wanted keys are pushed into the scan, which then skips the pages without them.
+_PUSHED_KEYS = 2000
 
 
 @dataclass(frozen=True)
@@ -18,7 +21,10 @@ class KeyedTable:
 
     ``merge`` holds, per value column, the aggregate that combines a key's rows; it may use the
     column ``version``, which rises with each upsert. After ``compact_every`` upserts the merged
-    table is stored in full, and readers no longer need the versions before it.
+    table starts a new generation folder, and nothing reads the earlier ones again.
+
+    With ``details``, a key has a row for each value of those columns, and rows are stored in key
+    order, which suits reading a few keys at a time.
     """
 
     spark: SparkSession
@@ -27,41 +33,59 @@ class KeyedTable:
     key: str
     merge: Mapping[str, Column]
     compact_every: int = 32
+    details: Sequence[str] = ()
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        versions = self._live_versions()
-        if not versions:
-            return small_table(self.spark, [], self.schema)
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those of the distinct ``keys``, which are read several times."""
+        rows = self._load(self._versions(self._generation()))
+        if keys is not None:
+            listed = [row[self.key] for row in keys.take(_PUSHED_KEYS + 1)]
+            if len(listed) <= _PUSHED_KEYS:
+                rows = rows.where(F.col(self.key).isin(listed))
+            else:
+                rows = lookup_join(rows, keys, self.key, "left_semi")
         merged = [how.alias(name) for name, how in self.merge.items()]
-        return self._load(versions).groupBy(self.key).agg(*merged)
+        return rows.groupBy(self.key, *self.details).agg(*merged)
 
-    def upsert(self, changes: DataFrame, label: str) -> DataFrame:
-        """Apply ``changes``, one row per key, all or nothing. Returns them as stored."""
-        version = self._store(changes, label)
-        if len(self._live_versions()) > self.compact_every:
-            self._store(self.read(), f"{label}-{_COMPACTED}")
-        return self._load([version])
+    def upsert(self, changes: DataFrame, label: str) -> None:
+        """Apply ``changes``, one row per key, all or nothing."""
+        generation = self._generation()
+        if self._store(changes, generation, label).number > self.compact_every:
+            self._store(self.read(), generation + 1, label)
 
     def last_upsert(self) -> str | None:
         """The label of the newest finished upsert, by which a restarted job finds its place."""
-        newest = next(finished_versions(self.spark, self.path), None)
-        return newest.label.removesuffix(f"-{_COMPACTED}") if newest else None
+        newest = next(finished_versions(self.spark, self._folder(self._generation())), None)
+        return newest.label if newest else None
 
-    def _store(self, rows: DataFrame, label: str) -> Version:
-        with new_version(self.spark, self.path, label) as version:
-            numbered = rows.select(self.key, *self.merge, F.lit(version.number).alias("version"))
-            numbered.write.parquet(version.folder)
+    def _store(self, rows: DataFrame, generation: int, label: str) -> Version:
+        keys = [self.key, *self.details]
+        if self.details:
+            rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        with new_version(self.spark, self._folder(generation), label) as version:
+            number = F.lit(generation << 32 | version.number).cast("long").alias("version")
+            rows.select(*keys, *self.merge, number).write.parquet(version.folder)
         return version
 
     def _load(self, versions: Sequence[Version]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, version int")
-        return reader.parquet(*[version.folder for version in versions])
-
-    def _live_versions(self) -> list[Version]:
-        live = []
-        for version in finished_versions(self.spark, self.path):
-            live.append(version)
-            if version.label.endswith(_COMPACTED):
-                break
-        return live
+        schema = f"{self.schema}, version bigint"
+        if not versions:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*[version.folder for version in versions])
+
+    def _generation(self) -> int:
+        """The newest generation that was started, found by bisection so that none is listed."""
+
+        def is_missing(generation: int) -> bool:
+            return not has_version(self.spark, self._folder(generation))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+    def _versions(self, generation: int) -> list[Version]:
+        return list(finished_versions(self.spark, self._folder(generation)))
+
+    def _folder(self, generation: int) -> str:
+        return f"{self.path}/generation-{generation:06d}"

@@ -53,6 +53,11 @@ def start(
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
+def batch_label(batch_id: int) -> str:
+    """The label under which a table records that it holds a batch."""
+    return f"batch-{batch_id}"
+
+
 def upsert_batches(
     messages: DataFrame, table: KeyedTable, changes: Callable[[DataFrame], DataFrame]
 ) -> DataStreamWriter:
@@ -63,7 +68,7 @@ def upsert_batches(
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        label = f"batch-{batch_id}"
+        label = batch_label(batch_id)
         if table.last_upsert() == label:
             # Spark commits the seen ids of a batch only if all of it is read.
             batch.write.format("noop").mode("append").save()

@@ -12,15 +12,21 @@ from secondbite.cluster import checkpoint
 from secondbite.functions import dates
 from secondbite.functions.months import Month
 from secondbite.ml.model import Model
-from secondbite.ml.scoring import prediction_columns, score_orders
+from secondbite.ml.scoring import prediction_columns, score
 from secondbite.operators import windows
+from secondbite.operators.features import (
+    VALUE_COUNT_KEYS,
+    VALUE_COUNTS,
+    from_value_counts,
+    value_counts,
+)
 from secondbite.operators.labels import HORIZON_MONTHS
-from secondbite.operators.matrix import order_count
-from secondbite.operators.messages import distinct_messages, with_messages
-from secondbite.operators.skew import lookup_join
-from secondbite.schema import LABEL, ORDER_COLUMNS, ORDERS, PREDICTED_PROBABILITY
+from secondbite.operators.matrix import feature_array, order_count
+from secondbite.operators.messages import distinct_messages
+from secondbite.operators.vocabulary import Vocabulary
+from secondbite.schema import LABEL, ORDERS, PREDICTED_PROBABILITY
 from secondbite.sources.keyed_table import KeyedTable
-from secondbite.streaming.feed import start, upsert_batches
+from secondbite.streaming.feed import batch_label, start, upsert_batches
 
 _FROM_HISTORY = "history"
 
@@ -78,8 +84,9 @@ def track_customer_activity(
     table = _activity_table(feed.sparkSession, folder)
     if table.last_upsert() is None:
         table.upsert(_activity(history), _FROM_HISTORY)
-    writer = upsert_batches(distinct_messages(feed), table, _activity)
-    return start(writer, table.spark, folder, every)
+    needed = ["customer_id", "order_date", "is_failed", "customer_order_rank", "amount_paid"]
+    messages = distinct_messages(feed.select("message_id", *needed))
+    return start(upsert_batches(messages, table, _activity), table.spark, folder, every)
 
 
 def customer_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,29 +175,34 @@ def track_scores(
 ) -> StreamingQuery:
     """Rescore a customer whenever a message brings an order in the window ending with ``anchor``.
 
-    Medians cannot be updated from totals, so each batch rebuilds its own customers' features from
-    their orders. Messages are stored by id, which also makes a copy harmless.
+    The history is read once, into value counts stored in customer order. A batch adds the counts
+    of its new messages, and reads back those of its own customers only. A customer with very many
+    orders thus costs the number of their distinct values.
     """
-    spark = feed.sparkSession
-    messages = KeyedTable(
-        spark,
-        f"{folder}/messages",
-        schema=f"message_id bigint, {ORDERS.toDDL()}",
-        key="message_id",
-        merge={name: F.any_value(name) for name in ORDER_COLUMNS},
+    spark, vocabulary = feed.sparkSession, Vocabulary.of_features(model.features)
+    customer, *details = VALUE_COUNT_KEYS
+    counts = KeyedTable(
+        spark, f"{folder}/value-counts", VALUE_COUNTS, customer, {"n": F.sum("n")}, details=details
     )
-
-    def fresh_scores(batch: DataFrame) -> DataFrame:
-        stored = messages.upsert(distinct_messages(batch), label="batch")
-        customers = stored.select("customer_id").distinct()
-        orders = windows.month_window(with_messages(history, messages.read()), anchor)
-        own_orders = checkpoint(lookup_join(orders, customers, "customer_id", "left_semi"))
-        scored = score_orders(own_orders, model, anchor, keep=[order_count()])
-        return scored.select("customer_id", "n_orders", *prediction_columns())
-
-    in_window = feed.where(windows.in_window(anchor))
-    writer = upsert_batches(in_window, _score_table(spark, folder), fresh_scores)
-    return start(writer, spark, folder, every)
+    if counts.last_upsert() is None:
+        counts.upsert(value_counts(history, [anchor]), _FROM_HISTORY)
+    table = _score_table(spark, folder)
+
+    def rescore(batch: DataFrame, batch_id: int) -> None:
+        label, changes = batch_label(batch_id), checkpoint(value_counts(batch, [anchor]))
+        # After a crash Spark runs the last batch again, which either table may already hold.
+        if counts.last_upsert() != label:
+            counts.upsert(changes, label)
+        if table.last_upsert() != label:
+            own_counts = checkpoint(counts.read(checkpoint(changes.select(customer).distinct())))
+            rows = from_value_counts(own_counts, vocabulary).select(
+                customer, order_count(), feature_array(model.features, vocabulary)
+            )
+            scored = score(rows, model).select(customer, "n_orders", *prediction_columns())
+            table.upsert(scored, label)
+
+    messages = distinct_messages(feed.where(windows.in_window(anchor)).drop("sent_at", "city_id"))
+    return start(messages.writeStream.foreachBatch(rescore), spark, folder, every)
 
 
 def scores(spark: SparkSession, folder: str) -> DataFrame:

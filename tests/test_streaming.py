@@ -11,7 +11,7 @@ from secondbite.sources.model_store import load_latest_model
 from secondbite.sources.tables import food_orders, table_path
 from secondbite.streaming import jobs
 from secondbite.streaming.feed import read_feed, replay_feed
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, counted_reads, run_sql
 
 # Per job: how to start it from history, feed and model, how to read it, and its final table.
 JOBS = {
@@ -62,13 +62,13 @@ def test_a_job_that_is_stopped_and_crashes_ends_with_the_batch_result(
         start(history, read_feed(spark, str(inbox), 1), model, work).awaitTermination()
 
     def crash_before_the_batch_is_committed(table, changes, label):
-        stored = upsert(table, changes, label)
+        upsert(table, changes, label)
         if label == "batch-0":
             raise InterruptedError
-        return stored
 
     pq.write_table(messages[:100], inbox / "first.parquet")
-    if name != "orders":
+    # One crash for each table that the job upserts into.
+    for _ in range({"orders": 0, "scores": 2}.get(name, 1)):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             patch.setattr(KeyedTable, "upsert", crash_before_the_batch_is_committed)
             catch_up()
@@ -81,6 +81,16 @@ def test_a_job_that_is_stopped_and_crashes_ends_with_the_batch_result(
     assert_same_rows(read(spark, work), run_sql(awkward_folder, sql))
 
 
+def test_scoring_batches_do_not_read_the_history_again(spark, awkward_folder, tmp_path):
+    history, reads = counted_reads(food_orders(spark, awkward_folder))
+    feed = replay_feed(spark, table_path(awkward_folder, "order_feed"))
+    model = load_latest_model(spark, awkward_folder)
+    query = jobs.track_scores(history, feed, model, SCORE_ANCHOR, str(tmp_path))
+    query.awaitTermination()
+
+    assert len(query.recentProgress) >= 3 and reads() == 1
+
+
 def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, awkward_folder, tmp_path):
     inbox, work = tmp_path / "inbox", str(tmp_path / "job")
     inbox.mkdir()
