@@ -2,35 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from secondbite.ml.scoring import prediction_columns, score_orders
+from secondbite.functions.months import Month
+from secondbite.ml.scoring import blend_scores, prediction_columns, score_orders
 from secondbite.plans.ingest import ingest_orders
 from secondbite.schema import PREDICTIONS
 from secondbite.sources.csv_files import read_csv, write_csv
 from secondbite.sources.inputs import read_delivery
-from secondbite.sources.model_store import load_latest_model
+from secondbite.sources.model_store import load_model
 from secondbite.sources.stored import read_ingested_orders, read_quarantined_orders
 from secondbite.sources.versions import current_folder, new_version
 
 
-def predict(spark: SparkSession, orders_path: str, model_path: str, result_path: str) -> str:
-    """Score the customers of a delivery with the latest model; returns the folder of CSV files.
+def predict(
+    spark: SparkSession,
+    orders_path: str,
+    model_path: str,
+    result_path: str,
+    model_month: Month | None = None,
+    recent_weight: float | None = None,
+) -> str:
+    """Score the customers of a delivery; returns the folder of CSV files.
+
+    The model is that of ``model_month``, or the latest. With ``recent_weight`` its probability
+    counts that much, and that of the model from a year before, which must exist, the rest.
 
     The result replaces that of any earlier run. The lines it was made from are kept beside it,
     rejected ones apart, and the window ends with the month of the latest accepted order.
     """
-    model = load_latest_model(spark, model_path)
+    model, seasonal = load_model(spark, model_path, model_month), None
+    if recent_weight is not None:
+        if not 0 <= recent_weight <= 1:
+            raise ValueError("the weight of the recent model must be from 0 to 1")
+        seasonal = load_model(spark, model_path, model.month - 12)
     with new_version(spark, result_path) as version:
         ingest_orders(read_delivery(spark, orders_path), f"{version.folder}/input")
-        scored = score_orders(read_ingested_orders(spark, f"{version.folder}/input"), model)
+        orders = read_ingested_orders(spark, f"{version.folder}/input")
+        if seasonal:
+            scored = blend_scores(orders, model, seasonal, recent_weight).select(PREDICTIONS.names)
+        else:
+            scored = score_orders(orders, model).select("customer_id", *prediction_columns())
         folder = f"{version.folder}/predictions"
-        write_csv(scored.select("customer_id", *prediction_columns()), folder)
+        write_csv(scored, folder)
     return folder
 
 
 def read_predictions(spark: SparkSession, result_path: str) -> DataFrame:
     """Each customer's class and probability from the newest run."""
     folder = current_folder(spark, result_path)
-    return read_csv(spark, f"{folder}/predictions", PREDICTIONS, multiline=True)
+    return read_csv(spark, f"{folder}/predictions", PREDICTIONS)
 
 
 def read_rejected_lines(spark: SparkSession, result_path: str) -> DataFrame:

@@ -1,72 +1,89 @@
 """Models on disk: the tables ``saved_models`` and ``model_trees`` side by side in one folder.
 
 A model's ordered feature list is stored with it, and the list names its codes, so scoring needs
-nothing else from training.
+nothing else from training. Each month is saved in a versioned folder of its own, so saving one
+touches no other. A path may instead hold the two tables directly, with models trained elsewhere.
 """
 
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secondbite.cluster import collect_small, small_table
+from secondbite.cluster import collect_small, map_concurrently, small_table
 from secondbite.functions.months import Month
 from secondbite.ml.model import Model, Split, Tree
 from secondbite.schema import MODEL_TREES, SAVED_MODELS
-from secondbite.sources.tables import read_table
-from secondbite.sources.versions import current_folder, has_version, write_report
+from secondbite.sources import versions
+from secondbite.sources.tables import read_table, table_path
 
-# Models are sent to every executor, so their size is checked when they are loaded.
-MAX_MODELS = 1_000
-MAX_TREES = 500_000
+# A model is sent to every executor, so its size is checked when it is saved and when it is loaded.
+MAX_TREES = 1_000_000
 
 
-def save_models(spark: SparkSession, path: str, models: Sequence[Model]) -> str:
-    """Add models to ``path``, replacing those of the same months; returns the new folder."""
-    earlier = load_models(spark, path) if has_version(spark, path) else []
-    models = list({model.month: model for model in [*earlier, *models]}.values())
-    headers = [(str(model.month), model.bias, list(model.features)) for model in models]
-    trees = [(str(model.month), *tree) for model in models for tree in model.trees]
-    tables = {
-        "saved_models.parquet": small_table(spark, headers, SAVED_MODELS),
-        "model_trees.parquet": small_table(spark, trees, MODEL_TREES),
-    }
-    return write_report(spark, path, tables)
+def save_models(spark: SparkSession, path: str, models: Sequence[Model]) -> None:
+    """Add models to ``path``, replacing those of the same months."""
+    for model in models:
+        if len(model.trees) > MAX_TREES:
+            raise ValueError(f"the model of {model.month} has more than {MAX_TREES} trees")
+
+    def save(model: Model) -> None:
+        month = str(model.month)
+        header = [(month, model.bias, list(model.features))]
+        trees = [(month, *tree) for tree in model.trees]
+        tables = {
+            "saved_models.parquet": small_table(spark, header, SAVED_MODELS),
+            "model_trees.parquet": small_table(spark, trees, MODEL_TREES),
+        }
+        versions.write_report(spark, f"{path}/month={month}", tables)
+
+    map_concurrently(spark, save, {model.month: model for model in models}.values())
 
 
 def load_models(
     spark: SparkSession, path: str, months: Sequence[Month] | None = None
 ) -> list[Model]:
     """The models at ``path``, oldest first: all of them, or those of ``months`` that exist."""
-    folder = current_folder(spark, path)
-    headers = _headers(spark, folder)
-    if months is not None:
-        headers = [header for header in headers if Month.parse(header.model_month) in months]
-    return _with_trees(spark, folder, headers)
+    folders = _model_folders(spark, path)
+    if months is None and not folders:
+        raise ValueError(f"{path} holds no model")
+    wanted = sorted(folders if months is None else folders.keys() & months)
+    return map_concurrently(spark, lambda month: _load(spark, folders[month], month), wanted)
 
 
 def load_latest_model(spark: SparkSession, path: str) -> Model:
     """The model at ``path`` with the latest month."""
-    folder = current_folder(spark, path)
-    headers = _headers(spark, folder)
-    if not headers:
-        raise ValueError(f"{path} holds no model")
-    return _with_trees(spark, folder, headers[-1:])[0]
+    return load_model(spark, path, None)
+
+
+def load_model(spark: SparkSession, path: str, month: Month | None) -> Model:
+    """The model of one month, which must exist; with None, the latest."""
+    folders = _model_folders(spark, path)
+    chosen = month or max(folders, default=None)
+    if chosen not in folders:
+        raise ValueError(f"{path} holds no model" + (f" of {month}" if month else ""))
+    return _load(spark, folders[chosen], chosen)
+
 
+def _model_folders(spark: SparkSession, path: str) -> dict[Month, str]:
+    folders, shared = {}, versions.current_folder(spark, path)
+    if versions.exists(spark, table_path(shared, "saved_models")):
+        supplied = read_table(spark, shared, "saved_models").select("model_month").collect()
+        folders = {Month.parse(row.model_month): shared for row in supplied}
+    for month in versions.partition_values(spark, path, "month"):
+        if newest := next(versions.finished_versions(spark, f"{path}/month={month}"), None):
+            folders[Month.parse(month)] = newest.folder
+    return folders
 
-def _headers(spark: SparkSession, folder: str) -> list[Row]:
-    return sorted(collect_small(read_table(spark, folder, "saved_models"), MAX_MODELS, "models"))
 
+def _load(spark: SparkSession, folder: str, month: Month) -> Model:
+    def own_rows(table: str) -> DataFrame:
+        return read_table(spark, folder, table).where(F.col("model_month") == str(month))
 
-def _with_trees(spark: SparkSession, folder: str, headers: Sequence[Row]) -> list[Model]:
-    months = [header.model_month for header in headers]
-    stored = read_table(spark, folder, "model_trees").where(F.col("model_month").isin(months))
-    trees = defaultdict(list)
-    for row in collect_small(stored, MAX_TREES, "trees"):
-        splits = [Split(*split) for split in row.splits]
-        trees[row.model_month].append(Tree(row.round_no, splits, row.leaf_values, row.leaf_weights))
-    return [
-        Model(Month.parse(month), bias, features, sorted(trees[month]))
-        for month, bias, features in headers
+    header = own_rows("saved_models").first()
+    trees = [
+        Tree(row.round_no, [*map(Split._make, row.splits)], row.leaf_values, row.leaf_weights)
+        for row in collect_small(own_rows("model_trees"), MAX_TREES, f"trees for {month}")
     ]
+    return Model(month, header.bias, header.features, sorted(trees))
