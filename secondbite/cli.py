@@ -1,5 +1,6 @@
 """The command line. Each command reads its inputs from paths and runs one job."""
 
+import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
@@ -9,10 +10,10 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
+from secondbite.budget import Budget
 from secondbite.cluster import SESSION_SETTINGS, is_local
 from secondbite.functions.months import Month
 from secondbite.ml.boosting import QUICK_RUN, Boosting
-from secondbite.ml.selection import FULL_SEARCH, QUICK_SEARCH
 from secondbite.operators.labels import ROLLING_ANCHORS
 from secondbite.operators.matrix import aligned_features, labelled_matrix
 from secondbite.operators.messages import distinct_messages, with_messages
@@ -27,7 +28,7 @@ from secondbite.schema import ORDER_FEED
 from secondbite.sources.inputs import read_delivery, read_labels, read_orders
 from secondbite.sources.model_store import load_latest_model, load_models
 from secondbite.sources.stored import read_quarantined_labels, read_quarantined_orders
-from secondbite.sources.versions import current_folder, read_report, write_report
+from secondbite.sources.versions import read_report, write_report
 from secondbite.streaming import jobs
 from secondbite.streaming.feed import read_feed
 
@@ -36,24 +37,23 @@ def _train(spark: SparkSession, args: Namespace) -> None:
     """Train a model on the trailing year, and export 5 percent of the customers as test files."""
     settings = _boosting(args, train.FULL_RUN)
     train.train(spark, args.orders, args.labels, args.model, args.output, settings)
-    print(current_folder(spark, args.model) if args.model else "the model was not saved")
+    print(args.model or "the model was not saved")
 
 
 def _predict(spark: SparkSession, args: Namespace) -> None:
     """Score the customers of delivered order files, and write the result as CSV."""
-    print(predict(spark, args.orders, args.model, args.output))
+    print(predict(spark, args.orders, args.model, args.output, args.model_month, args.blend))
     _report_set_aside(read_rejected_lines(spark, args.output))
 
 
 def _accept(spark: SparkSession, args: Namespace) -> int:
     """Check a model on delivered test files; the exit status is 1 if it may not be released."""
     lines = read_delivery(spark, args.orders), read_delivery(spark, args.labels)
-    result = check_acceptance(*lines, load_latest_model(spark, args.model))
-    summary = result.summary.first().asDict()
-    checks = {"features_align": result.features_align, "training_works": result.training_works}
-    for name, value in (summary | checks).items():
+    result = check_acceptance(*lines, load_latest_model(spark, args.model), args.report)
+    checks = result.checks()
+    for name, value in (result.summary.first().asDict() | checks).items():
         print(f"{name}: {value}")
-    return 0 if summary["passed"] and all(checks.values()) else 1
+    return 0 if all(checks.values()) else 1
 
 
 def _explore(spark: SparkSession, args: Namespace) -> None:
@@ -63,8 +63,8 @@ def _explore(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest_orders(spark: SparkSession, args: Namespace) -> None:
-    """Add new order files to a typed table, and quarantine their bad lines."""
-    print(ingest.ingest_orders(read_delivery(spark, args.orders), args.output))
+    """Add new and corrected order files to a typed table, and quarantine their bad lines."""
+    print(ingest.ingest_orders(read_delivery(spark, args.orders), args.output, args.replace))
     _report_set_aside(read_quarantined_orders(spark, args.output))
 
 
@@ -85,8 +85,8 @@ def _export(spark: SparkSession, args: Namespace) -> None:
 
 
 def _features(spark: SparkSession, args: Namespace) -> None:
-    """Save the ten feature blocks; a second run only adds those that are missing."""
-    written = save_feature_blocks(read_orders(spark, args.orders), args.output)
+    """Save the ten feature blocks; a second run on the same orders adds only missing ones."""
+    written = save_feature_blocks(read_orders(spark, args.orders), args.output, args.csv)
     print(f"wrote {len(written)} blocks to {args.output}")
 
 
@@ -101,10 +101,9 @@ def _search(spark: SparkSession, args: Namespace) -> None:
 
 def _tune(spark: SparkSession, args: Namespace) -> None:
     """Find the ten best classifier settings within a time budget."""
+    budget = Budget(args.budget)
     matrix = labelled_matrix(*_orders_and_labels(spark, args))
-    best = model_search.tune(matrix, QUICK_SEARCH if args.quick else FULL_SEARCH, args.budget)
-    write_report(spark, args.output, {"best_settings": best})
-    best.show(truncate=False)
+    model_search.tune(matrix, budget, report_path=args.output).show(truncate=False)
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> None:
@@ -212,7 +211,12 @@ _OPTIONS = {
     "last-anchor": {"type": Month.parse, "default": ROLLING_ANCHORS[-1], "help": "yyyy-MM"},
     "fixed-labels": {"help": "path of labels to use at every anchor, instead of derived ones"},
     "start": {"type": date.fromisoformat, "default": HISTORY_START, "help": "first usable day"},
-    "quick": {"action": "store_true", "help": "train small models only"},
+    "quick": {"action": "store_true", "help": "take large steps, so that training ends soon"},
+    "model-month": {"type": Month.parse, "help": "use this model instead of the latest, yyyy-MM"},
+    "blend": {"type": float, "help": "weight of the model against that of a year before, 0 to 1"},
+    "report": {"default": "", "help": "path to write the outcome below"},
+    "replace": {"action": "store_true", "help": "let changed files withdraw accepted orders"},
+    "csv": {"action": "store_true", "help": "write CSV instead of Parquet"},
     "rounds": {"type": int, "help": "most boosting rounds"},
     "rate": {"type": float, "help": "learning rate"},
     "patience": {"type": int, "help": "rounds without a new best loss before stopping"},
@@ -230,16 +234,16 @@ _STREAM = "feed output every files-per-batch"
 
 _COMMANDS = {
     "train": (_train, f"orders labels model output {_BOOSTING}"),
-    "predict": (_predict, "orders model output"),
-    "accept": (_accept, "orders labels model"),
+    "predict": (_predict, "orders model output model-month blend"),
+    "accept": (_accept, "orders labels model report"),
     "explore": (_explore, "orders labels output start"),
-    "ingest-orders": (_ingest_orders, "orders output"),
+    "ingest-orders": (_ingest_orders, "orders output replace"),
     "ingest-labels": (_ingest_labels, "labels output"),
     "publish": (_publish, "orders output start"),
     "export": (_export, "orders output"),
-    "features": (_features, "orders output"),
+    "features": (_features, "orders output csv"),
     "search": (_search, "orders labels output sample"),
-    "tune": (_tune, "orders labels output budget quick"),
+    "tune": (_tune, "orders labels output budget"),
     "evaluate": (_evaluate, f"orders labels model output balanced {_BOOSTING}"),
     "explain": (_explain, "orders model output"),
     "roll": (_roll, f"orders model output pooled {_SNAPSHOTS} {_BOOSTING}"),
@@ -263,6 +267,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for option in options.split():
             command.add_argument(f"--{option}", **_OPTIONS[option])
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("secondbite").setLevel(logging.INFO)
     return args.run(_session(args.command), args) or 0
 
 

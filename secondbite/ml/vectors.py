@@ -1,31 +1,83 @@
-"""Feature rows in the form that Spark ML trains on."""
+"""Feature rows in the form that Spark ML trains on.
+
+Spark ML draws a tree's split candidates from a sample of each partition, so a model would depend
+on how its rows are laid out. Two things prevent that. The layout follows from the rows alone, never
+from the cluster. And features are cut into bins at exact quantiles beforehand, each bin large
+enough for any sample to meet it, so the candidates are the same even in another layout.
+"""
 
 import math
+from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from secondbite.ml import kernels
+from secondbite.operators.ranking import running_totals
+
+FIT_PARTITIONS_SETTING = "spark.secondbite.fitPartitions"
 
-from secondbite.cluster import concurrent_jobs
+QUANTILES = 32
+# A value that fills a whole quantile gets a border on both sides.
+MAX_BINS = 2 * QUANTILES
+# Spark ML's sample of 10,000 rows holds about 40 of such a bin's.
+_SMALLEST_BIN_SHARE = 1 / 256
 
 # Training makes many quick passes over the rows, so tiny tasks would be mostly overhead.
-_SMALLEST_TASK_ROWS = 10_000
+_SMALLEST_TASK_ROWS = 5_000
 _LARGEST_TASK_ROWS = 500_000
 
 
-def as_vectors(rows: DataFrame, concurrent: bool = False) -> DataFrame:
-    """Rows ready for Spark ML: ``features`` as a vector, in evenly sized partitions.
+def as_vectors(rows: DataFrame) -> DataFrame:
+    """Rows ready for Spark ML: ``features`` as a vector, in sorted partitions of even size.
 
-    A fit that is ``concurrent`` with others needs fewer tasks to keep the cluster busy. The rows
-    are sorted because Spark ML picks its split candidates from rows chosen by position.
+    Their number grows with the rows, unless ``spark.secondbite.fitPartitions`` sets it.
     """
     size = max(rows.count(), 1)
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism // (concurrent_jobs(spark) if concurrent else 1)
-    partitions = max(
-        min(math.ceil(size / _SMALLEST_TASK_ROWS), cores), math.ceil(size / _LARGEST_TASK_ROWS)
-    )
+    fitting = math.ceil(max(math.sqrt(size / _SMALLEST_TASK_ROWS), size / _LARGEST_TASK_ROWS))
+    partitions = int(rows.sparkSession.conf.get(FIT_PARTITIONS_SETTING, str(fitting)))
     return (
         rows.repartition(partitions, "customer_id")
         .sortWithinPartitions("customer_id", "features")
         .withColumn("features", array_to_vector("features"))
     )
+
+
+def feature_borders(rows: DataFrame, width: int) -> list[list[float]]:
+    """For each of the ``width`` features, the borders of its bins among all ``rows``, ascending."""
+    # Single precision keeps sums together that differ only by the order of their terms.
+    values = rows.select(F.posexplode(F.col("features").cast("array<float>")).alias("at", "value"))
+    counts = values.groupBy("at", "value").agg(F.count("*").alias("n"))
+    ranked = running_totals(counts, ["at"], ["value"], {"seen": F.col("n")})
+    quantile = f"{QUANTILES} * ({{}}) div seen_total"
+    at_quantiles = ranked.where(f"{quantile.format('seen')} > {quantile.format('seen - n')}")
+    by_feature = [[] for _ in range(width)]
+    for row in sorted(at_quantiles.collect(), key=lambda row: row.seen):
+        by_feature[row.at].append(row)
+    return [_borders(own) for own in by_feature]
+
+
+def binned(rows: DataFrame, borders: Sequence[Sequence[float]]) -> DataFrame:
+    """Replace each feature by the number of its borders that it exceeds."""
+
+    @F.arrow_udf("array<double>")
+    def bin_numbers(features: pa.Array) -> pa.Array:
+        columns = kernels.to_columns(features, len(borders))
+        return kernels.to_arrays(np.array([*map(np.searchsorted, borders, columns)], float))
+
+    return rows.withColumn("features", bin_numbers("features"))
+
+
+def _borders(at_quantiles: Sequence[Row]) -> list[float]:
+    borders, closed = [], 0
+    for row in at_quantiles:
+        value, fewest = np.float32(row.value), row.seen_total * _SMALLEST_BIN_SHARE
+        sides = [(row.seen - row.n, -np.inf)] if QUANTILES * row.n >= row.seen_total else []
+        for below, direction in [*sides, (row.seen, np.inf)]:
+            if min(below - closed, row.seen_total - below) >= fewest:
+                borders.append((float(value) + float(np.nextafter(value, direction))) / 2)
+                closed = below
+    return borders

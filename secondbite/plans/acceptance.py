@@ -1,12 +1,13 @@
 """The release gate: does a saved model, and the code around it, work on delivered test files?"""
 
 import logging
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secondbite.cluster import checkpoint, run_concurrently, scratch_folder
+from secondbite.cluster import checkpoint, run_concurrently, scratch_folder, small_table
 from secondbite.ml.boosting import Boosting, fit_boosted
 from secondbite.ml.model import Model
 from secondbite.ml.scoring import score
@@ -18,6 +19,7 @@ from secondbite.operators.vocabulary import Vocabulary
 from secondbite.plans.ingest import ingest_orders
 from secondbite.schema import LABEL
 from secondbite.sources.stored import read_ingested_orders
+from secondbite.sources.versions import write_report
 
 log = logging.getLogger(__name__)
 
@@ -36,9 +38,22 @@ class Acceptance:
     features_align: bool
     training_works: bool
 
+    def checks(self) -> dict[str, bool]:
+        """The outcome of each check. A model may be released if all hold."""
+        return {
+            "features_align": self.features_align,
+            "training_works": self.training_works,
+            "quality_suffices": self.summary.first().passed,
+        }
 
-def check_acceptance(order_lines: DataFrame, label_lines: DataFrame, model: Model) -> Acceptance:
-    """Run features, training and scoring on the files. A failed check is reported, not raised."""
+
+def check_acceptance(
+    order_lines: DataFrame, label_lines: DataFrame, model: Model, report_path: str = ""
+) -> Acceptance:
+    """Run features, training and scoring on the files. A failed check is reported, not raised.
+
+    The report holds the ``summary`` and the outcome of all three ``checks``.
+    """
     features, labels = run_concurrently(
         order_lines.sparkSession,
         lambda: _delivered_features(order_lines, model),
@@ -56,11 +71,16 @@ def check_acceptance(order_lines: DataFrame, label_lines: DataFrame, model: Mode
         accuracy(),
         log_loss(),
     )
-    return Acceptance(
-        summary=summary.withColumn("passed", F.coalesce(passed, F.lit(False))),
-        features_align=_features_align(customers.drop(LABEL), model),
+    result = Acceptance(
+        summary=checkpoint(summary.withColumn("passed", F.coalesce(passed, F.lit(False)))),
+        features_align=_features_align(customers, model),
         training_works=_training_works(labelled),
     )
+    if report_path:
+        spark = order_lines.sparkSession
+        checks = small_table(spark, result.checks().items(), "check_name string, passed boolean")
+        write_report(spark, report_path, {"summary": result.summary, "checks": checks})
+    return result
 
 
 def _delivered_features(lines: DataFrame, model: Model) -> DataFrame:
@@ -75,19 +95,21 @@ def _delivered_labels(lines: DataFrame) -> DataFrame:
 
 
 def _features_align(aligned: DataFrame, model: Model) -> bool:
-    """Whether the rows are the customer plus one real feature for each name in the model's list."""
+    """Whether each name in the model's list is a feature that is built, with a finite value."""
     unknown = set(model.features) - set(feature_names(Vocabulary.of_features(model.features)))
     if unknown:
         log.warning("the model lists inputs that are never built: %s", sorted(unknown))
         return False
-    misfits = aligned.where(F.size("features") != len(model.features))
-    return aligned.columns == ["customer_id", "features"] and misfits.isEmpty()
+    finite = F.size(F.filter("features", lambda value: F.abs(value) < math.inf))
+    return aligned.where(finite != len(model.features)).isEmpty()
 
 
 def _training_works(labelled: Matrix) -> bool:
-    """Whether training on the files yields a classifier over the same features."""
+    """Whether training on the files gives every customer a probability, no worse than even odds."""
     if len(class_sizes(labelled.rows)) < 2:
         log.warning("the test files lack a class, so no classifier can be trained on them")
         return False
-    trial = fit_boosted(labelled, _TRIAL_RUN)
-    return bool(trial.trees) and trial.features == list(labelled.names)
+    scored = score(labelled.rows, fit_boosted(labelled, _TRIAL_RUN))
+    is_probability = F.coalesce(F.col("probability").between(0, 1), F.lit(False))
+    all_valid, loss = scored.agg(F.bool_and(is_probability), log_loss()).first()
+    return all_valid and loss < math.log(2) + 1e-9

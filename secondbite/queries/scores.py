@@ -60,7 +60,8 @@ def model_acceptance_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the latest model is good enough on the delivered test files to be released."""
     order_lines = read_table(spark, folder, "order_csv_lines")
     label_lines = read_table(spark, folder, "label_csv_lines")
-    return check_acceptance(order_lines, label_lines, load_latest_model(spark, folder)).summary
+    model, report = load_latest_model(spark, folder), scratch_folder(spark, "acceptance-report")
+    return check_acceptance(order_lines, label_lines, model, report).summary
 
 
 def blend_recent_and_seasonal(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,12 +3,16 @@
 import csv
 from pathlib import Path
 
+import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from secondbite.cli import main
+from secondbite.ml.selection import Candidate
+from secondbite.plans.predict import read_predictions
 from secondbite.plans.rescore import prediction_table
-from secondbite.queries import files_sql, streams_sql
-from secondbite.schema import PREDICTIONS
+from secondbite.queries import features_sql, files_sql, streams_sql
+from secondbite.schema import LABEL, PREDICTIONS
 from secondbite.sources.model_store import load_models
 from secondbite.sources.tables import read_table, return_labels, table_path
 from secondbite.sources.versions import current_folder, read_report
@@ -21,13 +25,16 @@ def run(command, *flags, **options):
     return main([command, *flags, *arguments])
 
 
-def test_train_predict_and_accept_on_csv_files(spark, larger_folder, tmp_path, capsys):
+def test_train_predict_and_accept_on_csv_files(spark, larger_folder, tmp_path, capsys, caplog):
     orders, model, holdout = tmp_path / "orders", tmp_path / "model", tmp_path / "holdout"
     run("export", orders=table_path(larger_folder, "food_orders"), output=orders)
     labels = tmp_path / "labels.csv.gz"
     return_labels(spark, larger_folder).toPandas().to_csv(labels, index=False)
 
     assert run("train", "--quick", orders=orders, labels=labels, model=model, output=holdout) == 0
+    last = max(read_report(spark, f"{model}/training", "validation_curve").collect())
+    assert last.stops_here and f"after round {last.round_no}," in caplog.text
+    assert load_models(spark, str(model))[0].trees[-1].round_no == last.round_no
     test_files = Path(current_folder(spark, str(holdout)))
     test_orders, test_labels = test_files / "orders", test_files / "labels"
     assert run("predict", orders=test_orders, model=model, output=tmp_path / "result") == 0
@@ -59,6 +66,57 @@ def test_ingest_publish_and_evaluate(spark, awkward_folder, tmp_path):
     assert read_report(spark, f"{report}/explanation", "top_reasons").count() == 3 * tested
     assert read_report(spark, f"{report}/explanation", "feature_importance").count() > 55
     assert read_report(spark, str(tmp_path / "why"), "top_reasons").count() > 3 * tested
+    summary = read_report(spark, f"{report}/explanation", "value_summary")
+    assert {row[1] for row in summary.groupBy("feature").sum("n_customers").collect()} == {tested}
+
+
+def test_predict_with_an_older_model_and_with_a_blend(spark, awkward_folder, tmp_path):
+    def probabilities(**options):
+        orders = table_path(awkward_folder, "order_csv_lines")
+        run("predict", orders=orders, model=awkward_folder, output=tmp_path, **options)
+        rows = sorted(read_predictions(spark, str(tmp_path)).collect())
+        return np.array([probability for _, _, probability in rows])
+
+    recent, seasonal = probabilities(), probabilities(model_month="2016-02")
+    assert (recent != seasonal).all()
+    assert probabilities(blend=0.75) == pytest.approx(0.75 * recent + 0.25 * seasonal)
+    with pytest.raises(ValueError, match="no model of 2015-07"):
+        probabilities(model_month="2016-07", blend=0.75)
+
+
+def test_search_and_tune(spark, folder, tmp_path, monkeypatch):
+    # One quick model stands in for all candidates, whose real fits are tested elsewhere.
+    quick = LogisticRegression(labelCol=LABEL, maxIter=1)
+    monkeypatch.setattr(Candidate, "fit", lambda candidate, vectors: quick.copy().fit(vectors))
+    orders, labels = (table_path(folder, name) for name in ("food_orders", "return_labels"))
+    run("search", orders=orders, labels=labels, output=tmp_path / "search", sample=0.5)
+    run("tune", orders=orders, labels=labels, output=tmp_path / "tune")
+
+    board = read_report(spark, str(tmp_path / "search"), "leaderboard").collect()
+    customers = len(run_sql(folder, features_sql.LABELLED_TRAINING_MATRIX))
+    assert len(board) == 5 and board[0].n_train + board[0].n_test == round(customers / 2)
+    assert read_report(spark, str(tmp_path / "tune"), "best_settings").count() == 10
+    with pytest.raises(TimeoutError):
+        run("tune", orders=orders, labels=labels, output=tmp_path / "tune", budget=0)
+
+
+@pytest.mark.parametrize(
+    "command, options, read, sql",
+    [
+        ("stream-orders", [], jobs.landed_orders, "STREAM_ORDER_INGEST"),
+        ("stream-trend", [], jobs.daily_trend, "STREAM_DAILY_ORDER_TREND"),
+        ("stream-activity", ["orders"], jobs.customer_activity, "STREAM_CUSTOMER_ACTIVITY"),
+        ("stream-returns", ["orders", "anchor"], jobs.returns, "STREAM_RETURN_LABELS"),
+    ],
+)
+def test_a_stream_command_catches_up(spark, awkward_folder, tmp_path, command, options, read, sql):
+    feed, output = str(tmp_path / "feed"), str(tmp_path / "job")
+    read_table(spark, awkward_folder, "order_feed").repartition(2).write.parquet(feed)
+    values = {"orders": table_path(awkward_folder, "food_orders"), "anchor": "2017-02"}
+    chosen = {name: values[name] for name in options}
+    run(command, feed=feed, output=output, files_per_batch=1, **chosen)
+
+    assert_same_rows(read(spark, output), run_sql(awkward_folder, getattr(streams_sql, sql)))
 
 
 def test_roll_and_backtest(spark, awkward_folder, tmp_path):

@@ -6,11 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from secondbite.functions.months import Month
-from secondbite.ml.boosting import Boosting
+from secondbite.ml.boosting import Boosting, train_boosted
 from secondbite.ml.linear import fit_linear
 from secondbite.ml.scoring import score
 from secondbite.operators.matrix import labelled_matrix
-from secondbite.plans import evaluation, model_search, predict, rolling
+from secondbite.plans import acceptance, evaluation, model_search, predict, rolling
 from secondbite.plans.acceptance import check_acceptance
 from secondbite.plans.train import train, train_with_holdout
 from secondbite.schema import LABEL, ORDER_COLUMNS
@@ -47,15 +47,34 @@ def test_a_second_prediction_replaces_the_first(spark, awkward_folder, tmp_path)
     assert [row[1:] for row in rejected] == [(3, "second,cut short", "bad_shape")]
 
 
-def test_a_failed_gate_is_reported_and_not_raised(spark, awkward_folder):
+def test_an_order_on_the_last_day_of_the_calendar_is_scored(spark, awkward_folder, tmp_path):
+    values = ",".join(map(str, order("a", "9999-12-31").values()))
+    (tmp_path / "orders.csv").write_text(f"{','.join(ORDER_COLUMNS)}\n{values}")
+    predict.predict(spark, str(tmp_path / "orders.csv"), awkward_folder, str(tmp_path / "result"))
+
+    assert set(by_key(predict.read_predictions(spark, str(tmp_path / "result")))) == {"a"}
+
+
+def test_a_trial_model_without_finite_scores_fails_the_gate(spark, folder, monkeypatch):
+    model = load_latest_model(spark, folder)
+    monkeypatch.setattr(acceptance, "fit_boosted", lambda *_: replace(model, bias=float("nan")))
+    lines = [read_table(spark, folder, f"{kind}_csv_lines") for kind in ("order", "label")]
+    checks = check_acceptance(*lines, model).checks()
+
+    assert checks["features_align"] and not checks["training_works"]
+
+
+def test_a_failed_gate_is_reported_and_not_raised(spark, awkward_folder, tmp_path):
     model = load_latest_model(spark, awkward_folder)
     no_labels = lines_of(spark, {"labels.csv": [f"customer_id,{LABEL}"]})
     order_lines = read_table(spark, awkward_folder, "order_csv_lines")
-    result = check_acceptance(order_lines, no_labels, model)
+    result = check_acceptance(order_lines, no_labels, model, str(tmp_path))
 
     assert result.summary.first()[3:] == (0, None, None, False)
     assert "not a feature" in model.features and not result.features_align
     assert not result.training_works
+    reported = dict(read_report(spark, str(tmp_path), "checks").collect())
+    assert reported == {"features_align": False, "training_works": False, "quality_suffices": False}
 
 
 def test_test_customers_do_not_influence_the_model(spark, folder, tmp_path):
@@ -91,6 +110,24 @@ def test_an_anchor_with_one_class_gets_no_model(spark, tmp_path):
     assert report["2016-02"].log_loss is None and report["2016-03"].log_loss > 0
 
 
+def test_the_pooled_model_stops_on_customers_of_its_own(spark, folder, tmp_path, monkeypatch):
+    seen = {}
+
+    def watched_training(training, validation, settings):
+        seen.update(training=training.rows, validation=validation)
+        seen["result"] = train_boosted(training, validation, settings)
+        return seen["result"]
+
+    monkeypatch.setattr(rolling, "train_boosted", watched_training)
+    paths, settings = (str(tmp_path / "m"), str(tmp_path / "r")), Boosting(rate=0.5, patience=2)
+    scored = rolling.train_pooled_model(food_orders(spark, folder), *paths, settings)
+    parts = [seen["training"], seen["validation"], scored.where("held_out")]
+    customers = [set(part.select("customer_id").collect()) for part in parts]
+
+    assert max(seen["result"].curve.collect()).stops_here
+    assert all(customers) and sum(map(len, customers)) == len(set.union(*customers))
+
+
 def test_a_linear_model_of_one_class_has_no_weights(spark, awkward_folder):
     returning = return_labels(spark, awkward_folder).where(F.col(LABEL) == 1)
     matrix = labelled_matrix(food_orders(spark, awkward_folder), returning)
@@ -102,9 +139,9 @@ def test_a_linear_model_of_one_class_has_no_weights(spark, awkward_folder):
 def test_a_single_customer_gets_even_odds_and_allows_no_comparison(spark, caplog):
     orders, labels = orders_of(spark, [order("a", "2017-01-05")]), labels_of(spark, [("a", 1)])
     matrix = labelled_matrix(orders, labels).checkpointed()
-    model, rows = train_with_holdout(matrix, BRIEF)
+    trained, rows = train_with_holdout(matrix, BRIEF)
 
-    assert score(rows, model).select("held_out", "probability").collect() == [(True, 0.5)]
+    assert score(rows, trained.model).select("held_out", "probability").collect() == [(True, 0.5)]
     assert "no rows to train on" in caplog.text
     with pytest.raises(ValueError, match="at least 5 customers"):
         model_search.tune(matrix)

@@ -11,13 +11,13 @@ from pyspark import cloudpickle
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from secondbite.cluster import small_table
+from secondbite.cluster import checkpoint, small_table
 from secondbite.functions.months import Month
 from secondbite.ml import boosting, explain, kernels, scoring, selection
 from secondbite.ml.boosting import Boosting
 from secondbite.ml.conversion import symmetric_trees
 from secondbite.ml.model import Model, Split, Tree
-from secondbite.ml.vectors import as_vectors
+from secondbite.ml.vectors import FIT_PARTITIONS_SETTING, as_vectors, binned, feature_borders
 from secondbite.operators import metrics
 from secondbite.operators.matrix import Matrix
 from secondbite.schema import LABEL, PREDICTED_PROBABILITY
@@ -139,6 +139,38 @@ def test_patience_ends_training_and_the_last_model_is_kept(spark):
     assert result.model == stopped_there
 
 
+def test_the_model_does_not_depend_on_the_number_of_partitions(spark, configure):
+    draw = np.random.default_rng(4)
+    rare = draw.random(30_000) * (draw.random(30_000) < 0.05)
+    counts = draw.lognormal(size=30_000).round()
+    features = np.c_[draw.normal(size=30_000), counts, rare, rare > 0.999]
+    chance = 1 / (1 + np.exp(1 - features[:, 0] * np.sqrt(features[:, 1]) - 4 * rare))
+    rows = checkpoint(rows_of(spark, features, (draw.random(30_000) < chance).astype(int)))
+    training = Matrix(rows.where("int(customer_id) < 24000"), NAMES, MONTH)
+
+    def scores(partitions):
+        configure(FIT_PARTITIONS_SETTING, partitions)
+        assert as_vectors(training.rows).rdd.getNumPartitions() == partitions
+        model = boosting.fit_boosted(training, Boosting(rounds=8, rate=0.3))
+        return scoring.score(rows, model).drop("features").orderBy("customer_id").toPandas()
+
+    two, seven = scores(2), scores(7)
+    assert (two.predicted == seven.predicted).all() and two.probability.nunique() > 100
+    np.testing.assert_allclose(two.probability, seven.probability, rtol=0, atol=1e-6)
+
+
+def test_bins_hold_equal_shares_and_a_common_value_has_its_own(spark):
+    spread = np.arange(3200.0)
+    common = np.where(spread % 2 == 0, 365, spread)
+    rows = rows_of(spark, np.c_[spread, common, spread == 0, np.ones(3200)], [0] * 3200)
+    borders = feature_borders(rows, 4)
+    bins = np.stack(binned(rows, borders).toPandas().features).astype(int)
+
+    assert np.bincount(bins[:, 0]).tolist() == [100] * 32
+    assert set(common[bins[:, 1] == bins[0, 1]]) == {365}
+    assert borders[2:] == [[], []]
+
+
 def test_without_a_seasonal_model_the_blend_is_the_recent_score(spark):
     tree = Tree(1, [Split("hour_12", 0.5)], [0.0, 1.0], [1.0] * 2)
     model = Model(MONTH, 1.0, ["hour_12"], [tree])
