@@ -3,7 +3,7 @@
 A word's vector is the sum of the hashed embeddings of the word and of its prefixes, so inflected
 forms share what is learnt. Filters of several widths slide over the whole text, and a logistic
 layer weighs each one's largest response. It also sees the logarithm of the filter's summed
-response, which tells one stray match from many.
+response, which tells one stray match from many; in a long text that becomes a rate per word.
 """
 
 from dataclasses import dataclass
@@ -22,11 +22,13 @@ _WIDE_PUNCTUATION = r"[\x{00A0}-\x{00BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 _PREFIX_BYTES = (4, 5, 6, 7)
 # The log-likelihood ratio at which a bucket's leaning to one class is half believed.
 _EVIDENCE = 8.0
+# Beyond about this many words, sums count per word, so that strays do not add up with length alone.
+_LONG_TEXT_WORDS = 2000
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The network's shape and training. Only buckets that two training texts share are stored."""
+    """The network's shape and training. Only buckets that training uses twice are stored."""
 
     buckets: int = 1 << 30
     dimensions: int = 8
@@ -79,7 +81,7 @@ class TextCnn:
             starts = np.maximum(offsets[met] - start, 0)
             peaks[:, met] = np.maximum(peaks[:, met], np.maximum.reduceat(responses, starts, 1))
             sums[:, met] += np.add.reduceat(responses, starts, 1, np.float64)
-        return self._output(peaks, sums)[1]
+        return self._output(peaks, sums / _length_factors(offsets))[1]
 
     def rows_of(self, buckets: np.ndarray) -> np.ndarray:
         """The embedding row of each bucket; -1 for those never trained."""
@@ -100,13 +102,13 @@ class TextCnn:
         windows, responses = self._respond(np.vstack([vectors, self.embeddings[-1:]]), numbers)
         filters = np.arange(len(responses))[:, None]
         won = np.column_stack([a + responses[:, a:b].argmax(axis=1) for a, b in pairwise(offsets)])
-        sums = np.add.reduceat(responses, offsets[:-1], 1)
-        pooled, scores = self._output(responses[filters, won], sums)
+        sums, factors = np.add.reduceat(responses, offsets[:-1], 1), _length_factors(offsets)
+        pooled, scores = self._output(responses[filters, won], sums / factors)
         loss = -np.log(np.maximum(np.where(labels, scores, 1 - scores), 1e-300)).mean()
 
         by_logit = (scores - labels) / len(labels)
         by_peak, by_log_sum = np.split(np.outer(self.weights, by_logit).astype(vectors.dtype), 2)
-        by_response = np.repeat(by_log_sum / (1 + sums), np.diff(offsets), axis=1)
+        by_response = np.repeat(by_log_sum / (factors + sums), np.diff(offsets), axis=1)
         by_response[filters, won] += by_peak
         by_response *= responses > 0
         by_filter = by_response @ windows * _filter_mask(self.settings)
@@ -167,10 +169,8 @@ def train(texts: pa.Array, labels: np.ndarray, share: float, settings: Settings)
     buckets, counts, ones = _bucket_counts(texts, labels, settings.buckets)
     model = _untrained(buckets, settings, draw)
     if 0 < labels.sum() < len(labels):
-        leaning = model.embeddings[:-1, 0] = _leaning(counts, ones, labels.mean())
-        # A training text must not see its own label in the leanings, as no later text will.
-        others = [_leaning(counts - 1, ones - label, labels.mean()) for label in (0, 1)]
-        _descend(model, texts, labels, np.pad(leaning - others, [(0, 0), (0, 1)]), draw)
+        model.embeddings[:-1, 0] = _leaning(counts, ones, _usual_share(counts, ones))
+        _descend(model, *_training_words(model, texts, labels, counts, ones), labels, draw)
     else:
         model.weights[:] = model.bias[:] = 0
     share = np.clip(share, 1e-9, 1 - 1e-9)
@@ -182,20 +182,31 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -values))
 
 
+def _length_factors(offsets: np.ndarray) -> np.ndarray:
+    return (1 + np.diff(offsets) / _LONG_TEXT_WORDS).astype(np.float32)
+
+
 def _filter_mask(settings: Settings) -> np.ndarray:
     spans = np.repeat(settings.widths, settings.filters_per_width) * settings.dimensions
     return np.arange(spans.max()) < spans[:, None]
 
 
+def _distinct_in_text(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text and the buckets of each text's distinct words, and which of those each word is."""
+    pairs = pa.array(buffers.owners(words.offsets) << 32 | words.numbers).dictionary_encode()
+    distinct = pairs.dictionary.to_numpy()
+    return distinct[:, None] >> 32, words.buckets[distinct & 0xFFFFFFFF], pairs.indices.to_numpy()
+
+
 def _bucket_counts(texts: pa.Array, labels: np.ndarray, buckets: int) -> tuple:
-    """The buckets that several texts have, how many have each, and how many of those are 1."""
+    """The buckets used more than once, their uses, and those of class 1.
+
+    A word counts once per text, however often it is repeated there.
+    """
     uses = [np.empty(0, np.uint32)]
     for rows in buffers.slices(texts):
-        words = hashed_words(texts[rows], buckets)
-        in_text = buffers.owners(words.offsets)[:, None] << 32 | words.buckets[words.numbers]
-        in_text = np.sort(in_text, axis=None)
-        in_text = in_text[buffers.run_offsets(in_text)[:-1]]
-        uses.append((in_text << 1 | labels[rows][in_text >> 32]).astype(np.uint32))
+        text, used, _ = _distinct_in_text(hashed_words(texts[rows], buckets))
+        uses.append((used.astype(np.uint32) << 1 | labels[rows][text].astype(np.uint32)).ravel())
     uses = np.concatenate(uses)
     uses.sort()
     runs = buffers.run_offsets(uses >> 1)
@@ -204,9 +215,13 @@ def _bucket_counts(texts: pa.Array, labels: np.ndarray, buckets: int) -> tuple:
     return (uses[runs[:-1]] >> 1)[shared].astype(np.int32), counts[shared], ones[shared].astype(int)
 
 
+def _usual_share(counts: np.ndarray, ones: np.ndarray) -> float:
+    return (ones.sum() + 1) / (counts.sum() + 2)
+
+
 def _leaning(counts: np.ndarray, ones: np.ndarray, usual: float) -> np.ndarray:
     """How far a bucket's share of class 1 is from the usual one, faded where that may be chance."""
-    share = np.clip(ones / counts, 1e-9, 1 - 1e-9)
+    share = np.clip(ones / np.maximum(counts, 1), 1e-9, 1 - 1e-9)
     surprise = share * np.log(share / usual) + (1 - share) * np.log((1 - share) / (1 - usual))
     return _sigmoid(counts * surprise - _EVIDENCE) * (share - usual) / (1 - usual)
 
@@ -224,34 +239,53 @@ def _untrained(buckets: np.ndarray, settings: Settings, draw: np.random.Generato
     return TextCnn(settings, buckets, embeddings, filters, filter_bias, weights, -np.ones(1))
 
 
-def _training_words(model: TextCnn, texts: pa.Array) -> Words:
-    """The texts with embedding rows in place of buckets."""
-    rows, numbers, lengths = [], [], []
+def _training_words(
+    model: TextCnn, texts: pa.Array, labels: np.ndarray, counts: np.ndarray, ones: np.ndarray
+) -> tuple[Words, np.ndarray]:
+    """The texts with embedding rows for buckets, and what each word's own text adds to its leaning.
+
+    That part is taken away during training, as no later text will find its own label there.
+    """
+    rows, numbers, lengths, own_leanings = [], [], [], []
     for part in buffers.slices(texts):
         words = hashed_words(texts[part], model.settings.buckets)
+        words = words._replace(buckets=model.rows_of(words.buckets))
+        text, used, places = _distinct_in_text(words)
+        known = used >= 0
+        pairs, pair_of, own = np.unique(
+            (text << 32 | used)[known], return_inverse=True, return_counts=True
+        )
+        row, label = pairs & 0xFFFFFFFF, labels[part][pairs >> 32]
+        others = _leaning(counts[row] - own, ones[row] - own * label, _usual_share(counts, ones))
+        own_leaning = np.zeros(used.shape, np.float32)
+        own_leaning[known] = (model.embeddings[row, 0] - others)[pair_of]
+
+        own_leanings.append(own_leaning.sum(axis=1)[places])
         numbers.append(words.numbers + sum(map(len, rows)))
-        rows.append(model.rows_of(words.buckets))
+        rows.append(words.buckets)
         lengths.append(np.diff(words.offsets))
-    return Words(np.vstack(rows), np.hstack(numbers), buffers.offsets_of(np.hstack(lengths)))
+    offsets = buffers.offsets_of(np.hstack(lengths))
+    return Words(np.vstack(rows), np.hstack(numbers), offsets), np.hstack(own_leanings)
 
 
 def _descend(
     model: TextCnn,
-    texts: pa.Array,
-    labels: np.ndarray,
+    words: Words,
     own_leaning: np.ndarray,
+    labels: np.ndarray,
     draw: np.random.Generator,
 ) -> None:
-    settings, words = model.settings, _training_words(model, texts)
+    settings = model.settings
     classes = [np.flatnonzero(labels == label) for label in (0, 1)]
     parameters = [model.filters, model.filter_bias, model.weights, model.bias]
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     for step in range(1, settings.steps + 1):
         batch = np.hstack([draw.choice(own, settings.batch_texts // 2) for own in classes])
         lengths = words.offsets[batch + 1] - words.offsets[batch]
-        rows = words.buckets.take(words.numbers[buffers.ranges(words.offsets[batch], lengths)], 0)
+        places = buffers.ranges(words.offsets[batch], lengths)
+        rows = words.buckets.take(words.numbers[places], axis=0)
         vectors = model.vectors(rows)
-        vectors[:, 0] -= own_leaning[np.repeat(labels[batch], lengths), rows.T].sum(axis=0)
+        vectors[:, 0] -= own_leaning[places]
         _, dense, by_vector = model.gradients(vectors, buffers.offsets_of(lengths), labels[batch])
 
         left = 1 - (step - 1) / settings.steps
