@@ -41,10 +41,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond" (2014), with a contraction inside each task that
     includes their small-star step, so a chain of n nodes takes about log n rounds.
     """
-    ordered = links.select(
-        F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
-    )
-    stars = _contracted(ordered)
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (part for batch in batches for part in _stars_of(batch))
+
+    # Links are first combined where they lie, so a hub does not draw all of its own into one task.
+    stars = _contracted(checkpoint(links.select("node", "root")).mapInArrow(combine, LINKS))
     while not _are_stars(stars):
         above = stars.groupBy("node").agg(F.min("root")).toDF("root", "above")
         lifted = lookup_join(stars, above, "root", "left")
@@ -61,11 +63,14 @@ def component_minimum(nodes: DataFrame, links: DataFrame, value: Column | str) -
     return checkpoint(joined.withColumn("minimum", F.coalesce("minimum", value)).drop("root"))
 
 
+def _stars_of(links: pa.Table | pa.RecordBatch) -> list[pa.RecordBatch]:
+    return spanning_stars(links["node"].to_numpy(), links["root"].to_numpy()).to_batches()
+
+
 def _contracted(links: DataFrame) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "node", _LINKS_AT_ONCE):
-            stars = spanning_stars(table["node"].to_numpy(), table["root"].to_numpy())
-            yield from stars.to_batches()
+            yield from _stars_of(table)
 
     by_node = links.repartition("node").sortWithinPartitions("node")
     return checkpoint(by_node.mapInArrow(contract, LINKS))

@@ -1,8 +1,9 @@
 """Exact near-duplicates among embeddings, by a dual traversal of cover trees.
 
 Each label is the root of a tree. Nodes too large for one task, the *cells*, are split by Spark
-around centres drawn from them, and pairs of cells descend with them, pruned by their covering
-radii. Each remaining pair of cells is one task, which goes on down the cells' own cover trees.
+around centres drawn from them, and pairs of cells descend with them. A pair ends where its covering
+radii put all its points out of reach, or all within reach. Each remaining pair of small cells is one
+task, which goes on in the same way down the cells' own cover trees.
 
 Links are counted and united where they are found, so the pairs in a cluster of near copies never
 become rows. How much is pruned depends on the data: among vectors without any structure, the
@@ -10,6 +11,7 @@ radii rule out little, and most pairs of a label's cells have to be looked at.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -92,28 +94,36 @@ def _linked_points(points: DataFrame, min_cosine: float, cell_rows: int) -> Data
     root_cell = F.concat_ws(" ", F.size("unit").cast("string"), F.hex("label"))
     points = points.select("node", "unit", "weight", root_cell.alias("cell"))
     pairs = points.select(F.col("cell").alias("left"), F.col("cell").alias("right")).distinct()
+    settled = []
     while True:
         crowded = checkpoint(points.groupBy("cell").count().where(F.col("count") > cell_rows))
         if crowded.count() == 0:
             break
-        points, pairs = _descend(points, pairs, crowded, chord(min_cosine), cell_rows)
+        points, children = _split_cells(points, crowded, cell_rows)
+        pairs, all_close = _child_pairs(pairs, children, chord(min_cosine))
+        settled.append(_links_of_close_cells(points, all_close))
+        points = lookup_join(points, _sides(pairs).select("cell").distinct(), "cell", "left_semi")
 
     def traverse(table: pa.Table) -> pa.Table:
         return _traversed(table, min_cosine)
 
-    sides = pairs.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right"))))
-    return (
-        points.join(sides, "cell")
+    traversed = (
+        points.join(_sides(pairs), "cell")
         .repartition(shuffle_partitions(points), "left", "right")
         .groupBy("left", "right")
         .applyInArrow(traverse, "node long, links long, root long")
     )
+    return reduce(DataFrame.union, settled, traversed)
 
 
-def _descend(
-    points: DataFrame, pairs: DataFrame, crowded: DataFrame, reach: float, cell_rows: int
+def _sides(pairs: DataFrame) -> DataFrame:
+    return pairs.withColumn("cell", F.explode(F.array_distinct(F.array("left", "right"))))
+
+
+def _split_cells(
+    points: DataFrame, crowded: DataFrame, cell_rows: int
 ) -> tuple[DataFrame, DataFrame]:
-    """Go down one level: split the crowded cells, and keep the pairs of children within reach.
+    """Go down one level: the points in their new cells, and each old ``cell``'s child ``ball``s.
 
     A cell that is small enough becomes its own only child.
     """
@@ -136,19 +146,40 @@ def _descend(
     )
     placed = stored(placed, "cells")
     name = F.concat_ws("/", "cell", F.col("child").cast("string"))
-    radii = placed.groupBy("cell", "child").agg(F.max("distance").alias("radius"))
-    ball = F.struct(name.alias("name"), "centre.unit", "radius")
-    children = checkpoint(radii.join(centres, ["cell", "child"]).select("cell", ball.alias("ball")))
+    extents = placed.groupBy("cell", "child").agg(
+        F.max("distance").alias("radius"), F.sum("weight").alias("weight")
+    )
+    ball = F.struct(name.alias("name"), "centre.*", "radius", "weight").alias("ball")
+    children = checkpoint(extents.join(centres, ["cell", "child"]).select("cell", ball))
+    return placed.select("node", "unit", "weight", name.alias("cell")), children
 
+
+def _child_pairs(pairs: DataFrame, children: DataFrame, reach: float) -> tuple[DataFrame, ...]:
+    """The pairs of children that stay undecided, and as balls those that are close throughout."""
     below = pairs.join(children.toDF("left", "a"), "left")
     below = below.join(children.toDF("right", "b"), "right")
-    gap = _distance(F.col("a.unit"), F.col("b.unit")) - F.col("a.radius") - F.col("b.radius")
     once = (F.col("left") != F.col("right")) | (F.col("a.name") <= F.col("b.name"))
-    within_reach = below.where(once & (gap <= reach + SLACK)).select("a.name", "b.name")
-    return (
-        placed.select("node", "unit", "weight", name.alias("cell")),
-        checkpoint(within_reach.toDF("left", "right")),
+    apart, radii = F.col("apart"), F.col("a.radius") + F.col("b.radius") + SLACK
+    below = below.where(once).withColumn("apart", _distance(F.col("a.unit"), F.col("b.unit")))
+    balls = [F.col(side).dropFields("unit").alias(side) for side in "ab"]
+    within_reach = checkpoint(below.where(apart - radii <= reach).select(*balls, "apart"))
+    undecided = within_reach.where(apart + radii > reach).select("a.name", "b.name")
+    return undecided.toDF("left", "right"), within_reach.where(apart + radii <= reach)
+
+
+def _links_of_close_cells(points: DataFrame, pairs: DataFrame) -> DataFrame:
+    """What a traversal would find: each point links to all of the other cell, itself excepted."""
+    mirrored = pairs.where("a.name != b.name").select("b", "a")
+    partners = (
+        pairs.select("a", "b")
+        .union(mirrored)
+        .groupBy(F.col("a.name").alias("cell"), F.col("a.node").alias("centre"))
+        .agg(F.sum("b.weight").alias("links"), F.expr("bool_or(a.name = b.name) AS meets_itself"))
+    )
+    members = lookup_join(points, partners, "cell").selectExpr(
+        "node", "links - if(meets_itself, weight, 0)", "centre"
     )
+    return members.union(pairs.select("a.node", F.lit(0), "b.node"))
 
 
 def _distance(a: Column, b: Column) -> Column:

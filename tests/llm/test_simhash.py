@@ -51,7 +51,8 @@ def test_links_connect_exactly_the_close_fingerprints(spark, distance):
     draw = random.Random(distance)
     prints = [0, -1, -(2**63), *(draw.randrange(-(2**63), 2**63) for _ in range(20))]
     for _ in range(400):
-        flipped = draw.choice(prints) ^ sum(1 << b for b in draw.sample(range(64), draw.randint(1, 6)))
+        bits = draw.sample(range(64), draw.randint(1, 6))
+        flipped = draw.choice(prints) ^ sum(1 << bit for bit in bits)
         prints.append((flipped + 2**63) % 2**64 - 2**63)
     nodes = spark.createDataFrame([(value,) for value in set(prints)], "node long")
     found = dict(connected_components(fingerprint_links(nodes, distance)).collect())

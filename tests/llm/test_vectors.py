@@ -112,6 +112,14 @@ def test_labels_split_into_cells_lose_no_link(spark):
     assert unordered(found.collect()) == unordered(expected_components(rows, 0.93))
 
 
+def test_a_hot_cluster_is_settled_by_the_radii_of_its_cells_alone(spark, monkeypatch):
+    monkeypatch.delattr("secondbite.llm.embedding_dedup._traversed")
+    near_copies = 1 + 0.01 * np.random.default_rng(0).standard_normal((2000, 8))
+    rows = [(n, vector, 0) for n, vector in enumerate(near_copies.tolist() * 2)]
+    found = embedding_components(spark.createDataFrame(rows, EMBEDDINGS), cell_rows=40)
+    assert found.groupBy("n_links", "component_id").count().collect() == [(3999, 0, 4000)]
+
+
 def test_neighbours_of_odd_rows(spark):
     table = with_clashing_columns(spark.createDataFrame(ODD_ROWS, EMBEDDINGS))
     found = neighbours.search(stored(neighbours.build_index(table), "index"), table).collect()
