@@ -19,7 +19,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
 from secondbite.llm import buffers
-from secondbite.llm.rows import ROW_KEY, broadcast_with_code, keyed_texts, sparse_join, stored
+from secondbite.llm.rows import (
+    ROW_KEY,
+    broadcast_with_code,
+    keyed_texts,
+    sparse_join,
+    stored,
+    valid_text,
+)
 from secondbite.llm.tokenizer import Encoder, id_type
 from secondbite.operators.skew import lookup_join, salted_join
 
@@ -40,7 +47,7 @@ def encode(
     are ignored, and an empty table gives an empty result.
     """
     encoder = _lossless_encoder(docs.sparkSession, tokenizer_file)
-    texts = keyed_texts(docs)
+    texts = keyed_texts(docs.select("doc_id", valid_text().alias("text")))
     uses = shared_chunks(texts, chunk_bytes)
     chunk_ids = stored(_encoded_once(texts, uses, encoder, chunk_bytes), "chunk-ids")
     reusable = (

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from secondbite.cluster import small_table
 from secondbite.llm import buffers
-from secondbite.llm.rows import row_key, stored
+from secondbite.llm.rows import row_key, stored, whole_text
 from secondbite.operators.skew import fits_broadcast, lookup_join
 
 DIMENSIONS = ["source", "lang", "topic"]
@@ -107,7 +107,7 @@ def _decided(docs: DataFrame, mix: Mix) -> DataFrame:
         return F.coalesce(column.cast("string"), F.lit("")).alias(name)
 
     # Marked so that the optimizer does not copy the call into filters.
-    measured = measure.asNondeterministic()("text").alias("measured")
+    measured = measure.asNondeterministic()(whole_text()).alias("measured")
     topic = F.col("row")[mix.topic_column] if mix.topic_column else F.col("measured.topic")
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "id", "text_hash"), 11) / 2.0**53
     rows = docs.select(F.struct("*").alias("row"), *row_key(), measured).select(

@@ -26,6 +26,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def valid_text() -> Column:
+    """The same with U+FFFD for any bytes that are no UTF-8, which Spark lets into its strings."""
+    return F.make_valid_utf8(whole_text())
+
+
 def ordered_id() -> Column:
     """``doc_id`` as an ``id`` that is never null."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("id")

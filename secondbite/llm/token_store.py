@@ -39,6 +39,7 @@ from secondbite.llm.rows import (
     keyed_texts,
     ordered_id,
     stored,
+    valid_text,
 )
 from secondbite.llm.tokenizer import Encoder, id_type
 from secondbite.operators.skew import lookup_join
@@ -219,8 +220,9 @@ def _write_shards(
                     yield pa.record_batch({"doc_id": keys["doc_id"], "id": keys["id"], **places})
                     rows, tokens = rows + len(keys), tokens + len(payload)
 
+    texts = keyed_texts(docs.select("doc_id", valid_text().alias("text")))
     # The input partition is the last sort key, so even a run of equal rows is spread over tasks.
-    texts = keyed_texts(docs).withColumn("origin", F.spark_partition_id())
+    texts = texts.withColumn("origin", F.spark_partition_id())
     ranged = texts.repartitionByRange(shuffle_partitions(docs), *ROW_KEY, "origin")
     schema = "doc_id long, id long, shard long, row long, offset long, n_tokens long"
     return stored(ranged.sortWithinPartitions(*ROW_KEY).mapInArrow(write, schema), "token-shards")

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 
 from secondbite.cluster import checkpoint, small_table
 from secondbite.llm import buffers
-from secondbite.llm.rows import ROW_KEY, broadcast_with_code, keyed_texts, stored, whole_text
+from secondbite.llm.rows import (
+    ROW_KEY,
+    broadcast_with_code,
+    keyed_texts,
+    stored,
+    valid_text,
+    whole_text,
+)
 from secondbite.llm.text_cnn import Settings, TextCnn, train
 from secondbite.operators.skew import lookup_join
 
@@ -39,14 +46,16 @@ def fit_toxicity(
     default_threshold: float = 0.3,
     sample_rows: int = 20_000,
     sample_bytes: int = 32 << 20,
+    longest_sample_text: int = 1 << 19,
     settings: Settings = Settings(),
 ) -> ToxicityModel:
     """Learn from the documents that have a row in ``labels`` (``doc_id``, ``toxic`` 0 or 1).
 
     The network sees at most ``sample_rows`` distinct whole texts of ``sample_bytes`` in all, half
-    of each for either class, drawn by hash. A language's threshold is the one with the best F1 on
-    its calibration documents, and of equally good ones the nearest to ``default_threshold``. With
-    too few of those it is the threshold of all languages together, or else the default.
+    of each for either class, drawn by hash from those of up to ``longest_sample_text`` bytes. A
+    language's threshold is the one with the best F1 on its calibration documents, and of equally
+    good ones the nearest to ``default_threshold``. With too few of those it is the threshold of all
+    languages together, or else the default.
 
     Null ids and labels are ignored, and a document with both labels is toxic. If the labels hold
     one class only, or none, every text scores the labelled share of toxic documents.
@@ -57,8 +66,8 @@ def fit_toxicity(
     # Drawn by text, so that no copy of a fitted text is calibrated on.
     calibrates = F.pmod(F.xxhash64(whole_text()), F.lit(_CALIBRATION_ONE_IN)) == 0
 
-    sample = _sample(keyed_texts(docs.where(~calibrates)), known, sample_rows, sample_bytes)
-    network = train(*sample, settings)
+    fitted = docs.where(~calibrates & (F.octet_length(whole_text()) <= longest_sample_text))
+    network = train(*_sample(keyed_texts(fitted), known, sample_rows, sample_bytes), settings)
 
     score = _score(docs.sparkSession, network)
     step = F.least(F.floor(score * _STEPS), F.lit(_STEPS - 1)).alias("step")
@@ -112,7 +121,7 @@ def _score(spark: SparkSession, network: TextCnn) -> Column:
         return pa.array(np.concatenate(scores))
 
     # Marked so that the optimizer does not copy the call into filters.
-    return score.asNondeterministic()("text")
+    return score.asNondeterministic()(valid_text())
 
 
 def _sample(

@@ -1,5 +1,7 @@
 """The corpus pipeline, stage by stage and whole. The planted texts are made up for the tests."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from secondbite.llm import chunked_bpe, queries
 from secondbite.llm.rows import stored
@@ -32,6 +34,14 @@ def test_each_stage_takes_effect_on_odd_rows(spark, larger_folder):
     assert unordered(decoded) == unordered(row[:2] for row in mixed)
 
 
+def test_bytes_that_are_no_utf8_reach_the_end_as_replacement_characters(spark, folder):
+    # The byte FF is put into each text on purpose.
+    docs = documents(spark, [(n, prose(n, 20)) for n in range(30)])
+    broken = docs.withColumn("text", F.concat("text", F.unhex(F.lit("FF")).cast("string")))
+    texts = chunked_bpe.decode(stage_results(spark, broken, folder)[-1]).collect()
+    assert texts and all(row.text == prose(row.doc_id, 20) + "\ufffd" for row in texts)
+
+
 def test_an_empty_table_stays_empty(spark, folder):
     assert all(result.isEmpty() for result in stage_results(spark, documents(spark, []), folder))
 
