@@ -36,7 +36,7 @@ class Vocabulary:
         return [(channel, code) for channel in CHANNELS for code in self.codes[channel]]
 
     def position(self, channel: str, column: str) -> Column:
-        """The code in ``column`` as its position from 0; -1 if it is unknown and null if missing."""
+        """The code in ``column`` as its position from 0; -1 if unknown and null if missing."""
         known = F.lit(list(self.codes[channel])).cast("array<string>")
         return F.array_position(known, F.col(column)).cast("int") - 1
 
