@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -63,6 +64,19 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.toDF(*df.columns).checkpoint()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of a block, those settings that the session leaves open."""
+    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in open_keys:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in open_keys:
+            spark.conf.unset(key)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session asks of a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,13 +1,12 @@
 """The live order feed: Parquet files of messages that arrive in a folder."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from secondbite.cluster import scratch_folder
+from secondbite.cluster import default_settings, scratch_folder
 from secondbite.schema import ORDER_FEED
 from secondbite.sources.keyed_table import KeyedTable
 
@@ -49,7 +48,8 @@ def start(
     what has arrived and then ends.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _default_settings(spark, _STATE_STORE):
+    # A query copies the settings when it starts.
+    with default_settings(spark, _STATE_STORE):
         return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
 
 
@@ -76,16 +76,3 @@ def upsert_batches(
             table.upsert(changes(batch), label)
 
     return messages.writeStream.foreachBatch(apply)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open; a query copies them when it starts."""
-    open_keys = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in open_keys:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in open_keys:
-            spark.conf.unset(key)
