@@ -50,6 +50,8 @@ class Windows(NamedTuple):
     # chance, but more of them become anchors.
     gram_share: float
     within_text: bool
+    # A longer run of windows is cut into several passages, which overlap by a window less one unit.
+    per_passage: int
 
     @property
     def gram(self) -> int:
@@ -253,7 +255,7 @@ def _marks(bucket: pa.Table, within_text: bool) -> pa.Table:
 def _passages(
     batch: pa.RecordBatch, windows: Windows, hot: np.ndarray, buckets: int
 ) -> pa.RecordBatch:
-    """The longest runs of windows whose anchors recur and have the same group."""
+    """The runs of windows whose anchors recur and have the same group."""
     data, offsets = buffers.flat_bytes(batch["text"])
     units = windows.units(data, offsets)
     _, window_anchors = _window_anchors(units, windows)
@@ -271,7 +273,10 @@ def _passages(
     rows = buffers.owner_at(units.offsets, runs[:-1])
     joined = buffers.run_offsets(rows, groups, recurs)
     first, after = joined[:-1][recurs[joined[:-1]]], joined[1:][recurs[joined[:-1]]]
-    rows, starts, ends = rows[first], runs[first], runs[after] + windows.length - 1
+    pieces = -((runs[first] - runs[after]) // windows.per_passage)
+    first, after = np.repeat(first, pieces), np.repeat(after, pieces)
+    rows, starts = rows[first], runs[first] + windows.per_passage * buffers.ranges(0, pieces)
+    ends = np.minimum(starts + windows.per_passage, runs[after]) + windows.length - 1
     return pa.record_batch(
         {
             **{name: batch[name].take(rows) for name in ROW_KEY},

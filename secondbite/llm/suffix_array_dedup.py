@@ -37,7 +37,14 @@ def remove_repeated_bytes(
     remove nothing from each other, so repeated rows get the same result. A null ``doc_id`` comes
     after all others. Other columns are ignored, and an empty table gives an empty result.
     """
-    windows = Windows(buffers.byte_units, 1, min_bytes, gram_share=2 / 3, within_text=False)
+    windows = Windows(
+        buffers.byte_units,
+        unit_bytes=1,
+        length=min_bytes,
+        gram_share=2 / 3,
+        within_text=False,
+        per_passage=4096,
+    )
     texts = keyed_texts(docs)
     passages, repeats = candidate_passages(texts, windows)
     passages = stored(passages, "distinct-passages")

@@ -45,7 +45,15 @@ def remove_repeated_words(
     document and get the same result. A null ``doc_id`` comes after all others. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    windows = Windows(buffers.word_units, 4, min_words, gram_share=1 / 2, within_text=True)
+    # Spark copies a passage for each suffix that it takes from it, so passages are kept short.
+    windows = Windows(
+        buffers.word_units,
+        unit_bytes=4,
+        length=min_words,
+        gram_share=1 / 2,
+        within_text=True,
+        per_passage=128,
+    )
     texts = keyed_texts(docs)
     passages, copies = candidate_passages(texts, windows)
     tasks = shuffle_partitions(docs)

@@ -75,10 +75,21 @@ def test_crowded_prefixes_are_lengthened_and_lose_nothing(spark):
 
 def test_a_repeat_one_unit_short_stays_and_none_crosses_documents(spark):
     rows = [(1, "a b c"), (2, "d e f g"), (3, "b c d e"), (4, "x d e\tf\ny")]
-    kept = dict(remove_repeated_words(documents(spark, rows, 1), 3).select("doc_id", "kept").collect())
+    result = remove_repeated_words(documents(spark, rows, 1), 3)
+    kept = dict(result.select("doc_id", "kept").collect())
     assert kept == {1: "a b c", 2: "d e f g", 3: "b c d e", 4: "x \ny"}
 
 
+def test_very_long_periodic_texts(spark):
+    docs = documents(spark, [(1, "ha " * 300_000), (2, "oh " + "ha " * 300_000)])
+    assert plain(remove_repeated_words(docs), words_of) == [
+        (1, 300_000, [(1, 300_000)], ["ha"]),
+        (2, 300_001, [(1, 300_001)], ["oh"]),
+    ]
+    second = remove_repeated_bytes(docs).where("size(removed) > 0")
+    assert plain(second, bytes) == [(2, 900_003, [(2, 900_003)], [*b"oh"])]
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_bytes, remove_repeated_words])
 def test_empty_table(spark, remove):
     assert remove(documents(spark, [])).collect() == []
