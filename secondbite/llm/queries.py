@@ -15,7 +15,7 @@ from secondbite.llm import chunked_bpe, neighbours
 from secondbite.llm.embedding_dedup import embedding_components
 from secondbite.llm.mixing import mixing_decisions
 from secondbite.llm.pii import pseudonymized
-from secondbite.llm.rows import WHITE_SPACE, stored
+from secondbite.llm.rows import stored
 from secondbite.llm.simhash import simhash_components
 from secondbite.llm.suffix_array_dedup import remove_repeated_bytes
 from secondbite.llm.suffix_tree_dedup import remove_repeated_words
@@ -27,6 +27,8 @@ PSEUDONYM_SECRET_SETTING = "spark.secondbite.pseudonymSecret"
 
 _log = logging.getLogger(__name__)
 
+_NOT_ONE_SPACE = r"[\x20\x09-\x0D]{2,}+|[\x09-\x0D]"
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus: one row per document."""
@@ -117,7 +119,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_word_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 20-word sequences that occurred before."""
-    kept_words = F.trim(F.regexp_replace("kept", WHITE_SPACE, " "))
+    kept_words = F.trim(F.regexp_replace("kept", _NOT_ONE_SPACE, " "))
     return remove_repeated_words(documents(spark, folder), min_words=20).select(
         "doc_id",
         "n_words",
