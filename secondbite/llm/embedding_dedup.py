@@ -2,8 +2,8 @@
 
 Each label is the root of a tree. Nodes too large for one task, the *cells*, are split by Spark
 around centres drawn from them, and pairs of cells descend with them. A pair ends where its covering
-radii put all its points out of reach, or all within reach. Each remaining pair of small cells is one
-task, which goes on in the same way down the cells' own cover trees.
+radii put all its points out of reach, or all within reach. Each remaining pair of small cells is
+one task, which goes on in the same way down the cells' own cover trees.
 
 Links are counted and united where they are found, so the pairs in a cluster of near copies never
 become rows. How much is pruned depends on the data: among vectors without any structure, the

@@ -14,7 +14,6 @@ from secondbite.llm.buffers import owners, run_offsets
 
 _BATCH = 256
 _EXPANDED_PER_STEP = 4
-_ROUNDING = 1e-6
 
 
 class Graph(NamedTuple):
@@ -101,7 +100,8 @@ class Graph(NamedTuple):
 
         points = self.points.take(candidates, axis=0)
         # Points that rounding cannot tell apart shadow each other, but nothing else.
-        bars = np.minimum(scores + _ROUNDING, 1 - _ROUNDING)
+        rounding = 8 * np.finfo(scores.dtype).eps
+        bars = np.minimum(scores + rounding, 1 - rounding)
         shadows = points @ points.transpose(0, 2, 1) > bars[:, None, :]
         passed_over = candidates < 0
         for place in range(candidates.shape[1] - 1):
@@ -136,7 +136,9 @@ def on_sphere(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max()
     squares = np.square(scaled).sum(axis=1, keepdims=True)
     lifted = np.hstack([scaled, np.sqrt(squares.max() - squares)])
-    return (lifted / np.sqrt(squares.max())).astype(np.float32)
+    # Beside a far longer vector the others crowd at the pole, too close for single precision.
+    precision = np.float32 if np.median(squares) > 0.01 * squares.max() else np.float64
+    return (lifted / np.sqrt(squares.max())).astype(precision)
 
 
 def _packed_left(nodes: np.ndarray) -> np.ndarray:

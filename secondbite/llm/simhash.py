@@ -58,12 +58,12 @@ def drop_near_duplicates(
     one component.
     """
     is_first = (F.col("id") == F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    verdicts = (
+    fates = (
         _classed(docs, shingle_words, max_distance)
         .groupBy(*ROW_KEY)
         .agg(F.bool_or(is_first).alias("stays"), F.count("*").alias("rows"))
     )
-    disputed = checkpoint(verdicts.where("NOT stays OR rows > 1"))
+    disputed = checkpoint(fates.where("NOT stays OR rows > 1"))
 
     rows = docs.select(F.struct("*").alias("row"), *row_key())
     kept = sparse_join(rows, disputed, ROW_KEY, "left_anti").select("row")
@@ -157,7 +157,8 @@ def _verified_links(senders: np.ndarray, variants: np.ndarray, max_distance: int
     """Pair the senders of each variant with the one nearest to it, and keep the close pairs.
 
     If any two senders are close by way of this variant, the nearest is close to both. So these
-    pairs connect all that the full set of pairs would, and their number is not a square.
+    pairs connect all that the full set of pairs would, and their number is not a square. A pair
+    meets on several variants, so the pairs are deduplicated, down to one link per fingerprint.
     """
     order = np.argsort(variants)
     sizes = np.diff(run_offsets(variants[order]))

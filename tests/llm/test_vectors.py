@@ -131,12 +131,14 @@ def test_neighbours_of_odd_rows(spark):
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
-@pytest.mark.parametrize("shape", ["random", "uneven lengths", "clustered"])
+@pytest.mark.parametrize("shape", ["random", "uneven lengths", "outliers", "clustered"])
 def test_recall_over_several_shards(spark, shape):
     draw = np.random.default_rng(1)
     vectors = clustered(4500, 48) if shape == "clustered" else draw.standard_normal((4500, 48))
     if shape == "uneven lengths":
         vectors *= draw.lognormal(0, 0.5, (4500, 1))
+    if shape == "outliers":
+        vectors[::401] *= 10_000
     table = spark.createDataFrame([(n, v, 0) for n, v in enumerate(vectors.tolist())], EMBEDDINGS)
     index = stored(neighbours.build_index(table, shard_rows=2000), "index")
     found = neighbours.search(index, table.where("vec_id % 50 = 0")).collect()
