@@ -7,18 +7,17 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from secondbite.cluster import scratch_folder
+from secondbite.cluster import default_settings, scratch_folder
 
 # A row is known by its id and the hash of its text, so rows that share an id are kept apart.
 ROW_KEY = ["id", "text_hash"]
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
-
 # A null ``doc_id`` counts as this one, so it sorts after all others.
 NULL_ID = 2**63 - 1
 
 # The bitmap of a sparse join has at most this many rows of 64 bits, however large the input.
 _BITMAP_WORDS = 1 << 20
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def whole_text() -> Column:
@@ -49,10 +48,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into Parquet in the shared folder, where it outlives any executor.
 
-    Unlike a checkpoint the table is compressed, and readers fetch only the columns they need.
+    Unlike a checkpoint the table is compressed, and readers fetch only the columns they need. The
+    shuffle files behind it are released at once, not at some later garbage collection.
     """
     path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path, compression="zstd")
+    with default_settings(df.sparkSession, _RELEASE_SHUFFLES):
+        df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

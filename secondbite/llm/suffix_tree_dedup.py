@@ -24,7 +24,7 @@ from xxhash import xxh3_64_intdigest
 from secondbite.cluster import checkpoint, shuffle_partitions
 from secondbite.llm import buffers
 from secondbite.llm.passages import SPAN_COLUMNS, SPANS, Windows, candidate_passages, cut_spans
-from secondbite.llm.rows import ROW_KEY, keyed_texts
+from secondbite.llm.rows import ROW_KEY, keyed_texts, stored
 from secondbite.operators.skew import lookup_join
 
 _LEAVES_AT_ONCE = 20_000
@@ -56,16 +56,15 @@ def remove_repeated_words(
     )
     texts = keyed_texts(docs)
     passages, copies = candidate_passages(texts, windows)
-    tasks = shuffle_partitions(docs)
-    spread = passages.drop("group").repartition(tasks, *ROW_KEY, "start")
-    hashed = checkpoint(spread.mapInArrow(_hashed_words, f"{SPANS}, hashes binary, labels binary"))
-    suffixes, below_hot_nodes = _by_prefix(hashed, min_words, subtree_leaves)
+    hashed = passages.mapInArrow(_hashed_words, f"{SPANS}, hashes binary, labels binary")
+    suffixes, below_hot_nodes = _by_prefix(stored(hashed, "word-hashes"), min_words, subtree_leaves)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for subtrees in buffers.whole_groups(batches, "prefix", _LEAVES_AT_ONCE):
             yield from _later_leaves(subtrees, min_words).to_batches()
 
-    grouped = suffixes.repartition(tasks, "prefix").sortWithinPartitions("prefix")
+    dealt = suffixes.repartition(shuffle_partitions(docs), "prefix")
+    grouped = dealt.sortWithinPartitions("prefix")
     later = grouped.mapInArrow(search, "id long, text_hash long, start int")
     if below_hot_nodes is not None:
         later = later.union(below_hot_nodes)
