@@ -4,7 +4,7 @@ A column of texts is one flat array and its *offsets*: text ``i`` is
 ``data[offsets[i]:offsets[i + 1]]``.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 1 << 20
+_CACHED_VALUES = 1 << 14
 
 # Words are runs of bytes other than space, tab, line feed, vertical tab, form feed and return.
 NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -149,12 +150,35 @@ def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
 
 def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     """A polynomial hash of every ``width`` values in a row; ``width`` is a power of two."""
-    hashes, factor, covered = values.astype(np.uint64) * _MIX_1, int(_GOLDEN), 1
-    while covered < width:
-        wider = hashes[:-covered] * np.uint64(factor)
-        wider += hashes[covered:]
-        hashes, factor, covered = wider, factor * factor % 2**64, 2 * covered
-    return hashes
+
+    def hashed(stretch: np.ndarray) -> np.ndarray:
+        hashes, factor, covered = stretch.astype(np.uint64) * _MIX_1, int(_GOLDEN), 1
+        while covered < width:
+            wider = hashes[:-covered] * np.uint64(factor)
+            wider += hashes[covered:]
+            hashes, factor, covered = wider, factor * factor % 2**64, 2 * covered
+        return hashes
+
+    return _by_stretches(hashed, values, width)
+
+
+def sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum or maximum of every ``width`` values in a row."""
+
+    def picked(stretch: np.ndarray) -> np.ndarray:
+        covered = 1
+        while covered < width:
+            step = min(covered, width - covered)
+            stretch, covered = pick(stretch[:-step], stretch[step:]), covered + step
+        return stretch
+
+    return _by_stretches(picked, values, width)
+
+
+def _by_stretches(per_window: Callable, values: np.ndarray, width: int) -> np.ndarray:
+    """Apply a function of several passes to overlapping stretches that fit in the CPU's cache."""
+    starts = range(0, len(values) + 1, _CACHED_VALUES)
+    return np.hstack([per_window(values[at : at + _CACHED_VALUES + width - 1]) for at in starts])
 
 
 def packed_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -176,7 +200,7 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = NOT
 
 def byte_units(data: np.ndarray, offsets: np.ndarray) -> Units:
     """The texts as sequences of bytes."""
-    bounds = np.arange(len(data) + 1)
+    bounds = np.arange(len(data) + 1, dtype=np.int32)
     return Units(data, bounds[:-1], bounds[1:], offsets)
 
 

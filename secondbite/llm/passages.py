@@ -3,7 +3,7 @@
 Most text repeats nowhere, and need not enter a suffix array or tree. The *anchor* of a window is
 the smallest hash of the short grams inside it (Schleimer et al., "Winnowing", 2003). Equal windows
 have equal anchors, so only windows whose anchor occurs twice can repeat. Runs of those are the
-*passages*. Hashes only ever let too much through; what repeats is decided on the text itself.
+*passages*. A collision of anchors only lets too much through, which the search then clears.
 
 Each passage has a ``group``, and equal windows are always in passages of the same group. The group
 is one block of text that holds the anchor, so a near copy and its original meet as long passages.
@@ -93,10 +93,9 @@ def candidate_passages(texts: DataFrame, windows: Windows) -> tuple[DataFrame, D
             yield _passages(batch, windows, hot.value, buckets)
 
     marked = sparse_join(holders, by_text, ["holder"], "left", marks)
-    schema = f"{SPANS}, group long, passage binary"
-    passages = stored(marked.mapInArrow(extract, schema), "passages")
+    passages = marked.mapInArrow(extract, f"{SPANS}, group long, passage binary")
     digest = F.substring(F.unhex(F.sha2("passage", 256)), 1, 16)
-    firsts, repeated = split_copies(passages.withColumn("content", digest))
+    firsts, repeated = split_copies(stored(passages.withColumn("content", digest), "passages"))
     return firsts.drop("content").distinct(), copies.union(repeated)
 
 
@@ -124,20 +123,11 @@ def cut_spans(texts: DataFrame, spans: DataFrame, windows: Windows) -> DataFrame
     return sparse_join(texts, by_row, ROW_KEY, "left", spans).mapInArrow(cut, schema)
 
 
-def _sliding(pick: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum or maximum of every ``width`` values in a row."""
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = pick(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _window_anchors(units: Units, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
     """The hash of the gram at each unit, and the anchor of the window there (0: no window)."""
     grams = buffers.rolling_hashes(units.hashes, windows.gram)
     grams |= np.uint64(1)
-    smallest = _sliding(np.minimum, grams, windows.grams)
+    smallest = buffers.sliding(np.minimum, grams, windows.grams)
     anchors = np.zeros(len(units.hashes), np.uint64)
     anchors[: len(smallest)] = smallest
     overhang = np.minimum(np.diff(units.offsets), windows.length - 1)
@@ -148,7 +138,8 @@ def _window_anchors(units: Units, windows: Windows) -> tuple[np.ndarray, np.ndar
 def _anchor_positions(grams: np.ndarray, anchors: np.ndarray, windows: Windows) -> np.ndarray:
     """The grams that are the smallest of some window, ties included."""
     padded = np.concatenate([np.zeros(windows.grams - 1, np.uint64), anchors])
-    return np.flatnonzero(grams == _sliding(np.maximum, padded, windows.grams)[: len(grams)])
+    largest = buffers.sliding(np.maximum, padded, windows.grams)
+    return np.flatnonzero(grams == largest[: len(grams)])
 
 
 def _occurrences(batch: pa.RecordBatch, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
@@ -259,7 +250,9 @@ def _passages(
     data, offsets = buffers.flat_bytes(batch["text"])
     units = windows.units(data, offsets)
     _, window_anchors = _window_anchors(units, windows)
-    runs = buffers.run_offsets(window_anchors, buffers.owners(units.offsets))
+    opens_run = np.zeros(len(window_anchors) + 1, bool)
+    opens_run[buffers.run_offsets(window_anchors)] = opens_run[units.offsets] = True
+    runs = np.flatnonzero(opens_run)
     anchors = buffers.mix(window_anchors[runs[:-1]])
 
     marks = batch["marks"].flatten()
