@@ -37,6 +37,8 @@ _HOT_ANCHORS = 500_000
 # A place is a text's hash with its last bits replaced by the number of a block of units.
 _BLOCK_UNITS = 1 << 14
 _BLOCK_MASK = 0xFFFF
+# A longer run of windows is cut into several passages, which overlap by a window less one unit.
+_PASSAGE_WINDOWS = 4096
 
 
 class Windows(NamedTuple):
@@ -50,8 +52,6 @@ class Windows(NamedTuple):
     # chance, but more of them become anchors.
     gram_share: float
     within_text: bool
-    # A longer run of windows is cut into several passages, which overlap by a window less one unit.
-    per_passage: int
 
     @property
     def gram(self) -> int:
@@ -96,7 +96,7 @@ def candidate_passages(texts: DataFrame, windows: Windows) -> tuple[DataFrame, D
     passages = marked.mapInArrow(extract, f"{SPANS}, group long, passage binary")
     digest = F.substring(F.unhex(F.sha2("passage", 256)), 1, 16)
     firsts, repeated = split_copies(stored(passages.withColumn("content", digest), "passages"))
-    return firsts.drop("content").distinct(), copies.union(repeated)
+    return firsts.drop("content"), copies.union(repeated)
 
 
 def split_copies(spans: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -266,10 +266,10 @@ def _passages(
     rows = buffers.owner_at(units.offsets, runs[:-1])
     joined = buffers.run_offsets(rows, groups, recurs)
     first, after = joined[:-1][recurs[joined[:-1]]], joined[1:][recurs[joined[:-1]]]
-    pieces = -((runs[first] - runs[after]) // windows.per_passage)
+    pieces = -((runs[first] - runs[after]) // _PASSAGE_WINDOWS)
     first, after = np.repeat(first, pieces), np.repeat(after, pieces)
-    rows, starts = rows[first], runs[first] + windows.per_passage * buffers.ranges(0, pieces)
-    ends = np.minimum(starts + windows.per_passage, runs[after]) + windows.length - 1
+    rows, starts = rows[first], runs[first] + _PASSAGE_WINDOWS * buffers.ranges(0, pieces)
+    ends = np.minimum(starts + _PASSAGE_WINDOWS, runs[after]) + windows.length - 1
     return pa.record_batch(
         {
             **{name: batch[name].take(rows) for name in ROW_KEY},

@@ -38,16 +38,11 @@ def remove_repeated_bytes(
     after all others. Other columns are ignored, and an empty table gives an empty result.
     """
     windows = Windows(
-        buffers.byte_units,
-        unit_bytes=1,
-        length=min_bytes,
-        gram_share=2 / 3,
-        within_text=False,
-        per_passage=4096,
+        buffers.byte_units, unit_bytes=1, length=min_bytes, gram_share=2 / 3, within_text=False
     )
     texts = keyed_texts(docs)
     passages, repeats = candidate_passages(texts, windows)
-    passages = stored(passages, "distinct-passages")
+    passages = stored(passages.distinct(), "distinct-passages")
 
     sizes = passages.groupBy("group").agg(F.sum("length").alias("bytes"))
     crowded = checkpoint(sizes.where(F.col("bytes") > array_bytes))

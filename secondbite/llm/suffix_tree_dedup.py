@@ -17,7 +17,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -45,18 +45,12 @@ def remove_repeated_words(
     document and get the same result. A null ``doc_id`` comes after all others. Other columns are
     ignored, and an empty table gives an empty result.
     """
-    # Spark copies a passage for each suffix that it takes from it, so passages are kept short.
     windows = Windows(
-        buffers.word_units,
-        unit_bytes=4,
-        length=min_words,
-        gram_share=1 / 2,
-        within_text=True,
-        per_passage=128,
+        buffers.word_units, unit_bytes=4, length=min_words, gram_share=1 / 2, within_text=True
     )
     texts = keyed_texts(docs)
     passages, copies = candidate_passages(texts, windows)
-    hashed = passages.mapInArrow(_hashed_words, f"{SPANS}, hashes binary, labels binary")
+    hashed = passages.distinct().mapInArrow(_hashed_words, f"{SPANS}, hashes binary")
     suffixes, below_hot_nodes = _by_prefix(stored(hashed, "word-hashes"), min_words, subtree_leaves)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,20 +94,64 @@ def deep_nodes(paths: np.ndarray, subtrees: np.ndarray) -> Iterator[tuple[np.nda
 
 
 def _hashed_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each passage by the 64-bit ``hashes`` of its words, and their one-byte ``labels``."""
+    """Replace each passage by the 64-bit ``hashes`` of its words."""
     for batch in batches:
         for rows in buffers.slices(batch["passage"]):
             words = chain.from_iterable(map(bytes.split, batch["passage"][rows].to_pylist()))
             hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64)
             offsets = buffers.offsets_of(batch["length"][rows].to_numpy())
             spans = batch[rows].select(SPAN_COLUMNS)
-            spans = spans.append_column("hashes", buffers.binary_array(hashes, offsets))
-            yield spans.append_column("labels", buffers.binary_array(hashes.astype("u1"), offsets))
+            yield spans.append_column("hashes", buffers.binary_array(hashes, offsets))
 
 
-def _prefix(words: int) -> Column:
-    """The hash of a suffix's first words."""
-    return F.xxhash64(F.substring("hashes", 8 * F.col("skip") + 1, 8 * words))
+def _prefix_hashes(words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from each start, made of two stretches that cover them."""
+    width = 1 << length.bit_length() - 1
+    stretches = buffers.rolling_hashes(words, width)
+    hashes = buffers.mix(stretches[starts], length) + stretches[starts + length - width]
+    return hashes.view(np.int64)
+
+
+def _suffixes(
+    passages: DataFrame, depth: int, crowded: list[DataFrame], as_leaves: bool
+) -> DataFrame:
+    """Every suffix of ``depth`` words, with its shortest ``prefix`` that is not crowded.
+
+    ``crowded`` has a table for each ``level``, on which prefixes have 1, 2, 4 and so on words.
+    Leaves also have their position and their path in the tree, which counting does not need.
+    """
+    lengths = {f"prefix_{level}": min(1 << level, depth) for level in range(len(crowded) + 1)}
+
+    def take_apart(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, offsets = buffers.flat_bytes(batch["hashes"])
+        words, counts = data.view(np.uint64), batch["length"].to_numpy() - depth + 1
+        starts = buffers.ranges(offsets[:-1] // words.itemsize, counts)
+        columns = {name: _prefix_hashes(words, starts, length) for name, length in lengths.items()}
+        if as_leaves:
+            labels = np.lib.stride_tricks.sliding_window_view(words.astype(np.uint8), depth)[starts]
+            columns |= {name: np.repeat(batch[name].to_numpy(), counts) for name in ROW_KEY}
+            columns["start"] = buffers.ranges(batch["start"].to_numpy(), counts).astype(np.int32)
+            columns["window"] = _prefix_hashes(words, starts, depth)
+            columns["labels"] = buffers.binary_array(labels, depth * np.arange(len(starts) + 1))
+        return pa.record_batch(columns)
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (take_apart(batch[rows]) for rows in buffers.slices(batch["hashes"]))
+
+    schema = ", ".join(f"{name} long" for name in lengths)
+    if as_leaves:
+        schema += ", id long, text_hash long, start int, window long, labels binary"
+    suffixes = passages.mapInArrow(explode, schema)
+    suffixes = suffixes.withColumns({"prefix": F.col("prefix_0"), "level": F.lit(0)})
+    for level, table in enumerate(crowded, start=1):
+        fits = F.col("count").isNull()
+        longer = {
+            "prefix": F.when(fits, F.col("prefix")).otherwise(F.col(f"prefix_{level}")),
+            "level": F.when(fits, F.col("level")).otherwise(level),
+        }
+        suffixes = lookup_join(suffixes, table, "prefix", "left").withColumns(longer).drop("count")
+    return suffixes.drop(*lengths)
 
 
 def _by_prefix(passages: DataFrame, depth: int, leaves: int) -> tuple[DataFrame, DataFrame | None]:
@@ -122,27 +160,18 @@ def _by_prefix(passages: DataFrame, depth: int, leaves: int) -> tuple[DataFrame,
     A crowded prefix is doubled in length. One that is still crowded at the full depth is itself a
     deep node. Its leaves are never gathered: all but the earliest come back as a second table.
     """
-    length = 1
-    suffixes = passages.withColumn("skip", F.explode(F.sequence(F.lit(0), F.col("length") - depth)))
-    suffixes = suffixes.withColumns({"prefix": _prefix(length), "is_new": F.lit(True)})
+    lengthened = []
     while True:
-        sizes = suffixes.where("is_new").groupBy("prefix").count()
-        crowded = checkpoint(sizes.where(F.col("count") > leaves))
+        level = len(lengthened)
+        suffixes = _suffixes(passages, depth, lengthened, as_leaves=False)
+        sizes = suffixes.where(F.col("level") == level).groupBy("prefix").count()
+        crowded = stored(sizes.where(F.col("count") > leaves), "crowded-prefixes")
         all_fit = crowded.count() == 0
-        if all_fit or length == depth:
+        if all_fit or 1 << level >= depth:
             break
-        length, is_crowded = min(2 * length, depth), F.col("count").isNotNull()
-        longer = F.when(is_crowded, _prefix(length)).otherwise(F.col("prefix"))
-        marked = lookup_join(suffixes, crowded, "prefix", "left")
-        suffixes = marked.withColumns({"prefix": longer, "is_new": is_crowded}).drop("count")
-
-    suffixes = suffixes.select(
-        *ROW_KEY,
-        (F.col("start") + F.col("skip")).alias("start"),
-        "prefix",
-        _prefix(depth).alias("window"),
-        F.substring("labels", F.col("skip") + 1, depth).alias("labels"),
-    )
+        lengthened.append(crowded)
+
+    suffixes = _suffixes(passages, depth, lengthened, as_leaves=True).drop("level")
     if all_fit:
         return suffixes, None
     position, node = F.struct("id", "start"), ["prefix", "window", "labels"]
