@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from secondbite.cluster import checkpoint, shuffle_partitions
+from secondbite.cluster import shuffle_partitions
 from secondbite.llm import buffers
 from secondbite.llm.passages import SPANS, Windows, candidate_passages, cut_spans, split_copies
 from secondbite.llm.rows import ROW_KEY, keyed_texts, stored
@@ -42,10 +42,12 @@ def remove_repeated_bytes(
     )
     texts = keyed_texts(docs)
     passages, repeats = candidate_passages(texts, windows)
-    passages = stored(passages.distinct(), "distinct-passages")
+    # A passage that one text holds many times is searched once, for all of its starts.
+    equal = passages.groupBy(*ROW_KEY, "length", "group", "passage")
+    passages = stored(equal.agg(F.collect_set("start").alias("starts")), "distinct-passages")
 
     sizes = passages.groupBy("group").agg(F.sum("length").alias("bytes"))
-    crowded = checkpoint(sizes.where(F.col("bytes") > array_bytes))
+    crowded = stored(sizes.where(F.col("bytes") > array_bytes), "crowded-groups")
     if crowded.count():
         too_many = lookup_join(passages, crowded, "group", "left_semi")
         repeats = repeats.union(_repeats_by_window(too_many, min_bytes))
@@ -79,12 +81,13 @@ def _repeats(passages: pa.Table, min_bytes: int) -> pa.Table:
 
     starts = suffixes[later]
     starts, ends, rows = buffers.merged_spans(starts, starts + min_bytes, rows[later])
-    in_text = passages["start"].to_numpy()[rows] + starts - offsets[rows]
+    places, place_offsets = buffers.flat_lists(passages["starts"].take(rows).combine_chunks())
+    spans = buffers.owners(place_offsets)
     return pa.table(
         {
-            **{name: passages[name].take(rows) for name in ROW_KEY},
-            "start": in_text.astype(np.int32),
-            "length": (ends - starts).astype(np.int32),
+            **{name: passages[name].take(rows[spans]) for name in ROW_KEY},
+            "start": places.to_numpy() + (starts - offsets[rows])[spans].astype(np.int32),
+            "length": (ends - starts)[spans].astype(np.int32),
         }
     )
 
@@ -96,7 +99,8 @@ def _repeats_by_window(passages: DataFrame, min_bytes: int) -> DataFrame:
     """
     spread = passages.repartition(shuffle_partitions(passages), *ROW_KEY)
     skip = F.explode(F.sequence(F.lit(0), F.col("length") - min_bytes))
-    strings = spread.withColumn("skip", skip).select(
+    each = spread.withColumn("start", F.explode("starts")).withColumn("skip", skip)
+    strings = each.select(
         *ROW_KEY,
         (F.col("start") + F.col("skip")).alias("start"),
         F.lit(min_bytes).alias("length"),
