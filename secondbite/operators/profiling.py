@@ -1,6 +1,6 @@
 """Exact profiles of an order history: counts, column summaries, histograms and trends."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import combinations
 
@@ -85,13 +85,15 @@ def _for_every_column(
     return names.join(described, "column_name", "left").fillna(0, list(counts))
 
 
-def histograms(df: DataFrame, bins: dict[str, int]) -> DataFrame:
+def histograms(
+    df: DataFrame, bins: dict[str, int], ranges: Mapping[str, Sequence[float]] | None = None
+) -> DataFrame:
     """Equal-width histograms with the given number of bins per column, empty bins included.
 
     A bin holds its lower edge, and the last one its upper edge too. A constant column's range is
-    widened by 0.5 on each side.
+    widened by 0.5 on each side. Known ``ranges``, each column's extremes, save one scan.
     """
-    ranges = df.select(
+    ranges = ranges or df.select(
         *[F.array(F.min(name), F.max(name)).cast("array<double>").alias(name) for name in bins]
     ).first()
     edges, bin_numbers = [], []

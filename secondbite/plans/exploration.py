@@ -16,22 +16,28 @@ from secondbite.sources.versions import write_report
 def explore(
     orders: DataFrame, labels: DataFrame, path: str, start: date = windows.HISTORY_START
 ) -> str:
-    """Write the profile of a history and its labels as one report, and return its folder."""
+    """Write the profile of a history and its labels as one report, and return its folder.
+
+    What several tables need, such as the counts by day, is computed once.
+    """
     spark = orders.sparkSession
-    numeric, histograms, restaurants = run_concurrently(
+    numeric, categorical, restaurants, days = run_concurrently(
         spark,
-        lambda: profiling.describe_numeric(orders),
-        lambda: profiling.histograms(orders, profiling.ORDER_HISTOGRAM_BINS),
+        lambda: checkpoint(profiling.describe_numeric(orders)),
+        lambda: checkpoint(profiling.describe_categorical(orders)),
         lambda: checkpoint(profiling.restaurant_profile(orders)),
+        lambda: checkpoint(orders.groupBy("order_date", "is_failed").count()),
     )
+    ranges = {row.column_name: (row.min_value, row.max_value) for row in numeric.collect()}
+    customers = categorical.where("column_name = 'customer_id'").select("n_distinct")
     tables = {
-        "summary": summarise(orders, labels, start),
-        "categorical_profile": profiling.describe_categorical(orders),
+        "summary": _summary(days, len(orders.columns), customers, labels, start),
+        "categorical_profile": categorical,
         "numeric_profile": numeric,
         "label_coverage": label_coverage(orders, labels),
         "class_balance": class_balance(labels),
-        "histograms": histograms,
-        "daily_trend": profiling.daily_trend(orders),
+        "histograms": profiling.histograms(orders, profiling.ORDER_HISTOGRAM_BINS, ranges),
+        "daily_trend": days.groupBy("order_date").agg(F.sum("count").alias("n_orders")),
         "restaurant_profile": restaurants,
         "price_volume_fit": profiling.price_volume_fit(restaurants),
         "column_types": profiling.column_types(orders),
@@ -39,29 +45,26 @@ def explore(
     return write_report(spark, path, tables)
 
 
-def summarise(orders: DataFrame, labels: DataFrame, start: date) -> DataFrame:
+def _summary(
+    days: DataFrame, columns: int, customers: DataFrame, labels: DataFrame, start: date
+) -> DataFrame:
     """One row: the size of the history, what is kept from ``start`` on, and the labels."""
     day, n = F.col("order_date"), F.col("count")
     kept = day >= windows.day_literal(start)
-    customers = orders.agg(F.count_distinct("customer_id"))
     label_counts = distinct_labels(labels).agg(
         F.struct(
             F.count("*").alias("n_labelled"), F.count_if(F.col(LABEL) == 1).alias("n_returning")
         )
     )
-    summary = (
-        orders.groupBy("order_date", "is_failed")
-        .count()
-        .agg(
-            F.zeroifnull(F.sum(n)).alias("n_orders"),
-            F.lit(len(orders.columns)).alias("n_columns"),
-            customers.scalar().alias("n_customers"),
-            F.min(day).alias("first_date"),
-            F.zeroifnull(F.sum(F.when(kept, n))).alias("n_kept"),
-            F.zeroifnull(F.sum(F.when(kept, n * F.col("is_failed")))).alias("n_kept_failed"),
-            F.count_distinct(F.when(kept, dates.month_index(day))).alias("n_kept_months"),
-            F.min(F.when(kept, day)).alias("first_kept_date"),
-            F.max(F.when(kept, day)).alias("last_kept_date"),
-        )
+    summary = days.agg(
+        F.zeroifnull(F.sum(n)).alias("n_orders"),
+        F.lit(columns).alias("n_columns"),
+        customers.scalar().alias("n_customers"),
+        F.min(day).alias("first_date"),
+        F.zeroifnull(F.sum(F.when(kept, n))).alias("n_kept"),
+        F.zeroifnull(F.sum(F.when(kept, n * F.col("is_failed")))).alias("n_kept_failed"),
+        F.count_distinct(F.when(kept, dates.month_index(day))).alias("n_kept_months"),
+        F.min(F.when(kept, day)).alias("first_kept_date"),
+        F.max(F.when(kept, day)).alias("last_kept_date"),
     )
     return summary.withColumn("labels", label_counts.scalar()).select(*summary.columns, "labels.*")

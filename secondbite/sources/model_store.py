@@ -5,7 +5,6 @@ nothing else from training. Each month is saved in a versioned folder of its own
 touches no other. A path may instead hold the two tables directly, with models trained elsewhere.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
