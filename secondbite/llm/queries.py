@@ -19,7 +19,7 @@ from secondbite.llm.rows import stored
 from secondbite.llm.simhash import simhash_components
 from secondbite.llm.suffix_array_dedup import remove_repeated_bytes
 from secondbite.llm.suffix_tree_dedup import remove_repeated_words
-from secondbite.llm.token_store import write_token_store
+from secondbite.llm.token_store import fetch, stored_keys, write_token_store
 from secondbite.llm.toxicity import fit_toxicity, score_toxicity
 from secondbite.sources.tables import table_path
 
@@ -72,7 +72,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def token_store_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as binary token shards, and fetch every document back through the index."""
     store = write_token_store(documents(spark, folder), scratch_folder(spark, "tokens"), end_id=2)
-    fetched = store.fetch(store.keys(spark), packed=True)
+    fetched = fetch(store, stored_keys(spark, store), packed=True)
     return fetched.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

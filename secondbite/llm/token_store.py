@@ -55,7 +55,7 @@ _IDS_PER_READ = 1 << 20
 
 
 class TokenStore:
-    """A finished store, read by key from plain Python or in bulk with Spark."""
+    """A finished store, read by key without Spark. ``fetch`` reads it in bulk."""
 
     def __init__(self, folder: str):
         """``folder`` is a URI or an absolute local path."""
@@ -71,54 +71,10 @@ class TokenStore:
         key = np.array([[NULL_ID if doc_id is None else doc_id, copy]], "<i8")
         # This is Spark's xxhash64 of the two numbers.
         key_hash = xxh64_intdigest(key[:, 1].tobytes(), xxh64_intdigest(key[:, 0].tobytes(), 42))
-        _, records = self._locate((key_hash >> 1) % self.index_parts, key)
-        return self._payload(records) if len(records) else None
-
-    def keys(self, spark: SparkSession) -> DataFrame:
-        """The ``doc_id`` and ``copy`` of every stored document."""
-        return spark.read.parquet(f"{self.folder}/keys")
-
-    def fetch(self, keys: DataFrame, packed: bool = False) -> DataFrame:
-        """For each row of ``keys`` that is stored: its key, ``start``, ``n_tokens`` and ``ids``.
-
-        Without a ``copy`` column, copy 0 is meant. ``packed`` gives the ids as binary, in
-        little-endian 32-bit integers, instead of as an array.
-        """
-        copy = (F.col("copy") if "copy" in keys.columns else F.lit(0)).cast("long").alias("copy")
-        keyed = keys.select(F.col("doc_id").cast("long"), ordered_id(), copy).dropna(subset="copy")
-        tasks = shuffle_partitions(keys)
-
-        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for first, after in pairwise(buffers.run_offsets(batch["part"].to_numpy())):
-                    asked = batch[first:after]
-                    found, records = self._locate(asked["part"][0].as_py(), _keys_of(asked))
-                    columns = {name: asked[name].take(found) for name in ("doc_id", "copy")}
-                    yield pa.record_batch(columns | {name: records[name] for name in LOCATION})
-
-        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            wrap = buffers.binary_array if packed else buffers.list_array
-            for batch in batches:
-                before = buffers.offsets_of(batch["n_tokens"].to_numpy())
-                for first, after in pairwise(buffers.run_offsets(before[:-1] // _IDS_PER_READ)):
-                    rows = batch[first:after]
-                    ids = self._payload({name: rows[name].to_numpy() for name in LOCATION})
-                    lists = wrap(ids.astype("<i4"), before[first : after + 1] - before[first])
-                    yield rows.drop_columns(["shard", "offset"]).append_column("ids", lists)
-
-        location = ", ".join(f"{name} long" for name in LOCATION)
-        ids = "binary" if packed else "array<int>"
-        return (
-            _with_part(keyed, self.index_parts)
-            .repartition(tasks, "part")
-            .sortWithinPartitions("part")
-            .mapInArrow(locate, f"doc_id long, copy long, {location}")
-            .repartition(tasks, F.floor(F.col("start") / _IDS_PER_READ))
-            .sortWithinPartitions("start")
-            .mapInArrow(read, f"doc_id long, copy long, start long, n_tokens long, ids {ids}")
-        )
-
-    def _locate(self, part: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        _, records = self.locate((key_hash >> 1) % self.index_parts, key)
+        return self.payload(records) if len(records) else None
+
+    def locate(self, part: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which of these keys of one index part are stored, and their records."""
         with _open(_index_file(self.folder, part)) as file:
             if part not in self._hashes:
@@ -139,7 +95,7 @@ class TokenStore:
         confirmed = records["fingerprint"] == fingerprints(keys[found])
         return found[confirmed], records[confirmed]
 
-    def _payload(self, locations: np.ndarray | dict[str, np.ndarray]) -> np.ndarray:
+    def payload(self, locations: np.ndarray | dict[str, np.ndarray]) -> np.ndarray:
         """The ids at these locations, end to end; neighbouring documents take one read."""
         shards, offsets = locations["shard"], locations["offset"]
         before = buffers.offsets_of(locations["n_tokens"])
@@ -154,6 +110,52 @@ class TokenStore:
         return ids
 
 
+def stored_keys(spark: SparkSession, store: TokenStore) -> DataFrame:
+    """The ``doc_id`` and ``copy`` of every stored document."""
+    return spark.read.parquet(f"{store.folder}/keys")
+
+
+def fetch(store: TokenStore, keys: DataFrame, packed: bool = False) -> DataFrame:
+    """For each row of ``keys`` that is stored: its key, ``start``, ``n_tokens`` and ``ids``.
+
+    Without a ``copy`` column, copy 0 is meant. ``packed`` gives the ids as binary, in
+    little-endian 32-bit integers, instead of as an array.
+    """
+    copy = (F.col("copy") if "copy" in keys.columns else F.lit(0)).cast("long").alias("copy")
+    keyed = keys.select(F.col("doc_id").cast("long"), ordered_id(), copy).dropna(subset="copy")
+    tasks = shuffle_partitions(keys)
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, after in pairwise(buffers.run_offsets(batch["part"].to_numpy())):
+                asked = batch[first:after]
+                found, records = store.locate(asked["part"][0].as_py(), _keys_of(asked))
+                columns = {name: asked[name].take(found) for name in ("doc_id", "copy")}
+                yield pa.record_batch(columns | {name: records[name] for name in LOCATION})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wrap = buffers.binary_array if packed else buffers.list_array
+        for batch in batches:
+            before = buffers.offsets_of(batch["n_tokens"].to_numpy())
+            for first, after in pairwise(buffers.run_offsets(before[:-1] // _IDS_PER_READ)):
+                rows = batch[first:after]
+                ids = store.payload({name: rows[name].to_numpy() for name in LOCATION})
+                lists = wrap(ids.astype("<i4"), before[first : after + 1] - before[first])
+                yield rows.drop_columns(["shard", "offset"]).append_column("ids", lists)
+
+    location = ", ".join(f"{name} long" for name in LOCATION)
+    ids = "binary" if packed else "array<int>"
+    return (
+        _with_part(keyed, store.index_parts)
+        .repartition(tasks, "part")
+        .sortWithinPartitions("part")
+        .mapInArrow(locate, f"doc_id long, copy long, {location}")
+        .repartition(tasks, F.floor(F.col("start") / _IDS_PER_READ))
+        .sortWithinPartitions("start")
+        .mapInArrow(read, f"doc_id long, copy long, start long, n_tokens long, ids {ids}")
+    )
+
+
 def write_token_store(
     docs: DataFrame,
     folder: str,

@@ -17,7 +17,7 @@ from secondbite.llm import buffers, chunked_bpe, queries
 from secondbite.llm.chunked_bpe import BYTE_BPE
 from secondbite.llm.perfect_hash import PerfectHash
 from secondbite.llm.rows import keyed_texts
-from secondbite.llm.token_store import WORD_BPE, TokenStore, write_token_store
+from secondbite.llm.token_store import WORD_BPE, TokenStore, fetch, stored_keys, write_token_store
 from secondbite.llm.tokenizer import Encoder
 from tests.llm.brute_force import rank_of
 from tests.llm.corpora import documents, odd_rows, prose, unordered, with_clashing_columns
@@ -130,7 +130,7 @@ def test_store_of_odd_rows(spark, tmp_path):
     folder = str(tmp_path / "a store")
     write_token_store(docs, folder, end_id=2, shard_bytes=2000, keys_per_index_part=2)
     store = TokenStore(folder)
-    rows = store.fetch(store.keys(spark)).orderBy("start").collect()
+    rows = fetch(store, stored_keys(spark, store)).orderBy("start").collect()
 
     expected = [(doc_id, [*ids_of(text, WORD_BPE), 2]) for doc_id, text in odd_rows()]
     assert unordered((row.doc_id, row.ids) for row in rows) == unordered(expected)
@@ -143,7 +143,7 @@ def test_store_of_odd_rows(spark, tmp_path):
     assert all(store.get(row.doc_id, row["copy"]).tolist() == row.ids for row in rows)
     assert all(store.get(absent) is None for absent in range(100, 600))
     asked = spark.createDataFrame([(4,), (4,), (999,)], "doc_id long")
-    assert [row.doc_id for row in store.fetch(asked).collect()] == [4, 4]
+    assert [row.doc_id for row in fetch(store, asked).collect()] == [4, 4]
     with pytest.raises(FileExistsError):
         write_token_store(docs, folder, end_id=2)
 
@@ -160,7 +160,7 @@ def test_wide_ids_and_a_damaged_shard(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     empty = documents(spark, [])
     store = write_token_store(empty, str(tmp_path), end_id=2)
-    assert store.fetch(store.keys(spark)).collect() == [] and store.get(1) is None
+    assert fetch(store, stored_keys(spark, store)).collect() == [] and store.get(1) is None
     assert chunked_bpe.decode(chunked_bpe.encode(empty)).collect() == []
 
 
