@@ -209,10 +209,12 @@ def _bucket_counts(texts: pa.Array, labels: np.ndarray, buckets: int) -> tuple:
         uses.append((used.astype(np.uint32) << 1 | labels[rows][text].astype(np.uint32)).ravel())
     uses = np.concatenate(uses)
     uses.sort()
-    runs = buffers.run_offsets(uses >> 1)
-    counts, ones = np.diff(runs), np.add.reduceat(uses & 1, runs[:-1], dtype=np.uint32)
+    runs = buffers.run_offsets(uses)
+    uses, times = uses[runs[:-1]], np.diff(runs)
+    firsts = buffers.run_offsets(uses >> 1)[:-1]
+    counts, ones = np.add.reduceat(times, firsts), np.add.reduceat(times * (uses & 1), firsts)
     shared = counts > 1
-    return (uses[runs[:-1]] >> 1)[shared].astype(np.int32), counts[shared], ones[shared].astype(int)
+    return (uses[firsts] >> 1)[shared].astype(np.int32), counts[shared], ones[shared]
 
 
 def _usual_share(counts: np.ndarray, ones: np.ndarray) -> float:
