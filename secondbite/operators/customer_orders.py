@@ -10,6 +10,7 @@ from secondbite.operators import windows
 from secondbite.operators.ranking import running_totals
 from secondbite.operators.skew import lookup_join, split_hot_keys
 from secondbite.operators.vocabulary import channel_codes
+from secondbite.schema import CHANNELS
 
 
 def weekly_frequency(orders: DataFrame, anchor: Month | None = None, months: int = 3) -> DataFrame:
@@ -34,7 +35,8 @@ def channel_shares(orders: DataFrame) -> DataFrame:
 
     Only the codes that a customer used are counted and shuffled; the others join at the end.
     """
-    codes = checkpoint(channel_codes(orders).where(F.col("code").isNotNull()).distinct())
+    combinations = orders.select([f"{channel}_id" for channel in CHANNELS]).distinct()
+    codes = checkpoint(channel_codes(combinations).where(F.col("code").isNotNull()).distinct())
     used = F.when(F.col("code").isNotNull(), F.struct("code", "count"))
     customers = (
         channel_codes(windows.month_window(orders), keep=["customer_id"])
