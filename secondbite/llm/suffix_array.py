@@ -22,13 +22,13 @@ def suffix_array(text: bytes) -> np.ndarray:
         start = suffix - 1
         while (group := group_of[start]) >= 0:
             group_of[start] = -1
-            first_rank[group] += 1
-            order[first_rank[group]] = start
+            rank = first_rank[group] = first_rank[group] + 1
+            order[rank] = start
             start = previous_smaller[start]
     return np.array(order[1:], np.int64)
 
 
-def _lyndon_groups(text: bytes) -> tuple[list[int], dict[int, int], list]:
+def _lyndon_groups(text: bytes) -> tuple[list[int], list[int], list]:
     """Each suffix's group, each group's first rank, and each suffix's previous smaller suffix.
 
     Groups start out by first byte, in a list linked both ways, and are finished in descending
@@ -42,11 +42,11 @@ def _lyndon_groups(text: bytes) -> tuple[list[int], dict[int, int], list]:
     for start, byte in enumerate(text):
         members[byte].append(start)
     lower, higher = list(range(-1, _ALPHABET)), list(range(1, _ALPHABET + 2))
-    first_rank, unranked = {}, len(text)
+    first_rank, unranked = [0] * (len(text) + len(members)), len(text)
 
     group = _ALPHABET
     while (group := lower[group]) >= 0:
-        appended = {}
+        extended = []
         for start in members[group]:
             if group_of[start] == group:
                 # Only finished suffixes have a pointer, and none of them is smaller.
@@ -54,31 +54,29 @@ def _lyndon_groups(text: bytes) -> tuple[list[int], dict[int, int], list]:
                 while (further := previous_smaller[smaller]) is not None:
                     smaller = further
                 previous_smaller[start] = smaller
-                appended[smaller] = appended.get(smaller, 0) + 1
-                unranked -= 1
+                extended.append(smaller)
         members[group] = None
-        if not appended:
-            continue
-        first_rank[group] = unranked
-        appended.pop(-1, None)
+        unranked = first_rank[group] = unranked - len(extended)
 
-        # A prefix that is extended several times moves up once for each.
-        while appended:
-            risen, again = {}, {}
-            for start, times in appended.items():
-                old = group_of[start]
-                if old in risen:
-                    new = risen[old]
+        # A prefix that is extended several times is listed so many times in a row, and moves up
+        # once in each pass.
+        while extended:
+            risen, again, last = {}, [], -1
+            for start in extended:
+                if start == last:
+                    if start >= 0:
+                        again.append(start)
+                    continue
+                last = start
+                if (old := group_of[start]) in risen:
+                    new = group_of[start] = risen[old]
                     members[new].append(start)
                 else:
-                    new = risen[old] = len(members)
+                    new = group_of[start] = risen[old] = len(members)
                     members.append([start])
                     above = higher[old]
                     lower.append(old)
                     higher.append(above)
                     lower[above] = higher[old] = new
-                group_of[start] = new
-                if times > 1:
-                    again[start] = times - 1
-            appended = again
+            extended = again
     return group_of, first_rank, previous_smaller
