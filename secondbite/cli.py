@@ -24,11 +24,12 @@ from secondbite.plans.acceptance import check_acceptance
 from secondbite.plans.exploration import explore
 from secondbite.plans.feature_checkpoint import save_feature_blocks
 from secondbite.plans.predict import predict, read_rejected_lines
+from secondbite.plans.release import release
 from secondbite.schema import ORDER_FEED
 from secondbite.sources.inputs import read_delivery, read_labels, read_orders
 from secondbite.sources.model_store import load_latest_model, load_models
 from secondbite.sources.stored import read_quarantined_labels, read_quarantined_orders
-from secondbite.sources.versions import read_report, write_report
+from secondbite.sources.versions import current_folder, read_report, write_report
 from secondbite.streaming import jobs
 from secondbite.streaming.feed import read_feed
 
@@ -56,6 +57,17 @@ def _accept(spark: SparkSession, args: Namespace) -> int:
     return 0 if all(checks.values()) else 1
 
 
+def _release(spark: SparkSession, args: Namespace) -> int:
+    """Ingest delivered files, train, and gate the new model; the exit status is 1 if it fails."""
+    lines = read_delivery(spark, args.orders), read_delivery(spark, args.labels)
+    release(*lines, args.output, _boosting(args, train.FULL_RUN))
+    print(folder := current_folder(spark, args.output))
+    checks = dict(read_report(spark, f"{folder}/gate", "checks").collect())
+    for name, value in checks.items():
+        print(f"{name}: {value}")
+    return 0 if all(checks.values()) else 1
+
+
 def _explore(spark: SparkSession, args: Namespace) -> None:
     """Write a profile of an order history and its labels."""
     print(explore(*_orders_and_labels(spark, args), args.output, args.start))
@@ -236,6 +248,7 @@ _COMMANDS = {
     "train": (_train, f"orders labels model output {_BOOSTING}"),
     "predict": (_predict, "orders model output model-month blend"),
     "accept": (_accept, "orders labels model report"),
+    "release": (_release, f"orders labels output {_BOOSTING}"),
     "explore": (_explore, "orders labels output start"),
     "ingest-orders": (_ingest_orders, "orders output replace"),
     "ingest-labels": (_ingest_labels, "labels output"),

@@ -101,6 +101,7 @@ def contributions_by_value(
             F.count("*").alias("n"),
             F.sum(value).alias("value_sum"),
             F.sum("contribution").alias("contribution_sum"),
+            F.sum(F.abs("contribution")).alias("size_sum"),
             F.min("contribution").alias("lowest"),
             F.max("contribution").alias("highest"),
         )
@@ -115,6 +116,7 @@ def contributions_by_value(
             (F.sum("contribution_sum") / F.sum("n")).alias("mean_contribution"),
             F.min("lowest").alias("min_contribution"),
             F.max("highest").alias("max_contribution"),
+            (F.sum("size_sum") / F.sum("n")).alias("mean_abs_contribution"),
         )
     )
 

@@ -37,6 +37,7 @@ class Acceptance:
     summary: DataFrame
     features_align: bool
     training_works: bool
+    scored: DataFrame
 
     def checks(self) -> dict[str, bool]:
         """The outcome of each check. A model may be released if all hold."""
@@ -59,11 +60,17 @@ def check_acceptance(
         lambda: _delivered_features(order_lines, model),
         lambda: _delivered_labels(label_lines),
     )
+    return gate(features, labels, model, report_path)
+
+
+def gate(features: DataFrame, labels: DataFrame, model: Model, report_path: str = "") -> Acceptance:
+    """The same checks on rows aligned with the model, and at most one label per customer."""
     customers = checkpoint(features.join(labels, "customer_id", "left"))
     labelled = Matrix(customers.where(F.isnotnull(LABEL)), model.features, model.month)
 
     passed = (F.col("log_loss") < MAX_LOG_LOSS) & (F.col("accuracy") > MIN_ACCURACY)
-    summary = score(customers, model).agg(
+    scored = score(customers, model)
+    summary = scored.agg(
         F.lit(str(model.month)).alias("model_month"),
         F.lit(len(model.features)).alias("n_features"),
         F.count("*").alias("n_scored"),
@@ -75,9 +82,10 @@ def check_acceptance(
         summary=checkpoint(summary.withColumn("passed", F.coalesce(passed, F.lit(False)))),
         features_align=_features_align(customers, model),
         training_works=_training_works(labelled),
+        scored=scored,
     )
     if report_path:
-        spark = order_lines.sparkSession
+        spark = features.sparkSession
         checks = small_table(spark, result.checks().items(), "check_name string, passed boolean")
         write_report(spark, report_path, {"summary": result.summary, "checks": checks})
     return result

@@ -1,17 +1,23 @@
 """The predict command: from delivered order files and a saved model to a result file."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from secondbite.functions.months import Month
+from secondbite.ml.model import Model
 from secondbite.ml.scoring import blend_scores, prediction_columns, score_orders
+from secondbite.operators.windows import latest_month
 from secondbite.plans.ingest import ingest_orders
 from secondbite.schema import PREDICTIONS
 from secondbite.sources.csv_files import read_csv, write_csv
 from secondbite.sources.inputs import read_delivery
-from secondbite.sources.model_store import load_model
+from secondbite.sources.model_store import load_model, load_models
 from secondbite.sources.stored import read_ingested_orders, read_quarantined_orders
 from secondbite.sources.versions import current_folder, new_version
 
+log = logging.getLogger(__name__)
+
 
 def predict(
     spark: SparkSession,
@@ -24,20 +30,20 @@ def predict(
     """Score the customers of a delivery; returns the folder of CSV files.
 
     The model is that of ``model_month``, or the latest. With ``recent_weight`` its probability
-    counts that much, and that of the model from a year before, which must exist, the rest.
+    counts that much. The rest goes to the model from a year before the window's last month, if
+    there is one.
 
     The result replaces that of any earlier run. The lines it was made from are kept beside it,
     rejected ones apart, and the window ends with the month of the latest accepted order.
     """
-    model, seasonal = load_model(spark, model_path, model_month), None
-    if recent_weight is not None:
-        if not 0 <= recent_weight <= 1:
-            raise ValueError("the weight of the recent model must be from 0 to 1")
-        seasonal = load_model(spark, model_path, model.month - 12)
+    if recent_weight is not None and not 0 <= recent_weight <= 1:
+        raise ValueError("the weight of the recent model must be from 0 to 1")
+    model = load_model(spark, model_path, model_month)
     with new_version(spark, result_path) as version:
         ingest_orders(read_delivery(spark, orders_path), f"{version.folder}/input")
         orders = read_ingested_orders(spark, f"{version.folder}/input")
-        if seasonal:
+        if recent_weight is not None:
+            seasonal = _seasonal_model(orders, model_path)
             scored = blend_scores(orders, model, seasonal, recent_weight).select(PREDICTIONS.names)
         else:
             scored = score_orders(orders, model).select("customer_id", *prediction_columns())
@@ -55,3 +61,11 @@ def read_predictions(spark: SparkSession, result_path: str) -> DataFrame:
 def read_rejected_lines(spark: SparkSession, result_path: str) -> DataFrame:
     """The lines that the newest run set aside, with the reason."""
     return read_quarantined_orders(spark, f"{current_folder(spark, result_path)}/input")
+
+
+def _seasonal_model(orders: DataFrame, model_path: str) -> Model | None:
+    month = latest_month(orders) - 12
+    found = load_models(orders.sparkSession, model_path, [month])
+    if not found:
+        log.warning("there is no model of %s to blend with", month)
+    return next(iter(found), None)

@@ -22,7 +22,7 @@ def shap_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def shap_value_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How each feature's contribution changes from its low values to its high ones."""
-    return explain.contributions_by_value(*_explained(spark, folder))
+    return explain.contributions_by_value(*_explained(spark, folder)).drop("mean_abs_contribution")
 
 
 def customer_top_reasons(spark: SparkSession, folder: str) -> DataFrame:

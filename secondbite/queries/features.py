@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from secondbite.cluster import scratch_folder
+from secondbite.cluster import checkpoint, scratch_folder
 from secondbite.operators import customer_orders, feature_stats, features, vocabulary, windows
 from secondbite.operators.labels import ROLLING_ANCHORS, attach_labels, matured_anchors
 from secondbite.operators.matrix import labelled_matrix
+from secondbite.operators.messages import distinct_messages, with_messages
 from secondbite.plans.feature_checkpoint import load_feature_table, save_feature_blocks
-from secondbite.sources.tables import food_orders, return_labels
+from secondbite.sources.tables import food_orders, read_table, return_labels
 from secondbite.sources.versions import read_report, write_report
 
 
@@ -107,6 +108,15 @@ def feature_checkpoint_resume(spark: SparkSession, folder: str) -> DataFrame:
     return attach_labels(load_feature_table(spark, path), return_labels(spark, folder))
 
 
+def csv_checkpoint_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Save the blocks as CSV, renew them once the feed's orders have joined, and read them back."""
+    path, history = scratch_folder(spark, "csv-blocks"), food_orders(spark, folder)
+    save_feature_blocks(history, path, csv=True)
+    messages = checkpoint(distinct_messages(read_table(spark, folder, "order_feed")))
+    save_feature_blocks(with_messages(history, messages), path, csv=True)
+    return load_feature_table(spark, path)
+
+
 def labelled_training_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Label and feature array per customer; the array's metadata lists the feature ``names``."""
     matrix = labelled_matrix(food_orders(spark, folder), return_labels(spark, folder))

@@ -56,6 +56,13 @@ def predict_from_order_files(spark: SparkSession, folder: str) -> DataFrame:
     return predict.read_predictions(spark, result)
 
 
+def predict_with_seasonal_blend(spark: SparkSession, folder: str) -> DataFrame:
+    """The same with the latest model's score blended with that of the same season last year."""
+    files, result = table_path(folder, "order_csv_lines"), scratch_folder(spark, "blended-result")
+    predict.predict(spark, files, folder, result, recent_weight=scoring.RECENT_WEIGHT)
+    return predict.read_predictions(spark, result)
+
+
 def model_acceptance_check(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the latest model is good enough on the delivered test files to be released."""
     order_lines = read_table(spark, folder, "order_csv_lines")

@@ -12,12 +12,12 @@ from secondbite.ml.selection import Candidate
 from secondbite.plans.predict import read_predictions
 from secondbite.plans.rescore import prediction_table
 from secondbite.queries import features_sql, files_sql, streams_sql
-from secondbite.schema import LABEL, PREDICTIONS
+from secondbite.schema import LABEL, ORDER_COLUMNS, PREDICTIONS
 from secondbite.sources.model_store import load_models
 from secondbite.sources.tables import read_table, return_labels, table_path
 from secondbite.sources.versions import current_folder, read_report
 from secondbite.streaming import jobs
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, order, run_sql
 
 
 def run(command, *flags, **options):
@@ -71,17 +71,25 @@ def test_ingest_publish_and_evaluate(spark, awkward_folder, tmp_path):
 
 
 def test_predict_with_an_older_model_and_with_a_blend(spark, awkward_folder, tmp_path):
-    def probabilities(**options):
-        orders = table_path(awkward_folder, "order_csv_lines")
-        run("predict", orders=orders, model=awkward_folder, output=tmp_path, **options)
-        rows = sorted(read_predictions(spark, str(tmp_path)).collect())
-        return np.array([probability for _, _, probability in rows])
-
-    recent, seasonal = probabilities(), probabilities(model_month="2016-02")
-    assert (recent != seasonal).all()
-    assert probabilities(blend=0.75) == pytest.approx(0.75 * recent + 0.25 * seasonal)
-    with pytest.raises(ValueError, match="no model of 2015-07"):
-        probabilities(model_month="2016-07", blend=0.75)
+    def probabilities(day, **options):
+        values = ",".join(map(str, order("a", day).values()))
+        orders, result = tmp_path / f"{day}.csv", str(tmp_path / "result")
+        orders.write_text(f"{','.join(ORDER_COLUMNS)}\n{values}")
+        run("predict", orders=orders, model=awkward_folder, output=result, **options)
+        return np.array([row[2] for row in read_predictions(spark, result).collect()])
+
+    recent, older = probabilities("2017-07-05"), probabilities("2017-07-05", model_month="2016-07")
+    assert (recent != older).all()
+    assert probabilities("2017-07-05", blend=0.75) == pytest.approx(0.75 * recent + 0.25 * older)
+    assert probabilities("2017-05-05", blend=0.75) == probabilities("2017-05-05")
+
+
+def test_release_exits_with_the_outcome_of_its_gate(spark, awkward_folder, tmp_path):
+    orders, labels = (table_path(awkward_folder, f"{of}_csv_lines") for of in ("order", "label"))
+    status = run("release", orders=orders, labels=labels, output=tmp_path, rounds=1)
+
+    checks = read_report(spark, f"{current_folder(spark, str(tmp_path))}/gate", "checks")
+    assert status == (0 if all(row.passed for row in checks.collect()) else 1)
 
 
 def test_search_and_tune(spark, folder, tmp_path, monkeypatch):
