@@ -203,16 +203,18 @@ def _bucket_counts(texts: pa.Array, labels: np.ndarray, buckets: int) -> tuple:
 
     A word counts once per text, however often it is repeated there.
     """
-    uses = [np.empty(0, np.uint32)]
+    # Each entry packs a bucket, a class and the number of such uses in one slice of the texts.
+    packed = [np.empty(0, np.int64)]
     for rows in buffers.slices(texts):
         text, used, _ = _distinct_in_text(hashed_words(texts[rows], buckets))
-        uses.append((used.astype(np.uint32) << 1 | labels[rows][text].astype(np.uint32)).ravel())
-    uses = np.concatenate(uses)
-    uses.sort()
-    runs = buffers.run_offsets(uses)
-    uses, times = uses[runs[:-1]], np.diff(runs)
+        uses, times = np.unique(used.astype(np.int64) << 1 | labels[rows][text], return_counts=True)
+        packed.append(uses << 32 | times)
+    packed = np.concatenate(packed)
+    packed.sort()
+    times, uses = packed.astype("<i8", copy=False).view("<u4").reshape(-1, 2).T
     firsts = buffers.run_offsets(uses >> 1)[:-1]
-    counts, ones = np.add.reduceat(times, firsts), np.add.reduceat(times * (uses & 1), firsts)
+    counts = np.add.reduceat(times, firsts, dtype=np.int32)
+    ones = np.add.reduceat(times * (uses & 1), firsts, dtype=np.int32)
     shared = counts > 1
     return (uses[firsts] >> 1)[shared].astype(np.int32), counts[shared], ones[shared]
 
@@ -266,8 +268,10 @@ def _training_words(
         numbers.append(words.numbers + sum(map(len, rows)))
         rows.append(words.buckets)
         lengths.append(np.diff(words.offsets))
-    offsets = buffers.offsets_of(np.hstack(lengths))
-    return Words(np.vstack(rows), np.hstack(numbers), offsets), np.hstack(own_leanings)
+    # One at a time, so that only one of them is ever held twice.
+    rows = np.vstack(rows)
+    numbers = np.hstack(numbers)
+    return Words(rows, numbers, buffers.offsets_of(np.hstack(lengths))), np.hstack(own_leanings)
 
 
 def _descend(

@@ -143,8 +143,11 @@ def _sample(
 
     sample = texts.join(F.broadcast(chosen), ROW_KEY).select("text_hash", "text", "toxic")
     table = sample.distinct().toArrow().sort_by("text_hash")
-    share = distinct.agg(F.avg("toxic")).first()[0] or 0.0
-    return table["text"].combine_chunks(), table["toxic"].to_numpy(), share
+    sampled, toxic = table["text"].combine_chunks(), table["toxic"].to_numpy()
+    # Sorting left copies of the texts behind, which would add to the memory of training.
+    del table
+    pa.default_memory_pool().release_unused()
+    return sampled, toxic, distinct.agg(F.avg("toxic")).first()[0] or 0.0
 
 
 def _best_thresholds(counts: DataFrame, default: float) -> DataFrame:
