@@ -12,7 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from secondbite.llm import written_dates
 from secondbite.llm.feistel import let, permute, place
+from secondbite.llm.written_dates import YEAR
 
 _ALPHANUMERIC = "[A-Za-z0-9]"
 # A number stands alone: it is no part of a word, a decimal fraction or a longer dotted number.
@@ -44,6 +46,9 @@ def pseudonymize(docs: DataFrame, secret: str, restore: bool = False) -> DataFra
     change, and ``restore`` with the same secret gives back the originals. The key derived from
     ``secret`` is part of the query plan, so treat plans and event logs as confidential.
 
+    2020-05-03, 03.05.2020 and 05/03/2020 are one day and get one pseudonym. Other forms of dates
+    stay linked where they are written alike.
+
     A null or empty text stays as it is, and texts of any length are searched whole. Rows are
     treated one by one, so repeated rows stay equal and an empty table stays empty.
     """
@@ -230,7 +235,6 @@ def _date_text(date: Column, parts: Column) -> Column:
     return _by_date_format(date, written)
 
 
-_YEAR = "(?:19|20)[0-9]{2}"
 _OCTET = "(?:0|[1-9][0-9]{0,2})"
 
 # The first of these that matches at a position decides. What identifies no one stays readable:
@@ -272,12 +276,18 @@ KINDS = {
         lambda address: F.array_max(_numbers(address)) <= 255,
     ),
     "date": Kind(
-        rf"(?<![A-Za-z0-9])(?:{_YEAR}-[0-9]{{2}}-[0-9]{{2}}"
-        rf"|[0-9]{{2}}(?:\.[0-9]{{2}}\.|/[0-9]{{2}}/){_YEAR})(?![0-9])",
+        rf"(?<![A-Za-z0-9])(?:{YEAR}-[0-9]{{2}}-[0-9]{{2}}"
+        rf"|[0-9]{{2}}(?:\.[0-9]{{2}}\.|/[0-9]{{2}}/){YEAR})(?![0-9])",
         _date_places,
         _date_text,
         lambda date: _day_number(date).isNotNull(),
     ),
+    "written_date": Kind(
+        _ALONE.format(written_dates.PATTERN),
+        written_dates.places,
+        written_dates.render,
+        written_dates.is_valid,
+    ),
     "north_american_phone": Kind(
         _ALONE.format(
             r"(?:\+1[ .-]?|1[ .-])?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
