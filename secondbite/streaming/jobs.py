@@ -29,13 +29,19 @@ from secondbite.sources.keyed_table import KeyedTable
 from secondbite.streaming.feed import batch_label, start, upsert_batches
 
 _FROM_HISTORY = "history"
+_IDS_PER_LANDED_BLOCK = 500_000
 
 
 def land_orders(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append each new message to a table, under the month in which the order was placed."""
+    """Append each new message to a table, under the month in which the order was placed.
+
+    A month's messages with neighbouring ids share a file, so a few late orders do not leave one
+    from every task. Ids are distinct by then, which bounds such a block however busy the month is.
+    """
     writer = (
         distinct_messages(feed)
         .withColumn("year_month", dates.year_month(F.col("order_date")))
+        .repartition("year_month", F.expr(f"message_id div {_IDS_PER_LANDED_BLOCK}"))
         .writeStream.format("parquet")
         .partitionBy("year_month")
         .option("path", f"{folder}/table")

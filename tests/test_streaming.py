@@ -103,6 +103,19 @@ def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, awkward_folde
     assert query.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 50
 
 
+def test_a_small_batch_lands_as_one_file_per_month(spark, awkward_folder, tmp_path):
+    inbox, work = tmp_path / "inbox", str(tmp_path / "job")
+    inbox.mkdir()
+    messages = pq.read_table(table_path(awkward_folder, "order_feed")).drop_columns("message_id")
+    numbered = messages.append_column("message_id", [list(range(len(messages)))])
+    pq.write_table(numbered, inbox / "batch.parquet")
+    jobs.land_orders(read_feed(spark, str(inbox)), work).awaitTermination()
+
+    landed = jobs.landed_orders(spark, work)
+    assert landed.count() == len(messages)
+    assert len(landed.inputFiles()) == landed.select("year_month").distinct().count()
+
+
 def test_a_replay_takes_several_batches_and_leaves_the_session_as_it_was(
     spark, awkward_folder, tmp_path
 ):
