@@ -2,6 +2,8 @@
 
 The passages that can repeat are dealt into groups such that equal strings meet in one group. Each
 group gets a suffix array, in which the suffixes that start with the same string are neighbours.
+A group too large for one array, such as a phrase in ever new surroundings, is dealt into slices
+with an array each, and the slices' earliest holders of each string are then merged.
 """
 
 from collections.abc import Iterator
@@ -31,7 +33,7 @@ def remove_repeated_bytes(
     Texts are UTF-8 bytes, matches never cross documents, and all is judged on the input. The
     result has one row per input row: ``doc_id``, ``n_bytes``, the maximal ``removed`` spans
     (``start`` from 0, ``end`` exclusive) and the ``kept`` bytes, which are binary since a cut can
-    fall inside a character. ``array_bytes`` bounds a group's suffix array and changes no result.
+    fall inside a character. ``array_bytes``, the rough size limit of an array, changes no result.
 
     A null text is empty, and texts of any length are read whole. Rows with the same ``doc_id``
     remove nothing from each other, so repeated rows get the same result. A null ``doc_id`` comes
@@ -49,61 +51,79 @@ def remove_repeated_bytes(
     sizes = passages.groupBy("group").agg(F.sum("length").alias("bytes"))
     crowded = stored(sizes.where(F.col("bytes") > array_bytes), "crowded-groups")
     if crowded.count():
-        too_many = lookup_join(passages, crowded, "group", "left_semi")
-        repeats = repeats.union(_repeats_by_window(too_many, min_bytes))
+        number = F.pmod(F.xxhash64(*ROW_KEY, "passage"), F.ceil(F.col("bytes") / array_bytes))
+        too_many = lookup_join(passages, crowded, "group")
+        slices = too_many.withColumn("group", F.xxhash64("group", number)).drop("bytes")
+        repeats = repeats.union(_repeats_of_slices(slices, min_bytes))
         passages = lookup_join(passages, crowded, "group", "left_anti")
 
+    repeats = repeats.union(_searched(passages, min_bytes).drop("earliest"))
+    return cut_spans(texts, repeats, windows).withColumnRenamed("n_units", "n_bytes")
+
+
+def _searched(passages: DataFrame, min_bytes: int, with_earliest: bool = False) -> DataFrame:
+    """The spans whose strings also start in a passage of their group that has a smaller id.
+
+    ``with_earliest`` adds the spans of all other strings, which alone have ``earliest`` bytes.
+    """
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in buffers.whole_groups(batches, "group", rows=1):
             groups = buffers.run_offsets(table["group"].to_numpy())
             starts = buffers.offsets_of(table["length"].to_numpy())[groups[:-1]]
             arrays = groups[buffers.run_offsets(starts // _SHARED_ARRAY_BYTES)]
-            found = [_repeats(table[first:after], min_bytes) for first, after in pairwise(arrays)]
+            found = [
+                _search_array(table[first:after], min_bytes, with_earliest)
+                for first, after in pairwise(arrays)
+            ]
             yield from pa.concat_tables(found).combine_chunks().to_batches()
 
-    grouped = passages.repartition(shuffle_partitions(docs), "group").sortWithinPartitions("group")
-    repeats = repeats.union(grouped.mapInArrow(search, SPANS))
-    return cut_spans(texts, repeats, windows).withColumnRenamed("n_units", "n_bytes")
+    grouped = passages.repartition(shuffle_partitions(passages), "group")
+    return grouped.sortWithinPartitions("group").mapInArrow(search, f"{SPANS}, earliest binary")
 
 
-def _repeats(passages: pa.Table, min_bytes: int) -> pa.Table:
-    """The spans of these passages whose strings also start in a passage with a smaller id."""
+def _search_array(passages: pa.Table, min_bytes: int, with_earliest: bool) -> pa.Table:
+    """The rows of ``_searched`` for passages that fit in one suffix array."""
     data, offsets = buffers.flat_bytes(passages["passage"])
     suffixes = suffix_array(data.tobytes())
-    rows = buffers.owners(offsets)[suffixes]
-    inside = suffixes + min_bytes <= offsets[rows + 1]
-    suffixes, rows = suffixes[inside], rows[inside]
+    holders = buffers.owners(offsets)[suffixes]
+    inside = suffixes + min_bytes <= offsets[holders + 1]
+    suffixes, holders = suffixes[inside], holders[inside]
 
     strings = np.ndarray(len(data) - min_bytes + 1, f"S{min_bytes}", data, strides=(1,))
     equal = buffers.run_offsets(strings[suffixes])
-    ids = passages["id"].to_numpy()[rows]
+    ids = passages["id"].to_numpy()[holders]
     later = ids > np.repeat(np.minimum.reduceat(ids, equal[:-1]), np.diff(equal))
 
-    starts = suffixes[later]
-    starts, ends, rows = buffers.merged_spans(starts, starts + min_bytes, rows[later])
-    places, place_offsets = buffers.flat_lists(passages["starts"].take(rows).combine_chunks())
-    spans = buffers.owners(place_offsets)
-    return pa.table(
-        {
-            **{name: passages[name].take(rows[spans]) for name in ROW_KEY},
-            "start": places.to_numpy() + (starts - offsets[rows])[spans].astype(np.int32),
-            "length": (ends - starts)[spans].astype(np.int32),
-        }
-    )
-
-
-def _repeats_by_window(passages: DataFrame, min_bytes: int) -> DataFrame:
-    """The same for groups too large for one array, such as a phrase in ever new surroundings.
-
-    They are taken apart into single strings, which are combined before the shuffle.
-    """
-    spread = passages.repartition(shuffle_partitions(passages), *ROW_KEY)
+    def spans(chosen: np.ndarray, with_bytes: bool) -> pa.Table:
+        starts = suffixes[chosen]
+        starts, ends, rows = buffers.merged_spans(starts, starts + 1, holders[chosen])
+        places, place_offsets = buffers.flat_lists(passages["starts"].take(rows).combine_chunks())
+        runs = buffers.owners(place_offsets)
+        starts, ends, rows = starts[runs], ends[runs] + min_bytes - 1, rows[runs]
+        no_bytes = pa.nulls(len(runs), pa.binary())
+        return pa.table(
+            {
+                **{name: passages[name].take(rows) for name in ROW_KEY},
+                "start": places.to_numpy() + (starts - offsets[rows]).astype(np.int32),
+                "length": (ends - starts).astype(np.int32),
+                "earliest": buffers.excerpts(data, starts, ends) if with_bytes else no_bytes,
+            }
+        )
+
+    repeats = spans(later, with_bytes=False)
+    return pa.concat_tables([repeats, spans(~later, with_bytes=True)]) if with_earliest else repeats
+
+
+def _repeats_of_slices(slices: DataFrame, min_bytes: int) -> DataFrame:
+    """The repeats within each slice, and its earliest strings that another slice holds earlier."""
+    found = stored(_searched(slices, min_bytes, with_earliest=True), "searched-slices")
+    earliest = found.where("earliest IS NOT NULL").repartition(shuffle_partitions(found), *ROW_KEY)
     skip = F.explode(F.sequence(F.lit(0), F.col("length") - min_bytes))
-    each = spread.withColumn("start", F.explode("starts")).withColumn("skip", skip)
-    strings = each.select(
+    strings = earliest.withColumn("skip", skip).select(
         *ROW_KEY,
         (F.col("start") + F.col("skip")).alias("start"),
         F.lit(min_bytes).alias("length"),
-        F.substring("passage", F.col("skip") + 1, min_bytes).alias("content"),
+        F.substring("earliest", F.col("skip") + 1, min_bytes).alias("content"),
     )
-    return split_copies(strings)[1]
+    return found.where("earliest IS NULL").drop("earliest").union(split_copies(strings)[1])
