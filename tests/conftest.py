@@ -6,6 +6,7 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import SparkSession
 
+from secondbite.ml.growth import Ensemble
 from tests import awkward_data
 from tests.support import LARGE_DATA_PLANS, session_settings
 
@@ -68,3 +69,16 @@ def configure(spark):
 def large_data_plans(spark):
     with session_settings(spark, LARGE_DATA_PLANS):
         yield
+
+
+@pytest.fixture
+def grown_trees(monkeypatch):
+    """The round of every tree that is grown during the test."""
+    rounds, grow = [], Ensemble.grow
+
+    def counted(ensemble):
+        grow(ensemble)
+        rounds.append(len(ensemble.roots))
+
+    monkeypatch.setattr(Ensemble, "grow", counted)
+    return rounds
