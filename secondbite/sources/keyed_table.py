@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from secondbite.cluster import small_table
-from secondbite.operators.skew import lookup_join
+from secondbite.operators.skew import fits_broadcast, salted_join
 from secondbite.sources.versions import Version, finished_versions, has_version, new_version
 
 # Up to this many wanted keys are pushed into the scan, which then skips the pages without them.
@@ -24,7 +24,8 @@ class KeyedTable:
     table starts a new generation folder, and nothing reads the earlier ones again.
 
     With ``details``, a key has a row for each value of those columns, and rows are stored in key
-    order, which suits reading a few keys at a time.
+    order, which suits reading a few keys at a time. Without ``merge``, every row is kept, equal ones
+    too, and each file is in key order.
     """
 
     spark: SparkSession
@@ -42,8 +43,13 @@ class KeyedTable:
             listed = [row[self.key] for row in keys.take(_PUSHED_KEYS + 1)]
             if len(listed) <= _PUSHED_KEYS:
                 rows = rows.where(F.col(self.key).isin(listed))
+            elif fits_broadcast(keys):
+                rows = rows.join(F.broadcast(keys), self.key, "left_semi")
             else:
-                rows = lookup_join(rows, keys, self.key, "left_semi")
+                # Hashing the keys spares sorting the far larger table.
+                rows = salted_join(rows, keys.hint("shuffle_hash"), [self.key], "left_semi")
+        if not self.merge:
+            return rows.drop("version")
         merged = [how.alias(name) for name, how in self.merge.items()]
         return rows.groupBy(self.key, *self.details).agg(*merged)
 
@@ -60,7 +66,9 @@ class KeyedTable:
 
     def _store(self, rows: DataFrame, generation: int, label: str) -> Version:
         keys = [self.key, *self.details]
-        if self.details:
+        if not self.merge:
+            rows = rows.sortWithinPartitions(self.key)
+        elif self.details:
             rows = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
         with new_version(self.spark, self._folder(generation), label) as version:
             number = F.lit(generation << 32 | version.number).cast("long").alias("version")

@@ -7,8 +7,9 @@ arrival order or the restarts, a job's table ends up as if each message had been
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from secondbite.cluster import checkpoint
+from secondbite.cluster import checkpoint, columnar_checkpoint
 from secondbite.functions import dates
 from secondbite.functions.months import Month
 from secondbite.ml.model import Model
@@ -17,19 +18,22 @@ from secondbite.operators import windows
 from secondbite.operators.features import (
     VALUE_COUNT_KEYS,
     VALUE_COUNTS,
+    feature_snapshots,
     from_value_counts,
     value_counts,
 )
 from secondbite.operators.labels import HORIZON_MONTHS
 from secondbite.operators.matrix import feature_array, order_count
 from secondbite.operators.messages import distinct_messages
+from secondbite.operators.skew import lookup_join, split_hot_keys
 from secondbite.operators.vocabulary import Vocabulary
-from secondbite.schema import LABEL, ORDERS, PREDICTED_PROBABILITY
+from secondbite.schema import LABEL, ORDERS, PREDICTED_PROBABILITY, TEXT_ID_ORDERS, conform
 from secondbite.sources.keyed_table import KeyedTable
 from secondbite.streaming.feed import batch_label, start, upsert_batches
 
 _FROM_HISTORY = "history"
 _IDS_PER_LANDED_BLOCK = 500_000
+_SCORED_ORDERS = StructType([field for field in TEXT_ID_ORDERS if field.name != "city_id"])
 
 
 def land_orders(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -181,31 +185,52 @@ def track_scores(
 ) -> StreamingQuery:
     """Rescore a customer whenever a message brings an order in the window ending with ``anchor``.
 
-    The history is read once, into value counts stored in customer order. A batch adds the counts
-    of its new messages, and reads back those of its own customers only. A customer with very many
-    orders thus costs the number of their distinct values.
+    The history is read once, and the window's orders are stored in customer order. A batch adds
+    its new messages, and reads back the orders of its own customers only. Customers with very many
+    orders in the history are kept as value counts instead, and cost the number of their distinct
+    values. For anyone else, those counts would be several times larger than the orders.
     """
     spark, vocabulary = feed.sparkSession, Vocabulary.of_features(model.features)
     customer, *details = VALUE_COUNT_KEYS
+    facts = [name for name in _SCORED_ORDERS.names if name != customer]
+    orders = KeyedTable(
+        spark, f"{folder}/orders", _SCORED_ORDERS.toDDL(), customer, merge={}, details=facts
+    )
     counts = KeyedTable(
         spark, f"{folder}/value-counts", VALUE_COUNTS, customer, {"n": F.sum("n")}, details=details
     )
+    if orders.last_upsert() is None:
+        orders.upsert(conform(windows.month_window(history, anchor), _SCORED_ORDERS), _FROM_HISTORY)
     if counts.last_upsert() is None:
-        counts.upsert(value_counts(history, [anchor]), _FROM_HISTORY)
+        ordinary, hot = split_hot_keys(orders.read(), customer)
+        hot = ordinary.limit(0) if hot is None else hot
+        counts.upsert(value_counts(hot, [anchor]), _FROM_HISTORY)
     table = _score_table(spark, folder)
 
+    def customers_of(rows: DataFrame) -> DataFrame:
+        return columnar_checkpoint(rows.select(customer).distinct())
+
+    counted = customers_of(counts.read())
+    any_counted = not counted.isEmpty()
+
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        label, changes = batch_label(batch_id), checkpoint(value_counts(batch, [anchor]))
-        # After a crash Spark runs the last batch again, which either table may already hold.
-        if counts.last_upsert() != label:
-            counts.upsert(changes, label)
-        if table.last_upsert() != label:
-            own_counts = checkpoint(counts.read(checkpoint(changes.select(customer).distinct())))
-            rows = from_value_counts(own_counts, vocabulary).select(
-                customer, order_count(), feature_array(model.features, vocabulary)
-            )
-            scored = score(rows, model).select(customer, "n_orders", *prediction_columns())
-            table.upsert(scored, label)
+        label, new = batch_label(batch_id), columnar_checkpoint(conform(batch, _SCORED_ORDERS))
+        # After a crash Spark runs the last batch again, which any table may already hold.
+        if table.last_upsert() == label:
+            return
+
+        def touched(kept: KeyedTable, changes: DataFrame) -> DataFrame:
+            if kept.last_upsert() != label:
+                kept.upsert(changes, label)
+            return columnar_checkpoint(kept.read(customers_of(changes)))
+
+        uncounted = lookup_join(new, counted, customer, "left_anti") if any_counted else new
+        features = feature_snapshots(touched(orders, uncounted), [anchor], vocabulary)
+        if any_counted:
+            changes = value_counts(lookup_join(new, counted, customer, "left_semi"), [anchor])
+            features = features.union(from_value_counts(touched(counts, changes), vocabulary))
+        rows = features.select(customer, order_count(), feature_array(model.features, vocabulary))
+        table.upsert(score(rows, model).select(customer, "n_orders", *prediction_columns()), label)
 
     messages = distinct_messages(feed.where(windows.in_window(anchor)).drop("sent_at", "city_id"))
     return start(messages.writeStream.foreachBatch(rescore), spark, folder, every)

@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from secondbite.operators.skew import HOT_KEY_ROWS_SETTING
+from secondbite.operators.windows import month_window
 from secondbite.queries import streams_sql
 from secondbite.queries.streams import LABEL_ANCHOR, SCORE_ANCHOR
 from secondbite.sources.keyed_table import KeyedTable
@@ -91,6 +93,22 @@ def test_scoring_batches_do_not_read_the_history_again(spark, awkward_folder, tm
     assert len(query.recentProgress) >= 3 and reads() == 1
 
 
+def test_only_hot_customers_are_kept_as_value_counts(
+    spark, awkward_folder, tmp_path, large_data_plans, configure
+):
+    configure(HOT_KEY_ROWS_SETTING, 3)
+    history, model = food_orders(spark, awkward_folder), load_latest_model(spark, awkward_folder)
+    feed = replay_feed(spark, table_path(awkward_folder, "order_feed"), batches=2)
+    jobs.track_scores(history, feed, model, SCORE_ANCHOR, str(tmp_path)).awaitTermination()
+    sizes = month_window(history, SCORE_ANCHOR).groupBy("customer_id").count().collect()
+    counted = spark.read.parquet(f"{tmp_path}/value-counts/*/*").select("customer_id").collect()
+
+    hot = {customer for customer, size in sizes if size > 3}
+    assert {row.customer_id for row in counted} == hot and 0 < len(hot) < len(sizes)
+    expected = run_sql(awkward_folder, streams_sql.STREAM_CUSTOMER_SCORES)
+    assert_same_rows(jobs.scores(spark, str(tmp_path)), expected)
+
+
 def test_a_flood_of_copies_is_thinned_before_it_is_shuffled(spark, awkward_folder, tmp_path):
     inbox, work = tmp_path / "inbox", str(tmp_path / "job")
     inbox.mkdir()
