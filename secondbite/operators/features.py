@@ -19,7 +19,7 @@ from secondbite.functions import arrays, dates
 from secondbite.functions.months import Month
 from secondbite.operators import windows
 from secondbite.operators.ranking import exact_quantiles
-from secondbite.operators.skew import split_hot_keys
+from secondbite.operators.skew import gather_ordinary_keys
 from secondbite.operators.vocabulary import Vocabulary, outline_history
 from secondbite.schema import AMOUNT_COLUMNS, CHANNELS
 
@@ -105,10 +105,11 @@ def feature_snapshots(
         coded = _per_anchor(_with_code_slots(orders, vocabulary), anchors)
         return _finished(_from_counters(coded, vocabulary, blocks), blocks)
 
-    ordinary, hot = split_hot_keys(orders, "customer_id")
     # Most customers have a row or two, so partial results would outweigh the orders. Shuffling the
     # orders instead also means that their copies for each anchor are never shuffled.
-    gathered = _with_code_slots(ordinary, vocabulary).repartition("customer_id")
+    gathered, hot = gather_ordinary_keys(
+        orders, "customer_id", _overlap(anchors), lambda rows: _with_code_slots(rows, vocabulary)
+    )
     table = _finished(_from_lists(_per_anchor(gathered, anchors), vocabulary, blocks), blocks)
     if hot is None:
         return table
@@ -182,6 +183,12 @@ def _in_any_window(anchors: Sequence[Month]) -> Column:
     return windows.in_months(windows.window_start(min(anchors)), max(anchors))
 
 
+def _overlap(anchors: Sequence[Month]) -> float:
+    """In how many of the windows a month lies on average, if it lies in any."""
+    months = [anchor.index - lag for anchor in anchors for lag in range(windows.WINDOW_MONTHS)]
+    return len(months) / max(len(set(months)), 1)
+
+
 def _with_code_slots(orders: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add each channel's code as a small number."""
     return orders.withColumns(

@@ -1,6 +1,7 @@
 """Tools for keys that hold a large part of a table, such as a shared guest account."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from secondbite.cluster import checkpoint, shuffle_partitions
 
 HOT_KEY_ROWS_SETTING = "spark.secondbite.hotKeyRows"
 BROADCAST_ROWS_SETTING = "spark.secondbite.broadcastRows"
+TASK_ROWS_SETTING = "spark.secondbite.taskRows"
 
 # The probe sees a key at the limit this often, which measures its size to within a few percent.
 _PROBE_HITS = 500
@@ -23,11 +25,29 @@ def split_hot_keys(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None
     it; a hot key needs a plan that spreads it. Every row is in exactly one of the two parts, and
     null is a key like any other.
     """
-    hot_keys = _hot_keys(df, key)
-    if hot_keys is None:
-        return df, None
-    marked = _mark_hot(df, key, hot_keys)
-    return marked.where(~F.col("_hot")).drop("_hot"), marked.where("_hot").drop("_hot")
+    _, hot_keys = _probe(df, key)
+    return _split(df, key, hot_keys)
+
+
+def gather_ordinary_keys(
+    df: DataFrame,
+    key: str,
+    copies: float = 1,
+    narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> tuple[DataFrame, DataFrame | None]:
+    """``split_hot_keys``, with the ordinary rows ``narrowed`` and then partitioned by key.
+
+    Spark sizes tasks by the compressed bytes of a shuffle, which say little if each row afterwards
+    becomes ``copies`` rows that are sorted. Here the tasks grow in number, so that each has about
+    ``spark.secondbite.taskRows`` of those at most, and needs neither more memory nor the disk.
+    """
+    spark, asked = df.sparkSession, shuffle_partitions(df)
+    size, hot_keys = _probe(df, key)
+    ordinary, hot = _split(df, key, hot_keys)
+    tasks = math.ceil(size * copies / int(spark.conf.get(TASK_ROWS_SETTING, "750000")))
+    if tasks <= min(asked, spark.sparkContext.defaultParallelism):
+        return narrowed(ordinary).repartition(key), hot
+    return narrowed(ordinary).repartition(max(tasks, asked), key), hot
 
 
 def lookup_join(
@@ -51,7 +71,7 @@ def salted_join(
 
     Its rows spread over all shuffle partitions, and its lookup rows are copied to each.
     """
-    hot_keys = _hot_keys(rows, keys[0])
+    _, hot_keys = _probe(rows, keys[0])
     if hot_keys is None:
         return rows.join(lookup, list(keys), how)
     salts = F.when(F.col("_hot"), shuffle_partitions(rows)).otherwise(1)
@@ -76,15 +96,29 @@ def hot_key_probe(spark: SparkSession) -> tuple[float, float]:
     return fraction, limit * fraction
 
 
-def _hot_keys(df: DataFrame, key: str) -> list[int] | DataFrame | None:
-    """The hashes of the hot keys: a list if they are few, else a table, and None without any."""
+def _probe(df: DataFrame, key: str) -> tuple[float, list[int] | DataFrame | None]:
+    """About how many rows there are, and the hashes of the hot keys.
+
+    Those are a list if they are few, else a table, and None without any.
+    """
     fraction, hits = hot_key_probe(df.sparkSession)
-    probe = df.select(key).sample(fraction, seed=0)
-    hashes = probe.groupBy(_key_hash(key).alias("_hash")).count().where(F.col("count") > hits)
-    listed = [row["_hash"] for row in hashes.orderBy("_hash").take(_LISTED_KEYS)]
+    probe = df.select(key).sample(fraction, seed=0).select(_key_hash(key).alias("_hash"))
+    is_total = F.col("_hash").isNull()
+    hashes = probe.rollup(F.col("_hash")).count().where(is_total | (F.col("count") > hits))
+    listed = dict(hashes.orderBy("_hash").take(_LISTED_KEYS + 1))
+    size = listed.pop(None, 0) / fraction
     if len(listed) < _LISTED_KEYS:
-        return listed or None
-    return checkpoint(hashes.select("_hash", F.lit(True).alias("_hot")))
+        return size, list(listed) or None
+    return size, checkpoint(hashes.where(~is_total).select("_hash", F.lit(True).alias("_hot")))
+
+
+def _split(
+    df: DataFrame, key: str, hot_keys: list[int] | DataFrame | None
+) -> tuple[DataFrame, DataFrame | None]:
+    if hot_keys is None:
+        return df, None
+    marked = _mark_hot(df, key, hot_keys)
+    return marked.where(~F.col("_hot")).drop("_hot"), marked.where("_hot").drop("_hot")
 
 
 def _mark_hot(df: DataFrame, key: str, hot_keys: list[int] | DataFrame) -> DataFrame:
