@@ -8,7 +8,7 @@ from secondbite.functions import dates
 from secondbite.functions.months import Month
 from secondbite.operators import windows
 from secondbite.operators.ranking import running_totals
-from secondbite.operators.skew import lookup_join, split_hot_keys
+from secondbite.operators.skew import gather_ordinary_keys, lookup_join, split_hot_keys
 from secondbite.operators.vocabulary import channel_codes
 from secondbite.schema import CHANNELS
 
@@ -33,21 +33,33 @@ def weekly_frequency(orders: DataFrame, anchor: Month | None = None, months: int
 def channel_shares(orders: DataFrame) -> DataFrame:
     """The channel shares of the latest window in long form, padded to all codes of the history.
 
-    Only the codes that a customer used are counted and shuffled; the others join at the end.
+    Only the codes that a customer used are counted; the others join at the end. Ordinary customers
+    are counted after the shuffle, in tasks of bounded size, and hot ones before it.
     """
-    combinations = orders.select([f"{channel}_id" for channel in CHANNELS]).distinct()
+    code_columns = [f"{channel}_id" for channel in CHANNELS]
+    combinations = orders.select(code_columns).distinct()
     codes = checkpoint(channel_codes(combinations).where(F.col("code").isNotNull()).distinct())
     used = F.when(F.col("code").isNotNull(), F.struct("code", "count"))
-    customers = (
-        channel_codes(windows.month_window(orders), keep=["customer_id"])
-        .groupBy("customer_id", "family", "code")
-        .count()
-        .groupBy("customer_id", "family")
-        .agg(
-            F.map_from_entries(F.collect_list(used)).alias("counts"),
-            F.sum(used["count"]).alias("total"),
+    # Unlike an unpivot, this leaves the rows partitioned by customer.
+    entries = ", ".join(f"struct('{name}' AS family, {name}_id AS code)" for name in CHANNELS)
+
+    def count_codes(rows: DataFrame) -> DataFrame:
+        return (
+            rows.selectExpr("customer_id", f"inline(array({entries}))")
+            .groupBy("customer_id", "family", "code")
+            .count()
+            .groupBy("customer_id", "family")
+            .agg(
+                F.map_from_entries(F.collect_list(used)).alias("counts"),
+                F.sum(used["count"]).alias("total"),
+            )
         )
-    )
+
+    recent = windows.month_window(orders).select("customer_id", *code_columns)
+    ordinary, hot = gather_ordinary_keys(recent, "customer_id", copies=len(CHANNELS))
+    customers = count_codes(ordinary)
+    if hot is not None:
+        customers = customers.union(count_codes(hot))
     share = F.zeroifnull(F.try_element_at("counts", "code") / F.col("total")).alias("order_share")
     return lookup_join(customers, codes, "family").select("customer_id", "family", "code", share)
 

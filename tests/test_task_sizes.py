@@ -3,7 +3,7 @@
 import pytest
 
 from secondbite.functions.months import Month
-from secondbite.operators import features
+from secondbite.operators import customer_orders, features
 from secondbite.operators.skew import HOT_KEY_ROWS_SETTING, TASK_ROWS_SETTING
 from secondbite.operators.vocabulary import Vocabulary
 from tests.support import assert_same_rows, order, orders_of
@@ -25,3 +25,12 @@ def test_snapshot_tasks_grow_with_the_orders_and_their_windows(orders, configure
 
     assert spread.rdd.getNumPartitions() == 18
     assert_same_rows(spread, at_once)
+
+
+def test_share_tasks_grow_with_the_orders_and_their_channels(orders, configure):
+    at_once = customer_orders.channel_shares(orders)
+    configure(TASK_ROWS_SETTING, 20)
+    spread = customer_orders.channel_shares(orders)
+
+    assert spread.rdd.getNumPartitions() == 18
+    assert_same_rows(spread, at_once)
