@@ -1,16 +1,22 @@
 """A logistic regression baseline whose weights can be read and compared."""
 
-from pyspark.ml.classification import LogisticRegression
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from secondbite.cluster import collect_small, small_table
-from secondbite.ml.vectors import as_vectors
-from secondbite.operators.feature_stats import feature_ranges, rescaled
+from secondbite.ml import kernels
+from secondbite.operators.feature_stats import feature_ranges
 from secondbite.operators.matrix import Matrix
 from secondbite.operators.splits import class_sizes
 from secondbite.schema import LABEL
 
 _MAX_ITERATIONS = 1000
+# The fit ends with a step that promises less than this share of the objective.
+_TOLERANCE = 1e-8
 
 
 def fit_linear(matrix: Matrix, penalty: float = 1.0) -> DataFrame:
@@ -28,18 +34,61 @@ def fit_linear(matrix: Matrix, penalty: float = 1.0) -> DataFrame:
     weights = [None] * (len(matrix.names) + 1)
     sizes = class_sizes(matrix.rows)
     if len(sizes) == 2:
-        # Spark ML averages the loss and would scale by the sample deviation, so the penalty is
-        # divided by the row count and the features are standardised here.
-        fitted = LogisticRegression(
-            labelCol=LABEL,
-            regParam=penalty / sum(sizes.values()),
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-        ).fit(as_vectors(matrix.rows.withColumn("features", rescaled(means, deviations))))
-        weights = [*fitted.coefficients.toArray().tolist(), fitted.intercept]
+        if sizes.keys() != {0, 1} or not np.isfinite([means, deviations]).all():
+            raise ValueError("labels must be 0 or 1, and features finite")
+        start = np.r_[np.zeros(len(means)), np.log(sizes[1] / sizes[0])]
+        weights = _minimise(matrix.rows, np.array(means), np.array(deviations), penalty, start)
 
     return small_table(
         matrix.rows.sparkSession,
         zip([*matrix.names, "intercept"], [*means, None], [*deviations, None], weights),
         "term string, mean_value double, std_value double, weight double",
     )
+
+
+def _minimise(
+    rows: DataFrame, means: np.ndarray, deviations: np.ndarray, penalty: float, weights: np.ndarray
+) -> list[float]:
+    """Newton's method from ``weights``. It takes so few passes that the rows need no caching."""
+    penalties = np.r_[np.full(len(means), penalty), 0]
+    free = np.r_[deviations > 0, True]
+    units = np.where(deviations > 0, deviations, np.inf)
+    step, lowest = np.zeros(len(weights)), np.inf
+    for _ in range(_MAX_ITERATIONS):
+        tried = weights - step
+        loss, slope, curvature = _loss_terms(rows, means, units, tried)
+        objective = loss + penalties @ tried**2 / 2
+        if objective > lowest:
+            step /= 2
+            continue
+        weights, lowest = tried, objective
+        slope, curvature = slope + penalties * weights, curvature + np.diag(penalties)
+        step[free] = np.linalg.lstsq(curvature[np.ix_(free, free)], slope[free], rcond=None)[0]
+        if slope @ step / 2 <= _TOLERANCE * max(objective, 1):
+            break
+    return (weights - step).tolist()
+
+
+def _loss_terms(
+    rows: DataFrame, means: np.ndarray, units: np.ndarray, weights: np.ndarray
+) -> tuple[float, np.ndarray, np.ndarray]:
+    """The summed log loss at ``weights``, and its first and second derivatives, from one pass."""
+    size = len(weights)
+
+    def partition_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = np.zeros(1 + size + size**2)
+        for batch in batches:
+            values = kernels.to_columns(batch["features"], len(means))
+            design = np.vstack([(values - means[:, None]) / units[:, None], np.ones(len(batch))])
+            labels, log_odds = batch[LABEL].to_numpy(), weights @ design
+            chance = kernels.sigmoid(log_odds)
+            loss = (np.logaddexp(0, log_odds) - labels * log_odds).sum()
+            slope = design @ (chance - labels)
+            design *= np.sqrt(chance * (1 - chance))
+            terms += np.r_[loss, slope, (design @ design.T).ravel()]
+        yield pa.record_batch({"at": np.arange(len(terms)), "term": terms})
+
+    parts = rows.select("features", LABEL).mapInArrow(partition_terms, "at long, term double")
+    summed = parts.groupBy("at").agg(F.sum("term").alias("term")).toArrow()
+    terms = summed.sort_by("at")["term"].to_numpy()
+    return terms[0], terms[1 : 1 + size], terms[1 + size :].reshape(size, size)
