@@ -5,10 +5,14 @@ import os
 from functools import cached_property, reduce
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from secondbite.llm import buffers
 
@@ -31,6 +35,8 @@ _WORD_NORMALIZERS = [
 # First bytes of characters that are surely no white space: ASCII letters and digits, U+00C0-07FF.
 _OPENS_WORD = np.array([bytes([byte]).isalnum() or 0xC3 <= byte <= 0xDF for byte in range(256)])
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# How byte-level vocabularies write a space.
+_SPACE = "\u0120"
 
 _SLOTS = 1 << 20
 _REMEMBERED_BYTES = 24
@@ -54,7 +60,7 @@ class Encoder:
         self._splits_words = _splits_words(settings)
 
     def __getstate__(self) -> dict:
-        built_on_use = ("_tokenizer", "_memory")
+        built_on_use = ("_tokenizer", "_bare_model", "_memory")
         return {name: value for name, value in vars(self).items() if name not in built_on_use}
 
     @cached_property
@@ -102,6 +108,25 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _bare_model(self) -> tuple[Tokenizer, np.ndarray] | None:
+        """The model without the steps before it, and the characters that each id stands for.
+
+        None unless its tokens spell out every word of ASCII letters.
+        """
+        model = self._tokenizer.model
+        if not self._splits_words or not isinstance(model, BPE) or model.continuing_subword_prefix:
+            return None
+        suffix = model.end_of_word_suffix or ""
+        letters = ascii_letters + (_SPACE if self.is_lossless else "")
+        letter_ids = [model.token_to_id(letter + end) for letter in letters for end in ("", suffix)]
+        if None in letter_ids or suffix.isalpha():
+            return None
+        bare = Tokenizer(model)
+        bare.pre_tokenizer = WhitespaceSplit()
+        tokens = map(model.id_to_token, range(self.id_count))
+        return bare, np.array([len((token or "").removesuffix(suffix)) for token in tokens])
+
     @cached_property
     def _spellings(self) -> pa.Array:
         """The bytes of every id, and an empty entry for unknown ids."""
@@ -142,9 +167,18 @@ class Encoder:
         known = entries["ids"][places < counts[:, None]].astype(np.int32)
         lists = [buffers.list_array(known, buffers.offsets_of(counts))]
         new = np.flatnonzero(~is_known)
-        for at in range(0, len(new), _WORDS_AT_ONCE):
-            block = new[at : at + _WORDS_AT_ONCE]
-            ids, bounds = self._tokenize(words.take(block))
+        is_plain = np.zeros(len(new), bool)
+        if self._bare_model:
+            is_plain[:] = np.asarray(pc.match_substring_regex(words.take(new), r"^ ?[A-Za-z]+\z"))
+        kinds = [(new[is_plain], self._tokenize_plain), (new[~is_plain], self._tokenize)]
+        new = np.concatenate([own for own, _ in kinds])
+        blocks = [
+            (own[at : at + _WORDS_AT_ONCE], tokenize)
+            for own, tokenize in kinds
+            for at in range(0, len(own), _WORDS_AT_ONCE)
+        ]
+        for block, tokenize in blocks:
+            ids, bounds = tokenize(words.take(block))
             lists.append(buffers.list_array(ids, bounds))
             learnt = np.empty(len(block), self._memory.dtype)
             learnt["word"], learnt["count"] = keys[block], np.diff(bounds)
@@ -162,6 +196,18 @@ class Encoder:
         ids = [encoding.ids for encoding in encodings]
         return np.fromiter(chain.from_iterable(ids), np.int32), buffers.offsets_of([*map(len, ids)])
 
+    def _tokenize_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Words of ASCII letters are one piece each, so the model takes many in a single text."""
+        bare, token_lengths = self._bare_model
+        text = b"\n".join(words.to_numpy(zero_copy_only=False)).decode()
+        text = text.replace(" ", _SPACE if self.is_lossless else "")
+        normalizer = self._tokenizer.normalizer
+        if normalizer is not None and normalizer.normalize_str("A") == "a":
+            text = text.lower()
+        ids = np.array(bare.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+        word_starts = buffers.offsets_of([*map(len, text.split())])
+        return ids, np.searchsorted(buffers.offsets_of(token_lengths[ids]), word_starts)
+
 
 def id_type(id_count: int) -> np.dtype:
     """The narrower of the little-endian 16-bit and 32-bit types that holds so many ids."""

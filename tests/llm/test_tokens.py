@@ -55,6 +55,17 @@ def test_encoding_word_by_word_changes_no_id(name, texts):
     assert lists.to_pylist() == [ids_of(text, name) for text in texts]
 
 
+@pytest.mark.parametrize("name", LIBRARY)
+def test_words_of_plain_letters_are_not_tokenized_one_by_one(name, monkeypatch):
+    # The words are made up for the test.
+    draw = random.Random(3)
+    text = " ".join("".join(draw.choices("theQXzing", k=draw.randint(1, 30))) for _ in range(1200))
+    encoder = Encoder(name)
+    monkeypatch.setattr(encoder, "_tokenize", lambda words: pytest.fail(f"{words} went singly"))
+
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text, name)
+
+
 def test_words_that_share_a_slot_or_outgrow_it_keep_their_own_ids(monkeypatch):
     monkeypatch.setattr("secondbite.llm.tokenizer._SLOTS", 7)
     endings = ["", "\x00", "b", "b" * 256, "é" * 40]
