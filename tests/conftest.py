@@ -1,11 +1,14 @@
 """Fixtures shared by all tests."""
 
 import os
+import pickle
 from contextlib import ExitStack
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import SparkSession
 
+from secondbite.ml import boosting
 from secondbite.ml.growth import Ensemble
 from tests import awkward_data
 from tests.support import LARGE_DATA_PLANS, session_settings
@@ -82,3 +85,19 @@ def grown_trees(monkeypatch):
 
     monkeypatch.setattr(Ensemble, "grow", counted)
     return rounds
+
+
+@pytest.fixture
+def fits(monkeypatch):
+    """Per boosted fit of the test: its ``training`` rows, and a pass's ``tasks`` and ``bytes``."""
+    found, bin_rows = [], boosting.bin_rows
+
+    def measured(training, *settings):
+        rows = bin_rows(training, *settings)
+        size = rows.blocks.map(pickle.dumps).map(len).sum()
+        tasks = rows.blocks.getNumPartitions()
+        found.append(SimpleNamespace(training=training, tasks=tasks, bytes=size))
+        return rows
+
+    monkeypatch.setattr(boosting, "bin_rows", measured)
+    return found
