@@ -35,8 +35,21 @@ _WORD_NORMALIZERS = [
 # First bytes of characters that are surely no white space: ASCII letters and digits, U+00C0-07FF.
 _OPENS_WORD = np.array([bytes([byte]).isalnum() or 0xC3 <= byte <= 0xDF for byte in range(256)])
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-# How byte-level vocabularies write a space.
-_SPACE = "\u0120"
+# Marks that start a new piece when they follow a letter.
+_STOPS = '!"#$%&()*+,-./:?'
+
+# Latin and Cyrillic letters, which NFC leaves as they are and whose lower case is one letter.
+_PLAIN_LETTERS = ascii_letters + "".join(
+    letter
+    for letter in map(chr, [*range(0xC0, 0x180), *range(0x400, 0x460)])
+    if letter.lower().isalpha()
+)
+_PLAIN_WORD = rf"^ ?[{_PLAIN_LETTERS}]+\z"
+
+# Byte-level vocabularies write these bytes as the characters from U+0100 on, the rest as they are.
+_HIDDEN_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = np.arange(256, dtype="<u2")
+_BYTE_CHARACTERS[_HIDDEN_BYTES] = 0x100 + np.arange(len(_HIDDEN_BYTES))
 
 _SLOTS = 1 << 20
 _REMEMBERED_BYTES = 24
@@ -58,6 +71,9 @@ class Encoder:
         settings = json.loads(self._definition)
         self.is_lossless = _is_lossless(settings)
         self._splits_words = _splits_words(settings)
+        added = "".join(token["content"] for token in settings["added_tokens"])
+        self._is_stop = np.isin(np.arange(256), [ord(mark) for mark in _STOPS if mark not in added])
+        self._ignores_lines = self._splits_words and not self.is_lossless and "\n" not in added
 
     def __getstate__(self) -> dict:
         built_on_use = ("_tokenizer", "_bare_model", "_memory")
@@ -73,11 +89,14 @@ class Encoder:
         data, offsets = buffers.flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
+        if self._ignores_lines:
+            data = data.copy()
+            data[data == ord("\n")] = ord(" ")
         if self._splits_words:
             spaces = np.flatnonzero(data[:-1] == ord(" "))
             is_cut[spaces[_OPENS_WORD[data[spaces + 1]]]] = True
-            lasts = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-            is_cut[lasts[_IS_LETTER[data[lasts]]] + 1] = True
+            marks = np.flatnonzero((data[1:] > ord(" ")) & (data[1:] < ord("A"))) + 1
+            is_cut[marks[self._is_stop[data[marks]] & _IS_LETTER[data[marks - 1]]]] = True
         cuts = np.flatnonzero(is_cut)
 
         words = buffers.binary_array(data, cuts).dictionary_encode()
@@ -112,13 +131,13 @@ class Encoder:
     def _bare_model(self) -> tuple[Tokenizer, np.ndarray] | None:
         """The model without the steps before it, and the characters that each id stands for.
 
-        None unless its tokens spell out every word of ASCII letters.
+        None unless its tokens spell out every word of plain letters.
         """
         model = self._tokenizer.model
         if not self._splits_words or not isinstance(model, BPE) or model.continuing_subword_prefix:
             return None
         suffix = model.end_of_word_suffix or ""
-        letters = ascii_letters + (_SPACE if self.is_lossless else "")
+        letters = _as_characters((_PLAIN_LETTERS + " " * self.is_lossless).encode())
         letter_ids = [model.token_to_id(letter + end) for letter in letters for end in ("", suffix)]
         if None in letter_ids or suffix.isalpha():
             return None
@@ -130,11 +149,7 @@ class Encoder:
     @cached_property
     def _spellings(self) -> pa.Array:
         """The bytes of every id, and an empty entry for unknown ids."""
-        # Byte-level vocabularies write these bytes as themselves and the rest from U+0100 on.
-        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        hidden = sorted(set(range(256)) - set(visible))
-        byte_of = {chr(byte): byte for byte in visible}
-        byte_of |= {chr(0x100 + place): byte for place, byte in enumerate(hidden)}
+        byte_of = {chr(character): byte for byte, character in enumerate(_BYTE_CHARACTERS)}
 
         def spelling(token: str) -> bytes:
             return bytes(map(byte_of.get, token)) if byte_of.keys() >= {*token} else token.encode()
@@ -169,7 +184,8 @@ class Encoder:
         new = np.flatnonzero(~is_known)
         is_plain = np.zeros(len(new), bool)
         if self._bare_model:
-            is_plain[:] = np.asarray(pc.match_substring_regex(words.take(new), r"^ ?[A-Za-z]+\z"))
+            texts = words.take(new).cast(pa.string())
+            is_plain[:] = np.asarray(pc.match_substring_regex(texts, _PLAIN_WORD))
         kinds = [(new[is_plain], self._tokenize_plain), (new[~is_plain], self._tokenize)]
         new = np.concatenate([own for own, _ in kinds])
         blocks = [
@@ -197,13 +213,14 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), np.int32), buffers.offsets_of([*map(len, ids)])
 
     def _tokenize_plain(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Words of ASCII letters are one piece each, so the model takes many in a single text."""
+        """Words of plain letters are one piece each, so the model takes many in a single text."""
         bare, token_lengths = self._bare_model
         text = b"\n".join(words.to_numpy(zero_copy_only=False)).decode()
-        text = text.replace(" ", _SPACE if self.is_lossless else "")
+        text = text if self.is_lossless else text.replace(" ", "")
         normalizer = self._tokenizer.normalizer
         if normalizer is not None and normalizer.normalize_str("A") == "a":
             text = text.lower()
+        text = _as_characters(text.encode()).replace(_as_characters(b"\n"), "\n")
         ids = np.array(bare.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
         word_starts = buffers.offsets_of([*map(len, text.split())])
         return ids, np.searchsorted(buffers.offsets_of(token_lengths[ids]), word_starts)
@@ -214,6 +231,11 @@ def id_type(id_count: int) -> np.dtype:
     return np.dtype("<u2" if id_count <= 1 << 16 else "<u4")
 
 
+def _as_characters(data: bytes) -> str:
+    """Bytes as byte-level vocabularies write them."""
+    return _BYTE_CHARACTERS.take(np.frombuffer(data, np.uint8)).tobytes().decode("utf-16-le")
+
+
 def _is_byte_level(step: dict | None) -> bool:
     return step is not None and step["type"] == "ByteLevel" and not step["add_prefix_space"]
 

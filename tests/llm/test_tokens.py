@@ -66,6 +66,28 @@ def test_words_of_plain_letters_are_not_tokenized_one_by_one(name, monkeypatch):
     assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text, name)
 
 
+@pytest.mark.parametrize("name", LIBRARY)
+def test_accents_and_closing_marks_do_not_send_words_one_by_one(name, monkeypatch):
+    # The words are made up for the test.
+    draw = random.Random(4)
+    words = ["".join(draw.choices("thÉéçñßŁŸжЁ", k=draw.randint(1, 9))) for _ in range(1200)]
+    gaps = " \n" if name == WORD_BPE else " "
+    text = "".join(f"{draw.choice(gaps)}{word}a{draw.choice(['', '?!', '):'])}" for word in words)
+    encoder, singly = Encoder(name), []
+    tokenize = encoder._tokenize
+    monkeypatch.setattr(encoder, "_tokenize", lambda own: singly.extend(own) or tokenize(own))
+
+    assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text, name)
+    assert {word.as_py() for word in singly} == {b"?!", b"):"}
+
+
+@pytest.mark.parametrize("name", LIBRARY)
+def test_every_character_of_one_or_two_bytes_keeps_its_ids_in_a_word(name):
+    texts = [f"{c} a{c} {c}{c}b\n{c}'s{c}a-{c}\n\nA{c}'d" for c in map(chr, range(0x800))]
+    lists = buffers.list_array(*ENCODERS[name].encode(pa.array(texts)))
+    assert lists.to_pylist() == [ids_of(text, name) for text in texts]
+
+
 def test_words_that_share_a_slot_or_outgrow_it_keep_their_own_ids(monkeypatch):
     monkeypatch.setattr("secondbite.llm.tokenizer._SLOTS", 7)
     endings = ["", "\x00", "b", "b" * 256, "é" * 40]
