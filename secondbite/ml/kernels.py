@@ -7,6 +7,7 @@ executors need NumPy and PyArrow but not this package.
 
 import sys
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import groupby
 from typing import NamedTuple
 
@@ -16,6 +17,8 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_REMEMBERED_SPLITS = 1024
+
 
 class TreeArrays(NamedTuple):
     """A symmetric tree whose splits refer to positions in the feature array."""
@@ -48,20 +51,26 @@ def bin_numbers(columns: np.ndarray, borders: Sequence[Sequence[float]]) -> np.n
     return numbers
 
 
-def leaves(columns: np.ndarray, tree: TreeArrays) -> np.ndarray:
-    """The leaf that each customer reaches."""
-    leaf = np.zeros(columns.shape[1], dtype=np.uint16)
-    for position, border in zip(tree.positions[::-1], tree.borders[::-1]):
-        leaf += leaf
-        leaf += columns[position] > border
-    return leaf.astype(np.intp)
+def leaves(columns: np.ndarray, trees: Sequence[TreeArrays]) -> Iterator[np.ndarray]:
+    """Per tree, the leaf that each customer reaches. Trees that share a split share its answers."""
+
+    @lru_cache(_REMEMBERED_SPLITS)
+    def answers(position: int, border: float) -> np.ndarray:
+        return (columns[position] > border).view(np.uint8)
+
+    for tree in trees:
+        leaf = np.zeros(columns.shape[1], np.uint8 if len(tree.positions) <= 8 else np.uint16)
+        for split in zip(tree.positions.tolist()[::-1], tree.borders.tolist()[::-1]):
+            leaf += leaf
+            leaf += answers(*split)
+        yield leaf.astype(np.intp)
 
 
 def log_odds(columns: np.ndarray, bias: float, trees: Sequence[TreeArrays]) -> np.ndarray:
     """Each customer's log-odds of returning."""
     total = np.full(columns.shape[1], bias, dtype=float)
-    for tree in trees:
-        total += tree.values.take(leaves(columns, tree))
+    for tree, leaf in zip(trees, leaves(columns, trees)):
+        total += tree.values.take(leaf)
     return total
 
 
@@ -87,8 +96,7 @@ def contributions(
 ) -> np.ndarray:
     """Each feature's contribution per customer, from each tree's table of feature and leaf."""
     total = np.zeros_like(columns)
-    for tree, table in zip(trees, tables):
-        leaf = leaves(columns, tree)
+    for table, leaf in zip(tables, leaves(columns, trees)):
         for position, by_leaf in table.items():
             total[position] += by_leaf.take(leaf)
     return total
