@@ -30,3 +30,11 @@ def test_a_tree_may_have_more_leaves_than_a_byte_can_number():
     deep = TreeArrays(1, np.zeros(10, int), np.arange(10.0), np.arange(1024.0), np.ones(1024))
 
     assert kernels.log_odds(np.array([[0.0, 8.5, 10.0]]), 0.0, [deep]).tolist() == [0, 511, 1023]
+
+
+def test_explaining_answers_each_split_once():
+    columns, reads = watched_columns()
+    parts = kernels.contributions(columns, [TREE] * 10, [{1: np.arange(4.0)}] * 10)
+
+    assert parts.tolist() == [[0, 0, 0, 0], [0, 10, 20, 30]]
+    assert sorted(reads) == [0.5, 2.0]
