@@ -87,6 +87,19 @@ def grown_trees(monkeypatch):
     return rounds
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """The cached rows that each boosting job of the test reads."""
+    found, summed = [], Ensemble._summed
+
+    def counted(ensemble, measure, **settings):
+        found.append(ensemble._caches[-1])
+        return summed(ensemble, measure, **settings)
+
+    monkeypatch.setattr(Ensemble, "_summed", counted)
+    return found
+
+
 @pytest.fixture
 def fits(monkeypatch):
     """Per boosted fit of the test: its ``training`` rows, and a pass's ``tasks`` and ``bytes``."""
