@@ -73,16 +73,20 @@ def top_reasons(explained: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def feature_importance(explained: DataFrame, names: Sequence[str]) -> DataFrame:
     """The features ranked by their mean absolute contribution."""
-    ranking = Window.orderBy(F.desc("mean_abs_contribution"), "feature")
-    return (
+    return _ranked(
         _long_form(explained)
         .groupBy("position")
         .agg(F.avg(F.abs("contribution")).alias("mean_abs_contribution"))
         .select(feature_name_at(names, F.col("position")), "mean_abs_contribution")
-        .withColumn("importance_rank", F.row_number().over(ranking))
     )
 
 
+def importance_of_bins(summary: DataFrame) -> DataFrame:
+    """``feature_importance`` from ``contributions_by_value``, without reading customers again."""
+    mean = F.sum(F.col("n_customers") * F.col("mean_abs_contribution")) / F.sum("n_customers")
+    return _ranked(summary.groupBy("feature").agg(mean.alias("mean_abs_contribution")))
+
+
 def contributions_by_value(
     explained: DataFrame, names: Sequence[str], bins: int = VALUE_BINS
 ) -> DataFrame:
@@ -121,6 +125,11 @@ def contributions_by_value(
     )
 
 
+def _ranked(features: DataFrame) -> DataFrame:
+    ranking = Window.orderBy(F.desc("mean_abs_contribution"), "feature")
+    return features.withColumn("importance_rank", F.row_number().over(ranking))
+
+
 def _long_form(explained: DataFrame) -> DataFrame:
     per_feature = F.posexplode("contributions").alias("position", "contribution")
     return explained.select("*", per_feature).withColumn(
