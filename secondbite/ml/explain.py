@@ -96,11 +96,9 @@ def contributions_by_value(
     about equal size and equal values are never parted.
     """
     value = F.col("feature_value")
-    # Most values are whole, and Spark rounds through decimals, which is slow.
-    level = F.when(value == F.rint(value), value).otherwise(F.round(value, TIE_DECIMALS))
-    levels = (
+    by_value = (
         _long_form(explained)
-        .groupBy("position", level.alias("level"))
+        .groupBy("position", value)
         .agg(
             F.count("*").alias("n"),
             F.sum(value).alias("value_sum"),
@@ -110,6 +108,13 @@ def contributions_by_value(
             F.max("contribution").alias("highest"),
         )
     )
+    # Spark rounds through decimals, which is slow, so each distinct value is rounded only once.
+    level = F.when(value == F.rint(value), value).otherwise(F.round(value, TIE_DECIMALS))
+    levels = by_value.groupBy("position", level.alias("level")).agg(
+        *[F.sum(name).alias(name) for name in ("n", "value_sum", "contribution_sum", "size_sum")],
+        F.min("lowest").alias("lowest"),
+        F.max("highest").alias("highest"),
+    )
     value_bin = F.expr(f"int(1 + ({bins} * (seen - n)) div seen_total)").alias("value_bin")
     return (
         running_totals(levels, ["position"], ["level"], {"seen": F.col("n")})

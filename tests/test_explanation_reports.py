@@ -1,6 +1,7 @@
 """What the reports on a model's contributions cost."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from secondbite.ml import explain
 from secondbite.ml.model import Model, Split, Tree
@@ -24,3 +25,21 @@ def test_one_sweep_over_the_contributions_gives_summary_and_ranking(spark, tmp_p
         read_report(spark, str(tmp_path), "feature_importance").toArrow(),
         explain.feature_importance(explained, NAMES).toArrow(),
     )
+
+
+def test_values_are_rounded_once_each_and_close_ones_share_a_bin(spark, monkeypatch):
+    features = np.zeros((600, 4))
+    features[:, 0] = np.repeat([0.3, 0.1 + 0.2, 0.7], 200)
+    explained = explain.explain(rows_of(spark, features, [0] * 600), MODEL)
+    roundings = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(value, decimals):
+        roundings.add(1)
+        return round(value, decimals)
+
+    monkeypatch.setattr(F, "round", lambda value, decimals: counted(value, F.lit(decimals)))
+    bins = explain.contributions_by_value(explained, NAMES).where("feature = 'w'").collect()
+
+    assert {row.value_bin: row.n_customers for row in bins} == {1: 400, 4: 200}
+    assert 0 < roundings.value < 100
