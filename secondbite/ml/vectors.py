@@ -6,7 +6,7 @@ same in any layout.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -53,9 +53,7 @@ def compacted(vectors: DataFrame, width: int) -> DataFrame:
 
 def feature_borders(rows: DataFrame, width: int) -> list[list[float]]:
     """For each of the ``width`` features, the borders of its bins among all ``rows``, ascending."""
-    # Single precision keeps sums together that differ only by the order of their terms.
-    values = rows.select(F.posexplode(F.col("features").cast("array<float>")).alias("at", "value"))
-    counts = values.groupBy("at", "value").agg(F.count("*").alias("n"))
+    counts = _batch_value_counts(rows, width).groupBy("at", "value").agg(F.sum("n").alias("n"))
     ranked = running_totals(counts, ["at"], ["value"], {"seen": F.col("n")})
     quantile = f"{QUANTILES} * ({{}}) div seen_total"
     at_quantiles = ranked.where(f"{quantile.format('seen')} > {quantile.format('seen - n')}")
@@ -76,6 +74,24 @@ def binned(rows: DataFrame, borders: Sequence[Sequence[float]]) -> DataFrame:
     return rows.withColumn("features", bin_numbers("features"))
 
 
+def _batch_value_counts(rows: DataFrame, width: int) -> DataFrame:
+    """Per batch of rows, the number ``n`` of them that have a ``value`` ``at`` each position."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # Single precision keeps sums together that differ only by the order of their terms.
+            with np.errstate(over="ignore"):
+                values = kernels.to_columns(batch["features"], width).astype(np.float32)
+            values.sort()
+            is_new = np.ones(values.shape, bool)
+            is_new[:, 1:] = values[:, 1:] != values[:, :-1]
+            starts = np.flatnonzero(is_new)
+            runs = [starts // len(batch), values.take(starts), np.diff(starts, append=values.size)]
+            yield pa.record_batch(runs, ["at", "value", "n"])
+
+    return rows.select("features").mapInArrow(count, "at bigint, value float, n bigint")
+
+
 def _borders(at_quantiles: Sequence[Row]) -> list[float]:
     """A value that fills a whole quantile gets a border on both sides."""
     borders, closed = [], 0

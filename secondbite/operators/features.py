@@ -9,13 +9,18 @@ for, ordinary customers are gathered in one task each. The orders of hot ones ar
 *value counts*, how often a customer has each value, from which every feature follows.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from secondbite.cluster import checkpoint
 from secondbite.functions import arrays, dates
+from secondbite.functions.batches import Groups, as_lists, whole_runs, with_elements
 from secondbite.functions.months import Month
 from secondbite.operators import windows
 from secondbite.operators.ranking import exact_quantiles
@@ -80,17 +85,20 @@ def customer_features(
     anchor: Month | None = None,
     vocabulary: Vocabulary | None = None,
     blocks: Sequence[str] = ALL_BLOCKS,
+    batched: bool = False,
 ) -> DataFrame:
     """One row per customer who ordered in the twelve months ending with ``anchor``.
 
     ``anchor`` defaults to the month of the latest order and ``vocabulary`` to the codes of all
     ``orders``. A code outside the vocabulary gets no share but stays in the denominator.
+    ``batched`` is as in ``feature_snapshots``.
     """
     if vocabulary is None and set(blocks) & set(CHANNELS):
         latest, vocabulary = outline_history(orders)
         anchor = anchor or Month.of(latest)
     anchors = [anchor or windows.latest_month(orders)]
-    return feature_snapshots(orders, anchors, vocabulary or _NO_CODES, blocks).drop("anchor_month")
+    snapshot = feature_snapshots(orders, anchors, vocabulary or _NO_CODES, blocks, batched)
+    return snapshot.drop("anchor_month")
 
 
 def feature_snapshots(
@@ -98,8 +106,13 @@ def feature_snapshots(
     anchors: Sequence[Month],
     vocabulary: Vocabulary,
     blocks: Sequence[str] = ALL_BLOCKS,
+    batched: bool = False,
 ) -> DataFrame:
-    """The feature table as it stood at each anchor, keyed by ``anchor_month`` and customer."""
+    """The feature table as it stood at each anchor, keyed by ``anchor_month`` and customer.
+
+    ``batched`` summarises the gathered orders in Arrow batches instead of lists. That gives the
+    same table faster, but needs Python workers and computes even the columns that nobody reads.
+    """
     orders = orders.where(_in_any_window(anchors))
     if "spend" not in blocks and "top_restaurant" not in blocks:
         coded = _per_anchor(_with_code_slots(orders, vocabulary), anchors)
@@ -110,7 +123,8 @@ def feature_snapshots(
     gathered, hot = gather_ordinary_keys(
         orders, "customer_id", _overlap(anchors), lambda rows: _with_code_slots(rows, vocabulary)
     )
-    table = _finished(_from_lists(_per_anchor(gathered, anchors), vocabulary, blocks), blocks)
+    summarised = _from_batches if batched else _from_lists
+    table = _finished(summarised(_per_anchor(gathered, anchors), vocabulary, blocks), blocks)
     if hot is None:
         return table
     counts = checkpoint(value_counts(hot, anchors))
@@ -226,6 +240,51 @@ def _from_lists(orders: DataFrame, vocabulary: Vocabulary, blocks: Sequence[str]
     return _with_totals(orders, lists).selectExpr(*_KEYS, *_TOTALS, *_named(features))
 
 
+def _from_batches(orders: DataFrame, vocabulary: Vocabulary, blocks: Sequence[str]) -> DataFrame:
+    """Features of ordinary customers, thousands at a time and without a list for each."""
+    typed_names = [f"{name} {column_type(name)}" for block in blocks for name in BLOCKS[block]]
+    fields = StructType.fromDDL(", ".join(["anchor int", *typed_names]))
+    customer, arrow_fields = orders.schema["customer_id"], to_arrow_schema(fields)
+    codes = dict(vocabulary.codes)
+    numbers = {
+        **_NUMBERS,
+        **{name: name for name in ("anchor", "is_failed", *[f"{own}_slot" for own in CHANNELS])},
+        "is_succeeded": "1 - is_failed",
+    }
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in whole_runs(batches, "lot"):
+            own = Groups(with_elements(rows, "numbers", list(numbers)), _KEYS)
+            found = {
+                **own.keys,
+                "customer_order_rank": own.extreme("customer_order_rank", np.maximum),
+                "top_restaurant_perc": own.top_share("restaurant_id"),
+            }
+            for outcome in ("failed", "succeeded"):
+                youngest = own.extreme(f"{outcome}_age", np.minimum)
+                found[f"last_order_in_days_{outcome}"] = youngest.fill_null(NEVER_DAYS)
+                found[f"is_{outcome}_sum"] = own.total(f"is_{outcome}")
+            for amount in AMOUNT_COLUMNS:
+                found[f"{amount}_sum"] = own.total(amount).fill_null(0)
+                found[f"{amount}_median"] = own.median(amount)
+            for block in _SLOT_BLOCKS:
+                slot, columns = f"{block}_slot", BLOCKS[block]
+                if block in CHANNELS:
+                    found[columns[0]] = as_lists(own.shares(slot, len(codes[block])))
+                else:
+                    measure = own.occurrences if block == "monthly_frequency" else own.shares
+                    found |= zip(columns, map(pa.array, measure(slot, len(columns)).T.copy()))
+            typed = {field.name: found[field.name].cast(field.type) for field in arrow_fields}
+            yield pa.RecordBatch.from_pydict(own.keys | typed)
+
+    # One number sorts much faster than an id. Customers who share it are parted by their ids.
+    ordered = orders.withColumn("lot", F.hash("customer_id")).sortWithinPartitions("lot")
+    # Handing a row to Python costs by the column, so its numbers travel as one.
+    packed = F.array(*[F.expr(f"double({sql})") for sql in numbers.values()]).alias("numbers")
+    narrow = ordered.select("lot", "customer_id", "restaurant_id", packed)
+    return narrow.mapInArrow(summarise, StructType([customer, *fields]).toNullable())
+
+
 def _from_counters(orders: DataFrame, vocabulary: Vocabulary, blocks: Sequence[str]) -> DataFrame:
     """Counts, sums and shares, for customers of any size, as rows combine before the shuffle."""
     counters = _slot_features(

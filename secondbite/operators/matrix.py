@@ -49,8 +49,10 @@ def feature_array(names: Sequence[str], vocabulary: Vocabulary) -> Column:
     A feature that is null, or that the table does not have, is 0.
     """
     sources = _feature_sources(vocabulary)
-    values = ", ".join(f"coalesce(double({sources.get(name, 'NULL')}), 0D)" for name in names)
-    return F.expr(f"CAST(array({values}) AS array<double>) AS features")
+    values = ", ".join(f"double({sources.get(name, 'NULL')})" for name in names)
+    # Without the lambda, Spark generates one method for all features, too long to be compiled.
+    array = F.expr(f"CAST(array({values}) AS array<double>)")
+    return F.transform(array, lambda value: F.coalesce(value, F.lit(0.0))).alias("features")
 
 
 def feature_name_at(names: Sequence[str], position: Column) -> Column:
@@ -75,7 +77,7 @@ def aligned_features(
     customers of the batch happen to use.
     """
     vocabulary = Vocabulary.of_features(names)
-    table = customer_features(orders, anchor, vocabulary)
+    table = customer_features(orders, anchor, vocabulary, batched=True)
     return table.select("customer_id", *keep, feature_array(names, vocabulary))
 
 
